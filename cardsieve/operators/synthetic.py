@@ -1,0 +1,76 @@
+"""Made-up cards, users and payments of any volume, for load tests and demonstrations.
+
+Every value follows from the seed and the row's id, so the tables are the same on any cluster.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardsieve.functions.clock import DAY_S
+from cardsieve.functions.draws import DEFAULT_SEED, integer_below, standard_normal
+from cardsieve.operators.enrichment import complete_charges
+from cardsieve.operators.locations import with_assigned_location
+from cardsieve.schema import PAYMENT_FIELDS
+
+# The default population, and the normal distribution whose absolute value is a card's limit.
+CARD_COUNT = 10_000
+USER_COUNT = 7_000
+LIMIT_MEAN = 20_000
+LIMIT_DEVIATION = 40_000
+
+START = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+
+def synthetic_users(
+    spark: SparkSession, user_count: int = USER_COUNT, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Users numbered from 0, with homes spread evenly over the globe."""
+    return with_assigned_location(spark.range(user_count).toDF("user_id"), "user_id", "home_", seed)
+
+
+def synthetic_cards(
+    spark: SparkSession,
+    card_count: int = CARD_COUNT,
+    user_count: int = USER_COUNT,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cards numbered from 0, each with a random owner and a random limit."""
+    limit = LIMIT_MEAN + LIMIT_DEVIATION * standard_normal(seed, "limit", "id")
+    return spark.range(card_count).select(
+        F.col("id").alias("card_id"),
+        integer_below(user_count, seed, "owner", "id").alias("user_id"),
+        F.abs(limit).alias("card_limit"),
+    )
+
+
+def synthetic_payments(
+    cards: DataFrame,
+    users: DataFrame,
+    per_card: int = 10,
+    start: datetime = START,
+    duration_s: int = DAY_S,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Honest traffic for a registry: ``per_card`` payments near home, at random times.
+
+    Amounts are the absolute value of a normal draw whose mean and deviation are half the card's
+    limit, so about 16% exceed it. Cards without a limit, an owner or a home make no payments.
+    """
+    key = ("card_id", "_number")
+    offset_s = integer_below(duration_s, seed, "time", *key)
+    charges = cards.withColumn("_number", F.explode(F.sequence(F.lit(1), F.lit(per_card)))).select(
+        F.xxhash64(*key).alias("charge_id"),
+        "card_id",
+        F.abs(F.col("card_limit") / 2 * (1 + standard_normal(seed, "amount", *key))).alias("value"),
+        F.timestamp_seconds(int(start.timestamp()) + offset_s).alias("ts"),
+    )
+    return (
+        complete_charges(charges, cards, users, seed=seed)
+        .where(F.col("reason").isNull())
+        .select(F.col("charge_id").alias("txn_id"), *PAYMENT_FIELDS)
+        .withColumn("arrived_at", F.col("ts"))
+    )
