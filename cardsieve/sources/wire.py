@@ -19,7 +19,7 @@ Names are case-sensitive, the last of a repeated name counts, and other fields a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,41 +37,64 @@ _WIRE_NAMES = {"card_limit": "limit", "ts": "timestamp"}
 _IDS = ("card_id", "user_id")
 _NUMBERS = ("latitude", "longitude", "value", "card_limit")
 
+# How a value of each type is usually written: no escapes, no endless digits.
+_PLAIN_VALUES = {
+    "bigint": r"-?(?:0|[1-9]\d{0,17}+)",
+    "double": r"-?(?:0|[1-9]\d{0,30}+)(?:\.\d{1,30}+)?(?:[eE][+-]?\d{1,3}+)?",
+    "string": r'"[-: \w]*+"',
+}
+
 
 def _wire_name(field: str) -> str:
     return _WIRE_NAMES.get(field, field)
 
 
-def _json_object(text: Column, names: Sequence[str]) -> Column:
-    """The named members of a JSON object, as variants that remember their JSON type.
+def _wire_type(field: str) -> str:
+    return "bigint" if field in _IDS else "double" if field in _NUMBERS else "string"
+
+
+def _typed(member: Column, wire_type: str) -> Column:
+    """A variant's value if its JSON type is the right one, else null."""
+    json_type = F.schema_of_variant(member)
+    if wire_type == "double":
+        return F.when(~json_type.isin("STRING", "BOOLEAN"), member.try_cast(wire_type))
+    return F.when(json_type == wire_type.upper(), member.try_cast(wire_type))
+
+
+def _any_object(text: Column, types: Mapping[str, str]) -> Column:
+    """The typed members of any JSON object; null if ``text`` is not exactly one object.
 
     ``from_json`` ignores whatever follows the first value. So the text is read as the first of two
-    array elements, and counts only if the second is the text's hash, which it cannot forge.
+    array elements, and counts only if the second is the text's hash, which it cannot contain.
     """
     seal = F.xxhash64(text)
-    members = ", ".join(f"`{name}` VARIANT" for name in names)
+    members = ", ".join(f"`{name}` VARIANT" for name in types)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    pair = F.from_json(
+    parsed = F.from_json(
         sealed, f"ARRAY<STRUCT<{members}, _seal BIGINT>>", {"allowSingleQuotes": "false"}
     )
-    intact = F.filter(F.array(pair), lambda elements: F.get(elements, 1)["_seal"] == seal)
-    return F.get(F.get(intact, 0), 0)
 
+    def unseal(pair: Column) -> Column:
+        first = F.get(pair, 0)
+        values = (_typed(first[name], kind).alias(name) for name, kind in types.items())
+        return F.when(first.isNotNull() & (F.get(pair, 1)["_seal"] == seal), F.struct(*values))
 
-def _typed(member: Column, field: str) -> Column:
-    """A member's value if it has the JSON type that ``field`` calls for, else null."""
-    json_type = F.schema_of_variant(member)
-    if field in _IDS:
-        return F.when(json_type == "BIGINT", member.try_cast("bigint"))
-    if field in _NUMBERS:
-        return F.when(~json_type.isin("STRING", "BOOLEAN"), member.try_cast("double"))
-    text = F.when(json_type == "STRING", member.try_cast("string"))
-    return parse_time(text) if field == "ts" else text
+    return F.transform(F.array(parsed), unseal)[0]
+
+
+def _json_object(text: Column, fields: Sequence[str]) -> Column:
+    """Like ``_any_object``, and several times faster on a message in the usual layout.
+
+    That layout leaves no room for a wrong type, a repeated name or trailing text.
+    """
+    types = {_wire_name(field): _wire_type(field) for field in fields}
+    layout = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in types.items())
+    plain = F.from_json(text, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+    return F.when(text.rlike(rf"\A\{{{layout}\}}\z"), plain).otherwise(_any_object(text, types))
 
 
 def _decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = _json_object(F.col("payload"), [_wire_name(field) for field in fields])
-    values = (_typed(F.col("_object")[_wire_name(field)], field).alias(field) for field in fields)
+    values = {field: F.col("_object")[_wire_name(field)] for field in fields if field != "ts"}
     usable = [*(F.col(name).isNotNull() for name in _IDS), *map(is_finite, _NUMBERS)]
     checks = [
         ("not_object", F.col("_object").isNull()),
@@ -83,8 +106,9 @@ def _decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
         checks.append(("bad_label", F.col("anomaly").isNull()))
     # The one-row generators keep Spark from copying the parsing into every later filter.
     return (
-        messages.withColumn("_object", F.explode(F.array(parsed)))
-        .select("*", F.inline(F.array(F.struct(*values))))
+        messages.withColumn("_object", F.explode(F.array(_json_object(F.col("payload"), fields))))
+        .withColumn("ts", F.explode(F.array(parse_time("_object.timestamp"))))
+        .withColumns(values)
         .select(*messages.columns, *fields, first_reason(*checks).alias("reason"))
     )
 
