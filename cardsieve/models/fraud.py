@@ -50,16 +50,19 @@ def train_fraud_model(examples: DataFrame, seed: int = DEFAULT_SEED) -> Pipeline
     size = examples.count()
     if size == 0:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS score FROM __THIS__")])
+    # Trees differ by the signals they try. Resampling could leave a tree without any example.
     forest = RandomForestRegressor(
         predictionCol="score",
         numTrees=24,
         maxDepth=6,
         minInstancesPerNode=3,
         featureSubsetStrategy="onethird",
+        bootstrap=False,
         seed=seed,
     )
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=[*SIGNALS], outputCol="features"), forest])
-    # The forest draws its samples by position, so a fixed layout makes training repeatable.
+    features = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
+    pipeline = Pipeline(stages=[features, forest])
+    # Split points come from rows picked by position, so a fixed layout makes training repeatable.
     partitions = size // _EXAMPLES_PER_PARTITION + 1
     return pipeline.fit(examples.repartition(partitions, "txn_id").sortWithinPartitions("txn_id"))
 

@@ -41,8 +41,9 @@ class Topic(Protocol):
         """Send ``messages``. Returns false if ``load`` is known to have been sent before."""
 
 
-def heartbeat(spark: SparkSession, clock: datetime, schema: StructType) -> DataFrame:
+def heartbeat(spark: SparkSession, clock: datetime, schema: StructType | None = None) -> DataFrame:
     """The heartbeat for ``clock``. The one for ``END_OF_TIME`` closes a topic for good."""
+    schema = schema or StructType.fromDDL(MESSAGES)
     cells = (
         F.lit(clock if column.name == "arrived_at" else None).cast(column.dataType)
         for column in schema
