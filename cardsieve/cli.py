@@ -33,8 +33,9 @@ from cardsieve.operators.locations import JITTER_RADIUS_M
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import build_session
 from cardsieve.sources.dataset import table_path
+from cardsieve.sources.json_lines import read_json_lines, write_json_lines
 from cardsieve.sources.location_store import open_location_store, unpack_locations
-from cardsieve.sources.topics import END_OF_TIME, heartbeat, open_topic
+from cardsieve.sources.topics import END_OF_TIME, batches_for, heartbeat, open_topic, replay
 from cardsieve.streaming.run import StreamRun
 
 Command = Callable[..., None]
@@ -47,12 +48,14 @@ _OPTIONS: dict[str, dict] = {
     "card_count": {"type": int, "help": "number of cards"},
     "cards": {"help": "table of cards"},
     "charges": {"help": "table of bare charges"},
+    "checkpoint": {"help": "where a live job keeps its progress"},
     "close": {"action": "store_true", "help": "end the topic for good"},
     "data_dir": {"help": "folder of tables"},
     "first_day": {"type": date.fromisoformat, "help": "first UTC date"},
     "journal": {"help": "table that keeps the alerts with their transaction ids"},
     "last_day": {"type": date.fromisoformat, "help": "last UTC date"},
     "ledger": {"help": "table of the messages counted so far"},
+    "lines": {"help": "text files with one JSON message per line"},
     "load": {"help": "name of this delivery; a folder topic takes each name once"},
     "location_store": {"help": "store of users' last locations"},
     "max_delay_s": {"type": int, "help": "seconds to wait for stragglers"},
@@ -118,9 +121,20 @@ def detect(
     )
 
 
+@_command
+def hand_over(spark: SparkSession, checkpoint: str, target: str, quarantine: str) -> None:
+    """Save the last locations in a detector's checkpoint to the location store."""
+    detector.hand_over_locations(checkpoint, open_location_store(spark, target), quarantine)
+
+
 @_command
 def detect_history(
-    spark: SparkSession, archive: str, sink: str, load: str, thresholds: Thresholds, mode: str = "all"
+    spark: SparkSession,
+    archive: str,
+    sink: str,
+    load: str,
+    thresholds: Thresholds,
+    mode: str = "all",
 ) -> None:
     """Apply the rules to an archive and publish alerts."""
     rows, topic = _read(spark, archive), open_topic(spark, sink)
@@ -158,6 +172,18 @@ def republish(spark: SparkSession, archive: str, sink: str, load: str) -> None:
     publishing.republish_transactions(_read(spark, archive), open_topic(spark, sink), load)
 
 
+@_command
+def import_lines(spark: SparkSession, lines: str, target: str) -> None:
+    """Turn a dump of JSON lines into a closed folder topic, in the order of their timestamps."""
+    replay(read_json_lines(spark, lines), target, batches_for(spark, lines))
+
+
+@_command
+def export_lines(spark: SparkSession, source: str, lines: str) -> None:
+    """Dump a topic as JSON lines."""
+    write_json_lines(open_topic(spark, source).read(), lines)
+
+
 @_command
 def send_heartbeat(spark: SparkSession, sink: str, close: bool = False) -> None:
     """Tell a quiet topic's readers the time, so that they release the rows they hold."""
@@ -349,7 +375,7 @@ def _dashed(name: str) -> str:
 
 def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "run":
-        parser.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
+        parser.add_argument("--checkpoint", required=True, **_OPTIONS["checkpoint"])
         parser.add_argument(
             "--interval-s", type=float, help="keep running, with a micro-batch this often"
         )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.jobs.history import merge_locations
 from cardsieve.operators.cleaning import MAX_DELAY_S, clean_transactions
 from cardsieve.operators.detection import detect_all, detect_cascade
 from cardsieve.rules import STANDARD, Thresholds
-from cardsieve.session import checkpointed
-from cardsieve.sources.tables import AppendTable
+from cardsieve.session import materialized
+from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import encode_alerts
 from cardsieve.streaming.detection import live_all_rules, live_cascade
 from cardsieve.streaming.run import StreamRun
+from cardsieve.streaming.travel import remembered_locations
 
 DETECTOR = "detector"
 
@@ -56,9 +58,10 @@ def start_detector(
         tap: Whether to print the decoded payments as they pass.
     """
     detect = _LIVE[_checked(mode)]
+    run.require_unchanged(mode=mode, window_s=thresholds.window_s, lookback_s=thresholds.lookback_s)
     payments = run.timely_payments(source, quarantine, max_delay_s)
     if tap:
-        run.tap(payments.where(F.col("txn_id").isNotNull()))
+        run.tap(payments.rows.where(F.col("txn_id").isNotNull()))
     alerts = detect(payments, thresholds, saved)
 
     def publish(rows: DataFrame, load: str) -> bool:
@@ -70,6 +73,15 @@ def start_detector(
     return None
 
 
+def hand_over_locations(checkpoint: str, store: KeyedTable, quarantine: str) -> DataFrame:
+    """Merge the last locations from a detector's checkpoint into the location store.
+
+    A detector with a new checkpoint, say for other thresholds, can then start from them.
+    """
+    seen = remembered_locations(store.spark, f"{checkpoint.rstrip('/')}/{DETECTOR}")
+    return merge_locations(store, seen, quarantine)
+
+
 def publish_history_alerts(
     archive: DataFrame,
     sink: Topic,
@@ -79,6 +91,6 @@ def publish_history_alerts(
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Apply the rules to an archive, publish the alerts as the named ``load``, and return them."""
-    alerts = checkpointed(_ON_HISTORY[_checked(mode)](clean_transactions(archive), thresholds))
+    alerts = materialized(_ON_HISTORY[_checked(mode)](clean_transactions(archive), thresholds))
     sink.publish(encode_alerts(alerts), load)
     return alerts

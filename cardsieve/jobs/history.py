@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import utc_date
 from cardsieve.operators.cleaning import audit_transactions, valid_rows
+from cardsieve.operators.locations import last_locations
 from cardsieve.operators.merges import KEPT, location_changes, registry_changes
 from cardsieve.operators.sketches import over_limit_card_sketches
 from cardsieve.schema import CARDS
-from cardsieve.session import checkpointed
+from cardsieve.session import checkpointed, materialized
 from cardsieve.sources.location_store import load_locations, pack_locations
 from cardsieve.sources.tables import DailyTable, KeyedTable
 
@@ -27,7 +28,7 @@ class CleanHistory(NamedTuple):
 def clean_history(archive: DataFrame, target: str, quarantine: str) -> CleanHistory:
     """Merge each valid transaction, once, into a table by day, and the others into a quarantine."""
     spark = archive.sparkSession
-    audited = checkpointed(audit_transactions(archive).withColumn("txn_date", utc_date("ts")))
+    audited = materialized(audit_transactions(archive).withColumn("txn_date", utc_date("ts")))
     tables = CleanHistory(
         DailyTable(spark, target, audited.schema),
         KeyedTable(spark, quarantine, audited.schema, "txn_id"),
@@ -52,14 +53,21 @@ def update_card_registry(registry: KeyedTable, archive: DataFrame) -> DataFrame:
     return changes
 
 
-def update_location_store(store: KeyedTable, archive: DataFrame, quarantine: str) -> DataFrame:
-    """Store each user's newest position. Returns every user with a position and its action."""
-    saved = load_locations(store.read(), quarantine)
-    changes = checkpointed(location_changes(saved, valid_rows(archive)))
+def merge_locations(store: KeyedTable, seen: DataFrame, quarantine: str) -> DataFrame:
+    """Store one sighting per user unless the entry is later. Returns all users with their action.
+
+    Entries that cannot be read count as absent, and are copied to the table ``quarantine``.
+    """
+    changes = checkpointed(location_changes(load_locations(store.read(), quarantine), seen))
     store.merge(pack_locations(changes.where(F.col("merge_action") != KEPT)))
     return changes
 
 
+def update_location_store(store: KeyedTable, archive: DataFrame, quarantine: str) -> DataFrame:
+    """Merge each user's last position in an archive into the store."""
+    return merge_locations(store, last_locations(valid_rows(archive)), quarantine)
+
+
 def store_over_limit_sketches(archive: DataFrame, target: str) -> DailyTable:
     """Add an archive's over-limit cards to the stored sketch of each day.
 

@@ -13,7 +13,7 @@ from cardsieve.streaming.detection import (
     live_limit_breaches_per_trigger,
 )
 from cardsieve.streaming.run import StreamRun
-from cardsieve.streaming.travel import SETTLED_AT, live_impossible_travel
+from cardsieve.streaming.travel import live_impossible_travel
 from cardsieve.streaming.windows import Flow
 
 
@@ -26,14 +26,16 @@ def watch_travel(
     saved: DataFrame | None = None,
 ) -> AppendTable:
     """Append travel alerts to ``target``, starting from users' ``saved`` last locations."""
+    run.require_unchanged(window_s=thresholds.window_s)
     alerts = live_impossible_travel(run.timely_payments(source, quarantine), thresholds, saved)
-    return run.append("travel", Flow(alerts.drop(SETTLED_AT)), target)
+    return run.append("travel", Flow(alerts.rows.drop(alerts.clock)), target)
 
 
 def watch_frequency(
     run: StreamRun, source: Topic, target: str, quarantine: str, thresholds: Thresholds = STANDARD
 ) -> AppendTable:
     """Append the payments of each over-full window to ``target`` when the window closes."""
+    run.require_unchanged(window_s=thresholds.window_s)
     payments = run.timely_payments(source, quarantine)
     return run.append("frequency", live_frequent_transactions(payments, thresholds), target)
 
@@ -47,5 +49,8 @@ def watch_limits(
     per_trigger: bool = True,
 ) -> AppendTable:
     """Append limit alerts to ``target``: whole lists for every trigger, or each payment once."""
+    run.require_unchanged(
+        per_trigger=per_trigger, window_s=thresholds.window_s, lookback_s=thresholds.lookback_s
+    )
     rule = live_limit_breaches_per_trigger if per_trigger else live_limit_breaches
     return run.append("limits", rule(run.timely_payments(source, quarantine), thresholds), target)

@@ -11,7 +11,7 @@ from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.operators.cleaning import clean_transactions, is_valid
 from cardsieve.operators.enrichment import complete_charges, distinct_charges
 from cardsieve.operators.locations import JITTER_RADIUS_M
-from cardsieve.session import checkpointed
+from cardsieve.session import materialized
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import encode_transactions
@@ -35,7 +35,7 @@ def publish_charges(
     A message's id is its ``charge_id``. Returns the quarantine, which holds the charges that could
     not be completed, with the reason.
     """
-    completed = checkpointed(
+    completed = materialized(
         complete_charges(distinct_charges(charges), cards, users, radius_m, seed)
     )
     is_complete = F.col("reason").isNull()

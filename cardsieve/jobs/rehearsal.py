@@ -9,7 +9,7 @@ from cardsieve.jobs.ingestion import receive_alerts
 from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.sources.tables import AppendTable
-from cardsieve.sources.topics import FolderTopic, replay
+from cardsieve.sources.topics import FolderTopic, replay_topic
 from cardsieve.sources.wire import encode_transactions
 from cardsieve.streaming.run import StreamRun
 
@@ -28,14 +28,15 @@ def rehearse(
     folder, each stage goes on where it stopped. Returns the table of received alerts.
     """
     spark = archive.sparkSession
-    messages = encode_transactions(clean_transactions(archive))
-    transactions = replay(messages, f"{folder}/transactions", batches)
+    transactions = replay_topic(spark, f"{folder}/transactions")
     alerts = FolderTopic(spark, f"{folder}/alerts")
     with StreamRun(spark, f"{folder}/checkpoint", interval_s=0.2) as run:
         start_detector(
             run, transactions, alerts, f"{folder}/set-aside", mode=mode, thresholds=thresholds
         )
         received = receive_alerts(run, alerts, f"{folder}/received", f"{folder}/bad-alerts")
+        messages = encode_transactions(clean_transactions(archive))
+        transactions.publish_history(messages, "archive", batches * transactions.files_per_batch)
         run.catch_up()
         run.stop()
     return received

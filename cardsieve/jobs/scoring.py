@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -14,12 +16,12 @@ from cardsieve.models.signals import SIGNAL_LOOKBACK_S, SIGNALS, with_signals
 from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.operators.travel import with_legs
 from cardsieve.schema import TRANSACTION_COLUMNS
-from cardsieve.session import checkpointed
+from cardsieve.session import materialized
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import encode_alerts
 from cardsieve.streaming.run import StreamRun
-from cardsieve.streaming.travel import SETTLED_AT, live_legs
+from cardsieve.streaming.travel import live_legs
 from cardsieve.streaming.windows import DUE, complete_windows
 
 log = logging.getLogger(__name__)
@@ -44,13 +46,18 @@ def train_and_save(
 def backtest_fraud_model(
     archive: DataFrame, users: DataFrame, verdicts: DataFrame, model_path: str, cutoff: datetime
 ) -> tuple[DataFrame, Quality]:
-    """Train as of ``cutoff``, score later payments with the saved model, and measure the scores."""
-    signals = checkpointed(history_signals(archive, users))
+    """Train as of ``cutoff``, score later payments with the saved model, and measure the scores.
+
+    The quality on the later verdicts is also stored, as JSON, in the model's folder ``quality``.
+    """
+    signals = materialized(history_signals(archive, users))
     train_and_save(signals, verdicts, model_path, cutoff)
     later = signals.where(F.col("ts") >= cutoff)
     scores = PipelineModel.load(model_path).transform(later).select("txn_id", "user_id", "score")
     quality = measure_quality(scores, verdicts)
     log.info("model %s on the verdicts since %s: %s", model_path, cutoff, quality)
+    report = archive.sparkSession.range(1).select(F.lit(json.dumps(asdict(quality))))
+    report.write.text(f"{model_path}/quality")
     return scores, quality
 
 
@@ -79,5 +86,5 @@ def score_live(
         sink.publish(encode_alerts(alerts), load)
 
     legs = live_legs(run.timely_payments(source, quarantine), saved, SIGNAL_LOOKBACK_S)
-    windows = complete_windows(legs, SIGNAL_LOOKBACK_S, SIGNAL_LOOKBACK_S, clock=SETTLED_AT)
+    windows = complete_windows(legs, SIGNAL_LOOKBACK_S, before_s=SIGNAL_LOOKBACK_S)
     return run.append("scoring", windows.then(score), target, pass_on=publish)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.models.signals import limit_use
 from cardsieve.operators.skew import measured
-from cardsieve.session import checkpointed
+from cardsieve.session import materialized
 
 # How many of a card's own payments weigh as much as the mean of all cards.
 _PRIOR_PAYMENTS = 3.0
@@ -45,7 +45,7 @@ class CeilingModel:
     @classmethod
     def fit(cls, txns: DataFrame, quantile: float = 0.95) -> CeilingModel:
         """Learn from payments with a positive limit. Without any, a ceiling is the limit."""
-        uses = checkpointed(_with_a_limit(txns).select("card_id", limit_use().alias("use")))
+        uses = materialized(_with_a_limit(txns).select("card_id", limit_use().alias("use")))
         cards = measured(
             uses.groupBy("card_id").agg(
                 F.count("*").alias("payments"), F.sum("use").alias("use_sum")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -40,11 +43,12 @@ def with_segment(
         return profiles.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="_measures", outputCol="features", withMean=True)
     points = scaler.fit(users).transform(users)
-    models = (
-        KMeans(k=segments, predictionCol="segment", maxIter=60, tol=0.01, seed=seed + attempt).fit(
-            points
-        )
-        for attempt in range(attempts)
-    )
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+
+    def fit(attempt: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, maxIter=60, tol=0.01, seed=seed + attempt)
+        return kmeans.setPredictionCol("segment").fit(points)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        models = pool.map(inheritable_thread_target(profiles.sparkSession)(fit), range(attempts))
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*profiles.columns, "segment")

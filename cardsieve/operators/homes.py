@@ -169,7 +169,6 @@ def _cells(rows: DataFrame) -> DataFrame:
 
 def _busy_medians(rows: DataFrame) -> DataFrame:
     """Improve each user's guess a few times, and keep the one with the least exact total."""
-    rows = checkpointed(rows)
     attempts = [checkpointed(_cells(rows))]
     for _ in range(_REFINEMENTS):
         medians = _medians(attempts[-1]).select("user_id", *point())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import first_reason, holds
-from cardsieve.operators.locations import last_locations, latest_per
+from cardsieve.operators.locations import latest_per
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
@@ -37,11 +37,11 @@ def registry_changes(cards: DataFrame, txns: DataFrame) -> DataFrame:
     )
 
 
-def location_changes(saved: DataFrame, txns: DataFrame) -> DataFrame:
-    """Saved locations brought up to date: a user's last payment wins unless the entry is later."""
+def location_changes(saved: DataFrame, seen: DataFrame) -> DataFrame:
+    """Saved locations brought up to date: where a user was ``seen`` wins unless it is older."""
     place = F.struct("latitude", "longitude", "ts")
     both = saved.select("user_id", place.alias("old")).join(
-        last_locations(txns).select("user_id", place.alias("new")), "user_id", "full"
+        seen.select("user_id", place.alias("new")), "user_id", "full"
     )
     keep = F.col("new").isNull() | holds(F.col("old.ts") > F.col("new.ts"))
     action = first_reason((INSERTED, F.col("old").isNull()), (KEPT, keep)).otherwise(UPDATED)

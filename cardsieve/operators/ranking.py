@@ -30,12 +30,12 @@ def nth_row(df: DataFrame, n: int, *order: Column) -> Row:
     raise IndexError(f"the table has fewer than {n} rows")
 
 
-def with_top_flag(df: DataFrame, name: str, score: str, tie: str, share: float) -> DataFrame:
+def with_top_flag(rows: DataFrame, name: str, score: str, tie: str, share: float) -> DataFrame:
     """Flag exactly the highest-scoring ``share`` of rows, rounded up; the lower ``tie`` wins.
 
-    A quantile sketch first rules out most rows, so only those near the top are sorted.
+    A quantile sketch first rules out most rows, so only those near the top are sorted. The table
+    is read three times, so it should be stored or cheap to compute.
     """
-    rows = checkpointed(df)
     surely_below = max(0.0, 1 - share - 2 / _RANK_ACCURACY)
     size, floor = rows.agg(
         F.count("*"), F.percentile_approx(score, surely_below, _RANK_ACCURACY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.session import checkpointed
+from cardsieve.session import checkpointed, materialized
 
 BROADCAST_SETTING = "spark.cardsieve.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -29,6 +29,7 @@ def split_busy_keys(
 
     The latter also get the aggregates ``facts`` of their key.
     """
+    rows = materialized(rows)
     busy = measured(
         rows.groupBy(key)
         .agg(F.count("*").alias("_rows"), *facts)

@@ -22,7 +22,7 @@ from cardsieve.functions.geo import EARTH_RADIUS_KM, distance_km, point, speed_k
 from cardsieve.operators.skew import measured, split_busy_keys
 from cardsieve.operators.timeline import before_here
 from cardsieve.rules import STANDARD, Thresholds
-from cardsieve.session import checkpointed
+from cardsieve.session import materialized
 
 SLICE_ROWS = 500_000
 
@@ -114,7 +114,7 @@ def _misjudged_slices(judged: DataFrame, max_kmh: float) -> DataFrame:
 
 
 def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
-    judged, width = checkpointed(_scan(rows.withColumn("stretch", F.col("slice")), max_kmh)), 1
+    judged, width = materialized(_scan(rows.withColumn("stretch", F.col("slice")), max_kmh)), 1
     while True:
         width *= _WIDENING
         stretch = F.floor(F.col("slice") / width)
@@ -132,7 +132,7 @@ def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
         seeds = restarts.select("user_id", "stretch", F.lit(_SEED_SLICE).alias("slice"), "entry.*")
         again = _scan(marked.where(is_stale).select(*_SCANNED).unionByName(seeds), max_kmh)
         sound = marked.where(~is_stale).drop("from_slice")
-        judged = checkpointed(sound.unionByName(again.where(F.col("slice") != _SEED_SLICE)))
+        judged = materialized(sound.unionByName(again.where(F.col("slice") != _SEED_SLICE)))
 
 
 def trusted_origin_travel(

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import DAY_S, HOUR_S, MINUTE_S, epoch_s
+from cardsieve.functions.clock import DAY_S, HOUR_S, MINUTE_S, epoch_s, period_number
 from cardsieve.functions.columns import over_own_limit, spending
-from cardsieve.operators.timeline import up_to_here
+from cardsieve.operators.timeline import (
+    SECOND,
+    SLICE,
+    same_second,
+    seconds_around,
+    slice_seconds,
+    up_to_here,
+)
 
 
 class Trailing(NamedTuple):
@@ -21,59 +28,85 @@ class Trailing(NamedTuple):
     horizon_s: int
 
 
+def _whole_slices(rows: DataFrame, key: str, spans: Mapping[str, int]) -> DataFrame:
+    """For each slice and sum, the total of the slices less than ``span`` slices before it."""
+    slices = Window.partitionBy(key).orderBy(SLICE)
+    totals = rows.groupBy(key, SLICE).agg(*(F.sum(name).alias(name) for name in spans))
+    between = (
+        F.sum(name).over(slices.rangeBetween(1 - span, -1)).alias(f"_between_{name}")
+        for name, span in spans.items()
+    )
+    return totals.select(key, SLICE, *between)
+
+
+def _with_copies(rows: DataFrame, slice_s: int, horizons_s: Collection[int]) -> DataFrame:
+    """Add echoes for the long horizons, and a margin before each slice for the short ones."""
+
+    def copy(slices_ahead: int, second: Column, echo_s: int = 0) -> Column:
+        place = (F.col(SLICE) + slices_ahead).alias(SLICE), second.alias(SECOND)
+        return F.struct(*place, F.lit(echo_s).alias("_echo_s"))
+
+    second = F.col(SECOND)
+    echoes = (copy(span // slice_s, second, span) for span in horizons_s if span >= slice_s)
+    copies = F.array(copy(0, second), copy(1, second - slice_s), *echoes)
+    margin_s = max((span for span in horizons_s if span < slice_s), default=1)
+    unchanged = rows.drop(SLICE, SECOND).columns
+    return rows.select(*unchanged, F.inline(copies)).where(second > -margin_s)
+
+
 def trailing_sums(txns: DataFrame, key: str, sums: Mapping[str, Trailing]) -> DataFrame:
     """``txn_id``, ``key`` and the named trailing sums over the key's rows.
 
-    Time is cut into steps that divide every horizon. A horizon then covers the start of the row's
-    own step, whole steps, and the end of one last step. Whole steps come from per-step totals. The
-    rows of the last step are sent a horizon ahead, as *echoes*, to meet the rows that need them.
-    No task sees more of a key than single steps, and nothing is subtracted, so a huge amount
+    A horizon shorter than a slice is a plain window frame. A longer one covers the start of the
+    row's own slice, whole slices, and the end of one oldest slice. Whole slices come from their
+    totals. The rows of the oldest are sent a horizon ahead, as *echoes*, to meet the rows that need
+    them. No task sees more of a key than single slices. Nothing is subtracted, so a huge amount
     leaves no trace in a sum once it has expired.
     """
-    horizons = sorted({trailing.horizon_s for trailing in sums.values()})
-    step_s = math.gcd(MINUTE_S, *horizons)
+    horizons_s = sorted({trailing.horizon_s for trailing in sums.values()})
+    slice_s = slice_seconds(txns)
+    for horizon_s in reversed(horizons_s):
+        if horizon_s >= slice_s:
+            slice_s = math.gcd(slice_s, horizon_s)
     rows = txns.select(
         "txn_id",
         key,
-        F.floor(epoch_s("ts") / step_s).alias("_step"),
-        F.pmod(epoch_s("ts"), F.lit(step_s)).alias("_second"),
+        period_number("ts", slice_s).alias(SLICE),
+        F.pmod(epoch_s("ts"), F.lit(slice_s)).alias(SECOND),
         *(trailing.amount.alias(name) for name, trailing in sums.items()),
     )
 
-    steps = Window.partitionBy(key).orderBy("_step")
-    whole = {
-        f"_whole_{name}": F.sum(name).over(steps.rangeBetween(1 - horizon_s // step_s, -1))
-        for name, (_, horizon_s) in sums.items()
-        if horizon_s > step_s
-    }
-    whole_steps = (
-        rows.groupBy(key, "_step")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumns(whole)
-        .drop(*sums)
-    )
-
-    in_step = Window.partitionBy(key, "_step")
+    in_slice, echo_s = Window.partitionBy(key, SLICE), F.col("_echo_s")
+    slice_so_far = up_to_here(in_slice.orderBy(SECOND, "txn_id"))
+    second_so_far = up_to_here(same_second(key).orderBy("txn_id"))
     # Going backwards, a row comes before the echoes of its second: those have just expired.
-    unexpired = up_to_here(in_step.orderBy(F.desc("_second"), "_echo_s"))
-    last_step = {
-        f"_last_{name}": F.sum(F.when(F.col("_echo_s") == horizon_s, F.col(name))).over(unexpired)
-        for name, (_, horizon_s) in sums.items()
-    }
-    so_far = up_to_here(in_step.orderBy("_second", "txn_id"))
+    unexpired = up_to_here(in_slice.orderBy(F.desc(SECOND), echo_s))
+    oldest, nearest, spans = {}, {}, {}
+    for name, (_, horizon_s) in sums.items():
+        amount = F.col(name)
+        if horizon_s >= slice_s:
+            oldest[f"_oldest_{name}"] = F.sum(F.when(echo_s == horizon_s, amount)).over(unexpired)
+            nearest[f"_own_{name}"] = F.sum(F.when(F.col(SECOND) >= 0, amount)).over(slice_so_far)
+        else:
+            nearest[f"_own_{name}"] = F.sum(amount).over(second_so_far)
+        if horizon_s > slice_s:
+            spans[name] = horizon_s // slice_s
+        elif 1 < horizon_s < slice_s:
+            nearest[f"_between_{name}"] = F.sum(amount).over(seconds_around(key, 1 - horizon_s, -1))
     parts = (
-        rows.withColumn("_echo_s", F.explode(F.lit([0, *horizons])))
-        .withColumn("_step", F.col("_step") + F.floor(F.col("_echo_s") / step_s))
-        .withColumns(last_step)
-        .where(F.col("_echo_s") == 0)
-        .withColumns({name: F.sum(name).over(so_far) for name in sums})
+        _with_copies(rows, slice_s, horizons_s)
+        .repartition(key, SLICE)
+        .withColumns(oldest)
+        .where(echo_s == 0)
+        .withColumns(nearest)
+        .where(F.col(SECOND) >= 0)
     )
-    if whole:
-        parts = parts.join(whole_steps, [key, "_step"])
+    if spans:
+        parts = parts.join(_whole_slices(rows, key, spans), [key, SLICE])
 
     def add_parts(name: str) -> Column:
-        others = [part for part in (f"_whole_{name}", f"_last_{name}") if part in parts.columns]
-        return sum((F.coalesce(part, F.lit(0)) for part in others), F.col(name))
+        older = (part for part in (f"_between_{name}", f"_oldest_{name}") if part in parts.columns)
+        return sum((F.coalesce(part, F.lit(0)) for part in older), F.col(f"_own_{name}"))
 
     return parts.select("txn_id", key, *(add_parts(name).alias(name) for name in sums))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import ingestion, live_rules, monitoring, scoring
-from cardsieve.jobs.detector import DETECTOR, start_detector
+from cardsieve.jobs.detector import DETECTOR, hand_over_locations, start_detector
 from cardsieve.jobs.health import detector_health
 from cardsieve.operators.locations import last_locations
 from cardsieve.plans import shared_sql as sql
@@ -13,7 +13,7 @@ from cardsieve.plans.inputs import archive, in_any_order, in_arrival_order, tran
 from cardsieve.schema import ALERT_FIELDS
 from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table
-from cardsieve.sources.location_store import load_locations
+from cardsieve.sources.location_store import load_locations, open_location_store, unpack_locations
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.run import StreamRun
@@ -51,6 +51,25 @@ WITH {sql.TIMELY_MESSAGES}
 SELECT txn_id AS msg_id, {sql.PAYMENT}, anomaly, ts FROM {sql.alerts("txns")}
 """
 
+
+def hand_over_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live detector, then save the last locations in its state to a location store."""
+    work = work_folder(spark, "hand-over")
+    source = in_arrival_order(spark, data_dir, "txn_messages", work)
+    with StreamRun(spark, f"{work}/checkpoint") as run:
+        start_detector(run, source, FolderTopic(spark, f"{work}/alerts"), f"{work}/set-aside")
+    store = open_location_store(spark, f"{work}/store")
+    hand_over_locations(f"{work}/checkpoint", store, f"{work}/unreadable")
+    locations, _ = unpack_locations(store.read())
+    return locations
+
+
+HANDED_OVER_LOCATIONS_SQL = f"""
+WITH {sql.TIMELY_MESSAGES}
+SELECT user_id, latitude, longitude, ts FROM txns
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, txn_id DESC) = 1
+"""
+
 _TRAVEL_FROM_SAVED = f"""
 firsts AS (
     SELECT * FROM txns QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, txn_id) = 1),
@@ -136,6 +155,24 @@ FROM {sql.breaches("txns")}
 """
 
 
+def stream_limit_breaches_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live limit rule without repeats: each flagged payment is reported once."""
+    work = work_folder(spark, "limits-once")
+    source = in_arrival_order(spark, data_dir, "card_txns", work)
+    with StreamRun(spark, f"{work}/checkpoint") as run:
+        alerts = live_rules.watch_limits(
+            run, source, f"{work}/alerts", f"{work}/set-aside", per_trigger=False
+        )
+    return alerts.read()
+
+
+STREAM_LIMIT_BREACHES_ONCE_SQL = f"""
+WITH {sql.TIMELY_TXNS}
+SELECT DISTINCT txn_id, {sql.PAYMENT}, 'Limit breach detected' AS anomaly, ts
+FROM {sql.breaches("txns")}
+"""
+
+
 def stream_last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of last locations, kept current while the archive streams in."""
     work = work_folder(spark, "last-locations")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import format_time
 from cardsieve.jobs import ingestion, publishing
+from cardsieve.jobs.detector import publish_history_alerts
 from cardsieve.jobs.rehearsal import rehearse
 from cardsieve.operators.casework import distinct_alerts
 from cardsieve.plans import shared_sql as sql
@@ -15,7 +16,7 @@ from cardsieve.schema import ALERT_FIELDS, PAYMENT_FIELDS
 from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table, table_path
 from cardsieve.sources.topics import FolderTopic, batches_for
-from cardsieve.sources.wire import decode_transactions
+from cardsieve.sources.wire import decode_alerts, decode_transactions
 from cardsieve.streaming.run import StreamRun
 
 
@@ -78,6 +79,18 @@ def republish_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_cascade_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive's cascade alerts as alert messages, and read them back."""
+    topic = FolderTopic(spark, work_folder(spark, "cascade-alerts"))
+    publish_history_alerts(archive(spark, data_dir), topic, load="history", mode="cascade")
+    return decode_alerts(topic.read()).select(*ALERT_FIELDS)
+
+
+PUBLISHED_CASCADE_ALERTS_SQL = f"""
+WITH {sql.TXNS} SELECT {sql.PAYMENT}, anomaly, ts FROM {sql.cascade("txns")}
+"""
+
+
 def publish_detect_receive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the archive through publisher, live cascade and receiver, and count what arrives."""
     batches = batches_for(spark, table_path(data_dir, "card_txns"))

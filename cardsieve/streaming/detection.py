@@ -1,7 +1,7 @@
 """The live frequency and limit rules, and the two ways to combine all three.
 
 The rules are not written a second time here. Each flow waits for complete windows and applies the
-table operator to them. All take a screened stream.
+table operator to them.
 """
 
 from __future__ import annotations
@@ -15,28 +15,28 @@ from cardsieve.operators.limits import keep_limit_breaches, limit_breaches_per_t
 from cardsieve.operators.travel import is_too_fast
 from cardsieve.rules import FREQUENCY, LIMIT, STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
-from cardsieve.streaming.travel import SETTLED_AT, live_impossible_travel, live_legs
-from cardsieve.streaming.windows import DUE, Flow, complete_windows
+from cardsieve.streaming.travel import live_impossible_travel, live_legs
+from cardsieve.streaming.windows import DUE, Flow, LiveRows, complete_windows
 
 
-def live_frequent_transactions(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
+def live_frequent_transactions(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
     """Alerts for every payment of a user's over-full window, once it has closed."""
     windows = complete_windows(payments, thresholds.window_s)
     return windows.then(lambda rows: frequent_transactions(rows, thresholds))
 
 
-def live_limit_breaches_per_trigger(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
+def live_limit_breaches_per_trigger(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
     """An alert for every member of every fired list, once the trigger's window has closed."""
     windows = complete_windows(payments, thresholds.window_s, before_s=thresholds.lookback_s)
     return windows.then(lambda rows: limit_breaches_per_trigger(rows, thresholds, F.col(DUE)))
 
 
-def _with_all_triggers(payments: DataFrame, thresholds: Thresholds, clock: str = "ts") -> Flow:
+def _with_all_triggers(payments: LiveRows, thresholds: Thresholds) -> Flow:
     margin_s = thresholds.lookback_s
-    return complete_windows(payments, thresholds.window_s, margin_s, margin_s, clock)
+    return complete_windows(payments, thresholds.window_s, margin_s, margin_s)
 
 
-def live_limit_breaches(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
+def live_limit_breaches(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
     """One alert per payment on a fired list, once no later payment can list it any more."""
 
     def due_breaches(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def live_limit_breaches(payments: DataFrame, thresholds: Thresholds = STANDARD)
 
 
 def live_cascade(
-    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
 ) -> Flow:
     """The rules in series, as ``detect_cascade`` runs them on a table."""
 
@@ -54,17 +54,13 @@ def live_cascade(
         frequent = with_frequency_flag(too_fast, thresholds).where(FREQUENCY.flag)
         return limit_breaches_per_trigger(frequent, thresholds, triggers=F.col(DUE))
 
-    travel = live_impossible_travel(payments, thresholds, saved)
-    return complete_windows(
-        travel.select(*TRANSACTION_COLUMNS, SETTLED_AT),
-        thresholds.window_s,
-        before_s=thresholds.lookback_s,
-        clock=SETTLED_AT,
-    ).then(frequency_then_limit)
+    travel = live_impossible_travel(payments, thresholds, saved).select(*TRANSACTION_COLUMNS)
+    windows = complete_windows(travel, thresholds.window_s, before_s=thresholds.lookback_s)
+    return windows.then(frequency_then_limit)
 
 
 def live_all_rules(
-    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
 ) -> Flow:
     """The rules side by side, as ``detect_all`` runs them on a table."""
 
@@ -74,6 +70,6 @@ def live_all_rules(
         return alerts_of(flagged.where(DUE))
 
     travel = live_legs(payments, saved, thresholds.window_s).select(
-        *TRANSACTION_COLUMNS, is_too_fast(thresholds).alias(TRAVEL.flag), SETTLED_AT
+        *TRANSACTION_COLUMNS, is_too_fast(thresholds).alias(TRAVEL.flag)
     )
-    return _with_all_triggers(travel, thresholds, SETTLED_AT).then(frequency_and_limit)
+    return _with_all_triggers(travel, thresholds).then(frequency_and_limit)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.operators.cleaning import MAX_DELAY_S
-from cardsieve.session import using_settings
+from cardsieve.session import is_single_machine, using_settings
+from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
 from cardsieve.streaming.intake import screen
-from cardsieve.streaming.windows import Flow, state_partitions
+from cardsieve.streaming.windows import Flow, LiveRows
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,13 @@ _STATE_SETTINGS = {
 BatchWriter = Callable[[DataFrame, str], bool]
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions; on one machine at most one per core, as more only add overhead."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(partitions, cores) if is_single_machine(spark) else partitions
+
+
 class StreamRun:
     """One run of a live job: queries that share a checkpoint folder and a trigger.
 
@@ -41,6 +49,7 @@ class StreamRun:
             hold now, and ends.
 
     Attributes:
+        partitions: Over how many tasks state is spread. The first run of a checkpoint decides.
         queries: The started queries by name.
         set_aside: How many rows this run has quarantined, by reason.
     """
@@ -49,8 +58,9 @@ class StreamRun:
         self, spark: SparkSession, checkpoint: str, interval_s: float | None = None
     ) -> None:
         self.spark = spark
-        self.checkpoint = checkpoint.rstrip("/")
+        self.checkpoint = Folder(spark, checkpoint)
         self.interval_s = interval_s
+        self.partitions = int(self._first_value("partitions", _state_partitions(spark)))
         self.queries: dict[str, StreamingQuery] = {}
         self.set_aside: Counter[str] = Counter()
 
@@ -64,6 +74,20 @@ class StreamRun:
         finally:
             self.stop()
 
+    def _first_value(self, setting: str, value: object) -> str:
+        """What ``setting`` was when this checkpoint first saw it."""
+        settings = self.checkpoint / "settings"
+        for recorded in settings.names(f"{setting}="):
+            return recorded.partition("=")[2]
+        (settings / f"{setting}={value}").create()
+        return str(value)
+
+    def require_unchanged(self, **settings: object) -> None:
+        """Refuse to go on from state that was laid out under other ``settings``."""
+        for setting, value in settings.items():
+            if (first := self._first_value(setting, value)) != str(value):
+                raise ValueError(f"this checkpoint needs {setting}={first}; use a new one for {value}")
+
     def wait(self) -> None:
         """Return when all queries have ended; raise as soon as one has failed."""
         running = list(self.queries.values())
@@ -73,6 +97,8 @@ class StreamRun:
     def catch_up(self) -> None:
         """Return when each query, in the order of starting, has worked off its source."""
         for query in self.queries.values():
+            # The first call may be answered by a trigger that had looked before it was made.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:
@@ -85,10 +111,10 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": state_partitions(self.spark)}
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}
         # A query keeps the settings that it starts with, so the session can have its own back.
         with using_settings(self.spark, settings):
-            self.queries[name] = writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
+            self.queries[name] = writer.start(checkpointLocation=(self.checkpoint / name).path)
 
     def start(self, name: str, flow: Flow, write: BatchWriter, mode: str = "append") -> None:
         """Hand the results of every micro-batch of ``flow`` to ``write``."""
@@ -99,7 +125,8 @@ class StreamRun:
                 # State is saved only when the batch is computed, even if its output is not needed.
                 batch.write.format("noop").mode("append").save()
 
-        self._launch(name, flow.stream.writeStream.outputMode(mode).foreachBatch(handle))
+        writer = flow.stream.writeStream.outputMode(mode)
+        self._launch(name, writer.foreachBatch(handle))
 
     def append(
         self,
@@ -136,11 +163,11 @@ class StreamRun:
 
     def timely_payments(
         self, source: Topic, quarantine: str, max_delay_s: int = MAX_DELAY_S
-    ) -> DataFrame:
+    ) -> LiveRows:
         """The screened stream of a transaction topic. What it sets aside goes to ``quarantine``."""
         intake = screen(source.read_stream(), max_delay_s)
         self.quarantine("set-aside", intake.set_aside, quarantine)
-        return intake.payments
+        return LiveRows(intake.payments, self.partitions)
 
     def tap(self, stream: DataFrame, rows: int = 20) -> None:
         """Print the first ``rows`` of each micro-batch of ``stream``, beside the main flow."""

@@ -1,8 +1,8 @@
 """Legs between consecutive payments on a stream, and the live travel rule.
 
-Payments are paired in the JVM within each window of time once it has closed. Only a user's first
-and last payment of a window meet that user's state, so a busy user adds two rows per window to
-the task that holds it.
+Once a window has closed, payments are paired in the JVM within short slices of time. Only a user's
+first and last payment of a slice meet that user's state, so even the busiest user adds just two
+rows per slice to the task that holds it.
 """
 
 from __future__ import annotations
@@ -11,22 +11,24 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from cardsieve.functions.clock import epoch_s
+from cardsieve.functions.clock import epoch_s, period_number
 from cardsieve.functions.columns import holds
 from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
-from cardsieve.streaming.user_state import UserStateProcessor, user_block
-from cardsieve.streaming.windows import lane_of
+from cardsieve.streaming.user_state import UserStateProcessor, read_user_state, user_block
+from cardsieve.streaming.windows import LiveRows
 
 # The event time of a leg: the last instant of its window. Later stateful steps must use it,
 # because ``ts`` is already behind the watermark when the window closes.
 SETTLED_AT = "settled_at"
 
+_SLICE_S = 15
+
 _PLACE = ("latitude", "longitude", "second")
 _ORIGIN = "known_latitude DOUBLE, known_longitude DOUBLE, known_second DOUBLE, from_store BOOLEAN"
 _ORIGIN_COLUMNS = [*(f"known_{name}" for name in _PLACE), "from_store"]
@@ -74,37 +76,44 @@ def _sightings(rows: pd.DataFrame) -> Iterator[tuple]:
     return zip(*(rows[name].tolist() for name in ("user_id", *_PLACE)))
 
 
-def _paired_within_windows(payments: DataFrame, window_s: int) -> DataFrame:
-    """The payments of closed windows, once each, with their predecessor in the window if any."""
-    order = ("user_id", "ts", "txn_id")
+def _paired_within_slices(payments: LiveRows, window_s: int) -> DataFrame:
+    """The payments of closed windows, once each, with their predecessor in the slice if any."""
+    order = ("user_id", "slice", "ts", "txn_id")
     row = F.struct(*order, *(name for name in TRANSACTION_COLUMNS if name not in order))
     held = F.sort_array(F.collect_set(F.when(F.col("txn_id").isNotNull(), row)))
 
     def with_neighbours(this: Column, index: Column) -> Column:
+        def shares_slice(other: Column) -> Column:
+            return holds((other["user_id"] == this["user_id"]) & (other["slice"] == this["slice"]))
+
         before, after = F.get("rows", index - 1), F.get("rows", index + 1)
-        follows, precedes = (holds(other["user_id"] == this["user_id"]) for other in (before, after))
         return F.struct(
             this.alias("this"),
-            F.when(follows, before).alias("prev"),
-            (~follows | ~precedes).alias("needs_state"),
+            F.when(shares_slice(before), before).alias("prev"),
+            (~shares_slice(before) | ~shares_slice(after)).alias("needs_state"),
         )
 
-    origin = (F.col(f"prev.{name}").alias(f"prev_{name}") for name in ("latitude", "longitude", "ts"))
+    origin = {f"prev_{name}": F.col("prev")[name] for name in ("latitude", "longitude", "ts")}
     return (
-        payments.groupBy(F.window("ts", f"{window_s} seconds"), lane_of(payments, "user_id"))
+        payments.rows.withColumn("slice", period_number("ts", _SLICE_S))
+        .groupBy(F.window("ts", f"{window_s} seconds"), payments.lane("user_id", "slice"))
         .agg(held.alias("rows"))
         .select(F.inline(F.transform("rows", with_neighbours)))
+        .withColumns(origin)
         .select("this.*", *origin, "needs_state")
+        .withColumn("block", F.when(F.col("needs_state"), user_block()))
+        .withColumn("block", F.coalesce("block", payments.lane("txn_id")))
+        .drop("slice")
     )
 
 
-def _with_remembered_origins(paired: DataFrame, saved: DataFrame | None, window_s: int) -> DataFrame:
-    """Complete the legs that begin in an earlier window, or in the ``saved`` locations."""
-    block = F.when(F.col("needs_state"), user_block()).otherwise(lane_of(paired, "txn_id"))
+def _completed_legs(paired: DataFrame, saved: DataFrame | None, window_s: int) -> DataFrame:
+    """Add the origins that lie in an earlier slice or in the ``saved`` locations, and measure."""
+    key = ("needs_state", "block")
+    # Pandas handles numbers much faster than timestamps, and a missing number is a NaN.
     rows = paired.withColumns(
-        {"block": block, "second": epoch_s("ts"), "prev_second": epoch_s("prev_ts").cast("double")}
+        {"second": epoch_s("ts"), "prev_second": epoch_s("prev_ts").cast("double")}
     ).drop("ts", "prev_ts")
-    key = ("needs_state", "block")
     if saved is not None:
         start = {"needs_state": F.lit(True), "block": user_block(), "second": epoch_s("ts")}
         saved = saved.withColumns(start).select(*key, "user_id", *_PLACE).groupBy(*key)
@@ -128,30 +137,37 @@ def _with_remembered_origins(paired: DataFrame, saved: DataFrame | None, window_
 
 
 def live_legs(
-    payments: DataFrame, saved: DataFrame | None = None, window_s: int = STANDARD.window_s
-) -> DataFrame:
+    payments: LiveRows, saved: DataFrame | None = None, window_s: int = STANDARD.window_s
+) -> LiveRows:
     """Every payment once, with ``distance_km``, ``gap_s`` and ``speed_kmh`` from the one before.
 
     Args:
-        payments: A screened stream.
         saved: Each user's ``latitude``, ``longitude`` and ``ts`` before the stream. It is read on
             the first start only; after that the checkpoint keeps the last locations.
     """
-    legs = _with_remembered_origins(_paired_within_windows(payments, window_s), saved, window_s)
-    forwards = F.col("gap_s") >= 0
-    measures = (F.when(forwards, F.col(name)).alias(name) for name in LEG_COLUMNS)
-    return legs.select(*TRANSACTION_COLUMNS, *measures, SETTLED_AT)
+    legs = _completed_legs(_paired_within_slices(payments, window_s), saved, window_s)
+    measures = (F.when(F.col("gap_s") >= 0, F.col(name)).alias(name) for name in LEG_COLUMNS)
+    return LiveRows(legs, payments.lanes, SETTLED_AT).select(*TRANSACTION_COLUMNS, *measures)
 
 
 def live_impossible_travel(
-    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
-) -> DataFrame:
+    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+) -> LiveRows:
     """Travel alerts with ``speed_kmh``, and ``from_store`` if the origin was a saved location.
 
     A saved location that is later than its user's first payment raises no alert.
     """
-    paired = _paired_within_windows(payments, thresholds.window_s)
+    paired = _paired_within_slices(payments, thresholds.window_s)
     of_interest = measure_legs(paired).where(F.col("needs_state") | is_too_fast(thresholds))
-    legs = _with_remembered_origins(of_interest.select(*paired.columns), saved, thresholds.window_s)
-    alerts = TRAVEL.tag(legs.where(is_too_fast(thresholds)))
-    return alerts.select(*ALERT_COLUMNS, "speed_kmh", "from_store", SETTLED_AT)
+    legs = _completed_legs(of_interest.select(*paired.columns), saved, thresholds.window_s)
+    alerts = LiveRows(TRAVEL.tag(legs.where(is_too_fast(thresholds))), payments.lanes, SETTLED_AT)
+    return alerts.select(*ALERT_COLUMNS, "speed_kmh", "from_store")
+
+
+def remembered_locations(spark: SparkSession, query_checkpoint: str) -> DataFrame:
+    """The last locations in the checkpoint of a query that runs the travel rule.
+
+    They are those of closed windows, and can be the ``saved`` locations of another job.
+    """
+    places = read_user_state(spark, query_checkpoint)
+    return places.withColumn("ts", F.timestamp_seconds("second")).drop("second", "from_store")

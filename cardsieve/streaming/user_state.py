@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 _BLOCK_BITS = 7
+_STATE_NAME = "users"
 
 
 def user_block() -> Column:
@@ -25,7 +26,7 @@ class UserStateProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         schema = f"users ARRAY<STRUCT<user_id BIGINT, {self.FIELDS}>>"
-        self._block = handle.getValueState("users", schema)
+        self._block = handle.getValueState(_STATE_NAME, schema)
 
     def recall(self) -> dict[int, tuple]:
         """What is remembered about the current block's users."""
@@ -38,3 +39,15 @@ class UserStateProcessor(StatefulProcessor):
 
     def close(self) -> None:
         """Nothing is held outside the state store."""
+
+
+def read_user_state(spark: SparkSession, query_checkpoint: str) -> DataFrame:
+    """What a query's ``UserStateProcessor`` remembered after its last batch, one row per user."""
+    operators = spark.read.format("state-metadata").load(query_checkpoint)
+    processor = operators.where(F.col("operatorName").startswith("transformWithState")).first()
+    if processor is None:
+        raise ValueError(f"{query_checkpoint} holds no state per user")
+    blocks = spark.read.format("statestore").load(
+        query_checkpoint, operatorId=processor["operatorId"], stateVarName=_STATE_NAME
+    )
+    return blocks.select(F.inline("value.users"))

@@ -10,10 +10,11 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.columns import ColumnOrName
 from cardsieve.sources.tables import empty_frame
 
 DUE = "_due"
@@ -34,38 +35,46 @@ class Flow(NamedTuple):
         return self.finish(empty_frame(self.stream.sparkSession, self.stream.schema)).schema
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Over how many tasks state is spread: the shuffle partitions if set, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+class LiveRows(NamedTuple):
+    """A watermarked stream of payments.
 
+    Attributes:
+        rows: The stream. Its heartbeats, rows without a ``txn_id``, only move the watermark.
+        lanes: Into how many state rows each window of time is split. It must stay the same for as
+            long as a checkpoint is in use.
+        clock: The event-time column. It falls in the same window as ``ts``.
+    """
+
+    rows: DataFrame
+    lanes: int
+    clock: str = "ts"
 
-def lane_of(stream: DataFrame, *key: str) -> Column:
-    """One of as many lanes as there are state partitions."""
-    return F.pmod(F.xxhash64(*key), F.lit(state_partitions(stream.sparkSession)))
+    def select(self, *columns: ColumnOrName) -> LiveRows:
+        """The same stream with only ``columns`` beside an event time other than ``ts``."""
+        clock = [] if self.clock == "ts" else [self.clock]
+        return self._replace(rows=self.rows.select(*columns, *clock))
 
+    def lane(self, *key: ColumnOrName) -> Column:
+        """The lane that ``key`` hashes to."""
+        return F.pmod(F.xxhash64(*key), F.lit(self.lanes))
 
-def complete_windows(
-    payments: DataFrame, window_s: int, before_s: int = 0, after_s: int = 0, clock: str = "ts"
-) -> Flow:
+
+def complete_windows(payments: LiveRows, window_s: int, before_s: int = 0, after_s: int = 0) -> Flow:
     """Release each payment as ``DUE`` exactly once, together with everything around it.
 
     The micro-batch in which a row is due holds its whole calendar window, and whole windows that
     cover ``before_s`` before and ``after_s`` after that. It holds each ``txn_id`` once. State is
     keyed by time and a hash of ``txn_id``, so no busy user or card can skew it, and a row leaves
     the state with the last window that needs it.
-
-    Args:
-        payments: A watermarked stream. Heartbeats move the watermark and go no further.
-        clock: The event-time column. It must fall in the same window as ``ts``.
     """
+    rows, _, clock = payments
     before_s, after_s = (math.ceil(margin / window_s) * window_s for margin in (before_s, after_s))
     span = F.window(clock, f"{before_s + window_s + after_s} seconds", f"{window_s} seconds")
-    fields = [name for name in payments.columns if name == "ts" or name != clock]
+    fields = [name for name in rows.columns if name == "ts" or name != clock]
     held = F.collect_set(F.when(F.col("txn_id").isNotNull(), F.struct(*fields)))
     age_s = F.unix_seconds("ts") - F.unix_seconds("window.start") - before_s
     released = (
-        payments.groupBy(span, lane_of(payments, "txn_id"))
+        rows.groupBy(span, payments.lane("txn_id"))
         .agg(held.alias("rows"))
         .select("window", F.inline("rows"))
         .select(*fields, age_s.between(0, window_s - 1).alias(DUE))

@@ -4,7 +4,7 @@ import pytest
 
 from cardsieve import cli, schema
 from cardsieve.rules import FREQUENCY, TRAVEL
-from tests.support import frame, ids, tuples, txn
+from tests.support import at, frame, ids, payload, tuples, txn
 
 
 @pytest.fixture
@@ -37,6 +37,16 @@ def test_synthesize_and_query(spark, tmp_path, command):
     assert sorted(periods) == [(card, 4) for card in range(20)]
 
 
+def test_json_lines_go_into_a_topic_and_come_out_again(spark, tmp_path, command):
+    lines = [payload(txn(1, 9)), payload(txn(2, 0)), payload(txn(2, 0)), "{"]
+    (tmp_path / "dump.jsonl").write_text("\n".join(lines))
+    command("import-lines --lines @dump.jsonl --target @topic")
+    command("export-lines --source @topic --lines @again")
+    messages = spark.read.parquet(f"{tmp_path}/topic").dropna().orderBy("msg_id")
+    assert tuples(messages, "payload", "arrived_at")[:3] == list(zip(lines, map(at, (9, 0, 0))))
+    assert ids(spark.read.text(f"{tmp_path}/again"), "value") == sorted(lines)
+
+
 def test_missing_options_are_named(command, capsys):
     with pytest.raises(SystemExit):
         command("backfill --archive @txns --target @alerts")

@@ -46,6 +46,7 @@ PAIRS = [
     (messaging.ingest_messages_job, messaging.INGESTED_MESSAGES_SQL),
     (messaging.quarantine_bad_messages, messaging.BAD_MESSAGES_SQL),
     (messaging.receive_alerts_job, messaging.RECEIVED_ALERTS_SQL),
+    (messaging.publish_cascade_alerts_job, messaging.PUBLISHED_CASCADE_ALERTS_SQL),
     (messaging.publish_detect_receive_job, messaging.REHEARSED_ALERTS_SQL),
     (upkeep.clean_history_job, upkeep.ROW_STATUSES_SQL),
     (upkeep.card_registry_upsert_job, upkeep.MERGED_REGISTRY_SQL),
@@ -55,10 +56,12 @@ PAIRS = [
     (upkeep.collapse_repeated_alerts, upkeep.DISTINCT_ALERTS_SQL),
     (live.stream_cascade_job, live.STREAM_CASCADE_SQL),
     (live.stream_all_rules_job, live.STREAM_ALL_RULES_SQL),
+    (live.hand_over_locations_job, live.HANDED_OVER_LOCATIONS_SQL),
     (live.stream_impossible_travel, live.STREAM_IMPOSSIBLE_TRAVEL_SQL),
     (live.resume_travel_from_store_job, live.RESUMED_TRAVEL_SQL),
     (live.stream_frequent_transactions, live.STREAM_FREQUENT_TRANSACTIONS_SQL),
     (live.stream_limit_breaches, live.STREAM_LIMIT_BREACHES_SQL),
+    (live.stream_limit_breaches_once, live.STREAM_LIMIT_BREACHES_ONCE_SQL),
     (live.stream_last_locations, places.LAST_LOCATIONS_SQL),
     (live.stream_minute_traffic, live.MINUTE_TRAFFIC_SQL),
     (live.stream_registry_check, live.REGISTRY_MISMATCHES_SQL),

@@ -226,6 +226,24 @@ def test_a_run_leaves_the_sessions_settings_alone(spark, feed):
     assert spark.conf.getAll == before
 
 
+def test_a_restart_with_other_shuffle_partitions_keeps_its_lanes(spark, feed):
+    places = [txn(n, n, lon=10 * (n % 2)) for n in range(14)]
+    rows = [row._replace(txn_id=100 * u + row.txn_id, user_id=u) for u in range(9) for row in places]
+    feed.send(rows[::2])
+    feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
+    feed.send(rows[1::2], END_OF_TIME)
+    with using_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        alerts = feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
+    assert ids(alerts.read()) == sorted(row.txn_id for row in brute_force.too_fast(rows))
+
+
+def test_a_restart_with_other_windows_is_refused(feed):
+    feed.run(live_rules.watch_frequency, feed.target, feed.quarantine)
+    feed.run(live_rules.watch_frequency, feed.target, feed.quarantine, Thresholds(max_count=9))
+    with pytest.raises(ValueError, match="window_s=60"):
+        feed.run(live_rules.watch_frequency, feed.target, feed.quarantine, Thresholds(window_s=30))
+
+
 def test_an_unknown_mode_starts_nothing(feed):
     with pytest.raises(ValueError, match="mode"):
         feed.run(start_detector, feed.sink, feed.quarantine, mode="some")

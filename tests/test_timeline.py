@@ -75,7 +75,7 @@ def test_limit_periods(txns):
     assert_same_rows(card_limit_history(txns).drop("over_limit_txns"), expected)
 
 
-@pytest.mark.parametrize("horizons", [(60,), (20, 50, 3_600)])
+@pytest.mark.parametrize("horizons", [(1, 60), (20, 50, 600, 3_600), (120, 700)])
 def test_trailing_sums(spark, horizons):
     def sums(position, row):
         earlier = [other for other in ROWS[: position + 1] if other.user_id == row.user_id]
