@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import ColumnOrName, as_column
 
+SECOND_US = 1_000_000
 MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,21 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every one of ``conditions`` is true."""
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of ``conditions`` is true."""
+    return reduce(or_, conditions)
+
+
+def is_one_of(name: str, ids: Collection[int]) -> Column:
+    """Like ``isin`` for whole numbers, but sent to the JVM in one call instead of one per number."""
+    return F.expr(f"`{name}` IN ({', '.join(f'{id_:d}' for id_ in sorted(ids))})" if ids else "false")
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for null, NaN and infinity. Spark sorts NaN above every other number."""
     return holds(F.abs(number) < float("inf"))

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s, utc_date
 from cardsieve.operators.casework import distinct_alerts
-from cardsieve.operators.cleaning import (
-    MAX_DELAY_S,
-    clean_transactions,
-    untimely_reason,
-    valid_rows,
-)
+from cardsieve.operators.cleaning import MAX_DELAY_S, untimely_reason, valid_rows
 from cardsieve.operators.detection import detect_all
 from cardsieve.operators.merges import DELETED, INSERTED, KEPT, row_changes
 from cardsieve.rules import STANDARD, Thresholds
@@ -36,7 +31,7 @@ def open_alert_table(spark: SparkSession, path: str) -> DailyTable:
 
 
 def _alerts(archive: DataFrame, thresholds: Thresholds) -> DataFrame:
-    alerts = detect_all(clean_transactions(archive), thresholds)
+    alerts = detect_all(valid_rows(archive), thresholds)
     return alerts.select(*_ALERT_KEY, "card_id", "user_id", "ts", utc_date("ts").alias("txn_date"))
 
 

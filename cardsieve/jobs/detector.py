@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.jobs.history import merge_locations
-from cardsieve.operators.cleaning import MAX_DELAY_S, clean_transactions
+from cardsieve.operators.cleaning import MAX_DELAY_S, valid_rows
 from cardsieve.operators.detection import detect_all, detect_cascade
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import materialized
@@ -91,6 +91,6 @@ def publish_history_alerts(
     thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Apply the rules to an archive, publish the alerts as the named ``load``, and return them."""
-    alerts = materialized(_ON_HISTORY[_checked(mode)](clean_transactions(archive), thresholds))
+    alerts = materialized(_ON_HISTORY[_checked(mode)](valid_rows(archive), thresholds))
     sink.publish(encode_alerts(alerts), load)
     return alerts

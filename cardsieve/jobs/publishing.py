@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.draws import DEFAULT_SEED
-from cardsieve.operators.cleaning import clean_transactions, is_valid
+from cardsieve.operators.cleaning import is_valid, valid_rows, without_copies
 from cardsieve.operators.enrichment import complete_charges, distinct_charges
 from cardsieve.operators.locations import JITTER_RADIUS_M
 from cardsieve.session import materialized
@@ -48,7 +48,7 @@ def publish_charges(
 
 def republish_transactions(archive: DataFrame, sink: Topic, load: str) -> int:
     """Publish each valid transaction once. Returns the number of invalid rows left out."""
-    sink.publish(encode_transactions(clean_transactions(archive)), load)
+    sink.publish(encode_transactions(without_copies(valid_rows(archive))), load)
     left_out = archive.where(~is_valid()).count()
     log.info("left out %d invalid rows", left_out)
     return left_out

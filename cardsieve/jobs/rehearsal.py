@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.jobs.detector import start_detector
 from cardsieve.jobs.ingestion import receive_alerts
-from cardsieve.operators.cleaning import clean_transactions
+from cardsieve.operators.cleaning import valid_rows, without_copies
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import FolderTopic, replay_topic
@@ -35,7 +35,7 @@ def rehearse(
             run, transactions, alerts, f"{folder}/set-aside", mode=mode, thresholds=thresholds
         )
         received = receive_alerts(run, alerts, f"{folder}/received", f"{folder}/bad-alerts")
-        messages = encode_transactions(clean_transactions(archive))
+        messages = encode_transactions(without_copies(valid_rows(archive)))
         transactions.publish_history(messages, "archive", batches * transactions.files_per_batch)
         run.catch_up()
         run.stop()

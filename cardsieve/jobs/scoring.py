@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.models.fraud import Quality, measure_quality, train_fraud_model, training_examples
-from cardsieve.models.signals import SIGNAL_LOOKBACK_S, SIGNALS, with_signals
-from cardsieve.operators.cleaning import clean_transactions
-from cardsieve.operators.travel import with_legs
+from cardsieve.models.signals import SIGNAL_LOOKBACK_S, SIGNALS, with_leg_signals, with_signals
+from cardsieve.operators.cleaning import valid_rows
 from cardsieve.schema import TRANSACTION_COLUMNS
 from cardsieve.session import materialized
 from cardsieve.sources.tables import AppendTable
@@ -32,8 +31,7 @@ MIN_ALERT_SCORE = 0.5
 
 def history_signals(archive: DataFrame, users: DataFrame) -> DataFrame:
     """``txn_id``, ``user_id``, ``ts`` and the signals of each valid transaction."""
-    signals = with_signals(with_legs(clean_transactions(archive)), users)
-    return signals.select("txn_id", "user_id", "ts", *SIGNALS)
+    return with_signals(valid_rows(archive), users).select("txn_id", "user_id", "ts", *SIGNALS)
 
 
 def train_and_save(
@@ -77,7 +75,7 @@ def score_live(
     model = PipelineModel.load(model_path)
 
     def score(legs: DataFrame) -> DataFrame:
-        scored = model.transform(with_signals(legs, users).where(DUE))
+        scored = model.transform(with_leg_signals(legs, users).where(DUE))
         is_alert = (F.col("score") >= min_score).alias("is_alert")
         return scored.select(*TRANSACTION_COLUMNS, "score", is_alert)
 

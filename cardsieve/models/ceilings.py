@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.models.signals import limit_use
+from cardsieve.operators.cleaning import without_copies
 from cardsieve.operators.skew import measured
 from cardsieve.session import materialized
 
@@ -30,7 +31,7 @@ def _habit(use_sum: Column, payments: Column, mean_use: float) -> Column:
 
 
 def _with_a_limit(txns: DataFrame) -> DataFrame:
-    return txns.where(F.col("card_limit") > 0)
+    return without_copies(txns.where(F.col("card_limit") > 0))
 
 
 @dataclass(frozen=True)

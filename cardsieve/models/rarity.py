@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cardsieve.models.signals import with_signals
 from cardsieve.operators.ranking import with_top_flag
-from cardsieve.operators.travel import with_legs
 from cardsieve.session import materialized
 
 # The signals for which more is more suspicious.
@@ -53,7 +52,6 @@ class RarityModel:
 
 def anomaly_scores(txns: DataFrame, users: DataFrame, outlier_share: float = 0.01) -> DataFrame:
     """Score every payment against all payments, and mark the most unusual as ``is_outlier``."""
-    signals = with_signals(with_legs(txns), users).select("txn_id", "user_id", *ALARM_SIGNALS)
-    signals = materialized(signals)
+    signals = materialized(with_signals(txns, users).select("txn_id", "user_id", *ALARM_SIGNALS))
     scores = signals.select("txn_id", "user_id", RarityModel.fit(signals).score().alias("score"))
     return with_top_flag(scores, "is_outlier", "score", "txn_id", outlier_share)

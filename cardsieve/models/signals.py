@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import DAY_S, MINUTE_S
 from cardsieve.functions.columns import over_own_limit, spending
 from cardsieve.operators.locations import with_home_distance
-from cardsieve.operators.timeline import OWN, overlapping_slices, trailing_count
-from cardsieve.operators.travel import is_too_fast
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, Timeline
+from cardsieve.operators.travel import is_too_fast, with_legs
 from cardsieve.rules import STANDARD
 
 SIGNAL_LOOKBACK_S = MINUTE_S
@@ -39,20 +40,20 @@ def limit_use() -> Column:
     return F.when(F.col("card_limit") > 0, ratio).otherwise(0.0)
 
 
-def with_signals(legs: DataFrame, users: DataFrame) -> DataFrame:
+def with_leg_signals(legs: DataFrame, users: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Add the ``SIGNALS`` to payments that already carry their legs."""
 
     def log_or_zero(name: str) -> Column:
         return F.coalesce(F.log1p(name), F.lit(0.0))
 
-    def recent(condition: Column) -> Column:
-        return trailing_count("user_id", SIGNAL_LOOKBACK_S, condition)
-
-    counts = {
-        "recent_txns": recent(F.lit(True)),
-        "recent_over_limit": recent(over_own_limit()),
-        "recent_too_fast": recent(is_too_fast(STANDARD)),
+    timeline = Timeline.of(legs, "user_id", sample)
+    counted = {
+        "recent_txns": F.lit(1),
+        "recent_over_limit": over_own_limit().cast("int"),
+        "recent_too_fast": is_too_fast(STANDARD).cast("int"),
     }
+    condense = timeline.totals_per_second(*counted)
+    slices = timeline.spread(legs.withColumns(counted), SIGNAL_LOOKBACK_S - 1, condense=condense)
     measures = {
         "log_home_km": log_or_zero("home_km"),
         "home_unknown": F.col("home_km").isNull(),
@@ -63,10 +64,16 @@ def with_signals(legs: DataFrame, users: DataFrame) -> DataFrame:
         "log_value": F.log1p(spending()),
     }
     return (
-        overlapping_slices(legs, "user_id", before_s=SIGNAL_LOOKBACK_S - 1)
-        .withColumns(counts)
+        timeline.once(slices)
+        .withColumns({name: timeline.trailing_sum(name, SIGNAL_LOOKBACK_S) for name in counted})
         .where(OWN)
         .transform(with_home_distance, users)
         .withColumns(measures)
         .select(*legs.columns, *(F.col(name).cast("double") for name in SIGNALS))
     )
+
+
+def with_signals(txns: DataFrame, users: DataFrame) -> DataFrame:
+    """Add each payment's leg and its ``SIGNALS``."""
+    sample = Sample.of(txns)
+    return with_leg_signals(with_legs(txns, sample), users, sample)

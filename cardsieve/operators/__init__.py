@@ -1,6 +1,10 @@
 """Transformations from DataFrames to DataFrames.
 
-Unless an operator says otherwise, ``txns`` are valid transactions with each ``txn_id`` once, as
-``cleaning.clean_transactions`` returns them, and their order is ``(ts, txn_id)``. Operators named
-``with_...`` keep every row and column of their input and add columns.
+``txns`` are valid transactions, as ``cleaning.valid_rows`` returns them. They may hold copies:
+every operator counts a ``txn_id`` once. Their order is ``(ts, txn_id)``. Operators named
+``with_...`` keep every transaction and column of their input and add columns.
+
+Operators that follow a user or card through time first draw a small ``Sample`` of their input,
+to see which keys to split. So the input should be stored or cheap to compute. If it is neither,
+pass a ``sample`` of the table that it was filtered from.
 """

@@ -1,7 +1,7 @@
 """The network of users who paid with the same card.
 
 Users are never paired with each other: all links run between a user and a card, so a card with a
-million users costs a million rows. Copies of transactions do no harm.
+million users costs a million rows.
 """
 
 from __future__ import annotations

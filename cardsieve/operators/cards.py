@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import utc_date
 from cardsieve.functions.columns import over_own_limit, spending, total
-from cardsieve.operators.timeline import SLICE, up_to_here, with_slice
+from cardsieve.operators.cleaning import without_copies
+from cardsieve.operators.timeline import OWN, SLICE, Timeline, up_to_here
+from cardsieve.session import checkpointed
 
 
 def card_daily_limit_usage(txns: DataFrame) -> DataFrame:
     """Per card and day: spending, and how often and how far payments exceeded their limit."""
     value, limit = F.col("value"), F.col("card_limit")
-    return txns.groupBy("card_id", utc_date("ts").alias("txn_date")).agg(
+    card_days = without_copies(txns).groupBy("card_id", utc_date("ts").alias("txn_date"))
+    return card_days.agg(
         F.count("*").alias("txns"),
         F.sum(spending()).alias("spent"),
         F.count_if(over_own_limit()).alias("over_limit_txns"),
@@ -22,57 +25,45 @@ def card_daily_limit_usage(txns: DataFrame) -> DataFrame:
     )
 
 
+def _runs_within_slices(cards: Timeline, txns: DataFrame) -> DataFrame:
+    """Runs of equal limits, numbered from 1 in each slice. Run 0 continues from the slice before."""
+    opens = ~F.col("card_limit").eqNullSafe(F.lag("card_limit").over(cards.in_order))
+    return (
+        cards.once(cards.spread(txns).withColumn("_opens", opens))
+        .where(OWN)
+        .withColumn("_run", F.count_if("_opens").over(up_to_here(cards.in_order)))
+        .groupBy("card_id", SLICE, "_run")
+        .agg(
+            F.max("card_limit").alias("card_limit"),
+            F.min("ts").alias("valid_from"),
+            F.count("*").alias("txns"),
+            F.count_if(over_own_limit()).alias("over_limit_txns"),
+        )
+    )
+
+
 def card_limit_history(txns: DataFrame) -> DataFrame:
     """The numbered periods in which each card had each limit.
 
     A period is a run of consecutive payments sent with the same limit. It is valid until the next
     one begins; ``valid_to`` is null for the current one.
-
-    Runs are numbered within slices. One summary row per slice then tells at which number the
-    slice starts, and when the card's next payment follows it.
     """
-    in_slice = Window.partitionBy("card_id", SLICE).orderBy("ts", "txn_id")
-    rows = (
-        with_slice(txns.select("card_id", "txn_id", "ts", "value", "card_limit"))
-        .withColumns(
-            {
-                "_prev_limit": F.lag("card_limit").over(in_slice),
-                "_next_ts": F.lead("ts").over(in_slice),
-            }
-        )
-        .withColumn("_changed", F.col("card_limit") != F.col("_prev_limit"))
-    )
-
-    slices = Window.partitionBy("card_id").orderBy(SLICE)
-    opens_period = ~F.col("_first_limit").eqNullSafe(F.lag("_last_limit").over(slices))
-    periods_so_far = F.sum(F.col("_opens") + F.col("_changes")).over(up_to_here(slices))
-    summaries = (
-        rows.groupBy("card_id", SLICE)
-        .agg(
-            F.max(F.when(F.col("_prev_limit").isNull(), F.col("card_limit"))).alias("_first_limit"),
-            F.max(F.when(F.col("_next_ts").isNull(), F.col("card_limit"))).alias("_last_limit"),
-            F.count_if("_changed").alias("_changes"),
-            F.min("ts").alias("_first_ts"),
-        )
-        .withColumn("_opens", opens_period.cast("int"))
-        .select(
-            "card_id",
-            SLICE,
-            (periods_so_far - F.col("_changes")).alias("_first_period"),
-            F.lead("_first_ts").over(slices).alias("_ts_after_slice"),
-        )
+    cards = Timeline.of(txns, "card_id")
+    runs = checkpointed(_runs_within_slices(cards, txns))
+    opens = F.col("_run") > 0
+    runs = cards.with_carry(runs, "_opened", F.sum, runs.withColumn("_opened", opens.cast("int")))
+    runs = runs.withColumn("period_no", F.coalesce("_opened", F.lit(0)) + F.col("_run"))
+    endings = runs.where(opens & (F.col("period_no") > 1)).select(
+        "card_id", (F.col("period_no") - 1).alias("period_no"), F.col("valid_from").alias("valid_to")
     )
-
-    following_ts = F.coalesce("_next_ts", "_ts_after_slice")
     return (
-        rows.withColumn("_run", F.count_if("_changed").over(up_to_here(in_slice)))
-        .join(summaries, ["card_id", SLICE])
-        .groupBy("card_id", (F.col("_first_period") + F.col("_run")).alias("period_no"))
+        runs.unionByName(endings, allowMissingColumns=True)
+        .groupBy("card_id", "period_no")
         .agg(
             F.max("card_limit").alias("card_limit"),
-            F.min("ts").alias("valid_from"),
-            F.when(F.bool_and(following_ts.isNotNull()), F.max(following_ts)).alias("valid_to"),
-            F.count("*").alias("txns"),
-            F.count_if(over_own_limit()).alias("over_limit_txns"),
+            F.min("valid_from").alias("valid_from"),
+            F.max("valid_to").alias("valid_to"),
+            F.sum("txns").alias("txns"),
+            F.sum("over_limit_txns").alias("over_limit_txns"),
         )
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between
-from cardsieve.functions.columns import first_reason, is_finite
+from cardsieve.functions.columns import all_of, first_reason, is_finite
 from cardsieve.functions.geo import on_globe, point
 from cardsieve.schema import PAYMENT_FIELDS
 
@@ -19,18 +18,20 @@ _MEASURES = ("latitude", "longitude", "value", "card_limit")
 
 
 def _is_complete() -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in PAYMENT_FIELDS))
+    return all_of(F.col(name).isNotNull() for name in PAYMENT_FIELDS)
 
 
 def _has_finite_measures() -> Column:
-    return reduce(and_, map(is_finite, _MEASURES))
+    return all_of(map(is_finite, _MEASURES))
 
 
+@cache
 def is_valid() -> Column:
     """Whether a transaction has all its fields, finite numbers and a position on the globe."""
     return _is_complete() & _has_finite_measures() & on_globe(point())
 
 
+@cache
 def invalid_reason() -> Column:
     """Why a transaction is not valid; null if it is."""
     return first_reason(
@@ -51,13 +52,13 @@ def untimely_reason(max_delay_s: int = MAX_DELAY_S) -> Column:
 
 
 def valid_rows(archive: DataFrame) -> DataFrame:
-    """Valid rows with their copies. Enough, and a shuffle cheaper, where repeats do no harm."""
+    """The valid rows, copies included: the input of all operators."""
     return archive.where(is_valid())
 
 
-def clean_transactions(archive: DataFrame) -> DataFrame:
-    """Valid rows with each ``txn_id`` once. Copies are merged before the shuffle too."""
-    return valid_rows(archive).dropDuplicates(["txn_id"])
+def without_copies(txns: DataFrame) -> DataFrame:
+    """Each ``txn_id`` once. Operators that sort by time drop copies there and skip this shuffle."""
+    return txns.dropDuplicates(["txn_id"])
 
 
 def audit_transactions(archive: DataFrame) -> DataFrame:

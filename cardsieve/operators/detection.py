@@ -3,56 +3,82 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.frequency import frequent_transactions, with_frequency_flag
-from cardsieve.operators.limits import (
-    keep_limit_breaches,
-    limit_breaches_per_trigger,
-    with_limit_flag,
-)
-from cardsieve.operators.travel import impossible_travel, with_travel_flag
-from cardsieve.rules import FREQUENCY, RULES, STANDARD, TRAVEL, Thresholds
-from cardsieve.schema import ALERT_COLUMNS
+from cardsieve.functions.columns import any_of, holds
+from cardsieve.operators.frequency import spread_with_windows, too_frequent, window_txns
+from cardsieve.operators.limits import limit_breaches_per_trigger, on_fired_lists
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, Timeline
+from cardsieve.operators.travel import is_too_fast, measure_legs, origins, too_fast_legs
+from cardsieve.rules import FREQUENCY, LIMIT, RULES, STANDARD, TRAVEL, Thresholds
+from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
+from cardsieve.session import materialized
+
+
+def frequency_then_limit(
+    too_fast: DataFrame,
+    thresholds: Thresholds = STANDARD,
+    sample: Sample | None = None,
+    triggers: Column | bool = True,
+) -> DataFrame:
+    """The last two stages of the cascade, on the payments that the travel rule has flagged."""
+    sample = sample or Sample.of(too_fast)
+    frequent = too_frequent(too_fast, thresholds, sample)
+    return limit_breaches_per_trigger(frequent, thresholds, sample, triggers)
 
 
-def detect_cascade(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+def detect_cascade(
+    txns: DataFrame, thresholds: Thresholds = STANDARD, sample: Sample | None = None
+) -> DataFrame:
     """Run travel, frequency and limit in series, each on the alerts of the one before.
 
     What survives is a card used over its limit, in quick succession, in places far apart. There is
     one alert per trigger and member, and it carries the limit rule's label.
     """
-    return (
-        txns.transform(impossible_travel, thresholds)
-        .transform(frequent_transactions, thresholds)
-        .transform(limit_breaches_per_trigger, thresholds)
-    )
+    sample = sample or Sample.of(txns)
+    too_fast = too_fast_legs(txns, thresholds, sample).select(*TRANSACTION_COLUMNS)
+    timelines = (Timeline.of(txns, key, sample) for key in ("user_id", "card_id"))
+    if any(timeline.is_crowded(thresholds.burst_reach_s) for timeline in timelines):
+        # Around crowded keys the later rules read their input more than once.
+        return frequency_then_limit(materialized(too_fast), thresholds)
+    return frequency_then_limit(too_fast, thresholds, sample)
 
 
-def _with_user_flags(txns: DataFrame, thresholds: Thresholds) -> DataFrame:
-    # The frequency windows double as the travel rule's slices, so the two rules share a shuffle.
+def _with_user_flags(
+    txns: DataFrame, thresholds: Thresholds, sample: Sample, unflagged: bool
+) -> DataFrame:
+    """Add ``by_travel`` and ``by_frequency`` in one shuffle, with or without ``unflagged`` rows."""
+    users, window_s = Timeline.of(txns, "user_id", sample), thresholds.window_s
+    neighbours = {**origins(users), "_may_be_frequent": users.has_neighbour(window_s - 1)}
+    wanted = F.col(TRAVEL.flag) | unflagged
     return (
-        txns.transform(with_frequency_flag, thresholds)
-        .transform(with_travel_flag, thresholds, sliced_by="window_start")
+        users.once(spread_with_windows(users, txns, window_s).withColumns(neighbours))
+        .transform(measure_legs)
+        .withColumn(TRAVEL.flag, is_too_fast(thresholds))
+        .where(F.col("_may_be_frequent") | wanted)
+        .withColumn(FREQUENCY.flag, window_txns(users, window_s) > thresholds.max_count)
+        .where(F.col(OWN) & (F.col(FREQUENCY.flag) | wanted))
         .select(*txns.columns, TRAVEL.flag, FREQUENCY.flag)
     )
 
 
 def with_rule_flags(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """Add ``by_travel``, ``by_frequency`` and ``by_limit``, each judged on all payments.
-
-    The input is read once and nothing is joined.
-    """
-    return with_limit_flag(_with_user_flags(txns, thresholds), thresholds)
+    """Add ``by_travel``, ``by_frequency`` and ``by_limit``, each judged on all payments."""
+    sample = Sample.of(txns)
+    by_card = on_fired_lists(txns, thresholds, sample).withColumn(LIMIT.flag, F.lit(True))
+    return (
+        _with_user_flags(txns, thresholds, sample, unflagged=True)
+        .join(by_card.select("txn_id", LIMIT.flag), "txn_id", "left")
+        .withColumn(LIMIT.flag, holds(F.col(LIMIT.flag)))
+    )
 
 
 def is_flagged() -> Column:
     """Whether any of the three flags is set."""
-    return reduce(or_, (F.col(rule.flag) for rule in RULES))
+    return any_of(F.col(rule.flag) for rule in RULES)
 
 
 def flag_counts() -> list[Column]:
@@ -66,20 +92,22 @@ def each_set_flag(texts: Mapping[str, str]) -> Column:
     return F.explode(F.array_compact(F.array(*chosen)))
 
 
-def flagged_transactions(
-    txns: DataFrame, thresholds: Thresholds = STANDARD, also: Column | bool = False
-) -> DataFrame:
-    """The payments that a rule flags or that meet ``also``, once each, with their three flags."""
-    wanted = F.col(TRAVEL.flag) | F.col(FREQUENCY.flag) | also
-    return keep_limit_breaches(_with_user_flags(txns, thresholds), thresholds, also=wanted)
+def _findings(txns: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """What the rules on users flag, and what the rule on cards flags; other flags are null."""
+    sample = Sample.of(txns)
+    by_user = _with_user_flags(txns, thresholds, sample, unflagged=False)
+    by_card = on_fired_lists(txns, thresholds, sample).withColumn(LIMIT.flag, F.lit(True))
+    return by_user.unionByName(by_card, allowMissingColumns=True)
 
 
-def alerts_of(flagged: DataFrame) -> DataFrame:
-    """One alert for each flag that is set."""
-    label = each_set_flag({rule.flag: rule.label for rule in RULES})
-    return flagged.withColumn("anomaly", label).select(*ALERT_COLUMNS)
+def flagged_transactions(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """The payments that some rule flags, once each, with their three flags."""
+    fields = (F.first(name).alias(name) for name in txns.columns if name != "txn_id")
+    flags = (holds(F.max(rule.flag)).alias(rule.flag) for rule in RULES)
+    return _findings(txns, thresholds).groupBy("txn_id").agg(*fields, *flags)
 
 
 def detect_all(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Run the rules side by side: one alert per payment and rule that flags it."""
-    return alerts_of(flagged_transactions(txns, thresholds))
+    label = each_set_flag({rule.flag: rule.label for rule in RULES})
+    return _findings(txns, thresholds).withColumn("anomaly", label).select(*ALERT_COLUMNS)

@@ -13,8 +13,9 @@ from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import first_reason, is_finite
 from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.functions.geo import on_globe, point
+from cardsieve.operators.as_of import as_of_join
 from cardsieve.operators.locations import JITTER_RADIUS_M, with_jitter
-from cardsieve.operators.timeline import as_of_join
+from cardsieve.session import checkpointed
 
 
 def distinct_charges(charges: DataFrame) -> DataFrame:
@@ -69,10 +70,10 @@ def locate_charges(charges: DataFrame, cards: DataFrame, txns: DataFrame) -> Dat
     """Give each charge the place where its owner last paid, and the age of that sighting."""
     owned = charges.join(cards.select("card_id", "user_id"), "card_id", "left")
     located = as_of_join(
-        owned.select("charge_id", "user_id", "ts"),
+        checkpointed(owned.select("charge_id", "user_id", "ts")),
         txns.select("user_id", "ts", "txn_id", "latitude", "longitude"),
         key="user_id",
-        tie="txn_id",
+        row_id="charge_id",
         name="seen",
     )
     age_s = (epoch_s("ts") - epoch_s("seen.ts")).alias("age_s")
@@ -81,7 +82,7 @@ def locate_charges(charges: DataFrame, cards: DataFrame, txns: DataFrame) -> Dat
     )
 
 
-def registry_mismatches(txns: DataFrame, cards: DataFrame) -> DataFrame:
+def registry_mismatches(payments: DataFrame, cards: DataFrame) -> DataFrame:
     """Payments on an unlisted card, or with another user or limit than the registry lists.
 
     A null in the registry means "not known" and contradicts nothing.
@@ -98,7 +99,7 @@ def registry_mismatches(txns: DataFrame, cards: DataFrame) -> DataFrame:
         ("other_limit", F.col("card_limit") != F.col("listed_limit")),
     )
     return (
-        txns.join(listed, "card_id", "left")
+        payments.join(listed, "card_id", "left")
         .select(
             "txn_id",
             "card_id",

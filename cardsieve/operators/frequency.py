@@ -6,42 +6,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s, period_number, period_start
-from cardsieve.operators.timeline import OWN, SLICE, overlapping_slices, seconds_around
+from cardsieve.operators.cleaning import without_copies
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, SLICE, Timeline
 from cardsieve.rules import FREQUENCY, STANDARD, Thresholds
 from cardsieve.schema import ALERT_COLUMNS
 
+# How many payments a row stands for. It is more than one only in condensed context.
+_PAYMENTS = "_payments"
+
 
 def window_counts(txns: DataFrame, window_s: int = STANDARD.window_s) -> DataFrame:
     """The number of payments per user and calendar window, start included and end excluded."""
     return (
-        txns.groupBy("user_id", period_start("ts", window_s).alias("window_start"))
+        without_copies(txns)
+        .groupBy("user_id", period_start("ts", window_s).alias("window_start"))
         .agg(F.count("*").alias("txns"))
         .withColumn("window_end", F.timestamp_seconds(epoch_s("window_start") + window_s))
         .select("user_id", "window_start", "window_end", "txns")
     )
 
 
-def window_txns(window: Column) -> Column:
-    """How many payments, on any card, share this one's user and ``window``."""
-    return F.count("*").over(Window.partitionBy("user_id", window))
+def spread_with_windows(users: Timeline, txns: DataFrame, window_s: int) -> DataFrame:
+    """Slices with enough context to count the payments of any window around their own rows."""
+    counted = txns.withColumn(_PAYMENTS, F.lit(1))
+    return users.spread(counted, window_s - 1, window_s - 1, users.totals_per_second(_PAYMENTS))
+
 
+def window_txns(users: Timeline, window_s: int) -> Column:
+    """How many payments share a row's user and calendar window, in ``spread_with_windows``."""
+    window = Window.partitionBy(users.key, SLICE, period_number(users.clock, window_s))
+    return F.sum(_PAYMENTS).over(window)
 
-def with_frequency_flag(
-    txns: DataFrame, thresholds: Thresholds = STANDARD, clock: str = "ts"
+
+def with_window_txns(
+    txns: DataFrame, name: str, window_s: int, sample: Sample | None = None, clock: str = "ts"
 ) -> DataFrame:
-    """Add ``window_start`` and ``by_frequency``: the user paid too often in that window.
+    """Add the number of the user's payments, on any card, in the calendar window of ``clock``."""
+    users = Timeline.of(txns, "user_id", sample, clock)
+    slices = users.once(spread_with_windows(users, txns, window_s))
+    counted = slices.withColumn(name, window_txns(users, window_s))
+    return counted.where(OWN).select(*txns.columns, name)
 
-    The result is partitioned by user and window, which spreads a busy user over the cluster.
-    """
-    return txns.withColumn("window_start", period_start(clock, thresholds.window_s)).withColumn(
-        FREQUENCY.flag, window_txns(F.col("window_start")) > thresholds.max_count
+
+def too_frequent(
+    txns: DataFrame,
+    thresholds: Thresholds = STANDARD,
+    sample: Sample | None = None,
+    clock: str = "ts",
+) -> DataFrame:
+    """The payments of the calendar windows in which their user paid too often."""
+    users, window_s = Timeline.of(txns, "user_id", sample, clock), thresholds.window_s
+    return (
+        users.once(spread_with_windows(users, txns, window_s), users.has_neighbour(window_s - 1))
+        .withColumn("_in_window", window_txns(users, window_s))
+        .where(F.col(OWN) & (F.col("_in_window") > thresholds.max_count))
+        .select(*txns.columns)
     )
 
 
 def frequent_transactions(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Alerts for every payment of an over-full window, its first ones included."""
-    flagged = with_frequency_flag(txns, thresholds).where(FREQUENCY.flag)
-    return FREQUENCY.tag(flagged).select(*ALERT_COLUMNS)
+    return FREQUENCY.tag(too_frequent(txns, thresholds)).select(*ALERT_COLUMNS)
 
 
 def sliding_bursts(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -49,15 +75,12 @@ def sliding_bursts(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFr
 
     ``missed_by_rule`` marks those that the rule's calendar windows let through.
     """
-    span_s = thresholds.window_s - 1
-    ending_here = F.count("*").over(seconds_around("user_id", -span_s, 0))
-    fullest = F.max("_ending_here").over(seconds_around("user_id", 0, span_s))
-    calendar = Window.partitionBy("user_id", SLICE, period_number("ts", thresholds.window_s))
+    users, window_s = Timeline.of(txns, "user_id"), thresholds.window_s
     return (
-        overlapping_slices(txns, "user_id", before_s=span_s, after_s=span_s)
-        .withColumn("_ending_here", ending_here)
-        .withColumn("_fullest", fullest)
-        .withColumn("missed_by_rule", F.count("*").over(calendar) <= thresholds.max_count)
+        users.once(spread_with_windows(users, txns, window_s), users.has_neighbour(window_s - 1))
+        .withColumn("_ending_here", users.trailing_sum(_PAYMENTS, window_s))
+        .withColumn("_fullest", F.max("_ending_here").over(users.seconds(0, window_s - 1)))
+        .withColumn("missed_by_rule", window_txns(users, window_s) <= thresholds.max_count)
         .where(F.col(OWN) & (F.col("_fullest") > thresholds.max_count))
         .select("txn_id", "user_id", "ts", "missed_by_rule")
     )

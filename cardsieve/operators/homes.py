@@ -26,6 +26,7 @@ from cardsieve.functions.geo import (
     point,
     to_vector,
 )
+from cardsieve.operators.cleaning import without_copies
 from cardsieve.operators.skew import measured, split_busy_keys
 from cardsieve.session import checkpointed
 
@@ -199,7 +200,7 @@ def estimate_home_locations(txns: DataFrame, max_sites: int = MAX_SITES) -> Data
     """
     mean = from_vector(*_vector_sums())
     quiet, busy = split_busy_keys(
-        txns.select("user_id", *point()),
+        without_copies(txns).select("user_id", *point()),
         "user_id",
         max_sites,
         mean.latitude.alias("guess_latitude"),

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import epoch_s, period_number
 from cardsieve.functions.columns import first_reason, total
 from cardsieve.operators.detection import detect_cascade
-from cardsieve.operators.frequency import window_txns, with_frequency_flag
+from cardsieve.operators.frequency import too_frequent, with_window_txns
+from cardsieve.operators.sample import Sample
 from cardsieve.operators.tabulation import fixed_rows
-from cardsieve.operators.timeline import with_running
-from cardsieve.operators.travel import ARRIVAL_ORDER, with_travel_flag
-from cardsieve.rules import FREQUENCY, STANDARD, TRAVEL, Thresholds
+from cardsieve.operators.timeline import Timeline
+from cardsieve.operators.travel import too_fast_legs
+from cardsieve.rules import STANDARD, Thresholds
 
 WATERMARK_DELAYS_S = (0, 10, 30, 60, 300, 3_600, 86_400)
 
@@ -29,7 +30,10 @@ def with_high_mark(txns: DataFrame) -> DataFrame:
     Rows stamped after their own arrival come from a clock that is ahead and do not raise it.
     """
     credible_s = F.when(F.col("ts") <= F.col("arrived_at"), epoch_s("ts"))
-    return with_running(txns, "high_mark_s", F.max, credible_s, keys=[], order=ARRIVAL_ORDER)
+    rows = txns.withColumn("_feed", F.lit(0))
+    feed = Timeline.of(rows, "_feed", clock="arrived_at")
+    marked = feed.once(feed.with_running_max(rows, "high_mark_s", credible_s))
+    return marked.select(*txns.columns, "high_mark_s")
 
 
 def late_rows(txns: DataFrame, delay_s: int = 60, window_s: int = STANDARD.window_s) -> DataFrame:
@@ -81,15 +85,28 @@ def watermark_delay_sweep(
     )
 
 
+def _alerts_in_each_order(in_time_order: DataFrame, as_arrived: DataFrame, *key: str) -> DataFrame:
+    """The numbers of ``arrival_order_alerts`` and ``event_order_alerts`` for each ``key``."""
+    return (
+        in_time_order.select(*key, F.lit(True).alias("_reordered"))
+        .union(as_arrived.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(
+            F.count_if(~F.col("_reordered")).alias("arrival_order_alerts"),
+            F.count_if("_reordered").alias("event_order_alerts"),
+        )
+    )
+
+
 def travel_in_both_orders(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Payments that the travel rule flags in time order, in order of arrival, or in both."""
-    return (
-        with_travel_flag(txns, thresholds)
-        .withColumnRenamed(TRAVEL.flag, "by_event_order")
-        .transform(with_travel_flag, thresholds, ARRIVAL_ORDER)
-        .withColumnRenamed(TRAVEL.flag, "by_arrival_order")
-        .where(F.col("by_event_order") | F.col("by_arrival_order"))
-        .select("txn_id", "user_id", "by_event_order", "by_arrival_order")
+    sample = Sample.of(txns)
+    alerts = (too_fast_legs(txns, thresholds, sample, clock) for clock in ("ts", "arrived_at"))
+    return _alerts_in_each_order(*alerts, "txn_id", "user_id").select(
+        "txn_id",
+        "user_id",
+        (F.col("event_order_alerts") > 0).alias("by_event_order"),
+        (F.col("arrival_order_alerts") > 0).alias("by_arrival_order"),
     )
 
 
@@ -101,20 +118,17 @@ def _flagged_by(by_event: Column, by_arrival: Column) -> Column:
 
 def frequency_on_both_clocks(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Payments that the frequency rule flags by their own time, by their arrival, or by both."""
-    by_event = F.col("event_minute_txns") > thresholds.max_count
-    by_arrival = F.col("arrival_minute_txns") > thresholds.max_count
-    counts = {
-        "event_minute_txns": window_txns(period_number("ts", thresholds.window_s)),
-        "arrival_minute_txns": window_txns(period_number("arrived_at", thresholds.window_s)),
-    }
-    return (
-        txns.withColumns(counts)
-        .where(by_event | by_arrival)
-        .select("txn_id", "user_id", *counts, _flagged_by(by_event, by_arrival).alias("flagged_by"))
-    )
+    counts, sample = ("event_minute_txns", "arrival_minute_txns"), Sample.of(txns)
+    for name, clock in zip(counts, ("ts", "arrived_at")):
+        txns = with_window_txns(txns, name, thresholds.window_s, sample, clock)
+    by_event, by_arrival = (F.col(name) > thresholds.max_count for name in counts)
+    flagged_by = _flagged_by(by_event, by_arrival).alias("flagged_by")
+    return txns.where(by_event | by_arrival).select("txn_id", "user_id", *counts, flagged_by)
 
 
-def cascade_without_reordering(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+def cascade_without_reordering(
+    txns: DataFrame, thresholds: Thresholds = STANDARD, sample: Sample | None = None
+) -> DataFrame:
     """The trigger and member pairs of a cascade that handles payments as they arrive.
 
     Such a detector runs on two clocks. The feed's clock orders the rows, cuts the frequency
@@ -123,12 +137,9 @@ def cascade_without_reordering(txns: DataFrame, thresholds: Thresholds = STANDAR
     a row stamped after its trigger is listed if it arrived first.
     """
     window_s, lookback_s = thresholds.window_s, thresholds.lookback_s
-    survivors = (
-        with_travel_flag(txns, thresholds, ARRIVAL_ORDER)
-        .where(TRAVEL.flag)
-        .transform(with_frequency_flag, thresholds, clock="arrived_at")
-        .where(FREQUENCY.flag)
-    )
+    sample = sample or Sample.of(txns)
+    too_fast = too_fast_legs(txns, thresholds, sample, "arrived_at").select(*txns.columns)
+    survivors = too_frequent(too_fast, thresholds, sample, "arrived_at")
     own_window = period_number("arrived_at", window_s)
     last_window = F.floor((epoch_s("arrived_at") + lookback_s) / window_s)
     held = Window.partitionBy("card_id", "_window")
@@ -158,17 +169,9 @@ def cascade_in_both_orders(txns: DataFrame, thresholds: Thresholds = STANDARD) -
 
     It shows which alerts a move from an as-it-arrives detector to this one adds and removes.
     """
-    member = ("txn_id", "card_id", "user_id", "ts")
-    as_arrived = cascade_without_reordering(txns, thresholds).select(*member)
-    in_time_order = detect_cascade(txns, thresholds).select(*member)
+    sample = Sample.of(txns)
+    in_time_order = detect_cascade(txns, thresholds, sample)
+    as_arrived = cascade_without_reordering(txns, thresholds, sample)
+    alerts = _alerts_in_each_order(in_time_order, as_arrived, "txn_id", "card_id", "user_id", "ts")
     by_arrival, by_event = F.col("arrival_order_alerts") > 0, F.col("event_order_alerts") > 0
-    return (
-        as_arrived.withColumn("_reordered", F.lit(False))
-        .unionByName(in_time_order.withColumn("_reordered", F.lit(True)))
-        .groupBy(*member)
-        .agg(
-            F.count_if(~F.col("_reordered")).alias("arrival_order_alerts"),
-            F.count_if("_reordered").alias("event_order_alerts"),
-        )
-        .withColumn("flagged_by", _flagged_by(by_event, by_arrival))
-    )
+    return alerts.withColumn("flagged_by", _flagged_by(by_event, by_arrival))

@@ -4,34 +4,51 @@ Every payment is a *trigger*. Its *list* holds the card's payments, under any us
 trigger itself or earlier, less than the lookback older, and above the **trigger's** limit. A list
 of ``min_count`` or more *fires* and flags all its members.
 
-Lists grow with a card's traffic, so they are built only where they are the result. Flags and
-counts are derived without them.
+Lists grow with a card's traffic, so they are built only where they are the result. Flags are
+derived without them, and so are the counts in ``limit_counts``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import holds
-from cardsieve.operators.timeline import (
-    OWN,
-    SLICE,
-    before_here,
-    leading_count,
-    overlapping_slices,
-    same_second,
-    seconds_around,
-    trailing_count,
-    up_to_here,
-)
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, before_here, up_to_here
 from cardsieve.rules import LIMIT, STANDARD, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 
 
-def _listed_by_this_row(candidates: str) -> Column:
+def may_fire(cards: Timeline, lookback_s: int, min_count: int) -> Column | bool:
+    """False for a lone payment, which neither fires a list nor is on a fired one."""
+    return min_count <= 1 or cards.has_neighbour(lookback_s - 1)
+
+
+def possible_members(
+    cards: Timeline, rows: DataFrame, txns: DataFrame, lookback_s: int
+) -> DataFrame:
+    """The sliced ``rows`` above the lowest limit of the triggers that look into their slice.
+
+    They get the ``_highest_limit`` of those triggers.
+    """
+    first, last = cards.reach(0, lookback_s - 1)
+    limits = (
+        txns.where(cards.is_cut())
+        .groupBy("card_id", first.alias("_first"), last.alias("_last"))
+        .agg(F.min("card_limit").alias("_low"), F.max("card_limit").alias("_high"))
+        .withColumn(SLICE, F.explode(F.sequence("_first", "_last")))
+        .groupBy("card_id", SLICE)
+        .agg(F.min("_low").alias("_lowest_limit"), F.max("_high").alias("_highest_limit"))
+    )
+    # There is one row per slice of a cut card, and the sample's size bounds their number.
+    bounded = rows.join(F.broadcast(limits), ["card_id", SLICE])
+    return bounded.where(F.col("value") > F.col("_lowest_limit"))
+
+
+def listed_by_this_row(candidates: str) -> Column:
     """Of the candidates through this row's second, those that belong on its list."""
 
     def is_member(row: Column) -> Column:
@@ -41,26 +58,29 @@ def _listed_by_this_row(candidates: str) -> Column:
     return F.filter(candidates, is_member)
 
 
-def with_limit_lists(
-    txns: DataFrame, lookback_s: int = STANDARD.lookback_s, fields: Sequence[str] = ()
+def _with_lists(
+    txns: DataFrame, lookback_s: int, min_count: int, fields: Sequence[str], sample: Sample | None
 ) -> DataFrame:
-    """Add ``members``: each payment's list as structs of ts, txn_id, value and ``fields``."""
+    """Add ``members``: each trigger's list as structs of ts, txn_id, value and ``fields``."""
+    cards, margin_s = Timeline.of(txns, "card_id", sample), lookback_s - 1
+    slices = cards.spread(
+        txns, margin_s, condense=lambda rows: possible_members(cards, rows, txns, lookback_s)
+    )
     member = F.struct(*dict.fromkeys(("ts", "txn_id", "value", *fields)))
-    lowest_limit = F.min("card_limit").over(seconds_around("card_id", 0, lookback_s - 1))
     # Only a payment above some limit of the lookback after it can be on any list.
     candidates = F.collect_list(F.when(F.col("value") > F.col("_lowest_limit"), member))
     return (
-        overlapping_slices(txns, "card_id", before_s=lookback_s - 1)
-        .withColumn("_lowest_limit", lowest_limit)
-        .withColumn("_candidates", candidates.over(seconds_around("card_id", 1 - lookback_s, 0)))
+        cards.once(slices, may_fire(cards, lookback_s, min_count))
+        .withColumn("_lowest_limit", F.min("card_limit").over(cards.seconds(0, margin_s)))
+        .withColumn("_candidates", candidates.over(cards.seconds(-margin_s, 0)))
         .where(OWN)
-        .select(*txns.columns, _listed_by_this_row("_candidates").alias("members"))
+        .select(*txns.columns, listed_by_this_row("_candidates").alias("members"))
     )
 
 
 def trailing_over_limit(txns: DataFrame, lookback_s: int = STANDARD.lookback_s) -> DataFrame:
     """For each payment, the length of its list and the members' ids in order."""
-    return with_limit_lists(txns, lookback_s).select(
+    return _with_lists(txns, lookback_s, min_count=0, fields=(), sample=None).select(
         "txn_id",
         "card_id",
         "ts",
@@ -70,154 +90,95 @@ def trailing_over_limit(txns: DataFrame, lookback_s: int = STANDARD.lookback_s)
 
 
 def limit_breaches_per_trigger(
-    txns: DataFrame, thresholds: Thresholds = STANDARD, triggers: Column | None = None
+    txns: DataFrame,
+    thresholds: Thresholds = STANDARD,
+    sample: Sample | None = None,
+    triggers: Column | bool = True,
 ) -> DataFrame:
     """An alert for every member of every fired list, with the list's ``trigger_txn_id``.
 
     Args:
         triggers: Which rows' lists to report; all by default. Any row can be a member.
     """
-    lists = with_limit_lists(txns, thresholds.lookback_s, TRANSACTION_COLUMNS)
-    if triggers is not None:
-        lists = lists.where(triggers)
-    members = lists.where(F.size("members") >= thresholds.min_count).select(
-        F.col("txn_id").alias("trigger_txn_id"), F.inline("members")
+    min_count = thresholds.min_count
+    members = (
+        _with_lists(txns, thresholds.lookback_s, min_count, TRANSACTION_COLUMNS, sample)
+        .where((F.size("members") >= min_count) & triggers)
+        .select(F.col("txn_id").alias("trigger_txn_id"), F.inline("members"))
     )
     return LIMIT.tag(members).select("trigger_txn_id", *ALERT_COLUMNS)
 
 
-def card_surroundings(txns: DataFrame, lookback_s: int) -> DataFrame:
-    """Slices that hold, for each of their own rows, all its triggers with their whole lists."""
-    return overlapping_slices(txns, "card_id", before_s=lookback_s - 1, after_s=lookback_s - 1)
-
-
-def skip_quiet_slices(slices: DataFrame, min_count: int, keep: Column | bool = False) -> DataFrame:
-    """Leave out the slices in which no list can fire, but for their rows that meet ``keep``."""
-    whole = Window.partitionBy("card_id", SLICE)
-    may_fire = (F.count("*").over(whole) >= min_count) & (
-        F.max("value").over(whole) > F.min("card_limit").over(whole)
-    )
-    return slices.withColumn("_needed", may_fire | keep).where("_needed").drop("_needed")
-
-
-def with_list_length(slices: DataFrame, name: str, lookback_s: int) -> DataFrame:
-    """Add the length of each row's list to ``card_surroundings``.
-
-    A payment above every limit of the lookback after it is on all those lists and is just counted.
-    Only one that falls between two limits of that time is compared with each trigger.
-    """
-    triggers = seconds_around("card_id", 0, lookback_s - 1)
-    undecided = F.when(F.col("_on_some") & ~F.col("_on_all"), F.struct("ts", "txn_id", "value"))
-    lookback = seconds_around("card_id", 1 - lookback_s, 0)
-    compared = slices.withColumns(
-        {
-            "_on_some": F.col("value") > F.min("card_limit").over(triggers),
-            "_on_all": F.col("value") > F.max("card_limit").over(triggers),
-        }
-    ).withColumns(
-        {
-            "_undecided": F.collect_list(undecided).over(lookback),
-            "_certain": trailing_count("card_id", lookback_s, F.col("_on_all")),
-        }
-    )
-    length = F.col("_certain") + F.size(_listed_by_this_row("_undecided"))
-    return compared.select(*slices.columns, length.alias(name))
-
-
-def is_on_fired_list(fires: Column, lookback_s: int) -> Column:
-    """Whether a row of ``card_surroundings`` is listed by a trigger for which ``fires`` holds.
-
-    It is if its value exceeds the lowest limit among those triggers.
-    """
-    lowest = F.min(F.when(fires, F.col("card_limit")))
-    limit = lowest.over(up_to_here(same_second("card_id").orderBy(F.desc("txn_id"))))
-    if lookback_s > 1:
-        limit = F.least(lowest.over(seconds_around("card_id", 1, lookback_s - 1)), limit)
-    return holds(F.col("value") > limit)
-
-
-def _with_firing(slices: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _with_firing(cards: Timeline, slices: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``_fires``, from no more than ``min_count`` values per second of the lookback.
 
     A list fires if the ``min_count`` highest values in reach exceed the trigger's limit. Within a
     second they are kept like places on a podium: each place is a running maximum, and hands the
     loser of every comparison on to the next place.
     """
-    in_second = same_second("card_id").orderBy("txn_id")
-    nobody = F.lit(float("-inf"))
+    in_second = cards.same_second("txn_id")
+    holder = F.coalesce(F.max("_contender").over(before_here(in_second)), F.lit(float("-inf")))
     places = [f"_place_{number}" for number in range(thresholds.min_count)]
-    rows = slices.withColumn("_contender", F.col("value"))
+    rows = slices.withColumns(
+        {"_contender": F.col("value"), "_ends_second": F.lead("txn_id").over(in_second).isNull()}
+    )
     for place in places:
-        holder = F.coalesce(F.max("_contender").over(before_here(in_second)), nobody)
         rows = rows.withColumn(place, holder).withColumns(
             {place: F.greatest(place, "_contender"), "_contender": F.least(place, "_contender")}
         )
     highest = F.array(*places)
     if thresholds.lookback_s > 1:
-        earlier_seconds = seconds_around("card_id", 1 - thresholds.lookback_s, -1)
-        rows = rows.withColumn("_ends_second", F.lead("txn_id").over(in_second).isNull())
+        earlier_seconds = cards.seconds(1 - thresholds.lookback_s, -1)
         final_podiums = F.collect_list(F.when(F.col("_ends_second"), highest))
         highest = F.concat(F.flatten(final_podiums.over(earlier_seconds)), highest)
     decisive = F.element_at(F.sort_array(highest), -thresholds.min_count)
     return rows.select(*slices.columns, (decisive > F.col("card_limit")).alias("_fires"))
 
 
-def _flag_own_rows(slices: DataFrame, thresholds: Thresholds) -> DataFrame:
-    flag = is_on_fired_list(F.col("_fires"), thresholds.lookback_s)
-    return _with_firing(slices, thresholds).withColumn(LIMIT.flag, flag).where(OWN)
+def with_later_triggers(
+    cards: Timeline, judged: DataFrame, lookback_s: int, *fires: Column
+) -> DataFrame:
+    """Make sure that slices in which ``fires`` was judged know the fired triggers after their end.
 
+    Whole context already holds them. Condensed context does not, so each slice hands back its
+    fired trigger with the lowest limit of every second.
+    """
+    if not cards.is_crowded(lookback_s - 1):
+        return judged
+    limits = (F.when(fired, F.col("card_limit")).asc_nulls_last() for fired in fires)
+    own = judged.where(OWN).drop(SLICE, SECOND, OWN)
+    return cards.spread(own, after_s=lookback_s - 1, condense=cards.best_per_second(1, *limits))
 
-def with_limit_flag(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """Add ``by_limit``: the payment is on a fired list. The work per row is bounded."""
-    slices = card_surroundings(txns, thresholds.lookback_s)
-    return _flag_own_rows(slices, thresholds).select(*txns.columns, LIMIT.flag)
 
+def is_on_fired_list(cards: Timeline, fires: Column, lookback_s: int) -> Column:
+    """Whether a row of ``with_later_triggers`` is listed by a trigger for which ``fires`` holds.
 
-def keep_limit_breaches(
-    txns: DataFrame, thresholds: Thresholds = STANDARD, also: Column | bool = False
-) -> DataFrame:
-    """The rows of ``with_limit_flag`` that are flagged or meet ``also``, found with less work."""
-    slices = card_surroundings(txns, thresholds.lookback_s)
-    return (
-        _flag_own_rows(skip_quiet_slices(slices, thresholds.min_count, also), thresholds)
-        .where(F.col(LIMIT.flag) | also)
-        .select(*txns.columns, LIMIT.flag)
-    )
-
+    It is if its value exceeds the lowest limit among those triggers.
+    """
+    lowest = F.min(F.when(fires, F.col("card_limit")))
+    limit = lowest.over(up_to_here(cards.same_second(F.desc("txn_id"))))
+    if lookback_s > 1:
+        limit = F.least(lowest.over(cards.seconds(1, lookback_s - 1)), limit)
+    return holds(F.col("value") > limit)
 
-def with_times_listed(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """Add ``times_listed``: on how many fired lists a payment is, without building them.
 
-    Triggers that have the slice's most common limit are just counted. Only those with another
-    limit are compared with each payment.
-    """
-    lookback_s = thresholds.lookback_s
-    whole = Window.partitionBy("card_id", SLICE)
-    ahead = seconds_around("card_id", 0, lookback_s - 1)
-    fired_limit = F.when(F.col("_fires"), F.col("card_limit"))
-    is_usual = F.col("_fires") & (F.col("card_limit") == F.col("_usual_limit"))
-    unusual = F.when(F.col("_fires") & ~is_usual, F.struct("ts", "txn_id", "card_limit"))
-
-    def lists_this_row(trigger: Column) -> Column:
-        not_earlier = (trigger["ts"] > F.col("ts")) | (trigger["txn_id"] >= F.col("txn_id"))
-        return not_earlier & (F.col("value") > trigger["card_limit"])
-
-    by_usual = F.when(F.col("value") > F.col("_usual_limit"), F.col("_usual")).otherwise(0)
+def on_fired_lists(
+    txns: DataFrame, thresholds: Thresholds = STANDARD, sample: Sample | None = None
+) -> DataFrame:
+    """The payments that are on at least one fired list. The work per row is bounded."""
+    cards, lookback_s = Timeline.of(txns, "card_id", sample), thresholds.lookback_s
+    highest_values = cards.best_per_second(thresholds.min_count, F.desc("value"))
+    slices = cards.spread(txns, lookback_s - 1, lookback_s - 1, highest_values)
+    slices = cards.once(slices, may_fire(cards, lookback_s, thresholds.min_count))
+    fires = F.col("_fires")
     return (
-        _with_firing(card_surroundings(txns, lookback_s), thresholds)
-        .withColumn("_usual_limit", F.mode(fired_limit).over(whole))
-        .withColumns(
-            {
-                "_usual": leading_count("card_id", lookback_s, is_usual),
-                "_unusual": F.collect_list(unusual).over(ahead),
-            }
-        )
-        .where(OWN)
-        .withColumn("times_listed", by_usual + F.size(F.filter("_unusual", lists_this_row)))
-        .select(*txns.columns, "times_listed")
+        with_later_triggers(cards, _with_firing(cards, slices, thresholds), lookback_s, fires)
+        .withColumn("_listed", is_on_fired_list(cards, fires, lookback_s))
+        .where(F.col(OWN) & F.col("_listed"))
+        .select(*txns.columns)
     )
 
 
 def limit_breaches(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """One alert for each payment that is on at least one fired list."""
-    return LIMIT.tag(keep_limit_breaches(txns, thresholds)).select(*ALERT_COLUMNS)
+    return LIMIT.tag(on_fired_lists(txns, thresholds)).select(*ALERT_COLUMNS)

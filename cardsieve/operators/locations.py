@@ -15,7 +15,7 @@ LOCATION_DECIMALS = 5
 
 
 def latest_per(txns: DataFrame, key: str, *fields: str) -> DataFrame:
-    """``key``, ``ts``, ``txn_id`` and ``fields`` of each key's last row. Copies do no harm.
+    """``key``, ``ts``, ``txn_id`` and ``fields`` of each key's last row.
 
     It is an aggregation, so it also runs on a stream in update mode.
     """
@@ -36,11 +36,11 @@ def with_distance_km(
     return df.withColumn(name, F.when(on_globe(start) & on_globe(end), distance_km(start, end)))
 
 
-def with_home_distance(txns: DataFrame, users: DataFrame, name: str = "home_km") -> DataFrame:
+def with_home_distance(df: DataFrame, users: DataFrame, name: str = "home_km") -> DataFrame:
     """Add the distance from the user's home; null without a usable home."""
     homes = users.select("user_id", "home_latitude", "home_longitude")
-    measured = with_distance_km(txns.join(homes, "user_id", "left"), point("home_"), point(), name)
-    return measured.select(*txns.columns, name)
+    measured = with_distance_km(df.join(homes, "user_id", "left"), point("home_"), point(), name)
+    return measured.select(*df.columns, name)
 
 
 def with_jitter(

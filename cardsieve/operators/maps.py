@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.detection import flag_counts, is_flagged, with_rule_flags
 from cardsieve.operators.graph import with_component
-from cardsieve.operators.travel import impossible_travel, is_too_fast, with_legs
+from cardsieve.operators.travel import too_fast_legs
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import checkpointed
 
@@ -35,8 +35,7 @@ def alert_grid_map(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFr
 def travel_corridors(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Impossible journeys by the one-degree cells in which they start and end."""
     return (
-        with_legs(txns)
-        .where(is_too_fast(thresholds))
+        too_fast_legs(txns, thresholds)
         .groupBy(
             _cell("prev_latitude").alias("from_lat"),
             _cell("prev_longitude").alias("from_lon"),
@@ -99,4 +98,4 @@ def hotspots(alerts: DataFrame, cells_per_degree: int = 10, min_alerts: int = 3)
 
 def travel_alert_hotspots(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """The hot spots of the travel rule's alerts."""
-    return hotspots(impossible_travel(txns, thresholds))
+    return hotspots(too_fast_legs(txns, thresholds))

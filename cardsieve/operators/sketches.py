@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import HOUR_S, period_start, utc_date
 from cardsieve.functions.columns import over_own_limit
-from cardsieve.operators.cleaning import arrival_lag_s
+from cardsieve.operators.cleaning import arrival_lag_s, without_copies
 from cardsieve.operators.travel import with_legs
 
 # 2**14 HyperLogLog registers: 8 kB per sketch and a standard error of 0.8%.
@@ -24,7 +24,7 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def active_keys_hourly(txns: DataFrame) -> DataFrame:
-    """The estimated numbers of distinct cards and users in each hour. Copies do no harm."""
+    """The estimated numbers of distinct cards and users in each hour."""
     return txns.groupBy(period_start("ts", HOUR_S).alias("hour_start")).agg(
         F.hll_sketch_estimate(_distinct_sketch("card_id")).alias("active_cards"),
         F.hll_sketch_estimate(_distinct_sketch("user_id")).alias("active_users"),
@@ -32,7 +32,7 @@ def active_keys_hourly(txns: DataFrame) -> DataFrame:
 
 
 def over_limit_card_sketches(txns: DataFrame) -> DataFrame:
-    """One sketch per day of the cards that exceeded their limit. Copies do no harm."""
+    """One sketch per day of the cards that exceeded their limit."""
     over_limit = txns.where(over_own_limit())
     day = utc_date("ts").alias("txn_date")
     return over_limit.groupBy(day).agg(_distinct_sketch("card_id").alias("cards"))
@@ -81,7 +81,7 @@ def arrival_lag_quantiles_hourly(
 ) -> DataFrame:
     """Estimated quantiles of the delay from payment to arrival. An outage shows as a jump."""
     lags = txns.withColumns({"hour_start": period_start("ts", HOUR_S), "lag_s": arrival_lag_s()})
-    return _quantiles(lags, "hour_start", "lag_s", "txns", per_milles)
+    return _quantiles(without_copies(lags), "hour_start", "lag_s", "txns", per_milles)
 
 
 def heavy_users_and_cards(archive: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -1,55 +1,35 @@
-"""Ordered computations that stay parallel when one key holds much of the data.
+"""Window functions that stay parallel when one key holds much of the data.
 
-A plain window sends all rows of a key to one task. Here each key's history is cut into *slices*
-of time that are processed apart, and only a row or two per slice meet in one place. Results are
-exact for any slice length. ``spark.cardsieve.sliceSeconds`` sets it: choose it so that the
-busiest key's rows in one slice suit one task.
+A plain window sends all rows of a key to one task. A ``Timeline`` cuts the history of each busy
+key into *slices* of about equal size, even within one second, and partitions windows by key and
+slice. Other keys have a single slice. Rows near a cut are copied to the other side as *context*,
+so one shuffle gives exact results.
+
+Where a key is so *crowded* that the context would be longer than a slice, it is first condensed to
+the few rows per second that the computation needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import epoch_s, period_number
-
-SLICE_SETTING = "spark.cardsieve.sliceSeconds"
-DEFAULT_SLICE_S = 600
+from cardsieve.functions.clock import SECOND_US, epoch_s
+from cardsieve.functions.columns import any_of, holds, is_one_of
+from cardsieve.operators.sample import Cut, Sample
 
 SLICE = "_slice"
 SECOND = "_second"
 OWN = "_own"
 
-
-def slice_seconds(df: DataFrame) -> int:
-    """The slice length of the session that ``df`` belongs to."""
-    length_s = int(df.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_S)))
-    if length_s < 1:
-        raise ValueError(f"{SLICE_SETTING} must be positive, not {length_s}")
-    return length_s
-
-
-def with_slice(df: DataFrame, clock: str = "ts") -> DataFrame:
-    """Add the number of each row's slice."""
-    return df.withColumn(SLICE, period_number(clock, slice_seconds(df)))
-
-
-def overlapping_slices(df: DataFrame, key: str, before_s: int, after_s: int = 0) -> DataFrame:
-    """Partition by ``key`` and slice, copying rows so that each slice sees a margin around it.
-
-    A slice gets the rows up to ``before_s`` before its start and ``after_s`` after its end.
-    ``OWN`` marks the one copy that lies in its own slice; the others are context.
-    """
-    length_s, second = slice_seconds(df), F.col(SECOND)
-    first, last = F.floor((second - after_s) / length_s), F.floor((second + before_s) / length_s)
-    return (
-        df.withColumn(SECOND, epoch_s("ts"))
-        .withColumn(SLICE, F.explode(F.sequence(first, last)))
-        .repartition(key, SLICE)
-        .withColumn(OWN, F.col(SLICE) == F.floor(second / length_s))
-    )
+# Takes the rows near the cuts, partitioned by key and slice, and keeps enough to stand for them.
+Condense = Callable[[DataFrame], DataFrame]
 
 
 def up_to_here(order: WindowSpec) -> WindowSpec:
@@ -62,142 +42,163 @@ def before_here(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def seconds_around(key: str, first_s: int, last_s: int) -> WindowSpec:
-    """The key's rows in the slice from ``first_s`` through ``last_s`` seconds after this row.
-
-    Rows of one second share this frame, so Spark evaluates it once per second, not per row.
-    """
-    return Window.partitionBy(key, SLICE).orderBy(SECOND).rangeBetween(first_s, last_s)
-
-
-def same_second(key: str) -> WindowSpec:
-    """The key's rows in the slice that have this row's ``ts``."""
-    return Window.partitionBy(key, SLICE, SECOND)
-
-
-def trailing_count(key: str, lookback_s: int, condition: Column) -> Column:
-    """Count the key's rows that meet ``condition``, this one or earlier, under ``lookback_s`` old.
-
-    Needs overlapping slices with that much margin before them.
-    """
-    through_this_second = F.count_if(condition).over(seconds_around(key, 1 - lookback_s, 0))
-    this_second = F.count_if(condition).over(seconds_around(key, 0, 0))
-    so_far = F.count_if(condition).over(up_to_here(same_second(key).orderBy("txn_id")))
-    return through_this_second - this_second + so_far
-
-
-def leading_count(key: str, lookahead_s: int, condition: Column) -> Column:
-    """The mirror image of ``trailing_count``: this row or later, under ``lookahead_s`` ahead."""
-    from_this_second = F.count_if(condition).over(seconds_around(key, 0, lookahead_s - 1))
-    passed = F.count_if(condition).over(before_here(same_second(key).orderBy("txn_id")))
-    return from_this_second - passed
-
-
-def is_inner(in_slice: WindowSpec) -> Column:
-    """Whether a row is neither the first nor the last of its slice."""
-    exists = F.lit(True)
-    return F.lag(exists, 1, False).over(in_slice) & F.lead(exists, 1, False).over(in_slice)
-
-
-def across_slices(key: str, inner: Column, slice_column: str = SLICE) -> WindowSpec:
-    """Bring the first and last rows of a key's slices together; inner rows stay by slice."""
-    return Window.partitionBy(key, F.when(inner, F.col(slice_column)))
-
-
-def with_neighbours(
-    df: DataFrame,
-    key: str,
-    fields: Sequence[str],
-    order: tuple[str, str] = ("ts", "txn_id"),
-    sliced_by: str | None = None,
-    sides: Sequence[str] = ("prev",),
-) -> DataFrame:
-    """Add ``prev_<field>``, ``next_<field>`` or both from the adjacent rows of the same key.
-
-    Args:
-        fields: Columns without nulls. The added columns are null at the ends of a key's history.
-        order: A timestamp column and the column that breaks its ties.
-        sliced_by: A column that already cuts that timestamp into periods. Passing it saves a
-            shuffle when ``df`` is partitioned by ``key`` and that column.
-        sides: Which neighbours to look at.
-    """
-    slice_column = sliced_by or SLICE
-    sliced = df if sliced_by else with_slice(df, order[0])
-    look = {"prev": F.lag, "next": F.lead}
-    sources = {f"{side}_{field}": look[side](field) for side in sides for field in fields}
-    in_slice = Window.partitionBy(key, slice_column).orderBy(*order)
-    near = sliced.select(
-        "*",
-        is_inner(in_slice).alias("_inner"),
-        *(source.over(in_slice).alias(name) for name, source in sources.items()),
-    )
-    edges = across_slices(key, F.col("_inner"), slice_column).orderBy(*order)
-    return near.select(
-        *df.columns,
-        *(F.coalesce(name, source.over(edges)).alias(name) for name, source in sources.items()),
-    )
-
-
-def with_running(
-    df: DataFrame,
-    name: str,
-    combine: Callable[[str], Column],
-    value: Column,
-    keys: Sequence[str],
-    order: tuple[str, str] = ("ts", "txn_id"),
-) -> DataFrame:
-    """Add the running ``F.sum``, ``F.max`` or ``F.min`` of ``value``, the row itself included.
-
-    Slices are aggregated first. Each then starts from one extra row that stands for all slices
-    before it. With no ``keys`` the run is over the whole table.
-    """
-    rows = with_slice(df, order[0]).withColumn(name, value)
-    earlier_slices = before_here(Window.partitionBy(*keys).orderBy(SLICE))
-    carried = (
-        rows.groupBy(*keys, SLICE)
-        .agg(combine(name).alias(name))
-        .withColumn(name, combine(name).over(earlier_slices))
-        .where(F.col(name).isNotNull())
-    )
-    # A carried row has no time, which sorts it first and tells it from the real ones.
-    in_slice = up_to_here(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine(name).over(in_slice))
-        .where(F.col(order[0]).isNotNull())
-        .drop(SLICE)
-    )
-
-
-def as_of_join(left: DataFrame, right: DataFrame, key: str, tie: str, name: str) -> DataFrame:
-    """Add, as the struct ``name``, the latest ``right`` row of the key at or before ``ts``.
-
-    Among ``right`` rows of the same time the highest ``tie`` wins. The struct is null if there is
-    no such row, or if the ``left`` row has no key or no time.
-    """
-    is_left = F.col("_tie").isNull()
-    order = ("ts", F.asc_nulls_last("_tie"))
-    in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
-    edges = across_slices(key, F.col("_inner")).orderBy(*order)
-
-    def latest(window: WindowSpec) -> Column:
-        return F.last(name, ignorenulls=True).over(up_to_here(window))
-
-    offers = right.dropna(subset=[key, "ts", tie]).select(
-        key, "ts", F.col(tie).alias("_tie"), F.struct(*right.drop(key).columns).alias(name)
-    )
-    # Rows that cannot match would pile up under null. Any slice will do for them: it either holds
-    # no offers, or sorts a row without a time before them all.
-    hopeless = F.col(key).isNull() | F.col("ts").isNull()
-    requests = with_slice(left).withColumn(
-        SLICE, F.when(hopeless, F.xxhash64(*left.columns)).otherwise(F.col(SLICE))
-    )
-    # Fill within slices, then from slice to slice, then from each slice's first row onwards.
-    return (
-        requests.unionByName(with_slice(offers), allowMissingColumns=True)
-        .withColumns({name: latest(in_slice), "_inner": is_inner(in_slice) | hopeless})
-        .where(is_left | ~F.col("_inner"))
-        .withColumn(name, latest(edges))
-        .where(is_left)
-        .select(*left.columns, latest(in_slice).alias(name))
-    )
+@dataclass(frozen=True)
+class Timeline:
+    """The rows of each ``key`` in the order of ``clock`` and ``txn_id``, and where to cut them."""
+
+    key: str
+    clock: str
+    cuts: list[Cut]
+    floods: list[int]
+
+    @classmethod
+    def of(
+        cls, txns: DataFrame, key: str, sample: Sample | None = None, clock: str = "ts"
+    ) -> Timeline:
+        """The timeline that suits ``txns``, going by ``sample`` or by a new one."""
+        sample = sample or Sample.of(txns)
+        return cls(key, clock, sample.cuts(key, clock), sample.floods())
+
+    def is_cut(self) -> Column:
+        """Whether a row's key has more than one slice."""
+        return is_one_of(self.key, {cut.key for cut in self.cuts})
+
+    def is_crowded(self, margin_s: int) -> bool:
+        """Whether some slice lasts no longer than ``margin_s``."""
+        return any(
+            start.key == end.key and end.time_us - start.time_us < (margin_s + 1) * SECOND_US
+            for start, end in pairwise(self.cuts)
+        )
+
+    def _slice_at(self, *place: Column) -> Column:
+        """The number of cuts before a place in this row's history, found by bisection."""
+        if not self.cuts:
+            return F.lit(0)
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "ARRAY<ARRAY<BIGINT>>")
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            ahead = passed + step
+            is_before = F.try_element_at(cuts, ahead) < F.array(self.key, *place)
+            return F.when(is_before, ahead).otherwise(passed)
+
+        return F.when(self.is_cut(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+
+    def reach(self, before_s: int, after_s: int) -> tuple[Column, Column]:
+        """The first and last slice that need a row if they look that far before and after."""
+        second = epoch_s(self.clock)
+        first, last = (second - after_s) * SECOND_US, (second + (before_s + 1)) * SECOND_US
+        return self._slice_at(first), self._slice_at(last)
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``. Floods of copies, which no cut can split, are merged first."""
+        if self.floods:
+            floods = is_one_of("txn_id", self.floods)
+            merged = rows.where(floods).dropDuplicates([self.clock, "txn_id"])
+            rows = rows.where(~floods).unionByName(merged)
+        return rows.withColumn(SLICE, self._slice_at(F.unix_micros(self.clock), F.col("txn_id")))
+
+    def spread(
+        self, rows: DataFrame, before_s: int = 0, after_s: int = 0, condense: Condense | None = None
+    ) -> DataFrame:
+        """Partition by key and ``SLICE``, with context; ``OWN`` marks a row in its own slice.
+
+        Each row then sees the row before it, and all from ``before_s`` seconds before its
+        ``SECOND`` through ``after_s`` after. Where a key is crowded, it sees of other slices only
+        what ``condense`` keeps, by default the last row of each second.
+        """
+        own = self.with_slice(rows)
+        first, last = self.reach(before_s, after_s)
+
+        def copied(sources: DataFrame) -> DataFrame:
+            copies = sources.withColumn("_to", F.explode(F.sequence(first, last)))
+            is_own = F.col("_to") == F.col(SLICE)
+            return copies.select(*rows.columns, F.col("_to").alias(SLICE), is_own.alias(OWN))
+
+        if not self.is_crowded(max(before_s, after_s)):
+            return self._partitioned(copied(own))
+        condense = condense or self.totals_per_second()
+        context = copied(condense(self.once(self._partitioned(own.where(first < last)))))
+        everything = own.withColumn(OWN, F.lit(True)).unionByName(context.where(~F.col(OWN)))
+        return self._partitioned(everything)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.key, SLICE).withColumn(SECOND, epoch_s(self.clock))
+
+    def once(self, slices: DataFrame, keep: Column | bool = True) -> DataFrame:
+        """Drop copies, which sort next to each other, and in the same pass rows without ``keep``."""
+        is_copy = F.lag("txn_id").over(self.in_order).eqNullSafe(F.col("txn_id"))
+        return slices.withColumn("_kept", ~is_copy & keep).where("_kept").drop("_kept")
+
+    def totals_per_second(self, *amounts: str, apart: Column | None = None) -> Condense:
+        """Condense each second to its last row, which gets the sums of the columns ``amounts``.
+
+        Rows that differ in ``apart`` are not merged.
+        """
+        groups = [] if apart is None else [apart]
+        merged = Window.partitionBy(self.key, SLICE, SECOND, *groups).orderBy(self.clock, "txn_id")
+        columns = {name: F.sum(name).over(up_to_here(merged)) for name in amounts}
+        columns["_is_last"] = F.lead("txn_id").over(merged).isNull()
+        return lambda rows: rows.withColumns(columns).where("_is_last")
+
+    def best_per_second(self, count: int, *rankings: Column) -> Condense:
+        """Condense each second to the first ``count`` rows by each of ``rankings``."""
+        is_best = any_of(F.row_number().over(self.same_second(by)) <= count for by in rankings)
+        return lambda rows: rows.withColumn("_is_best", is_best).where("_is_best")
+
+    def with_carry(
+        self, rows: DataFrame, name: str, combine: Callable[[str], Column], values: DataFrame
+    ) -> DataFrame:
+        """Add the ``F.sum`` or ``F.max`` of the column ``name`` of ``values`` over earlier slices.
+
+        It is null in a key's first slice. Both tables need their ``SLICE``.
+        """
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(None).cast(values.schema[name].dataType))
+        earlier = before_here(Window.partitionBy(self.key).orderBy(SLICE))
+        carried = (
+            values.where(self.is_cut())
+            .groupBy(self.key, SLICE)
+            .agg(combine(name).alias(name))
+            .withColumn(name, combine(name).over(earlier))
+        )
+        # It has one row per slice of a cut key, and the sample's size bounds their number.
+        return rows.join(F.broadcast(carried), [self.key, SLICE], "left")
+
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``SLICE``, and the highest ``value`` in the key's whole history through each row."""
+        sliced = self.with_slice(rows)
+        in_slice = sliced.withColumn(name, F.max(value).over(up_to_here(self.in_order)))
+        carried = self.with_carry(in_slice, "_earlier", F.max, sliced.withColumn("_earlier", value))
+        return carried.withColumn(name, F.greatest(name, "_earlier")).drop("_earlier")
+
+    @cached_property
+    def in_order(self) -> WindowSpec:
+        """The rows of a slice in order."""
+        time = SECOND if self.clock == "ts" else self.clock
+        return Window.partitionBy(self.key, SLICE).orderBy(time, "txn_id")
+
+    def same_second(self, order: Column | str) -> WindowSpec:
+        """The slice's rows of this row's second."""
+        return Window.partitionBy(self.key, SLICE, SECOND).orderBy(order)
+
+    def seconds(self, first_s: int, last_s: int) -> WindowSpec:
+        """The slice's rows from ``first_s`` through ``last_s`` seconds after this row.
+
+        Rows of one second share this frame, so Spark evaluates it once per second, not per row.
+        """
+        return self.in_order.orderBy(SECOND).rangeBetween(first_s, last_s)
+
+    def has_neighbour(self, within_s: int) -> Column:
+        """Whether another row of the key is at most ``within_s`` away."""
+        second = F.col(SECOND)
+        before, after = F.lag(second).over(self.in_order), F.lead(second).over(self.in_order)
+        return holds(F.least(second - before, after - second) <= within_s)
+
+    def trailing_sum(self, amount: Column | str, lookback_s: int) -> Column:
+        """Add up whole numbers over this row and the earlier ones under ``lookback_s`` older.
+
+        It is the difference of two running sums, so its cost does not depend on the lookback.
+        """
+        expired = F.sum(amount).over(self.seconds(Window.unboundedPreceding, -lookback_s))
+        return F.sum(amount).over(up_to_here(self.in_order)) - F.coalesce(expired, F.lit(0))

@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import holds
 from cardsieve.functions.geo import distance_km, point, speed_kmh
-from cardsieve.operators.timeline import with_neighbours
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS
 
-EVENT_ORDER = ("ts", "txn_id")
-ARRIVAL_ORDER = ("arrived_at", "txn_id")
-
 SIGHTING = ("txn_id", "latitude", "longitude", "ts")
+ORIGIN_COLUMNS = tuple(f"prev_{name}" for name in SIGHTING)
 LEG_COLUMNS = ("distance_km", "gap_s", "speed_kmh")
 
 
+def origins(users: Timeline) -> dict[str, Column]:
+    """The ``ORIGIN_COLUMNS``: where and when the user paid before, on any card."""
+    return {f"prev_{name}": F.lag(name).over(users.in_order) for name in SIGHTING}
+
+
+@cache
+def _distance_and_gap(start: str, end: str) -> tuple[Column, Column]:
+    return distance_km(point(start), point(end)), epoch_s(f"{end}ts") - epoch_s(f"{start}ts")
+
+
 def measure_legs(rows: DataFrame) -> DataFrame:
     """Add ``distance_km``, ``gap_s`` and ``speed_kmh`` from the origin in the ``prev_`` columns."""
-    return rows.withColumns(
-        {
-            "distance_km": distance_km(point("prev_"), point()),
-            "gap_s": epoch_s("ts") - epoch_s("prev_ts"),
-        }
-    ).withColumn("speed_kmh", speed_kmh(F.col("distance_km"), F.col("gap_s")))
+    km, gap_s = _distance_and_gap("prev_", "")
+    measured = rows.withColumns({"distance_km": km, "gap_s": gap_s})
+    return measured.withColumn("speed_kmh", speed_kmh(F.col("distance_km"), F.col("gap_s")))
 
 
 def is_too_fast(thresholds: Thresholds) -> Column:
@@ -34,31 +42,30 @@ def is_too_fast(thresholds: Thresholds) -> Column:
     return holds((F.col("gap_s") >= 0) & (F.col("speed_kmh") > thresholds.max_kmh))
 
 
-def with_legs(
-    txns: DataFrame, order: tuple[str, str] = EVENT_ORDER, sliced_by: str | None = None
-) -> DataFrame:
-    """Add the user's previous payment, on any card, and the leg from it; null for a first one."""
-    return measure_legs(with_neighbours(txns, "user_id", SIGHTING, order, sliced_by))
+def with_legs(txns: DataFrame, sample: Sample | None = None, clock: str = "ts") -> DataFrame:
+    """Add the user's previous payment by ``clock``, and the leg from it; null for a first one.
+
+    A ``sample`` must hold only transactions that are in ``txns``, as they serve as origins.
+    """
+    users = Timeline.of(txns, "user_id", sample, clock)
+    paired = users.once(users.spread(txns).withColumns(origins(users)))
+    return measure_legs(paired.where(OWN).select(*txns.columns, *ORIGIN_COLUMNS))
 
 
 def movement_legs(txns: DataFrame) -> DataFrame:
     """Distance, time gap and speed between each user's consecutive payments."""
-    return (
-        with_legs(txns)
-        .where(F.col("prev_txn_id").isNotNull())
-        .select("txn_id", "prev_txn_id", "user_id", "distance_km", "gap_s", "speed_kmh")
-    )
+    legs = with_legs(txns).where(F.col("prev_txn_id").isNotNull())
+    return legs.select("txn_id", "prev_txn_id", "user_id", *LEG_COLUMNS)
 
 
-def with_travel_flag(
+def too_fast_legs(
     txns: DataFrame,
     thresholds: Thresholds = STANDARD,
-    order: tuple[str, str] = EVENT_ORDER,
-    sliced_by: str | None = None,
+    sample: Sample | None = None,
+    clock: str = "ts",
 ) -> DataFrame:
-    """Add ``by_travel``: the payment is too far from the user's previous one for the time."""
-    legs = with_legs(txns, order, sliced_by)
-    return legs.select(*txns.columns, is_too_fast(thresholds).alias(TRAVEL.flag))
+    """The rows of ``with_legs`` that break the speed limit."""
+    return with_legs(txns, sample, clock).where(is_too_fast(thresholds))
 
 
 def impossible_travel(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -66,8 +73,7 @@ def impossible_travel(txns: DataFrame, thresholds: Thresholds = STANDARD) -> Dat
 
     Every payment becomes the origin of the next leg, flagged or not.
     """
-    too_fast = with_legs(txns).where(is_too_fast(thresholds))
-    return TRAVEL.tag(too_fast).select(*ALERT_COLUMNS, "speed_kmh")
+    return TRAVEL.tag(too_fast_legs(txns, thresholds)).select(*ALERT_COLUMNS, "speed_kmh")
 
 
 def position_spikes(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -75,14 +81,20 @@ def position_spikes(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataF
 
     Each raises two travel alerts, of which the second falls on an honest payment.
     """
-
-    def too_fast(start: str, end: str) -> Column:
-        gap_s = epoch_s(f"{end}ts") - epoch_s(f"{start}ts")
-        return speed_kmh(distance_km(point(start), point(end)), gap_s) > thresholds.max_kmh
-
+    leg = F.struct(*SIGHTING, *ORIGIN_COLUMNS, "distance_km")
+    arrives = F.col("stop") == F.col("txn_id")
+    # A payment is an end of at most two legs, and those meet under its id.
     return (
-        with_neighbours(txns, "user_id", SIGHTING, sides=("prev", "next"))
-        .where(too_fast("prev_", "") & too_fast("", "next_") & ~too_fast("prev_", "next_"))
-        .withColumn("distance_km", distance_km(point("prev_"), point()))
-        .select("txn_id", "user_id", "prev_txn_id", "next_txn_id", "distance_km")
+        too_fast_legs(txns, thresholds)
+        .withColumn("stop", F.explode(F.array("txn_id", "prev_txn_id")))
+        .groupBy("stop", "user_id")
+        .agg(F.max(F.when(arrives, leg)).alias("away"), F.max(F.when(~arrives, leg)).alias("back"))
+        .where(speed_kmh(*_distance_and_gap("away.prev_", "back.")) <= thresholds.max_kmh)
+        .select(
+            "away.txn_id",
+            "user_id",
+            "away.prev_txn_id",
+            F.col("back.txn_id").alias("next_txn_id"),
+            "away.distance_km",
+        )
     )

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import holds
 from cardsieve.functions.geo import EARTH_RADIUS_KM, distance_km, point, speed_kmh
-from cardsieve.operators.skew import measured, split_busy_keys
-from cardsieve.operators.timeline import before_here
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.skew import measured
+from cardsieve.operators.timeline import SLICE, Timeline, before_here
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import materialized
 
@@ -85,9 +86,11 @@ def _judge_batches(batches: Iterable[pd.DataFrame], max_kmh: float) -> Iterator[
 
 def _scan(rows: DataFrame, max_kmh: float) -> DataFrame:
     """Judge each user's stretches independently. A stretch is one slice or several in a row."""
+    in_order = Window.partitionBy("user_id", "stretch").orderBy("second", "txn_id")
     return (
-        rows.select(*_SCANNED)
-        .repartition("user_id", "stretch")
+        rows.withColumn("_is_copy", F.lag("txn_id").over(in_order).eqNullSafe(F.col("txn_id")))
+        .where(~F.col("_is_copy"))
+        .select(*_SCANNED)
         .sortWithinPartitions("user_id", "stretch", "second", "txn_id")
         .mapInPandas(partial(_judge_batches, max_kmh=max_kmh), _JUDGED)
     )
@@ -114,7 +117,7 @@ def _misjudged_slices(judged: DataFrame, max_kmh: float) -> DataFrame:
 
 
 def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
-    judged, width = materialized(_scan(rows.withColumn("stretch", F.col("slice")), max_kmh)), 1
+    judged, width = materialized(_scan(rows, max_kmh)), 1
     while True:
         width *= _WIDENING
         stretch = F.floor(F.col("slice") / width)
@@ -143,19 +146,15 @@ def trusted_origin_travel(
     A user's first payment is trusted, and so is every later one that is not flagged.
 
     Args:
-        slice_rows: Users with more payments are judged in slices of about this size. The result
-            does not depend on it.
+        slice_rows: Users with more payments are judged in slices of at least this size. The
+            result does not depend on it.
     """
-    rows = txns.select("user_id", epoch_s("ts").alias("second"), *_SIGHTING[1:])
-    slice_s = F.ceil((F.max("second") - F.min("second") + 1) / F.count("*") * slice_rows)
-    quiet, busy = split_busy_keys(
-        rows, "user_id", slice_rows, slice_s.alias("slice_s"), F.min("second").alias("start")
-    )
-    whole = {"stretch": F.lit(0).cast("bigint"), "slice": F.lit(0).cast("bigint")}
-    judged = _scan(quiet.withColumns(whole), thresholds.max_kmh)
-    if busy is not None:
-        number = F.floor((F.col("second") - F.col("start")) / F.col("slice_s"))
-        sliced = busy.withColumn("slice", number)
-        judged = judged.unionByName(_judge_in_slices(sliced, thresholds.max_kmh))
+    users = Timeline.of(txns, "user_id", Sample.of(txns, slice_rows))
+    number = F.col(SLICE).cast("bigint")
+    columns = {"stretch": number, "slice": number, "second": epoch_s("ts")}
+    rows = users.with_slice(txns).withColumns(columns)
+    judged = _scan(rows.where(~users.is_cut()), thresholds.max_kmh)
+    if users.cuts:
+        judged = judged.unionByName(_judge_in_slices(rows.where(users.is_cut()), thresholds.max_kmh))
     flagged = judged.where(F.col("speed_kmh") > thresholds.max_kmh)
     return flagged.select("txn_id", "user_id", "origin_txn_id", "speed_kmh")

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import period_number, utc_date
 from cardsieve.functions.columns import holds, spending, total
+from cardsieve.operators.cleaning import without_copies
 from cardsieve.operators.detection import flagged_transactions, is_flagged, with_rule_flags
-from cardsieve.operators.frequency import with_frequency_flag
-from cardsieve.operators.limits import (
-    card_surroundings,
-    is_on_fired_list,
-    keep_limit_breaches,
-    skip_quiet_slices,
-    with_list_length,
-    with_times_listed,
-)
+from cardsieve.operators.frequency import too_frequent
+from cardsieve.operators.limit_counts import limit_alerts_daily, limit_outcomes
+from cardsieve.operators.limits import on_fired_lists
+from cardsieve.operators.sample import Sample
 from cardsieve.operators.tabulation import fixed_rows, side_by_side
-from cardsieve.operators.timeline import OWN
-from cardsieve.operators.travel import movement_legs, with_travel_flag
-from cardsieve.rules import FREQUENCY, LIMIT, RULES, STANDARD, TRAVEL, Thresholds
+from cardsieve.operators.travel import is_too_fast, movement_legs, with_legs
+from cardsieve.rules import RULES, STANDARD, TRAVEL, Thresholds
 from cardsieve.session import checkpointed
 
 
@@ -67,7 +62,8 @@ def frequency_threshold_sweep(
     """Over-full windows, their payments and their users for each window length and count."""
     settings = dict(enumerate(product(windows_s, max_counts)))
     windows = (
-        txns.withColumn("window_s", F.explode(F.lit(sorted(set(windows_s)))))
+        without_copies(txns)
+        .withColumn("window_s", F.explode(F.lit(sorted(set(windows_s)))))
         .groupBy("user_id", "window_s", period_number("ts", F.col("window_s")))
         .agg(F.count("*").alias("txns"))
         .where(F.col("txns") > min(max_counts))
@@ -98,56 +94,50 @@ def limit_threshold_sweep(
     min_counts: Sequence[int] = (2, 3, 5),
 ) -> DataFrame:
     """Fired lists, alerts, payments and cards for each lookback and count. No list is built."""
-    settings = dict(enumerate(product(lookbacks_s, min_counts)))
-    slices = skip_quiet_slices(card_surroundings(txns, max(lookbacks_s)), min(min_counts))
-    for lookback_s in set(lookbacks_s):
-        slices = with_list_length(slices, f"_length_{lookback_s}", lookback_s)
-
-    outcomes, aggregates = {}, []
-    for n, (lookback_s, min_count) in settings.items():
-        length = F.col(f"_length_{lookback_s}")
-        outcomes[f"_flagged_{n}"] = is_on_fired_list(length >= min_count, lookback_s)
-        aggregates.append(F.count_if(length >= min_count).alias(f"_lists_{n}"))
-        aggregates.append(F.sum(F.when(length >= min_count, length)).alias(f"_alerts_{n}"))
-        aggregates.append(F.count_if(f"_flagged_{n}").alias(f"_txns_{n}"))
+    settings = [
+        Thresholds(lookback_s=lookback_s, min_count=min_count)
+        for lookback_s, min_count in product(lookbacks_s, min_counts)
+    ]
+    aggregates = []
+    for n in range(len(settings)):
+        aggregates.append(F.count(f"alerts_{n}").alias(f"_lists_{n}"))
+        aggregates.append(F.sum(f"alerts_{n}").alias(f"_alerts_{n}"))
+        aggregates.append(F.count_if(f"flagged_{n}").alias(f"_txns_{n}"))
     return fixed_rows(
-        slices.withColumns(outcomes).where(OWN).groupBy("card_id").agg(*aggregates),
+        limit_outcomes(txns, settings).groupBy("card_id").agg(*aggregates),
         (
             {
-                "lookback_s": F.lit(lookback_s),
-                "min_count": F.lit(min_count),
+                "lookback_s": F.lit(setting.lookback_s),
+                "min_count": F.lit(setting.min_count),
                 "fired_lists": total(f"_lists_{n}"),
                 "alerts_sent": total(f"_alerts_{n}"),
                 "flagged_txns": total(f"_txns_{n}"),
                 "flagged_cards": F.count(f"_alerts_{n}"),
             }
-            for n, (lookback_s, min_count) in settings.items()
+            for n, setting in enumerate(settings)
         ),
     )
 
 
 def cascade_funnel(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Per day, the payments left after each stage of the cascade, and the alerts sent for them."""
-    too_fast = with_travel_flag(txns, thresholds).where(TRAVEL.flag)
-    judged = checkpointed(
-        with_frequency_flag(too_fast, thresholds).select(
-            "txn_id", "card_id", "value", "card_limit", "ts", FREQUENCY.flag
-        )
-    )
-    listed = with_times_listed(judged.where(FREQUENCY.flag), thresholds)
-
     day = utc_date("ts").alias("txn_date")
-    stages = (
-        txns.groupBy(day).agg(F.count("*").alias("txns")),
-        judged.groupBy(day).agg(
-            F.count("*").alias("after_travel"), F.count_if(FREQUENCY.flag).alias("after_frequency")
-        ),
-        listed.groupBy(day).agg(
-            F.count_if(F.col("times_listed") > 0).alias("after_limit"),
-            F.sum("times_listed").alias("alerts_sent"),
-        ),
+    # One pass keeps the payments that the travel rule flags and merely counts the others.
+    survivor = F.struct("txn_id", "card_id", "user_id", "value", "card_limit", "ts")
+    counted = checkpointed(
+        with_legs(txns).groupBy(day, F.when(is_too_fast(thresholds), survivor).alias("row")).count()
+    )
+    too_fast = counted.where(F.col("row").isNotNull()).select("row.*")
+    sample = Sample.of(too_fast)
+    frequent = checkpointed(too_frequent(too_fast, thresholds, sample))
+    by_limit = limit_alerts_daily(frequent, thresholds, sample)
+    return side_by_side(
+        "txn_date",
+        counted.select("txn_date", F.col("count").alias("txns")),
+        too_fast.select(day, F.lit(1).alias("after_travel")),
+        frequent.select(day, F.lit(1).alias("after_frequency")),
+        by_limit.withColumnRenamed("flagged_txns", "after_limit"),
     )
-    return side_by_side("txn_date", *stages)
 
 
 def rule_overlap(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
@@ -167,22 +157,18 @@ def rule_precision_recall(
     txns: DataFrame, verdicts: DataFrame, thresholds: Thresholds = STANDARD
 ) -> DataFrame:
     """Each rule, their union and the cascade, measured against the analysts' verdicts."""
-    judged = txns.join(verdicts.select("txn_id", "is_fraud"), "txn_id", "left")
+    flags = checkpointed(flagged_transactions(txns, thresholds))
+    sample = Sample.of(flags)
+    frequent = too_frequent(flags.where(TRAVEL.flag), thresholds, sample)
+    cascade = on_fired_lists(frequent, thresholds, sample).withColumn("by_cascade", F.lit(True))
+    decided = verdicts.select("txn_id", "is_fraud").dropna()
+    judged = without_copies(txns.select("txn_id").join(decided, "txn_id"))
     fraud = F.col("is_fraud")
-    # An unflagged payment that is not fraud counts nowhere, which leaves few rows to keep.
-    flags = checkpointed(flagged_transactions(judged, thresholds, also=holds(fraud)))
-    cascade = (
-        flags.where(TRAVEL.flag)
-        .select(*judged.columns)
-        .transform(with_frequency_flag, thresholds)
-        .where(FREQUENCY.flag)
-        .transform(keep_limit_breaches, thresholds)
-        .select("txn_id", F.col(LIMIT.flag).alias("by_cascade"))
-    )
-    detectors = {rule.name: F.col(rule.flag) for rule in RULES}
-    detectors |= {"any": is_flagged(), "cascade": holds(F.col("by_cascade"))}
+    detectors = {rule.name: holds(F.col(rule.flag)) for rule in RULES}
+    detectors |= {"any": holds(is_flagged()), "cascade": holds(F.col("by_cascade"))}
+    outcomes = flags.join(cascade.select("txn_id", "by_cascade"), "txn_id", "left")
     counts = fixed_rows(
-        flags.join(cascade, "txn_id", "left"),
+        outcomes.join(judged, "txn_id", "full"),
         (
             {
                 "rule_name": F.lit(name),

@@ -2,126 +2,45 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Mapping
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import DAY_S, HOUR_S, MINUTE_S, epoch_s, period_number
+from cardsieve.functions.clock import DAY_S, HOUR_S, MINUTE_S, period_number
 from cardsieve.functions.columns import over_own_limit, spending
-from cardsieve.operators.timeline import (
-    SECOND,
-    SLICE,
-    same_second,
-    seconds_around,
-    slice_seconds,
-    up_to_here,
-)
-
-
-class Trailing(NamedTuple):
-    """The sum of ``amount`` over a row and the earlier rows less than ``horizon_s`` older."""
-
-    amount: Column
-    horizon_s: int
-
-
-def _whole_slices(rows: DataFrame, key: str, spans: Mapping[str, int]) -> DataFrame:
-    """For each slice and sum, the total of the slices less than ``span`` slices before it."""
-    slices = Window.partitionBy(key).orderBy(SLICE)
-    totals = rows.groupBy(key, SLICE).agg(*(F.sum(name).alias(name) for name in spans))
-    between = (
-        F.sum(name).over(slices.rangeBetween(1 - span, -1)).alias(f"_between_{name}")
-        for name, span in spans.items()
-    )
-    return totals.select(key, SLICE, *between)
-
+from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, up_to_here
 
-def _with_copies(rows: DataFrame, slice_s: int, horizons_s: Collection[int]) -> DataFrame:
-    """Add echoes for the long horizons, and a margin before each slice for the short ones."""
 
-    def copy(slices_ahead: int, second: Column, echo_s: int = 0) -> Column:
-        place = (F.col(SLICE) + slices_ahead).alias(SLICE), second.alias(SECOND)
-        return F.struct(*place, F.lit(echo_s).alias("_echo_s"))
+def _with_trailing_day(users: Timeline, slices: DataFrame, name: str, amount: str) -> DataFrame:
+    """Add the sum of ``amount`` over 24 hours: today so far, and yesterday after this time of day.
 
-    second = F.col(SECOND)
-    echoes = (copy(span // slice_s, second, span) for span in horizons_s if span >= slice_s)
-    copies = F.array(copy(0, second), copy(1, second - slice_s), *echoes)
-    margin_s = max((span for span in horizons_s if span < slice_s), default=1)
-    unchanged = rows.drop(SLICE, SECOND).columns
-    return rows.select(*unchanged, F.inline(copies)).where(second > -margin_s)
-
-
-def trailing_sums(txns: DataFrame, key: str, sums: Mapping[str, Trailing]) -> DataFrame:
-    """``txn_id``, ``key`` and the named trailing sums over the key's rows.
-
-    A horizon shorter than a slice is a plain window frame. A longer one covers the start of the
-    row's own slice, whole slices, and the end of one oldest slice. Whole slices come from their
-    totals. The rows of the oldest are sent a horizon ahead, as *echoes*, to meet the rows that need
-    them. No task sees more of a key than single slices. Nothing is subtracted, so a huge amount
-    leaves no trace in a sum once it has expired.
+    Nothing is subtracted, so a huge amount leaves no trace in the sum once it has expired.
     """
-    horizons_s = sorted({trailing.horizon_s for trailing in sums.values()})
-    slice_s = slice_seconds(txns)
-    for horizon_s in reversed(horizons_s):
-        if horizon_s >= slice_s:
-            slice_s = math.gcd(slice_s, horizon_s)
-    rows = txns.select(
-        "txn_id",
-        key,
-        period_number("ts", slice_s).alias(SLICE),
-        F.pmod(epoch_s("ts"), F.lit(slice_s)).alias(SECOND),
-        *(trailing.amount.alias(name) for name, trailing in sums.items()),
-    )
-
-    in_slice, echo_s = Window.partitionBy(key, SLICE), F.col("_echo_s")
-    slice_so_far = up_to_here(in_slice.orderBy(SECOND, "txn_id"))
-    second_so_far = up_to_here(same_second(key).orderBy("txn_id"))
-    # Going backwards, a row comes before the echoes of its second: those have just expired.
-    unexpired = up_to_here(in_slice.orderBy(F.desc(SECOND), echo_s))
-    oldest, nearest, spans = {}, {}, {}
-    for name, (_, horizon_s) in sums.items():
-        amount = F.col(name)
-        if horizon_s >= slice_s:
-            oldest[f"_oldest_{name}"] = F.sum(F.when(echo_s == horizon_s, amount)).over(unexpired)
-            nearest[f"_own_{name}"] = F.sum(F.when(F.col(SECOND) >= 0, amount)).over(slice_so_far)
-        else:
-            nearest[f"_own_{name}"] = F.sum(amount).over(second_so_far)
-        if horizon_s > slice_s:
-            spans[name] = horizon_s // slice_s
-        elif 1 < horizon_s < slice_s:
-            nearest[f"_between_{name}"] = F.sum(amount).over(seconds_around(key, 1 - horizon_s, -1))
-    parts = (
-        _with_copies(rows, slice_s, horizons_s)
-        .repartition(key, SLICE)
-        .withColumns(oldest)
-        .where(echo_s == 0)
-        .withColumns(nearest)
-        .where(F.col(SECOND) >= 0)
+    day = F.col("_day")
+    each_day = Window.partitionBy(users.key, SLICE, day)
+    so_far = F.sum(amount).over(up_to_here(each_day.orderBy(SECOND, "txn_id")))
+    from_here = F.sum(amount).over(each_day.orderBy(F.desc(SECOND)))
+    backwards = users.in_order.orderBy(F.desc(SECOND))
+    unexpired = backwards.rangeBetween(Window.unboundedPreceding, DAY_S - 1)
+    yesterday = F.when(F.last(day).over(unexpired) < day, F.last("_from_here").over(unexpired))
+    return (
+        slices.withColumn("_day", period_number("ts", DAY_S))
+        .withColumn("_so_far", so_far)
+        .withColumn("_from_here", from_here)
+        .withColumn(name, F.col("_so_far") + yesterday.otherwise(0.0))
     )
-    if spans:
-        parts = parts.join(_whole_slices(rows, key, spans), [key, SLICE])
-
-    def add_parts(name: str) -> Column:
-        older = (part for part in (f"_between_{name}", f"_oldest_{name}") if part in parts.columns)
-        return sum((F.coalesce(part, F.lit(0)) for part in older), F.col(f"_own_{name}"))
-
-    return parts.select("txn_id", key, *(add_parts(name).alias(name) for name in sums))
 
 
 def user_velocity(txns: DataFrame) -> DataFrame:
     """Per payment: its user's payments in the last minute, hour and day, and that day's totals."""
-    one = F.lit(1)
-    return trailing_sums(
-        txns,
-        "user_id",
-        {
-            "txns_1m": Trailing(one, MINUTE_S),
-            "txns_1h": Trailing(one, HOUR_S),
-            "txns_24h": Trailing(one, DAY_S),
-            "over_limit_24h": Trailing(over_own_limit().cast("int"), DAY_S),
-            "spent_24h": Trailing(spending(), DAY_S),
-        },
-    )
+    users = Timeline.of(txns, "user_id")
+    amounts = {"_txns": F.lit(1), "_over": over_own_limit().cast("int"), "_spent": spending()}
+    counts = {
+        "txns_1m": users.trailing_sum("_txns", MINUTE_S),
+        "txns_1h": users.trailing_sum("_txns", HOUR_S),
+        "txns_24h": users.trailing_sum("_txns", DAY_S),
+        "over_limit_24h": users.trailing_sum("_over", DAY_S),
+    }
+    rows = txns.withColumns(amounts)
+    slices = users.once(users.spread(rows, DAY_S - 1, condense=users.totals_per_second(*amounts)))
+    summed = _with_trailing_day(users, slices.withColumns(counts), "spent_24h", "_spent")
+    return summed.where(OWN).select("txn_id", "user_id", *counts, "spent_24h")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import card_sharing, cards, enrichment, synthetic
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.inputs import transactions, transactions_with_copies
+from cardsieve.plans.inputs import transactions
 from cardsieve.sources.dataset import read_table
 
 
@@ -36,7 +36,7 @@ LEFT JOIN card_users u ON u.user_id = c.user_id
 
 def locate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every charge with the place where its owner had last paid."""
-    registry, txns = read_table(spark, data_dir, "cards"), transactions_with_copies(spark, data_dir)
+    registry, txns = read_table(spark, data_dir, "cards"), transactions(spark, data_dir)
     return enrichment.locate_charges(_charges(spark, data_dir), registry, txns)
 
 
@@ -99,7 +99,7 @@ links AS (
 
 def shared_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with the ring of users to which shared cards connect them."""
-    return card_sharing.shared_card_groups(transactions_with_copies(spark, data_dir))
+    return card_sharing.shared_card_groups(transactions(spark, data_dir))
 
 
 SHARED_CARD_GROUPS_SQL = f"""
@@ -118,4 +118,4 @@ SELECT user_id, group_id, group_users, group_cards FROM members JOIN sizes USING
 def fraud_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by the number of shared cards between them and confirmed fraud."""
     verdicts = read_table(spark, data_dir, "txn_reviews")
-    return card_sharing.fraud_exposure_hops(transactions_with_copies(spark, data_dir), verdicts)
+    return card_sharing.fraud_exposure_hops(transactions(spark, data_dir), verdicts)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.history import store_over_limit_sketches
 from cardsieve.operators import sketches
-from cardsieve.plans.inputs import archive, transactions, transactions_with_copies
+from cardsieve.plans.inputs import archive, transactions
 from cardsieve.session import work_folder
 
 
 def approx_active_keys_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many cards and users paid in each hour."""
-    return sketches.active_keys_hourly(transactions_with_copies(spark, data_dir))
+    return sketches.active_keys_hourly(transactions(spark, data_dir))
 
 
 def approx_over_limit_cards_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import feed_quality, lateness
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.inputs import archive, transactions
+from cardsieve.session import materialized
 from cardsieve.sources.dataset import read_table
 from cardsieve.sources.wire import accepted_transactions, decode_transactions
 
@@ -105,7 +106,7 @@ FROM counted WHERE greatest(event_minute_txns, arrival_minute_txns) > 3
 def cascade_in_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cascade alerts of a detector that does not reorder messages, beside this detector's."""
     decoded = decode_transactions(read_table(spark, data_dir, "txn_messages"))
-    compared = lateness.cascade_in_both_orders(accepted_transactions(decoded))
+    compared = lateness.cascade_in_both_orders(materialized(accepted_transactions(decoded)))
     return compared.withColumnRenamed("txn_id", "msg_id")
 
 

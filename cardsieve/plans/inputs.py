@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators.cleaning import clean_transactions, valid_rows
+from cardsieve.operators.cleaning import valid_rows
 from cardsieve.sources.dataset import TABLES, read_table, table_path
 from cardsieve.sources.topics import FolderTopic, batches_for, replay
 
@@ -15,12 +15,7 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's valid transactions, each once."""
-    return clean_transactions(archive(spark, data_dir))
-
-
-def transactions_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's valid rows, for operators to which copies make no difference."""
+    """The archive's valid transactions."""
     return valid_rows(archive(spark, data_dir))
 
 

@@ -11,7 +11,6 @@ from cardsieve.jobs.scoring import backtest_fraud_model
 from cardsieve.models.ceilings import CeilingModel
 from cardsieve.models.rarity import anomaly_scores
 from cardsieve.models.segments import user_profiles, with_segment
-from cardsieve.operators.cleaning import clean_transactions
 from cardsieve.plans.inputs import archive, transactions
 from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table
@@ -35,9 +34,8 @@ def unsupervised_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_ceiling_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Later payments against the amount that their card was expected to stay under 19 times in 20."""
-    rows, is_earlier = archive(spark, data_dir), F.col("ts") < cutoff
-    model = CeilingModel.fit(clean_transactions(rows.where(is_earlier)))
-    judged = model.transform(clean_transactions(rows.where(~is_earlier)))
+    txns, is_earlier = transactions(spark, data_dir), F.col("ts") < cutoff
+    judged = CeilingModel.fit(txns.where(is_earlier)).transform(txns.where(~is_earlier))
     return judged.select("txn_id", "card_id", "value", "spend_ceiling", "is_above")
 
 

@@ -9,7 +9,7 @@ from cardsieve.jobs.detector import DETECTOR, hand_over_locations, start_detecto
 from cardsieve.jobs.health import detector_health
 from cardsieve.operators.locations import last_locations
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.inputs import archive, in_any_order, in_arrival_order, transactions_with_copies
+from cardsieve.plans.inputs import archive, in_any_order, in_arrival_order, transactions
 from cardsieve.schema import ALERT_FIELDS
 from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table
@@ -84,7 +84,7 @@ def stream_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live travel rule on the transaction topic, picking up where the archive ends."""
     work = work_folder(spark, "travel")
     source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    saved = last_locations(transactions_with_copies(spark, data_dir))
+    saved = last_locations(transactions(spark, data_dir))
     with StreamRun(spark, f"{work}/checkpoint") as run:
         alerts = live_rules.watch_travel(
             run, source, f"{work}/alerts", f"{work}/set-aside", saved=saved
@@ -296,7 +296,7 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{work}/set-aside",
             model_path=f"{work}/model",
             users=users,
-            saved=last_locations(transactions_with_copies(spark, data_dir)),
+            saved=last_locations(transactions(spark, data_dir)),
         )
     scored = scores.read().withColumnRenamed("txn_id", "msg_id")
     return scored.select("msg_id", "card_id", "user_id", "ts", "score", "is_alert")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.geo import point
 from cardsieve.operators import homes, locations, maps
+from cardsieve.operators.cleaning import without_copies
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.inputs import transactions, transactions_with_copies
+from cardsieve.plans.inputs import transactions
 from cardsieve.sources.dataset import read_table
 
 
 def last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each user last paid."""
-    return locations.last_locations(transactions_with_copies(spark, data_dir))
+    return locations.last_locations(transactions(spark, data_dir))
 
 
 LAST_LOCATIONS_SQL = f"""
@@ -26,7 +27,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, txn_id DESC) =
 def distance_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's distance from its user's home; null if that home is not known."""
     users = read_table(spark, data_dir, "card_users")
-    measured = locations.with_home_distance(transactions(spark, data_dir), users, "distance_km")
+    txns = without_copies(transactions(spark, data_dir))
+    measured = locations.with_home_distance(txns, users, "distance_km")
     return measured.select("txn_id", "user_id", "distance_km")
 
 
@@ -40,7 +42,8 @@ FROM txns LEFT JOIN homes USING (user_id)
 
 def jitter_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's position beside a blurred one, at most 100 m away."""
-    blurred = locations.with_jitter(transactions(spark, data_dir), "txn_id", point(), "new_")
+    txns = without_copies(transactions(spark, data_dir))
+    blurred = locations.with_jitter(txns, "txn_id", point(), "new_")
     return blurred.select("txn_id", *point(), *point("new_"))
 
 

@@ -24,7 +24,7 @@ _VERSION = "version"
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the given columns."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class _Table:

@@ -6,12 +6,15 @@ table operator to them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.detection import alerts_of
-from cardsieve.operators.frequency import frequent_transactions, with_frequency_flag
-from cardsieve.operators.limits import keep_limit_breaches, limit_breaches_per_trigger
+from cardsieve.operators.detection import frequency_then_limit
+from cardsieve.operators.frequency import frequent_transactions, too_frequent
+from cardsieve.operators.limits import limit_breaches_per_trigger, on_fired_lists
+from cardsieve.operators.sample import Sample
 from cardsieve.operators.travel import is_too_fast
 from cardsieve.rules import FREQUENCY, LIMIT, STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
@@ -22,13 +25,15 @@ from cardsieve.streaming.windows import DUE, Flow, LiveRows, complete_windows
 def live_frequent_transactions(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
     """Alerts for every payment of a user's over-full window, once it has closed."""
     windows = complete_windows(payments, thresholds.window_s)
-    return windows.then(lambda rows: frequent_transactions(rows, thresholds))
+    return windows.then(partial(frequent_transactions, thresholds=thresholds))
 
 
 def live_limit_breaches_per_trigger(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
     """An alert for every member of every fired list, once the trigger's window has closed."""
     windows = complete_windows(payments, thresholds.window_s, before_s=thresholds.lookback_s)
-    return windows.then(lambda rows: limit_breaches_per_trigger(rows, thresholds, F.col(DUE)))
+    return windows.then(
+        partial(limit_breaches_per_trigger, thresholds=thresholds, triggers=F.col(DUE))
+    )
 
 
 def _with_all_triggers(payments: LiveRows, thresholds: Thresholds) -> Flow:
@@ -40,7 +45,7 @@ def live_limit_breaches(payments: LiveRows, thresholds: Thresholds = STANDARD) -
     """One alert per payment on a fired list, once no later payment can list it any more."""
 
     def due_breaches(rows: DataFrame) -> DataFrame:
-        return LIMIT.tag(keep_limit_breaches(rows, thresholds).where(DUE)).select(*ALERT_COLUMNS)
+        return LIMIT.tag(on_fired_lists(rows, thresholds).where(DUE)).select(*ALERT_COLUMNS)
 
     return _with_all_triggers(payments, thresholds).then(due_breaches)
 
@@ -49,14 +54,9 @@ def live_cascade(
     payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
 ) -> Flow:
     """The rules in series, as ``detect_cascade`` runs them on a table."""
-
-    def frequency_then_limit(too_fast: DataFrame) -> DataFrame:
-        frequent = with_frequency_flag(too_fast, thresholds).where(FREQUENCY.flag)
-        return limit_breaches_per_trigger(frequent, thresholds, triggers=F.col(DUE))
-
     travel = live_impossible_travel(payments, thresholds, saved).select(*TRANSACTION_COLUMNS)
     windows = complete_windows(travel, thresholds.window_s, before_s=thresholds.lookback_s)
-    return windows.then(frequency_then_limit)
+    return windows.then(partial(frequency_then_limit, thresholds=thresholds, triggers=F.col(DUE)))
 
 
 def live_all_rules(
@@ -65,9 +65,13 @@ def live_all_rules(
     """The rules side by side, as ``detect_all`` runs them on a table."""
 
     def frequency_and_limit(rows: DataFrame) -> DataFrame:
-        by_user = F.col(TRAVEL.flag) | F.col(FREQUENCY.flag)
-        flagged = keep_limit_breaches(with_frequency_flag(rows, thresholds), thresholds, by_user)
-        return alerts_of(flagged.where(DUE))
+        sample, due = Sample.of(rows), rows.where(DUE)
+        return (
+            TRAVEL.tag(due.where(TRAVEL.flag))
+            .unionByName(FREQUENCY.tag(too_frequent(due, thresholds, sample)))
+            .unionByName(LIMIT.tag(on_fired_lists(rows, thresholds, sample).where(DUE)))
+            .select(*ALERT_COLUMNS)
+        )
 
     travel = live_legs(payments, saved, thresholds.window_s).select(
         *TRANSACTION_COLUMNS, is_too_fast(thresholds).alias(TRAVEL.flag)

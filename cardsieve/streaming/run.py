@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.operators.cleaning import MAX_DELAY_S
-from cardsieve.session import is_single_machine, using_settings
+from cardsieve.session import cached, is_single_machine, using_settings
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
@@ -49,7 +50,6 @@ class StreamRun:
             hold now, and ends.
 
     Attributes:
-        partitions: Over how many tasks state is spread. The first run of a checkpoint decides.
         queries: The started queries by name.
         set_aside: How many rows this run has quarantined, by reason.
     """
@@ -60,7 +60,6 @@ class StreamRun:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
         self.interval_s = interval_s
-        self.partitions = int(self._first_value("partitions", _state_partitions(spark)))
         self.queries: dict[str, StreamingQuery] = {}
         self.set_aside: Counter[str] = Counter()
 
@@ -74,19 +73,15 @@ class StreamRun:
         finally:
             self.stop()
 
-    def _first_value(self, setting: str, value: object) -> str:
-        """What ``setting`` was when this checkpoint first saw it."""
-        settings = self.checkpoint / "settings"
-        for recorded in settings.names(f"{setting}="):
-            return recorded.partition("=")[2]
-        (settings / f"{setting}={value}").create()
-        return str(value)
-
     def require_unchanged(self, **settings: object) -> None:
         """Refuse to go on from state that was laid out under other ``settings``."""
+        records = self.checkpoint / "settings"
         for setting, value in settings.items():
-            if (first := self._first_value(setting, value)) != str(value):
-                raise ValueError(f"this checkpoint needs {setting}={first}; use a new one for {value}")
+            wanted = f"{setting}={value}"
+            for recorded in records.names(f"{setting}="):
+                if recorded != wanted:
+                    raise ValueError(f"this checkpoint needs {recorded}; use a new one for {value}")
+            (records / wanted).create()
 
     def wait(self) -> None:
         """Return when all queries have ended; raise as soon as one has failed."""
@@ -111,7 +106,8 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}
+        partitions = _state_partitions(self.spark)
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
         # A query keeps the settings that it starts with, so the session can have its own back.
         with using_settings(self.spark, settings):
             self.queries[name] = writer.start(checkpointLocation=(self.checkpoint / name).path)
@@ -121,9 +117,10 @@ class StreamRun:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if not write(flow.finish(batch), f"{query_id}-{batch_id:010d}"):
-                # State is saved only when the batch is computed, even if its output is not needed.
-                batch.write.format("noop").mode("append").save()
+            with cached(batch) if flow.rereads else nullcontext():
+                if not write(flow.finish(batch), f"{query_id}-{batch_id:010d}"):
+                    # State is saved only when the batch is computed, even if nobody needs it.
+                    batch.write.format("noop").mode("append").save()
 
         writer = flow.stream.writeStream.outputMode(mode)
         self._launch(name, writer.foreachBatch(handle))
@@ -167,7 +164,7 @@ class StreamRun:
         """The screened stream of a transaction topic. What it sets aside goes to ``quarantine``."""
         intake = screen(source.read_stream(), max_delay_s)
         self.quarantine("set-aside", intake.set_aside, quarantine)
-        return LiveRows(intake.payments, self.partitions)
+        return LiveRows(intake.payments)
 
     def tap(self, stream: DataFrame, rows: int = 20) -> None:
         """Print the first ``rows`` of each micro-batch of ``stream``, beside the main flow."""

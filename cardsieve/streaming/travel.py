@@ -1,8 +1,8 @@
 """Legs between consecutive payments on a stream, and the live travel rule.
 
-Once a window has closed, payments are paired in the JVM within short slices of time. Only a user's
-first and last payment of a slice meet that user's state, so even the busiest user adds just two
-rows per slice to the task that holds it.
+Once a window has closed, a user's payments of the same second and block of ids, a *run*, are paired
+in the JVM. Only the first and last payment of a run meet that user's state, so even the busiest
+user adds little to the task that holds it.
 """
 
 from __future__ import annotations
@@ -15,20 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from cardsieve.functions.clock import epoch_s, period_number
+from cardsieve.functions.clock import SECOND_US, epoch_s
 from cardsieve.functions.columns import holds
 from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from cardsieve.streaming.user_state import UserStateProcessor, read_user_state, user_block
-from cardsieve.streaming.windows import LiveRows
+from cardsieve.streaming.windows import LiveRows, id_block
 
 # The event time of a leg: the last instant of its window. Later stateful steps must use it,
 # because ``ts`` is already behind the watermark when the window closes.
 SETTLED_AT = "settled_at"
 
-_SLICE_S = 15
-
 _PLACE = ("latitude", "longitude", "second")
 _ORIGIN = "known_latitude DOUBLE, known_longitude DOUBLE, known_second DOUBLE, from_store BOOLEAN"
 _ORIGIN_COLUMNS = [*(f"known_{name}" for name in _PLACE), "from_store"]
@@ -66,7 +64,7 @@ class LastLocation(UserStateProcessor):
 
     def _output(self, rows: pd.DataFrame, origins: list[tuple]) -> pd.DataFrame:
         window_end_s = (rows["second"].to_numpy() // self.window_s + 1) * self.window_s
-        last_instant = (window_end_s * 1_000_000 - 1).astype("datetime64[us]")
+        last_instant = (window_end_s * SECOND_US - 1).astype("datetime64[us]")
         added = pd.DataFrame(origins, columns=_ORIGIN_COLUMNS, index=rows.index)
         added[SETTLED_AT] = pd.DatetimeIndex(last_instant, tz="UTC")
         return pd.concat([rows, added], axis=1)
@@ -76,39 +74,36 @@ def _sightings(rows: pd.DataFrame) -> Iterator[tuple]:
     return zip(*(rows[name].tolist() for name in ("user_id", *_PLACE)))
 
 
-def _paired_within_slices(payments: LiveRows, window_s: int) -> DataFrame:
-    """The payments of closed windows, once each, with their predecessor in the slice if any."""
-    order = ("user_id", "slice", "ts", "txn_id")
+def _paired_within_runs(payments: LiveRows, window_s: int) -> DataFrame:
+    """The payments of closed windows, once each, with their predecessor in the run if any."""
+    order = ("user_id", "ts", "txn_id")
     row = F.struct(*order, *(name for name in TRANSACTION_COLUMNS if name not in order))
     held = F.sort_array(F.collect_set(F.when(F.col("txn_id").isNotNull(), row)))
 
     def with_neighbours(this: Column, index: Column) -> Column:
-        def shares_slice(other: Column) -> Column:
-            return holds((other["user_id"] == this["user_id"]) & (other["slice"] == this["slice"]))
+        def shares_run(other: Column) -> Column:
+            return holds((other["user_id"] == this["user_id"]) & (other["ts"] == this["ts"]))
 
         before, after = F.get("rows", index - 1), F.get("rows", index + 1)
         return F.struct(
             this.alias("this"),
-            F.when(shares_slice(before), before).alias("prev"),
-            (~shares_slice(before) | ~shares_slice(after)).alias("needs_state"),
+            F.when(shares_run(before), before).alias("prev"),
+            (~shares_run(before) | ~shares_run(after)).alias("needs_state"),
         )
 
     origin = {f"prev_{name}": F.col("prev")[name] for name in ("latitude", "longitude", "ts")}
     return (
-        payments.rows.withColumn("slice", period_number("ts", _SLICE_S))
-        .groupBy(F.window("ts", f"{window_s} seconds"), payments.lane("user_id", "slice"))
+        payments.rows.groupBy(F.window("ts", f"{window_s} seconds"), id_block())
         .agg(held.alias("rows"))
         .select(F.inline(F.transform("rows", with_neighbours)))
         .withColumns(origin)
         .select("this.*", *origin, "needs_state")
-        .withColumn("block", F.when(F.col("needs_state"), user_block()))
-        .withColumn("block", F.coalesce("block", payments.lane("txn_id")))
-        .drop("slice")
+        .withColumn("block", F.when(F.col("needs_state"), user_block()).otherwise(id_block()))
     )
 
 
 def _completed_legs(paired: DataFrame, saved: DataFrame | None, window_s: int) -> DataFrame:
-    """Add the origins that lie in an earlier slice or in the ``saved`` locations, and measure."""
+    """Add the origins that lie in an earlier run or in the ``saved`` locations, and measure."""
     key = ("needs_state", "block")
     # Pandas handles numbers much faster than timestamps, and a missing number is a NaN.
     rows = paired.withColumns(
@@ -145,9 +140,9 @@ def live_legs(
         saved: Each user's ``latitude``, ``longitude`` and ``ts`` before the stream. It is read on
             the first start only; after that the checkpoint keeps the last locations.
     """
-    legs = _completed_legs(_paired_within_slices(payments, window_s), saved, window_s)
+    legs = _completed_legs(_paired_within_runs(payments, window_s), saved, window_s)
     measures = (F.when(F.col("gap_s") >= 0, F.col(name)).alias(name) for name in LEG_COLUMNS)
-    return LiveRows(legs, payments.lanes, SETTLED_AT).select(*TRANSACTION_COLUMNS, *measures)
+    return LiveRows(legs, SETTLED_AT).select(*TRANSACTION_COLUMNS, *measures)
 
 
 def live_impossible_travel(
@@ -157,10 +152,10 @@ def live_impossible_travel(
 
     A saved location that is later than its user's first payment raises no alert.
     """
-    paired = _paired_within_slices(payments, thresholds.window_s)
+    paired = _paired_within_runs(payments, thresholds.window_s)
     of_interest = measure_legs(paired).where(F.col("needs_state") | is_too_fast(thresholds))
     legs = _completed_legs(of_interest.select(*paired.columns), saved, thresholds.window_s)
-    alerts = LiveRows(TRAVEL.tag(legs.where(is_too_fast(thresholds))), payments.lanes, SETTLED_AT)
+    alerts = LiveRows(TRAVEL.tag(legs.where(is_too_fast(thresholds))), SETTLED_AT)
     return alerts.select(*ALERT_COLUMNS, "speed_kmh", "from_store")
 
 

@@ -14,21 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import ColumnOrName
 from cardsieve.sources.tables import empty_frame
 
 DUE = "_due"
 
+_ID_BLOCK_BITS = 12
+
 
 class Flow(NamedTuple):
-    """A stream, and the table operator that turns each of its micro-batches into results."""
+    """A stream, and the table operator that turns each of its micro-batches into results.
+
+    Attributes:
+        rereads: Whether ``finish`` reads a micro-batch more than once, so that it must be cached.
+    """
 
     stream: DataFrame
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    rereads: bool = False
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Flow:
         """The same flow with one more step on each micro-batch."""
-        return Flow(self.stream, lambda batch: step(self.finish(batch)))
+        return self._replace(finish=lambda batch: step(self.finish(batch)))
 
     def result_schema(self) -> StructType:
         """The columns of the results."""
@@ -40,13 +48,10 @@ class LiveRows(NamedTuple):
 
     Attributes:
         rows: The stream. Its heartbeats, rows without a ``txn_id``, only move the watermark.
-        lanes: Into how many state rows each window of time is split. It must stay the same for as
-            long as a checkpoint is in use.
         clock: The event-time column. It falls in the same window as ``ts``.
     """
 
     rows: DataFrame
-    lanes: int
     clock: str = "ts"
 
     def select(self, *columns: ColumnOrName) -> LiveRows:
@@ -54,35 +59,45 @@ class LiveRows(NamedTuple):
         clock = [] if self.clock == "ts" else [self.clock]
         return self._replace(rows=self.rows.select(*columns, *clock))
 
-    def lane(self, *key: ColumnOrName) -> Column:
-        """The lane that ``key`` hashes to."""
-        return F.pmod(F.xxhash64(*key), F.lit(self.lanes))
+
+def id_block() -> Column:
+    """The state key of a waiting payment: a block of 4,096 consecutive ids.
+
+    That bounds the size of a state row for any traffic and any skew. A feed numbers its records as
+    they come, so a block fills in a batch or two and is not written again.
+    """
+    return F.shiftright("txn_id", _ID_BLOCK_BITS)
 
 
-def complete_windows(payments: LiveRows, window_s: int, before_s: int = 0, after_s: int = 0) -> Flow:
+def complete_windows(
+    payments: LiveRows, window_s: int, before_s: int = 0, after_s: int = 0
+) -> Flow:
     """Release each payment as ``DUE`` exactly once, together with everything around it.
 
     The micro-batch in which a row is due holds its whole calendar window, and whole windows that
-    cover ``before_s`` before and ``after_s`` after that. It holds each ``txn_id`` once. State is
-    keyed by time and a hash of ``txn_id``, so no busy user or card can skew it, and a row leaves
-    the state with the last window that needs it.
+    cover ``before_s`` before and ``after_s`` after that. Only rows that are not due can have
+    copies. A row leaves the state with the last window that needs it.
     """
-    rows, _, clock = payments
+    rows, clock = payments
     before_s, after_s = (math.ceil(margin / window_s) * window_s for margin in (before_s, after_s))
     span = F.window(clock, f"{before_s + window_s + after_s} seconds", f"{window_s} seconds")
     fields = [name for name in rows.columns if name == "ts" or name != clock]
     held = F.collect_set(F.when(F.col("txn_id").isNotNull(), F.struct(*fields)))
-    age_s = F.unix_seconds("ts") - F.unix_seconds("window.start") - before_s
+    age_s = epoch_s("ts") - epoch_s("window.start") - before_s
     released = (
-        rows.groupBy(span, payments.lane("txn_id"))
+        rows.groupBy(span, id_block())
         .agg(held.alias("rows"))
         .select("window", F.inline("rows"))
         .select(*fields, age_s.between(0, window_s - 1).alias(DUE))
     )
-    return Flow(released, _merge_copies if before_s or after_s else lambda batch: batch)
+    flow = Flow(released, rereads=True)
+    return flow.then(_without_inner_margins) if before_s or after_s else flow
 
 
-def _merge_copies(batch: DataFrame) -> DataFrame:
-    """Neighbouring windows that close in the same batch bring each other's rows along."""
-    fields = (F.first(name).alias(name) for name in batch.drop("txn_id", DUE).columns)
-    return batch.groupBy("txn_id").agg(*fields, F.max(DUE).alias(DUE))
+def _without_inner_margins(batch: DataFrame) -> DataFrame:
+    """Windows that close in the same batch are consecutive, and need no margins between them."""
+    second = epoch_s("ts")
+    first, last = batch.where(DUE).agg(F.min(second), F.max(second)).first()
+    if first is None:
+        return batch.limit(0)
+    return batch.where(F.col(DUE) | ~second.between(first, last))

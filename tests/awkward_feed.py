@@ -29,7 +29,7 @@ PLACES = (
     (-52.23, -158.99),
 )
 
-# Midnights, a slice boundary, exact hours and days apart, and the hour in which clocks go forward.
+# Midnights, exact minutes, hours and days apart, and the hour in which clocks go forward.
 _DAY = 86_400
 BURST_CENTRES = (0, 600, 3_600, _DAY, 3 * _DAY, 5 * _DAY, 9 * _DAY + 9_000, 9 * _DAY + 25_200)
 LAGS = (0, 0, 0, 0.25, 0.5, 1, 7, 30, 59.999999, 60, 61, 4_000, -0.000001, -90)
@@ -58,6 +58,11 @@ def bursts(seed: int, size: int = 600, lags=LAGS) -> list[Txn]:
     return rows
 
 
+def with_copies(rows: list[Txn]) -> list[Txn]:
+    """Add a copy of every tenth row, and so many of one row that they are a third of the result."""
+    return rows + rows[::10] + [rows[len(rows) // 2]] * (len(rows) // 2)
+
+
 def with_faults(rows: list[Txn]) -> list[Txn]:
     """Add whole copies, resends under new ids, and one row for each way to be invalid."""
     faults = [{name: None} for name in Txn._fields[1:-1]]

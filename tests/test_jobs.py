@@ -174,7 +174,7 @@ def test_published_charges_keep_their_fields_and_lie_near_home(spark, sample_dir
 
 def test_republished_payloads_read_back_in_any_json_parser(spark, awkward_dir):
     published = sorted(tuples(messaging.republish_transactions_job(spark, awkward_dir)))
-    expected = sorted(tuples(transactions(spark, awkward_dir), *schema.TRANSACTION_COLUMNS))
+    expected = sorted(set(tuples(transactions(spark, awkward_dir), *schema.TRANSACTION_COLUMNS)))
     assert len(published) == len(expected)
     for (txn_id, text, *read_back), (wanted_id, *fields, ts) in zip(published, expected):
         assert txn_id == wanted_id

@@ -127,7 +127,8 @@ def assert_good_homes(homes, positions):
 @pytest.mark.parametrize("max_sites", [2, 1_000])
 def test_homes_of_awkward_users(spark, max_sites):
     positions = dict(enumerate(scattered_users()))
-    rows = [txn(0, 0, user=u, lat=lat, lon=lon) for u, own in positions.items() for lat, lon in own]
+    sightings = ((user, *place) for user, own in positions.items() for place in own)
+    rows = [txn(n, 0, user=user, lat=lat, lon=lon) for n, (user, lat, lon) in enumerate(sightings)]
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 150}):
         assert_good_homes(estimate_home_locations(frame(spark, rows), max_sites), positions)
 
@@ -135,6 +136,6 @@ def test_homes_of_awkward_users(spark, max_sites):
 @pytest.mark.parametrize("max_sites", [50, 25_000])
 def test_homes_in_the_sample(spark, sample_dir, max_sites):
     txns, positions = transactions(spark, sample_dir), defaultdict(list)
-    for user, *place in tuples(txns, "user_id", "latitude", "longitude"):
+    for user, *place in tuples(txns.distinct(), "user_id", "latitude", "longitude"):
         positions[user].append(place)
     assert_good_homes(estimate_home_locations(txns, max_sites), positions)

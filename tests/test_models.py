@@ -67,7 +67,7 @@ def test_fraud_scores_rank_later_verdicts(spark, sample_dir, verdicts, backtest)
     _, scores, quality = backtest
     found = table(scores)
     later = transactions(spark, sample_dir).where(F.col("ts") >= learning.CUTOFF)
-    assert sorted(found["txn_id"]) == ids(later)
+    assert sorted(found["txn_id"]) == ids(later.distinct())
     assert found["score"].between(0, 1).all()
     assert area_under_roc(found, verdicts) > 0.85
     assert quality.area_under_roc == pytest.approx(area_under_roc(found, verdicts), abs=0.005)
@@ -115,7 +115,7 @@ def test_live_scoring_covers_the_timely_messages_and_alerts_on_few(spark, sample
 def test_rarity_ranks_fraud_without_seeing_verdicts(spark, sample_dir, verdicts):
     scores = table(learning.unsupervised_anomaly_score(spark, sample_dir))
     ranked = scores.sort_values(["score", "txn_id"], ascending=[False, True])
-    assert sorted(scores["txn_id"]) == ids(transactions(spark, sample_dir))
+    assert sorted(scores["txn_id"]) == ids(transactions(spark, sample_dir).distinct())
     assert list(ranked["is_outlier"]) == [n < len(scores) / 100 for n in range(len(scores))]
     assert np.isfinite(scores["score"]).all()
     assert area_under_roc(scores, verdicts) > 0.8
@@ -131,7 +131,7 @@ def test_the_top_share_is_exact_among_ties(spark, size, wanted):
 
 def test_personal_ceilings_beat_one_ratio_for_all_cards(spark, data_root):
     folder = str(data_root / "sf0.1")
-    txns = transactions(spark, folder).where(F.col("card_limit") > 0).toArrow().to_pandas()
+    txns = transactions(spark, folder).distinct().where("card_limit > 0").toArrow().to_pandas()
     earlier = txns[txns["ts"] < learning.CUTOFF]
     later = learning.spend_ceiling_model(spark, folder).toArrow().to_pandas().merge(txns)
 

@@ -2,7 +2,9 @@
 
 import pytest
 
+from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.plans import cards, casework, feed, live, messaging, places, rules, tuning, upkeep
+from cardsieve.session import using_settings
 from tests.support import assert_same_rows
 
 PAIRS = [
@@ -77,3 +79,16 @@ def test_query_matches_its_sql(spark, awkward_dir, run_sql, query, statement):
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+
+
+SLICED = [
+    (query, statement)
+    for query, statement in PAIRS
+    if query.__module__ in (rules.__name__, tuning.__name__, feed.__name__)
+]
+
+
+@pytest.mark.parametrize("query, statement", SLICED, ids=[query.__name__ for query, _ in SLICED])
+def test_the_smallest_slices_change_nothing(spark, awkward_dir, run_sql, query, statement):
+    with using_settings(spark, {MIN_SLICE_SETTING: 1, "spark.sql.shuffle.partitions": 32}):
+        assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))

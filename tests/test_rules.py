@@ -1,25 +1,23 @@
 """The boundaries of the three rules, and their agreement with the literal versions."""
 
+import random
 from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cardsieve.operators.cleaning import clean_transactions
-from cardsieve.operators.detection import alerts_of, detect_all, detect_cascade, with_rule_flags
+from cardsieve.operators.cleaning import valid_rows, without_copies
+from cardsieve.operators.detection import detect_all, detect_cascade, with_rule_flags
 from cardsieve.operators.frequency import frequent_transactions
-from cardsieve.operators.limits import (
-    limit_breaches,
-    limit_breaches_per_trigger,
-    with_times_listed,
-)
-from cardsieve.operators.timeline import SLICE_SETTING
+from cardsieve.operators.limit_counts import limit_alerts_daily
+from cardsieve.operators.limits import limit_breaches, limit_breaches_per_trigger
+from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.operators.travel import impossible_travel
-from cardsieve.rules import LIMIT, Thresholds
+from cardsieve.rules import LIMIT, RULES, Thresholds
 from cardsieve.session import using_settings
 from tests import brute_force
-from tests.awkward_feed import bursts, with_faults
+from tests.awkward_feed import bursts, with_copies, with_faults
 from tests.support import assert_same_rows, frame, ids, tuples, txn
 
 
@@ -76,7 +74,7 @@ def test_frequency(spark, rows, expected):
             [1, 1, 1, 2, 2, 2, 3, 3, 3, 5],
         ),
         "60 seconds old is out": (payments([0, 30, 60]), []),
-        "59 seconds old is in, across slices": (payments([590, 620, 649]), [1, 2, 3]),
+        "59 seconds old is in, across minutes": (payments([590, 620, 649]), [1, 2, 3]),
         "equal to the limit": (payments([0, 1, 2], value=100), []),
         "the trigger's limit judges": (
             payments([0, 1, 2], value=80, limit=[100, 100, 50]),
@@ -107,10 +105,17 @@ def test_cascade(spark, rows, expected):
     assert sorted(alerts) == [(txn_id, LIMIT.label) for txn_id in expected]
 
 
+def daily_breaches(rows, thresholds):
+    days = {row.txn_id: row.ts.date() for row in rows}
+    members = [member for _, member in brute_force.breaches(rows, thresholds)]
+    flagged, sent = Counter(map(days.get, set(members))), Counter(map(days.get, members))
+    return [(day, flagged[day], sent[day]) for day in sent]
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     seed=st.integers(0, 1_000),
-    slice_s=st.sampled_from([7, 60, 600, 10**9]),
+    slice_rows=st.sampled_from([1, 8, 150, 10**9]),
     thresholds=st.builds(
         Thresholds,
         max_kmh=st.sampled_from([900.0, 0.5, 1e6]),
@@ -120,11 +125,10 @@ def test_cascade(spark, rows, expected):
         min_count=st.integers(1, 5),
     ),
 )
-def test_any_thresholds_and_slices_agree_with_brute_force(spark, seed, slice_s, thresholds):
+def test_any_thresholds_and_slices_agree_with_brute_force(spark, seed, slice_rows, thresholds):
     rows = bursts(seed, size=1_200)
-    txns = frame(spark, rows).repartition(seed % 5 + 1)
-    times_listed = Counter(member for _, member in brute_force.breaches(rows, thresholds))
-    with using_settings(spark, {SLICE_SETTING: slice_s}):
+    txns = frame(spark, with_copies(rows)).repartition(seed % 5 + 1)
+    with using_settings(spark, {MIN_SLICE_SETTING: slice_rows}):
         assert_same_rows(
             detect_all(txns, thresholds).select("txn_id", "anomaly"),
             brute_force.all_alerts(rows, thresholds),
@@ -133,23 +137,46 @@ def test_any_thresholds_and_slices_agree_with_brute_force(spark, seed, slice_s,
             detect_cascade(txns, thresholds).select("trigger_txn_id", "txn_id"),
             brute_force.cascade(rows, thresholds),
         )
-        assert_same_rows(
-            with_times_listed(txns, thresholds).select("txn_id", "times_listed"),
-            [(row.txn_id, times_listed[row.txn_id]) for row in rows],
+        assert_same_rows(limit_alerts_daily(txns, thresholds), daily_breaches(rows, thresholds))
+
+
+@pytest.mark.parametrize("slice_rows", [1, 8])
+def test_a_crowd_in_which_few_payments_are_over_a_changing_limit(spark, slice_rows):
+    draw = random.Random(slice_rows)
+    rows = [
+        txn(
+            txn_id,
+            draw.choice((-61, -60, -59, -1, 0, 0, 0, 0, 0, 1, 58, 59, 60, 119)),
+            value=draw.choices((10, 90, 150), (96, 3, 1))[0],
+            limit=draw.choices((100, 200, 50), (60, 39, 1))[0],
         )
+        for txn_id in range(600)
+    ]
+    txns, pairs = frame(spark, with_copies(rows)), brute_force.breaches(rows)
+    with using_settings(spark, {MIN_SLICE_SETTING: slice_rows}):
+        assert_same_rows(limit_breaches_per_trigger(txns).select("trigger_txn_id", "txn_id"), pairs)
+        assert ids(limit_breaches(txns)) == sorted({member for _, member in pairs}) != []
+        assert_same_rows(limit_alerts_daily(txns), daily_breaches(rows, Thresholds()))
+
+
+def test_alerts_are_counted_on_their_members_day_under_a_lookback_of_days(spark):
+    rows, thresholds = bursts(seed=7, size=300), Thresholds(lookback_s=200_000)
+    counted = limit_alerts_daily(frame(spark, rows), thresholds)
+    assert_same_rows(counted, daily_breaches(rows, thresholds))
 
 
 def test_flags_keep_every_row(spark):
     rows = bursts(seed=2)
     flags = with_rule_flags(frame(spark, rows))
     assert ids(flags) == sorted(row.txn_id for row in rows)
-    assert_same_rows(alerts_of(flags).select("txn_id", "anomaly"), brute_force.all_alerts(rows))
+    alerts = [(txn_id, rule.label) for rule in RULES for txn_id in ids(flags.where(rule.flag))]
+    assert_same_rows(alerts, brute_force.all_alerts(rows))
 
 
 def test_cleaning_drops_copies_and_invalid_rows_but_keeps_resends(spark):
     rows = with_faults(bursts(seed=3, size=100))
     expected = {row.txn_id for row in rows if not 100_000 <= row.txn_id < 200_000}
-    assert ids(clean_transactions(frame(spark, rows))) == sorted(expected)
+    assert ids(without_copies(valid_rows(frame(spark, rows)))) == sorted(expected)
 
 
 @pytest.mark.parametrize("setting", [{"max_kmh": float("nan")}, {"window_s": 0}, {"min_count": -1}])

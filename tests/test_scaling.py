@@ -6,9 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators import cards, frequency, lateness, limits, travel, velocity
+from cardsieve.operators import detection, frequency, lateness, limits, travel, velocity
+from cardsieve.operators.sample import MIN_SLICE_SETTING, Sample
 from cardsieve.operators.skew import BROADCAST_SETTING, measured
+from cardsieve.operators.timeline import Timeline
 from cardsieve.plans import feed, places, rules, tuning
+from cardsieve.plans.inputs import transactions
 from cardsieve.session import shared_folder, using_settings
 from cardsieve.sources.dataset import read_table
 from cardsieve.sources.wire import accepted_transactions, decode_transactions
@@ -24,18 +27,17 @@ def plan_of(spark, capsys):
     return explain
 
 
-# The first shuffle of most queries removes copies; a clean history does not need it.
 SHUFFLES = {
-    rules.impossible_travel: 3,
-    rules.frequent_transactions: 2,
-    rules.limit_breaches_once: 2,
-    rules.limit_breaches_per_trigger: 2,
-    rules.sliding_minute_bursts: 2,
-    rules.cascade_alerts: 5,
+    rules.impossible_travel: 1,
+    rules.frequent_transactions: 1,
+    rules.limit_breaches_once: 1,
+    rules.limit_breaches_per_trigger: 1,
+    rules.sliding_minute_bursts: 1,
+    rules.user_velocity: 1,
+    rules.cascade_alerts: 3,
     places.last_locations: 1,
-    places.alert_grid_map: 5,
-    tuning.limit_threshold_sweep: 4,
-    feed.frequency_by_arrival_clock: 3,
+    tuning.limit_threshold_sweep: 3,
+    feed.frequency_by_arrival_clock: 2,
 }
 
 
@@ -47,6 +49,13 @@ def test_one_scan_few_shuffles_no_join_no_python(spark, sample_dir, plan_of, que
     assert not re.search("Join|Cartesian|Python|Pandas|Arrow", plan)
 
 
+def test_the_three_rules_need_one_shuffle_by_user_and_one_by_card(spark, sample_dir, plan_of):
+    plan = plan_of(detection.detect_all(transactions(spark, sample_dir)))
+    assert plan.count("Exchange") == 2
+    assert not re.search("Join|Cartesian|Python|Pandas|Arrow", plan)
+    assert plan_of(places.alert_grid_map(spark, sample_dir)).count("Exchange") <= 5
+
+
 def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
     assert "arrived_at" not in plan_of(rules.cascade_alerts(spark, sample_dir))
 
@@ -66,34 +75,67 @@ def test_only_a_table_that_is_counted_as_small_is_broadcast(spark, plan_of):
         assert "Broadcast" not in plan(11)
 
 
+SIZE = 45_000
+
+# For the hot third of the rows: their second and their txn_id, from the row's number.
+CROWDS = {
+    "all day": ("id", "id"),
+    "one minute": ("id % 60", "id"),
+    "one second": ("0", "id"),
+    "copies": ("0", "0"),
+}
+
+
+@pytest.fixture(params=CROWDS)
+def skewed(request, spark):
+    """Payments of which a third belong to one user and one card."""
+    second, txn_id = (F.expr(f"if(id % 3 = 0, {hot}, id)") for hot in CROWDS[request.param])
+    columns = {
+        **dict.fromkeys(("user_id", "card_id"), F.expr("if(id % 3 = 0, -1, id div 30)")),
+        **dict.fromkeys(("latitude", "longitude", "card_limit"), F.lit(1.0)),
+        **dict.fromkeys(("ts", "arrived_at"), F.timestamp_seconds(second)),
+        "txn_id": txn_id,
+        "value": F.lit(0.5),
+    }
+    fixed = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
+    with using_settings(spark, {**fixed, MIN_SLICE_SETTING: 300}):
+        yield spark.range(SIZE).withColumns(columns).drop("id")
+
+
+def rows_per_task(df):
+    return df.select(F.spark_partition_id(), "*").toArrow().column(0).to_pandas().value_counts()
+
+
+def all_over_their_limit(txns):
+    return limits.on_fired_lists(txns.withColumn("value", F.lit(2.0)))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         travel.with_legs,
-        frequency.with_frequency_flag,
-        limits.with_limit_flag,
+        frequency.too_frequent,
+        all_over_their_limit,
         limits.trailing_over_limit,
         velocity.user_velocity,
         lateness.with_high_mark,
-        cards.card_limit_history,
     ],
 )
-def test_a_hot_key_is_spread_over_tasks(spark, operator):
-    size, number = 90_000, F.col("id")
-    key = F.when(number % 3 == 0, 0).otherwise(number % 5_000)
-    txns = spark.range(size).withColumns(
-        {
-            **dict.fromkeys(("user_id", "card_id"), key),
-            **dict.fromkeys(("latitude", "longitude", "value"), F.lit(1.0)),
-            **dict.fromkeys(("ts", "arrived_at"), F.timestamp_seconds(number)),
-            "txn_id": number,
-            "card_limit": number % 2 + 1.0,
-        }
-    )
-    fixed = {"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.enabled": False}
-    with using_settings(spark, fixed):
-        result = operator(txns).withColumn("task", F.spark_partition_id()).toArrow()
-    assert result["task"].to_pandas().value_counts().max() < size / 8
+def test_a_hot_key_is_spread_over_tasks(skewed, operator):
+    sizes = rows_per_task(operator(skewed))
+    assert sizes.sum() >= SIZE * 2 / 3
+    assert sizes.max() < SIZE / 8
+
+
+def test_context_stays_small_however_dense_the_crowd(skewed):
+    sizes = rows_per_task(Timeline.of(skewed, "card_id").spread(skewed, 59, 59))
+    assert sizes.sum() < SIZE * 1.25
+    assert sizes.max() < SIZE / 8
+
+
+def test_the_sample_does_not_grow_with_the_table(spark):
+    sizes = {len(Sample.of(spark.range(rows), min_slice_rows=8).rows) for rows in (10**5, 10**6)}
+    assert sizes == {512}
 
 
 def test_a_cluster_must_name_a_shared_folder():

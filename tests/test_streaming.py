@@ -226,7 +226,7 @@ def test_a_run_leaves_the_sessions_settings_alone(spark, feed):
     assert spark.conf.getAll == before
 
 
-def test_a_restart_with_other_shuffle_partitions_keeps_its_lanes(spark, feed):
+def test_a_restart_with_other_shuffle_partitions_loses_nothing(spark, feed):
     places = [txn(n, n, lon=10 * (n % 2)) for n in range(14)]
     rows = [row._replace(txn_id=100 * u + row.txn_id, user_id=u) for u in range(9) for row in places]
     feed.send(rows[::2])

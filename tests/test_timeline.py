@@ -6,53 +6,80 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators.as_of import as_of_join
 from cardsieve.operators.cards import card_limit_history
-from cardsieve.operators.timeline import SLICE_SETTING, as_of_join, with_neighbours, with_running
-from cardsieve.operators.velocity import Trailing, trailing_sums, user_velocity
+from cardsieve.operators.sample import MIN_SLICE_SETTING, Sample
+from cardsieve.operators.timeline import OWN, Timeline
+from cardsieve.operators.travel import with_legs
+from cardsieve.operators.velocity import user_velocity
 from cardsieve.session import using_settings
-from tests.awkward_feed import bursts
+from tests.awkward_feed import bursts, with_copies
 from tests.brute_force import age_s, in_order
 from tests.support import assert_same_rows, at, frame, tuples, txn
 
-ROWS = in_order(bursts(seed=4, size=400))
+ONE_SECOND = [row._replace(txn_id=1_000 + row.txn_id, ts=at(-1)) for row in bursts(seed=3, size=150)]
+ROWS = in_order(bursts(seed=4, size=400) + ONE_SECOND)
 
 
-def histories(key):
+def histories(key, rows=ROWS):
     return [
-        [row for row in ROWS if getattr(row, key) == value]
-        for value in {getattr(row, key) for row in ROWS}
+        [row for row in rows if getattr(row, key) == value]
+        for value in {getattr(row, key) for row in rows}
     ]
 
 
-@pytest.fixture(params=[1, 45, 10**9], ids="{}s slices".format)
+def trailing(row, horizon_s):
+    earlier = ROWS[: ROWS.index(row) + 1]
+    return [o for o in earlier if o.user_id == row.user_id and age_s(o, row) < horizon_s]
+
+
+@pytest.fixture(params=[1, 40, 10**9], ids="slices of {} rows".format)
 def txns(request, spark):
-    with using_settings(spark, {SLICE_SETTING: request.param}):
-        yield frame(spark, reversed(ROWS))
+    with using_settings(spark, {MIN_SLICE_SETTING: request.param}):
+        yield frame(spark, reversed(with_copies(ROWS)))
+
+
+def test_the_smallest_slices_bring_out_every_special_case(spark):
+    txns = frame(spark, reversed(with_copies(ROWS)))
+    users = Timeline.of(txns, "user_id", Sample.of(txns, min_slice_rows=1))
+    assert users.floods
+    assert users.is_crowded(margin_s=0)
+
+
+def test_quiet_keys_are_not_cut(spark):
+    txns = frame(spark, [txn(n, n, user=n // 3) for n in range(600)])
+    assert Timeline.of(txns, "user_id", Sample.of(txns, min_slice_rows=8)).cuts == []
 
 
-def test_neighbours(txns):
+def test_a_slice_cannot_be_empty(spark):
+    with pytest.raises(ValueError, match="at least one row"):
+        Sample.of(frame(spark, ROWS), min_slice_rows=0)
+
+
+def test_previous_rows(txns):
     expected = []
     for history in histories("user_id"):
-        chain = [None, *(row.txn_id for row in history), None]
-        expected += zip(chain, chain[1:], chain[2:])
-    paired = with_neighbours(txns, "user_id", ["txn_id"], sides=("prev", "next"))
-    assert_same_rows(paired.select("prev_txn_id", "txn_id", "next_txn_id"), expected)
+        chain = [None, *(row.txn_id for row in history)]
+        expected += zip(chain, chain[1:])
+    assert_same_rows(with_legs(txns).select("prev_txn_id", "txn_id"), expected)
 
 
-def test_running_sum(txns):
+def test_running_max(txns):
+    by_arrival = sorted(ROWS, key=lambda row: (row.arrived_at, row.txn_id))
     expected = [
         (row.txn_id, so_far)
-        for history in histories("card_id")
-        for row, so_far in zip(history, accumulate(row.value for row in history))
+        for history in histories("card_id", by_arrival)
+        for row, so_far in zip(history, accumulate((row.txn_id for row in history), max))
     ]
-    running = with_running(txns, "so_far", F.sum, F.col("value"), ["card_id"])
+    cards = Timeline.of(txns, "card_id", clock="arrived_at")
+    running = cards.once(cards.with_running_max(txns, "so_far", F.col("txn_id")))
     assert_same_rows(running.select("txn_id", "so_far"), expected)
 
 
 def test_as_of_join(spark, txns):
     requests = [(row.txn_id, row.user_id, row.ts) for row in bursts(seed=5, size=300)]
     requests += [(1_000 + n, 1, at(200_000 + n)) for n in range(5)]
-    requests += [(2_000, None, at(0)), (2_001, 1, None), (2_002, 404, at(0)), (2_001, 1, None)]
+    requests += [(2_000, None, at(0)), (2_001, 1, None), (2_002, 404, at(0)), (2_003, None, None)]
 
     def latest(user, ts):
         seen = [row.txn_id for row in ROWS if row.user_id == user and ts and row.ts <= ts]
@@ -60,7 +87,7 @@ def test_as_of_join(spark, txns):
 
     left = frame(spark, requests, "request BIGINT, user_id BIGINT, ts TIMESTAMP")
     assert_same_rows(
-        as_of_join(left, txns, "user_id", "txn_id", "seen").select("request", "seen.txn_id"),
+        as_of_join(left, txns, "user_id", "request", "seen").select("request", "seen.txn_id"),
         [(request, latest(user, ts)) for request, user, ts in requests],
     )
 
@@ -75,19 +102,32 @@ def test_limit_periods(txns):
     assert_same_rows(card_limit_history(txns).drop("over_limit_txns"), expected)
 
 
-@pytest.mark.parametrize("horizons", [(1, 60), (20, 50, 600, 3_600), (120, 700)])
-def test_trailing_sums(spark, horizons):
-    def sums(position, row):
-        earlier = [other for other in ROWS[: position + 1] if other.user_id == row.user_id]
-        return (sum(o.value for o in earlier if age_s(o, row) < horizon) for horizon in horizons)
-
-    wanted = {f"last_{horizon}": Trailing(F.col("value"), horizon) for horizon in horizons}
+@pytest.mark.parametrize("horizons", [(1, 60), (20, 50, 600, 3_600)])
+def test_trailing_sums(txns, horizons):
+    users = Timeline.of(txns, "user_id")
+    rows = txns.withColumn("amount", F.floor("value"))
+    slices = users.spread(rows, max(horizons) - 1, condense=users.totals_per_second("amount"))
+    sums = {f"last_{horizon}": users.trailing_sum("amount", horizon) for horizon in horizons}
     assert_same_rows(
-        trailing_sums(frame(spark, ROWS), "user_id", wanted),
-        [(row.txn_id, row.user_id, *sums(position, row)) for position, row in enumerate(ROWS)],
+        users.once(slices).withColumns(sums).where(OWN).select("txn_id", *sums),
+        [
+            (row.txn_id, *(sum(math.floor(o.value) for o in trailing(row, h)) for h in horizons))
+            for row in ROWS
+        ],
     )
 
 
+def test_velocity(txns):
+    def figures(row):
+        day = trailing(row, 86_400)
+        yield from (len(trailing(row, 60)), len(trailing(row, 3_600)), len(day))
+        yield sum(other.value > other.card_limit for other in day)
+        yield sum(max(other.value, 0.0) for other in day)
+
+    expected = [(row.txn_id, row.user_id, *figures(row)) for row in ROWS]
+    assert_same_rows(user_velocity(txns), expected)
+
+
 def test_a_huge_amount_leaves_no_trace_once_it_has_expired(spark):
     rows = [txn(1, 5, value=1e300), txn(2, 6, value=math.pi), txn(3, 86_405, value=-1)]
     spent = dict(tuples(user_velocity(frame(spark, rows)), "txn_id", "spent_24h"))

@@ -6,7 +6,7 @@ from cardsieve.operators.trusted_origin import trusted_origin_travel
 from cardsieve.plans.inputs import transactions
 from cardsieve.session import using_settings
 from tests import brute_force
-from tests.awkward_feed import bursts
+from tests.awkward_feed import bursts, with_copies
 from tests.support import Txn, assert_same_rows, frame, ids, tuples, txn
 
 
@@ -23,7 +23,7 @@ def test_no_rows(spark):
 def test_bursts_across_slices_and_arrow_batches(spark, slice_rows):
     rows = bursts(seed=6)
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 13}):
-        flagged = trusted_origin_travel(frame(spark, rows), slice_rows=slice_rows)
+        flagged = trusted_origin_travel(frame(spark, with_copies(rows)), slice_rows=slice_rows)
         assert_same_rows(flagged, brute_force.untrusted(rows))
 
 
@@ -36,5 +36,5 @@ def test_one_flagged_run_that_spans_many_slices(spark):
 
 def test_the_sample_with_its_busiest_user_in_slices(spark, sample_dir):
     txns = transactions(spark, sample_dir)
-    expected = brute_force.untrusted([Txn(*row) for row in tuples(txns)])
+    expected = brute_force.untrusted([Txn(*row) for row in set(tuples(txns))])
     assert_same_rows(trusted_origin_travel(txns, slice_rows=250), expected)
