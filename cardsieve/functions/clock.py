@@ -41,13 +41,17 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def _zoneless_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """Read a UTC time written exactly ``yyyy-MM-dd HH:mm:ss``; null for anything else."""
     text = as_column(text)
-    return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    since_epoch = text.try_cast("timestamp_ntz") - _zoneless_epoch()
+    return F.when(text.rlike(_TIME_TEXT), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def format_time(time: ColumnOrName) -> Column:
     """Write ``time`` in UTC as ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", epoch_s(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", epoch_s(time), _zoneless_epoch()).cast("string")

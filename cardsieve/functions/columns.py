@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Callable, Collection, Hashable, Iterable
+from functools import lru_cache, reduce, wraps
 from operator import and_, or_
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 ColumnOrName = Column | str
 
+_Built = TypeVar("_Built")
+
+
+def built_once(builder: Callable[..., _Built]) -> Callable[..., _Built]:
+    """Reuse a large expression, each operator of which costs calls to the JVM, while Spark runs."""
+    per_context = lru_cache(lambda _context, *args: builder(*args))
+
+    @wraps(builder)
+    def reuse(*args: Hashable) -> _Built:
+        return per_context(get_active_spark_context(), *args)
+
+    return reuse
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -22,6 +37,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def evaluated_once(costly: Column) -> Column:
+    """``costly`` as a one-row generator, which Spark cannot copy into the filters that use it."""
+    return F.explode(F.array(costly))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every one of ``conditions`` is true."""
     return reduce(and_, conditions)
@@ -33,8 +53,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_one_of(name: str, ids: Collection[int]) -> Column:
-    """Like ``isin`` for whole numbers, but sent to the JVM in one call instead of one per number."""
-    return F.expr(f"`{name}` IN ({', '.join(f'{id_:d}' for id_ in sorted(ids))})" if ids else "false")
+    """Like ``isin`` for whole numbers, but in one call to the JVM instead of one per number."""
+    listed = ", ".join(f"{number:d}" for number in sorted(ids))
+    return F.expr(f"`{name}` IN ({listed})") if ids else F.lit(False)
 
 
 def is_finite(number: ColumnOrName) -> Column:

@@ -19,8 +19,8 @@ def as_of_join(rows: DataFrame, txns: DataFrame, key: str, row_id: str, name: st
     """
     # With every instant doubled, a row fits in right behind the transactions of its own time.
     instant = F.unix_micros("ts") * 2
-    answer = F.struct(*dict.fromkeys(("ts", "txn_id", *txns.drop(key).columns)))
-    answers = txns.select(key, "txn_id", F.timestamp_micros(instant).alias("_at"), answer.alias(name))
+    answer = F.struct(*dict.fromkeys(("ts", "txn_id", *txns.drop(key).columns))).alias(name)
+    answers = txns.select(key, "txn_id", F.timestamp_micros(instant).alias("_at"), answer)
     can_match = F.col(key).isNotNull() & F.col("ts").isNotNull()
     questions = rows.where(can_match).select(
         key,

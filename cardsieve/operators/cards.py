@@ -26,7 +26,7 @@ def card_daily_limit_usage(txns: DataFrame) -> DataFrame:
 
 
 def _runs_within_slices(cards: Timeline, txns: DataFrame) -> DataFrame:
-    """Runs of equal limits, numbered from 1 in each slice. Run 0 continues from the slice before."""
+    """Runs of equal limits, numbered from 1 in each slice. Run 0 began in an earlier slice."""
     opens = ~F.col("card_limit").eqNullSafe(F.lag("card_limit").over(cards.in_order))
     return (
         cards.once(cards.spread(txns).withColumn("_opens", opens))
@@ -53,8 +53,8 @@ def card_limit_history(txns: DataFrame) -> DataFrame:
     opens = F.col("_run") > 0
     runs = cards.with_carry(runs, "_opened", F.sum, runs.withColumn("_opened", opens.cast("int")))
     runs = runs.withColumn("period_no", F.coalesce("_opened", F.lit(0)) + F.col("_run"))
-    endings = runs.where(opens & (F.col("period_no") > 1)).select(
-        "card_id", (F.col("period_no") - 1).alias("period_no"), F.col("valid_from").alias("valid_to")
+    endings = runs.where(opens & (F.col("period_no") > 1)).selectExpr(
+        "card_id", "period_no - 1 AS period_no", "valid_from AS valid_to"
     )
     return (
         runs.unionByName(endings, allowMissingColumns=True)

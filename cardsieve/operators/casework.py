@@ -9,6 +9,7 @@ from cardsieve.functions.clock import epoch_s, period_number, utc_date
 from cardsieve.functions.columns import holds, spending
 from cardsieve.functions.draws import DEFAULT_SEED, uniform
 from cardsieve.operators.detection import each_set_flag, flag_counts
+from cardsieve.operators.skew import measured
 from cardsieve.operators.timeline import up_to_here
 from cardsieve.rules import RULES
 from cardsieve.schema import ALERT_FIELDS
@@ -34,7 +35,7 @@ def alert_incidents(flagged: DataFrame, max_gap_s: int = 600) -> DataFrame:
     )
     steps = Window.partitionBy("user_id").orderBy("_step")
     continues = holds(epoch_s("_first.ts") - epoch_s(F.lag("_last_ts").over(steps)) <= max_gap_s)
-    incident_of_step = (
+    incident_of_step = measured(
         rows.groupBy("user_id", "_step")
         .agg(F.min(F.struct("ts", "txn_id")).alias("_first"), F.max("ts").alias("_last_ts"))
         .withColumn("_opener", F.when(~continues, F.col("_first.txn_id")))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between
-from cardsieve.functions.columns import all_of, first_reason, is_finite
+from cardsieve.functions.columns import all_of, built_once, first_reason, is_finite
 from cardsieve.functions.geo import on_globe, point
 from cardsieve.schema import PAYMENT_FIELDS
 
@@ -25,13 +23,13 @@ def _has_finite_measures() -> Column:
     return all_of(map(is_finite, _MEASURES))
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     """Whether a transaction has all its fields, finite numbers and a position on the globe."""
     return _is_complete() & _has_finite_measures() & on_globe(point())
 
 
-@cache
+@built_once
 def invalid_reason() -> Column:
     """Why a transaction is not valid; null if it is."""
     return first_reason(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import utc_date
-from cardsieve.functions.columns import total
-from cardsieve.operators.cleaning import MAX_DELAY_S, arrival_lag_s, audit_transactions, is_valid
+from cardsieve.operators.cleaning import MAX_DELAY_S, arrival_lag_s, audit_transactions, valid_rows
+from cardsieve.operators.tabulation import side_by_side
 from cardsieve.schema import PAYMENT_FIELDS
 
 
@@ -21,27 +21,25 @@ def feed_quality_daily(
     """
     deliveries = (
         audit_transactions(archive)
-        .groupBy(*PAYMENT_FIELDS, utc_date("arrived_at").alias("arrival_date"))
-        .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.count("*").alias("txns"),
-            F.count_if(arrival_lag_s() >= max_delay_s).alias("late"),
-            F.count_if(arrival_lag_s() < 0).alias("early"),
-        )
-        .withColumn("_first_day", F.min("arrival_date").over(Window.partitionBy(*PAYMENT_FIELDS)))
         .join(cards.select("card_id", F.lit(True).alias("_card")), "card_id", "left")
         .join(users.select("user_id", F.lit(True).alias("_user")), "user_id", "left")
-        .withColumn("_valid", is_valid())
     )
-    valid, txns = F.col("_valid"), F.col("txns")
-    originals = (F.col("arrival_date") == F.col("_first_day")).cast("int")
-    return deliveries.groupBy("arrival_date").agg(
-        F.sum("raw_rows").alias("raw_rows"),
-        F.sum(txns).alias("txns"),
-        total(F.when(~valid, txns)).alias("invalid_txns"),
-        total(F.when(valid, txns - originals)).alias("resent_txns"),
-        total(F.when(valid, F.col("late"))).alias("late_txns"),
-        total(F.when(valid, F.col("early"))).alias("early_txns"),
-        total(F.when(valid & F.col("_card").isNull(), txns)).alias("unknown_card_txns"),
-        total(F.when(valid & F.col("_user").isNull(), txns)).alias("unknown_user_txns"),
+    valid = F.col("row_status") == "valid"
+    faults = {
+        "late_txns": arrival_lag_s() >= max_delay_s,
+        "early_txns": arrival_lag_s() < 0,
+        "unknown_card_txns": F.col("_card").isNull(),
+        "unknown_user_txns": F.col("_user").isNull(),
+    }
+    day = utc_date("arrived_at").alias("arrival_date")
+    counts = deliveries.groupBy(day).agg(
+        F.sum("copies").alias("raw_rows"),
+        F.count("*").alias("txns"),
+        F.count_if(~valid).alias("invalid_txns"),
+        *(F.count_if(valid & fault).alias(name) for name, fault in faults.items()),
     )
+    payments = valid_rows(archive).groupBy(*PAYMENT_FIELDS)
+    first_sent = payments.agg(F.min("arrived_at").alias("arrived_at"))
+    resent = F.expr("txns - invalid_txns - originals AS resent_txns")
+    days = side_by_side("arrival_date", counts, first_sent.select(day, F.lit(1).alias("originals")))
+    return days.select("arrival_date", "raw_rows", "txns", "invalid_txns", resent, *faults)

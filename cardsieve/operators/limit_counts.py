@@ -5,19 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY_S, period_number, utc_date
 from cardsieve.operators.limits import (
     is_on_fired_list,
-    listed_by_this_row,
     may_fire,
     possible_members,
     with_later_triggers,
 )
 from cardsieve.operators.sample import Sample
-from cardsieve.operators.timeline import OWN, Timeline
+from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, up_to_here
 from cardsieve.rules import STANDARD, Thresholds
 
 
@@ -25,8 +24,7 @@ def _weighted_slices(
     cards: Timeline, txns: DataFrame, weights: dict[str, Column], lookback_s: int, min_count: int
 ) -> DataFrame:
     """Slices in which the whole numbers ``weights`` can be added up over each own row's list."""
-    on_some_lists_only = F.when(F.col("value") <= F.col("_highest_limit"), F.col("value"))
-    merge = cards.totals_per_second(*weights, apart=on_some_lists_only)
+    merge = cards.totals_per_second(*weights, apart=["_band"])
     slices = cards.spread(
         txns.withColumns(weights),
         lookback_s - 1,
@@ -36,32 +34,51 @@ def _weighted_slices(
     return cards.once(slices, may_fire(cards, lookback_s, min_count))
 
 
-def _with_list_sums(
-    cards: Timeline, slices: DataFrame, sums: Mapping[str, str], lookback_s: int
-) -> DataFrame:
-    """Add, under each name of ``sums``, the total of that weight over the row's list.
+def _in_brackets(slices: DataFrame) -> DataFrame:
+    """Sort each row, once as a trigger and once as a payment, into *brackets* of amounts.
 
-    A payment above every limit of the lookback after it is on all those lists and is just added.
-    Only one that falls between two limits of that time is compared with each trigger.
+    A trigger and a payment share exactly one bracket if the value exceeds the limit, and otherwise
+    none. To that end limits and values are ranked together, and a bracket stands for the highest
+    bit in which two ranks differ. Under one limit a row is in a single bracket; under any number
+    of limits it is in logarithmically many.
     """
-    triggers, lookback = cards.seconds(0, lookback_s - 1), cards.seconds(1 - lookback_s, 0)
-    value, on_all = F.col("value"), F.col("_on_all")
-    undecided = F.when(F.col("_on_some") & ~on_all, F.struct("ts", "txn_id", value, *sums.values()))
-
-    def list_sum(weight: str) -> Column:
-        certain = cards.trailing_sum(F.when(on_all, F.col(weight)).otherwise(0), lookback_s)
-        compared = listed_by_this_row("_undecided")[weight]
-        return certain + F.aggregate(compared, F.lit(0).cast("bigint"), lambda a, b: a + b)
-
+    is_trigger, whole = F.col("_is_trigger"), Window.partitionBy("card_id", SLICE)
+    rising = whole.orderBy("_amount", is_trigger)
     return (
-        slices.withColumns(
+        slices.withColumn("_is_trigger", F.explode(F.lit([False, True])))
+        .withColumn("_amount", F.when(is_trigger, F.col("card_limit")).otherwise(F.col("value")))
+        .withColumn("_passes_a_limit", ~is_trigger & F.lag(is_trigger).over(rising))
+        .withColumns(
             {
-                "_on_some": value > F.min("card_limit").over(triggers),
-                "_on_all": value > F.max("card_limit").over(triggers),
+                "_rank": F.count_if("_passes_a_limit").over(up_to_here(rising)),
+                "_bits": F.length(F.bin(F.count_if("_passes_a_limit").over(whole))),
             }
         )
-        .withColumn("_undecided", F.collect_list(undecided).over(lookback))
-        .select(*slices.columns, *(list_sum(weight).alias(name) for name, weight in sums.items()))
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+        .withColumn("_bracket", F.expr("shiftright(_rank, _bit) + int(_is_trigger)"))
+        # Payments are in odd brackets only. Every trigger keeps a row, if only to count nothing.
+        .where("_bracket % 2 = 1 OR (_is_trigger AND _bit = 0)")
+    )
+
+
+def _with_list_sums(
+    cards: Timeline, slices: DataFrame, sums: Mapping[str, tuple[str, int]]
+) -> DataFrame:
+    """Add, for each named weight and lookback, the total of that weight over the row's list."""
+    is_trigger, place = F.col("_is_trigger"), ("card_id", SLICE, "txn_id")
+    bracket = Window.partitionBy("card_id", SLICE, "_bit", "_bracket")
+    in_order = bracket.orderBy(SECOND, "txn_id", is_trigger)
+    parts = {
+        name: cards.trailing_sum(F.when(is_trigger, 0).otherwise(F.col(weight)), span_s, in_order)
+        for name, (weight, span_s) in sums.items()
+    }
+    fields = (F.first(name).alias(name) for name in slices.drop(*place).columns)
+    return (
+        _in_brackets(slices)
+        .withColumns(parts)
+        .where(is_trigger)
+        .groupBy(*place)
+        .agg(*fields, *(F.sum(name).alias(name) for name in sums))
     )
 
 
@@ -75,8 +92,8 @@ def limit_outcomes(txns: DataFrame, settings: Sequence[Thresholds]) -> DataFrame
     lookbacks_s = sorted({setting.lookback_s for setting in settings})
     min_count = min(setting.min_count for setting in settings)
     slices = _weighted_slices(cards, txns, {"_payments": F.lit(1)}, lookbacks_s[-1], min_count)
-    for lookback_s in lookbacks_s:
-        slices = _with_list_sums(cards, slices, {f"_length_{lookback_s}": "_payments"}, lookback_s)
+    lengths = {f"_length_{lookback_s}": ("_payments", lookback_s) for lookback_s in lookbacks_s}
+    slices = _with_list_sums(cards, slices, lengths)
 
     fires, outcomes = [], {}
     for n, setting in enumerate(settings):
@@ -97,9 +114,9 @@ def limit_alerts_daily(
     days, day = math.ceil((lookback_s - 1) / DAY_S) + 1, period_number("ts", DAY_S)
     age = [F.pmod(day - remainder, F.lit(days)).cast("int") for remainder in range(days)]
     weights = {f"_of_day_{n}": (age[n] == 0).cast("int") for n in range(days)}
-    members = {f"_members_{n}": weight for n, weight in enumerate(weights)}
+    members = {f"_members_{n}": (weight, lookback_s) for n, weight in enumerate(weights)}
     slices = _weighted_slices(cards, txns, weights, lookback_s, thresholds.min_count)
-    slices = _with_list_sums(cards, slices, members, lookback_s)
+    slices = _with_list_sums(cards, slices, members)
 
     fires = sum(map(F.col, members)) >= thresholds.min_count
     shares = (

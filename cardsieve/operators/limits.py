@@ -12,43 +12,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import holds
+from cardsieve.functions.columns import any_of, holds
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, before_here, up_to_here
 from cardsieve.rules import LIMIT, STANDARD, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 
+# How many different limits around a cut are told apart when its context is condensed.
+_KNOWN_LIMITS = 32
+
 
 def may_fire(cards: Timeline, lookback_s: int, min_count: int) -> Column | bool:
     """False for a lone payment, which neither fires a list nor is on a fired one."""
     return min_count <= 1 or cards.has_neighbour(lookback_s - 1)
 
 
+def _lowest_limits(limits: DataFrame) -> DataFrame:
+    """The ``_KNOWN_LIMITS`` lowest values of ``card_limit`` for each value of the other columns."""
+    rising = Window.partitionBy(*limits.drop("card_limit").columns).orderBy("card_limit")
+    ranked = limits.distinct().withColumn("_rank", F.row_number().over(rising))
+    return ranked.where(F.col("_rank") <= _KNOWN_LIMITS)
+
+
 def possible_members(
     cards: Timeline, rows: DataFrame, txns: DataFrame, lookback_s: int
 ) -> DataFrame:
-    """The sliced ``rows`` above the lowest limit of the triggers that look into their slice.
+    """The sliced ``rows`` above the limit of some trigger that looks into their slice.
 
-    They get the ``_highest_limit`` of those triggers.
+    Rows with the same ``_band`` exceed the limits of the same triggers.
     """
-    first, last = cards.reach(0, lookback_s - 1)
+    reach = F.struct(*cards.reach(0, lookback_s - 1)).cast("STRUCT<first INT, last INT>")
+    of_cut_cards = cards.with_slice(txns.where(cards.is_cut()))
+    triggers = of_cut_cards.select("card_id", "card_limit", reach.alias("reach"))
+    reached = F.explode(F.sequence("reach.first", "reach.last")).alias(SLICE)
     limits = (
-        txns.where(cards.is_cut())
-        .groupBy("card_id", first.alias("_first"), last.alias("_last"))
-        .agg(F.min("card_limit").alias("_low"), F.max("card_limit").alias("_high"))
-        .withColumn(SLICE, F.explode(F.sequence("_first", "_last")))
+        _lowest_limits(_lowest_limits(triggers).select("card_id", "card_limit", reached))
         .groupBy("card_id", SLICE)
-        .agg(F.min("_low").alias("_lowest_limit"), F.max("_high").alias("_highest_limit"))
+        .agg(F.collect_list("card_limit").alias("_limits"))
+    )
+    value = F.col("value")
+    exceeded = F.filter("_limits", lambda limit: limit < value)
+    band = F.when(F.size(exceeded) < _KNOWN_LIMITS, F.array_max(exceeded)).otherwise(value)
+    return (
+        # There is one short row per slice of a cut card, and the sample's size bounds their number.
+        rows.join(F.broadcast(limits), ["card_id", SLICE])
+        .where(value > F.array_min("_limits"))
+        .withColumn("_band", band)
     )
-    # There is one row per slice of a cut card, and the sample's size bounds their number.
-    bounded = rows.join(F.broadcast(limits), ["card_id", SLICE])
-    return bounded.where(F.col("value") > F.col("_lowest_limit"))
 
 
-def listed_by_this_row(candidates: str) -> Column:
+def _listed_by_this_row(candidates: str) -> Column:
     """Of the candidates through this row's second, those that belong on its list."""
 
     def is_member(row: Column) -> Column:
@@ -74,7 +90,7 @@ def _with_lists(
         .withColumn("_lowest_limit", F.min("card_limit").over(cards.seconds(0, margin_s)))
         .withColumn("_candidates", candidates.over(cards.seconds(-margin_s, 0)))
         .where(OWN)
-        .select(*txns.columns, listed_by_this_row("_candidates").alias("members"))
+        .select(*txns.columns, _listed_by_this_row("_candidates").alias("members"))
     )
 
 
@@ -132,7 +148,9 @@ def _with_firing(cards: Timeline, slices: DataFrame, thresholds: Thresholds) ->
         final_podiums = F.collect_list(F.when(F.col("_ends_second"), highest))
         highest = F.concat(F.flatten(final_podiums.over(earlier_seconds)), highest)
     decisive = F.element_at(F.sort_array(highest), -thresholds.min_count)
-    return rows.select(*slices.columns, (decisive > F.col("card_limit")).alias("_fires"))
+    # The first test spares the sorting wherever the trigger's own second is enough.
+    fires = any_of(value > F.col("card_limit") for value in (F.col(places[-1]), decisive))
+    return rows.select(*slices.columns, fires.alias("_fires"))
 
 
 def with_later_triggers(
@@ -145,9 +163,9 @@ def with_later_triggers(
     """
     if not cards.is_crowded(lookback_s - 1):
         return judged
-    limits = (F.when(fired, F.col("card_limit")).asc_nulls_last() for fired in fires)
+    strictest = cards.best_per_second(1, F.asc("card_limit"), apart=fires)
     own = judged.where(OWN).drop(SLICE, SECOND, OWN)
-    return cards.spread(own, after_s=lookback_s - 1, condense=cards.best_per_second(1, *limits))
+    return cards.spread(own, after_s=lookback_s - 1, condense=strictest)
 
 
 def is_on_fired_list(cards: Timeline, fires: Column, lookback_s: int) -> Column:

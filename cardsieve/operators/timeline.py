@@ -12,7 +12,7 @@ the few rows per second that the computation needs.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import SECOND_US, epoch_s
-from cardsieve.functions.columns import any_of, holds, is_one_of
+from cardsieve.functions.columns import evaluated_once, holds, is_one_of
 from cardsieve.operators.sample import Cut, Sample
 
 SLICE = "_slice"
@@ -70,25 +70,28 @@ class Timeline:
             for start, end in pairwise(self.cuts)
         )
 
-    def _slice_at(self, *place: Column) -> Column:
-        """The number of cuts before a place in this row's history, found by bisection."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "ARRAY<ARRAY<BIGINT>>")
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+    @cached_property
+    def _cuts_sql(self) -> str:
+        """The cuts as one constant. A place in a history is an array that sorts among them."""
+        return f"from_json('{json.dumps(self.cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
 
-        def advance(passed: Column, step: Column) -> Column:
-            ahead = passed + step
-            is_before = F.try_element_at(cuts, ahead) < F.array(self.key, *place)
-            return F.when(is_before, ahead).otherwise(passed)
+    def _bisect_sql(self, place: str) -> str:
+        """The number of cuts before ``place``."""
+        steps = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
+        advance = f"(n, step) -> if(get({self._cuts_sql}, n + step - 1) < place, n + step, n)"
+        return f"transform(array({place}), place -> aggregate(array({steps}), 0, {advance}))[0]"
 
-        return F.when(self.is_cut(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+    def _if_cut(self, slice_sql: str) -> Column:
+        return F.when(self.is_cut(), F.expr(slice_sql)).otherwise(0) if self.cuts else F.lit(0)
 
     def reach(self, before_s: int, after_s: int) -> tuple[Column, Column]:
-        """The first and last slice that need a row if they look that far before and after."""
-        second = epoch_s(self.clock)
-        first, last = (second - after_s) * SECOND_US, (second + (before_s + 1)) * SECOND_US
-        return self._slice_at(first), self._slice_at(last)
+        """The first and last slice that need a row of ``with_slice``, if they look that far."""
+        second, cuts = f"unix_seconds({self.clock})", self._cuts_sql
+        start = f"array({self.key}, ({second} - {after_s}) * {SECOND_US})"
+        end = f"array({self.key}, ({second} + {before_s + 1}) * {SECOND_US})"
+        first = f"if(get({cuts}, {SLICE} - 1) > {start}, {self._bisect_sql(start)}, {SLICE})"
+        last = f"if(get({cuts}, {SLICE}) < {end}, {self._bisect_sql(end)}, {SLICE})"
+        return self._if_cut(first), self._if_cut(last)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``. Floods of copies, which no cut can split, are merged first."""
@@ -96,7 +99,8 @@ class Timeline:
             floods = is_one_of("txn_id", self.floods)
             merged = rows.where(floods).dropDuplicates([self.clock, "txn_id"])
             rows = rows.where(~floods).unionByName(merged)
-        return rows.withColumn(SLICE, self._slice_at(F.unix_micros(self.clock), F.col("txn_id")))
+        place = f"array({self.key}, unix_micros({self.clock}), txn_id)"
+        return rows.withColumn(SLICE, evaluated_once(self._if_cut(self._bisect_sql(place))))
 
     def spread(
         self, rows: DataFrame, before_s: int = 0, after_s: int = 0, condense: Condense | None = None
@@ -118,7 +122,8 @@ class Timeline:
         if not self.is_crowded(max(before_s, after_s)):
             return self._partitioned(copied(own))
         condense = condense or self.totals_per_second()
-        context = copied(condense(self.once(self._partitioned(own.where(first < last)))))
+        near_cuts = self._partitioned(own.where(self.is_cut()).where(first < last))
+        context = copied(condense(self.once(near_cuts)))
         everything = own.withColumn(OWN, F.lit(True)).unionByName(context.where(~F.col(OWN)))
         return self._partitioned(everything)
 
@@ -126,25 +131,25 @@ class Timeline:
         return rows.repartition(self.key, SLICE).withColumn(SECOND, epoch_s(self.clock))
 
     def once(self, slices: DataFrame, keep: Column | bool = True) -> DataFrame:
-        """Drop copies, which sort next to each other, and in the same pass rows without ``keep``."""
+        """Drop copies, which sort next to each other, and with them the rows without ``keep``."""
         is_copy = F.lag("txn_id").over(self.in_order).eqNullSafe(F.col("txn_id"))
         return slices.withColumn("_kept", ~is_copy & keep).where("_kept").drop("_kept")
 
-    def totals_per_second(self, *amounts: str, apart: Column | None = None) -> Condense:
+    def totals_per_second(self, *amounts: str, apart: Sequence[str] = ()) -> Condense:
         """Condense each second to its last row, which gets the sums of the columns ``amounts``.
 
-        Rows that differ in ``apart`` are not merged.
+        Rows that differ in the columns ``apart`` are not merged.
         """
-        groups = [] if apart is None else [apart]
-        merged = Window.partitionBy(self.key, SLICE, SECOND, *groups).orderBy(self.clock, "txn_id")
+        merged = Window.partitionBy(self.key, SLICE, SECOND, *apart).orderBy(self.clock, "txn_id")
         columns = {name: F.sum(name).over(up_to_here(merged)) for name in amounts}
         columns["_is_last"] = F.lead("txn_id").over(merged).isNull()
         return lambda rows: rows.withColumns(columns).where("_is_last")
 
-    def best_per_second(self, count: int, *rankings: Column) -> Condense:
-        """Condense each second to the first ``count`` rows by each of ``rankings``."""
-        is_best = any_of(F.row_number().over(self.same_second(by)) <= count for by in rankings)
-        return lambda rows: rows.withColumn("_is_best", is_best).where("_is_best")
+    def best_per_second(self, count: int, order: Column, apart: Sequence[Column] = ()) -> Condense:
+        """Condense each second to its first ``count`` rows, for each value of ``apart``."""
+        rivals = Window.partitionBy(self.key, SLICE, SECOND, *apart)
+        rank = F.row_number().over(rivals.orderBy(order))
+        return lambda rows: rows.withColumn("_rank", rank).where(F.col("_rank") <= count)
 
     def with_carry(
         self, rows: DataFrame, name: str, combine: Callable[[str], Column], values: DataFrame
@@ -195,10 +200,17 @@ class Timeline:
         before, after = F.lag(second).over(self.in_order), F.lead(second).over(self.in_order)
         return holds(F.least(second - before, after - second) <= within_s)
 
-    def trailing_sum(self, amount: Column | str, lookback_s: int) -> Column:
+    def trailing_sum(
+        self, amount: Column | str, lookback_s: int, order: WindowSpec | None = None
+    ) -> Column:
         """Add up whole numbers over this row and the earlier ones under ``lookback_s`` older.
 
         It is the difference of two running sums, so its cost does not depend on the lookback.
+
+        Args:
+            order: A finer partitioning or order than ``in_order``.
         """
-        expired = F.sum(amount).over(self.seconds(Window.unboundedPreceding, -lookback_s))
-        return F.sum(amount).over(up_to_here(self.in_order)) - F.coalesce(expired, F.lit(0))
+        order = order or self.in_order
+        expired = order.orderBy(SECOND).rangeBetween(Window.unboundedPreceding, -lookback_s)
+        running = F.sum(amount)
+        return running.over(up_to_here(order)) - F.coalesce(running.over(expired), F.lit(0))

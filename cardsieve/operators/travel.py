@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s
-from cardsieve.functions.columns import holds
+from cardsieve.functions.columns import built_once, holds
 from cardsieve.functions.geo import distance_km, point, speed_kmh
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.timeline import OWN, Timeline
@@ -25,7 +23,7 @@ def origins(users: Timeline) -> dict[str, Column]:
     return {f"prev_{name}": F.lag(name).over(users.in_order) for name in SIGHTING}
 
 
-@cache
+@built_once
 def _distance_and_gap(start: str, end: str) -> tuple[Column, Column]:
     return distance_km(point(start), point(end)), epoch_s(f"{end}ts") - epoch_s(f"{start}ts")
 

@@ -155,6 +155,7 @@ def trusted_origin_travel(
     rows = users.with_slice(txns).withColumns(columns)
     judged = _scan(rows.where(~users.is_cut()), thresholds.max_kmh)
     if users.cuts:
-        judged = judged.unionByName(_judge_in_slices(rows.where(users.is_cut()), thresholds.max_kmh))
+        busy = rows.where(users.is_cut())
+        judged = judged.unionByName(_judge_in_slices(busy, thresholds.max_kmh))
     flagged = judged.where(F.col("speed_kmh") > thresholds.max_kmh)
     return flagged.select("txn_id", "user_id", "origin_txn_id", "speed_kmh")

@@ -5,6 +5,7 @@ ALERT_FIELDS = (*PAYMENT_FIELDS[:-1], "anomaly", "ts")
 
 TRANSACTION_COLUMNS = ("txn_id", *PAYMENT_FIELDS)
 ALERT_COLUMNS = ("txn_id", *ALERT_FIELDS)
+MESSAGE_COLUMNS = ("msg_id", "arrived_at", "payload")
 
 TRANSACTIONS = (
     "txn_id BIGINT, card_id BIGINT, user_id BIGINT, latitude DOUBLE, longitude DOUBLE, "

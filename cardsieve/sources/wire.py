@@ -19,17 +19,15 @@ Names are case-sensitive, the last of a repeated name counts, and other fields a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import format_time, parse_time
-from cardsieve.functions.columns import first_reason, is_finite
+from cardsieve.functions.columns import all_of, built_once, evaluated_once, first_reason, is_finite
 from cardsieve.functions.geo import on_globe, point
-from cardsieve.schema import ALERT_FIELDS, PAYMENT_FIELDS
+from cardsieve.schema import ALERT_FIELDS, MESSAGE_COLUMNS, PAYMENT_FIELDS
 
 # The columns that go by another name inside a message.
 _WIRE_NAMES = {"card_limit": "limit", "ts": "timestamp"}
@@ -82,7 +80,7 @@ def _any_object(text: Column, types: Mapping[str, str]) -> Column:
     return F.transform(F.array(parsed), unseal)[0]
 
 
-def _json_object(text: Column, fields: Sequence[str]) -> Column:
+def _json_object(text: Column, fields: tuple[str, ...]) -> Column:
     """Like ``_any_object``, and several times faster on a message in the usual layout.
 
     That layout leaves no room for a wrong type, a repeated name or trailing text.
@@ -93,26 +91,33 @@ def _json_object(text: Column, fields: Sequence[str]) -> Column:
     return F.when(text.rlike(rf"\A\{{{layout}\}}\z"), plain).otherwise(_any_object(text, types))
 
 
-def _decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {field: F.col("_object")[_wire_name(field)] for field in fields if field != "ts"}
+@built_once
+def _decoding_steps(fields: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
+    """The columns to add, one step after the other, to get from ``payload`` to ``fields``."""
     usable = [*(F.col(name).isNotNull() for name in _IDS), *map(is_finite, _NUMBERS)]
     checks = [
         ("not_object", F.col("_object").isNull()),
-        ("bad_number", ~reduce(and_, usable)),
+        ("bad_number", ~all_of(usable)),
         ("bad_time", F.col("ts").isNull()),
         ("bad_position", ~on_globe(point())),
     ]
     if "anomaly" in fields:
         checks.append(("bad_label", F.col("anomaly").isNull()))
-    # The one-row generators keep Spark from copying the parsing into every later filter.
     return (
-        messages.withColumn("_object", F.explode(F.array(_json_object(F.col("payload"), fields))))
-        .withColumn("ts", F.explode(F.array(parse_time("_object.timestamp"))))
-        .withColumns(values)
-        .select(*messages.columns, *fields, first_reason(*checks).alias("reason"))
+        {"_object": evaluated_once(_json_object(F.col("payload"), fields))},
+        {"ts": evaluated_once(parse_time("_object.timestamp"))},
+        {field: F.col("_object")[_wire_name(field)] for field in fields if field != "ts"},
+        {"reason": first_reason(*checks)},
     )
 
 
+def _decode(messages: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    decoded = messages
+    for step in _decoding_steps(fields):
+        decoded = decoded.withColumns(step)
+    return decoded.select(*messages.columns, *fields, "reason")
+
+
 def decode_transactions(messages: DataFrame) -> DataFrame:
     """Add the seven payment fields of each ``payload``, and a ``reason`` if it is not usable."""
     return _decode(messages, PAYMENT_FIELDS)
@@ -137,26 +142,25 @@ def accepted_alerts(decoded: DataFrame) -> DataFrame:
 def rejected_messages(decoded: DataFrame) -> DataFrame:
     """The other messages, untouched, with their reason. Heartbeats are not messages."""
     unusable = decoded.where(F.col("reason").isNotNull() & F.col("msg_id").isNotNull())
-    return unusable.select("msg_id", "arrived_at", "payload", "reason")
+    return unusable.select(*MESSAGE_COLUMNS, "reason")
 
 
-def _encode(
-    rows: DataFrame, fields: Sequence[str], msg_id: Column, arrived_at: Column
-) -> DataFrame:
+@built_once
+def _payload(fields: tuple[str, ...]) -> Column:
     members = (
         (format_time(field) if field == "ts" else F.col(field)).alias(_wire_name(field))
         for field in fields
     )
-    payload = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    return rows.select(msg_id, arrived_at, payload).toDF("msg_id", "arrived_at", "payload")
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
 def encode_transactions(txns: DataFrame, id_column: str = "txn_id") -> DataFrame:
     """Payments as messages that keep their id and arrive at the moment of payment."""
-    return _encode(txns, PAYMENT_FIELDS, F.col(id_column), F.col("ts"))
+    return txns.select(id_column, "ts", _payload(PAYMENT_FIELDS)).toDF(*MESSAGE_COLUMNS)
 
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Alerts as messages sent now. An alert that is sent again gets the same ``msg_id``."""
     identity = [name for name in ("trigger_txn_id", "txn_id", "anomaly") if name in alerts.columns]
-    return _encode(alerts, ALERT_FIELDS, F.xxhash64(*identity), F.current_timestamp())
+    messages = alerts.select(F.xxhash64(*identity), F.current_timestamp(), _payload(ALERT_FIELDS))
+    return messages.toDF(*MESSAGE_COLUMNS)

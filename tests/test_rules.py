@@ -159,6 +159,17 @@ def test_a_crowd_in_which_few_payments_are_over_a_changing_limit(spark, slice_ro
         assert_same_rows(limit_alerts_daily(txns), daily_breaches(rows, Thresholds()))
 
 
+@pytest.mark.parametrize("slice_rows", [8, 10**9])
+def test_a_crowd_in_which_every_payment_has_another_limit(spark, slice_rows):
+    draw = random.Random(slice_rows)
+    rows = [
+        txn(txn_id, draw.randint(-70, 70), value=draw.randrange(300), limit=draw.randrange(900))
+        for txn_id in range(500)
+    ]
+    with using_settings(spark, {MIN_SLICE_SETTING: slice_rows}):
+        assert_same_rows(limit_alerts_daily(frame(spark, rows)), daily_breaches(rows, Thresholds()))
+
+
 def test_alerts_are_counted_on_their_members_day_under_a_lookback_of_days(spark):
     rows, thresholds = bursts(seed=7, size=300), Thresholds(lookback_s=200_000)
     counted = limit_alerts_daily(frame(spark, rows), thresholds)

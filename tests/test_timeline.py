@@ -17,7 +17,7 @@ from tests.awkward_feed import bursts, with_copies
 from tests.brute_force import age_s, in_order
 from tests.support import assert_same_rows, at, frame, tuples, txn
 
-ONE_SECOND = [row._replace(txn_id=1_000 + row.txn_id, ts=at(-1)) for row in bursts(seed=3, size=150)]
+ONE_SECOND = [row._replace(txn_id=1_000 + row.txn_id, ts=at(-1)) for row in bursts(3, size=150)]
 ROWS = in_order(bursts(seed=4, size=400) + ONE_SECOND)
 
 
