@@ -1,6 +1,6 @@
 """``python -m cardsieve``, or the script to hand to ``spark-submit``."""
 
-from cardsieve.cli import main
+from cardsieve.cli.main import main
 
 if __name__ == "__main__":
     main()

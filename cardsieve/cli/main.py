@@ -8,38 +8,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date, datetime, timezone
-from importlib import import_module
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsieve import schema
-from cardsieve.functions.draws import DEFAULT_SEED
-from cardsieve.jobs import (
-    alert_tables,
-    detector,
-    history,
-    ingestion,
-    monitoring,
-    publishing,
-    rehearsal,
-    scoring,
-)
-from cardsieve.operators import synthetic
-from cardsieve.operators.cleaning import MAX_DELAY_S
-from cardsieve.operators.locations import JITTER_RADIUS_M
+from cardsieve.cli import live, publishing, tables
+from cardsieve.jobs.detector import MODES
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import build_session
-from cardsieve.sources.dataset import table_path
-from cardsieve.sources.json_lines import read_json_lines, write_json_lines
-from cardsieve.sources.location_store import open_location_store, unpack_locations
-from cardsieve.sources.topics import END_OF_TIME, batches_for, heartbeat, open_topic, replay
 from cardsieve.streaming.run import StreamRun
 
-Command = Callable[..., None]
-
 # Every parameter of a command is the option of that name, apart from three that are built for it:
 # ``spark``, ``thresholds`` and ``run``. An option is required unless its parameter has a default.
 _OPTIONS: dict[str, dict] = {
@@ -52,6 +30,8 @@ _OPTIONS: dict[str, dict] = {
     "close": {"action": "store_true", "help": "end the topic for good"},
     "data_dir": {"help": "folder of tables"},
     "first_day": {"type": date.fromisoformat, "help": "first UTC date"},
+    "health": {"help": "table that keeps throughput, backlog, latency and losses per batch"},
+    "interval_s": {"type": float, "help": "keep running, with a micro-batch this often"},
     "journal": {"help": "table that keeps the alerts with their transaction ids"},
     "last_day": {"type": date.fromisoformat, "help": "last UTC date"},
     "ledger": {"help": "table of the messages counted so far"},
@@ -60,14 +40,16 @@ _OPTIONS: dict[str, dict] = {
     "location_store": {"help": "store of users' last locations"},
     "max_delay_s": {"type": int, "help": "seconds to wait for stragglers"},
     "min_score": {"type": float, "help": "score from which to alert"},
-    "mode": {"choices": detector.MODES, "help": "the rules in series, or side by side"},
+    "mode": {"choices": MODES, "help": "the rules in series, or side by side"},
     "model": {"help": "folder of the fraud model"},
     "name": {"help": "module and function in cardsieve.plans, such as rules.cascade_alerts"},
+    "once": {"action": "store_true", "help": "report a payment once, not for every trigger"},
     "per_card": {"type": int, "help": "payments per card"},
     "quarantine": {"help": "table for the rows that cannot be used"},
     "radius_m": {"type": float, "help": "greatest distance from home"},
     "seed": {"type": int, "help": "seed of all random draws"},
     "sink": {"metavar": "TOPIC", "help": "topic to publish to"},
+    "slack_s": {"type": int, "help": "seconds by which the topic may be read out of order"},
     "source": {"metavar": "TOPIC", "help": "topic to read"},
     "start_from": {"help": "table with which to fill the target if it is new"},
     "tap": {"action": "store_true", "help": "print decoded payments"},
@@ -77,296 +59,8 @@ _OPTIONS: dict[str, dict] = {
     "verdicts": {"help": "table of analysts' verdicts"},
 }
 
-_COMMANDS: list[Command] = []
-
-
-def _command(function: Command) -> Command:
-    _COMMANDS.append(function)
-    return function
-
-
-def _read(spark: SparkSession, path: str, columns: str = schema.TRANSACTIONS) -> DataFrame:
-    return spark.read.schema(columns).parquet(path)
-
-
-def _saved(spark: SparkSession, store: str | None) -> DataFrame | None:
-    return unpack_locations(open_location_store(spark, store).read())[0] if store else None
-
-
-@_command
-def detect(
-    run: StreamRun,
-    source: str,
-    sink: str,
-    quarantine: str,
-    thresholds: Thresholds,
-    mode: str = "cascade",
-    location_store: str | None = None,
-    max_delay_s: int = MAX_DELAY_S,
-    journal: str | None = None,
-    tap: bool = False,
-) -> None:
-    """Apply the rules to live transaction messages and publish alerts."""
-    detector.start_detector(
-        run,
-        open_topic(run.spark, source),
-        open_topic(run.spark, sink),
-        quarantine,
-        mode=mode,
-        thresholds=thresholds,
-        saved=_saved(run.spark, location_store),
-        max_delay_s=max_delay_s,
-        journal=journal,
-        tap=tap,
-    )
-
-
-@_command
-def hand_over(spark: SparkSession, checkpoint: str, target: str, quarantine: str) -> None:
-    """Save the last locations in a detector's checkpoint to the location store."""
-    detector.hand_over_locations(checkpoint, open_location_store(spark, target), quarantine)
-
-
-@_command
-def detect_history(
-    spark: SparkSession,
-    archive: str,
-    sink: str,
-    load: str,
-    thresholds: Thresholds,
-    mode: str = "all",
-) -> None:
-    """Apply the rules to an archive and publish alerts."""
-    rows, topic = _read(spark, archive), open_topic(spark, sink)
-    detector.publish_history_alerts(rows, topic, load, mode=mode, thresholds=thresholds)
-
-
-@_command
-def publish_charges(
-    spark: SparkSession,
-    charges: str,
-    cards: str,
-    users: str,
-    sink: str,
-    quarantine: str,
-    load: str,
-    radius_m: float = JITTER_RADIUS_M,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Complete bare charges and publish them as transaction messages."""
-    publishing.publish_charges(
-        _read(spark, charges, schema.CHARGES),
-        _read(spark, cards, schema.CARDS),
-        _read(spark, users, schema.USERS),
-        open_topic(spark, sink),
-        quarantine,
-        load,
-        radius_m=radius_m,
-        seed=seed,
-    )
-
-
-@_command
-def republish(spark: SparkSession, archive: str, sink: str, load: str) -> None:
-    """Publish an archive as transaction messages."""
-    publishing.republish_transactions(_read(spark, archive), open_topic(spark, sink), load)
-
-
-@_command
-def import_lines(spark: SparkSession, lines: str, target: str) -> None:
-    """Turn a dump of JSON lines into a closed folder topic, in the order of their timestamps."""
-    replay(read_json_lines(spark, lines), target, batches_for(spark, lines))
-
-
-@_command
-def export_lines(spark: SparkSession, source: str, lines: str) -> None:
-    """Dump a topic as JSON lines."""
-    write_json_lines(open_topic(spark, source).read(), lines)
-
-
-@_command
-def send_heartbeat(spark: SparkSession, sink: str, close: bool = False) -> None:
-    """Tell a quiet topic's readers the time, so that they release the rows they hold."""
-    clock = END_OF_TIME if close else datetime.now(timezone.utc)
-    open_topic(spark, sink).publish(heartbeat(spark, clock), f"heartbeat-{clock:%Y%m%d%H%M%S}")
-
-
-@_command
-def ingest(run: StreamRun, source: str, target: str, quarantine: str) -> None:
-    """Decode transaction messages into a typed history table."""
-    ingestion.ingest_messages(run, open_topic(run.spark, source), target, quarantine)
-
-
-@_command
-def receive(run: StreamRun, source: str, target: str, quarantine: str) -> None:
-    """Decode alert messages into a typed alert table."""
-    ingestion.receive_alerts(run, open_topic(run.spark, source), target, quarantine)
-
-
-@_command
-def drop_resends(run: StreamRun, source: str, target: str, quarantine: str) -> None:
-    """Store each live payment once, however often it was sent."""
-    ingestion.drop_resends(run, open_topic(run.spark, source), target, quarantine)
-
-
-@_command
-def track_locations(run: StreamRun, source: str, target: str) -> None:
-    """Keep a table of users' last locations current."""
-    monitoring.track_last_locations(run, open_topic(run.spark, source), target)
-
-
-@_command
-def watch_traffic(run: StreamRun, source: str, target: str, quarantine: str) -> None:
-    """Store the totals of each minute of payments."""
-    monitoring.watch_traffic(run, open_topic(run.spark, source), target, quarantine)
-
-
-@_command
-def check_registry(run: StreamRun, source: str, cards: str, target: str) -> None:
-    """Store the live payments that contradict the card registry."""
-    registry = _read(run.spark, cards, schema.CARDS)
-    monitoring.check_registry(run, open_topic(run.spark, source), target, registry)
-
-
-@_command
-def send_notices(run: StreamRun, source: str, target: str) -> None:
-    """Thin out the alert topic to one notice per user and ten minutes."""
-    monitoring.send_notices(run, open_topic(run.spark, source), target)
-
-
-@_command
-def watch_alerts(run: StreamRun, source: str, target: str) -> None:
-    """Store the alert topic's figures per hour and label."""
-    monitoring.watch_alert_volume(run, open_topic(run.spark, source), target)
-
-
-@_command
-def rehearse(
-    spark: SparkSession,
-    archive: str,
-    target: str,
-    thresholds: Thresholds,
-    mode: str = "cascade",
-    batches: int = 2,
-) -> None:
-    """Play an archive through publisher, live detector and receiver."""
-    rehearsal.rehearse(_read(spark, archive), target, batches, mode=mode, thresholds=thresholds)
-
-
-@_command
-def backfill(
-    spark: SparkSession,
-    archive: str,
-    target: str,
-    first_day: date,
-    last_day: date,
-    thresholds: Thresholds,
-) -> None:
-    """Recompute the stored alerts of a range of days."""
-    table = alert_tables.open_alert_table(spark, target)
-    alert_tables.backfill_alerts(_read(spark, archive), table, first_day, last_day, thresholds)
-
-
-@_command
-def merge_late_rows(spark: SparkSession, archive: str, target: str, thresholds: Thresholds) -> None:
-    """Correct the stored alerts for rows that did not arrive in time."""
-    table = alert_tables.open_alert_table(spark, target)
-    alert_tables.merge_late_rows(_read(spark, archive), table, thresholds)
-
-
-@_command
-def collapse_alerts(spark: SparkSession, source: str, target: str, ledger: str) -> None:
-    """Merge the alert topic into a table of distinct alerts."""
-    alert_tables.collapse_repeated_alerts(open_topic(spark, source).read(), target, ledger)
-
-
-@_command
-def clean_history(spark: SparkSession, archive: str, target: str, quarantine: str) -> None:
-    """Merge an archive's valid transactions, once each, into a history table."""
-    history.clean_history(_read(spark, archive), target, quarantine)
-
-
-@_command
-def update_registry(
-    spark: SparkSession, archive: str, target: str, start_from: str | None = None
-) -> None:
-    """Merge new cards and limits into the stored card registry."""
-    registry = history.open_card_registry(spark, target)
-    if start_from and not registry.versions():
-        registry.upsert(_read(spark, start_from, schema.CARDS))
-    history.update_card_registry(registry, _read(spark, archive))
-
-
-@_command
-def update_locations(
-    spark: SparkSession, archive: str, target: str, quarantine: str, start_from: str | None = None
-) -> None:
-    """Merge users' newest positions into the last-location store."""
-    store = open_location_store(spark, target)
-    if start_from and not store.versions():
-        store.upsert(_read(spark, start_from, schema.SAVED_LOCATIONS))
-    history.update_location_store(store, _read(spark, archive), quarantine)
-
-
-@_command
-def train(spark: SparkSession, archive: str, users: str, verdicts: str, model: str) -> None:
-    """Train the fraud model on an archive and save it."""
-    signals = scoring.history_signals(_read(spark, archive), _read(spark, users, schema.USERS))
-    scoring.train_and_save(signals, _read(spark, verdicts, schema.VERDICTS), model)
-
-
-@_command
-def score(
-    run: StreamRun,
-    source: str,
-    sink: str,
-    target: str,
-    quarantine: str,
-    model: str,
-    users: str,
-    location_store: str | None = None,
-    min_score: float = scoring.MIN_ALERT_SCORE,
-) -> None:
-    """Score live payments with a saved fraud model and publish the riskiest."""
-    scoring.score_live(
-        run,
-        open_topic(run.spark, source),
-        open_topic(run.spark, sink),
-        target,
-        quarantine,
-        model_path=model,
-        users=_read(run.spark, users, schema.USERS),
-        saved=_saved(run.spark, location_store),
-        min_score=min_score,
-    )
-
-
-@_command
-def synthesize(
-    spark: SparkSession,
-    data_dir: str,
-    card_count: int = synthetic.CARD_COUNT,
-    user_count: int = synthetic.USER_COUNT,
-    per_card: int = 10,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Write made-up cards, users and a day of payments."""
-    cards = synthetic.synthetic_cards(spark, card_count, user_count, seed)
-    users = synthetic.synthetic_users(spark, user_count, seed)
-    payments = synthetic.synthetic_payments(cards, users, per_card, seed=seed)
-    for name, table in {"cards": cards, "card_users": users, "card_txns": payments}.items():
-        table.write.parquet(table_path(data_dir, name))
-
-
-@_command
-def query(spark: SparkSession, name: str, data_dir: str, target: str | None = None) -> None:
-    """Run a ready-made query, and store its result or print its first rows."""
-    module, _, function = name.partition(".")
-    result = getattr(import_module(f"cardsieve.plans.{module}"), function)(spark, data_dir)
-    if target is None:
-        result.show(truncate=False)
-    else:
-        result.write.parquet(target)
+_COMMANDS = (*live.COMMANDS, *publishing.COMMANDS, *tables.COMMANDS)
+_RUN_OPTIONS = ("checkpoint", "interval_s", "slack_s")
 
 
 def _dashed(name: str) -> str:
@@ -375,10 +69,8 @@ def _dashed(name: str) -> str:
 
 def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "run":
-        parser.add_argument("--checkpoint", required=True, **_OPTIONS["checkpoint"])
-        parser.add_argument(
-            "--interval-s", type=float, help="keep running, with a micro-batch this often"
-        )
+        for name in _RUN_OPTIONS:
+            _add_options(parser, inspect.signature(StreamRun).parameters[name])
     elif parameter.name == "thresholds":
         group = parser.add_argument_group("thresholds of the rules")
         for name, value in asdict(STANDARD).items():
@@ -416,7 +108,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cardsieve").setLevel(logging.INFO)
     spark = build_session(f"cardsieve {_dashed(command.__name__)}")
     if "run" in parameters:
-        with StreamRun(spark, options.pop("checkpoint"), options.pop("interval_s")) as run:
+        with StreamRun(spark, *map(options.pop, _RUN_OPTIONS)) as run:
             command(run, **options)
     else:
         command(spark, **options)

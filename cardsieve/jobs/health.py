@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.functions.clock import seconds_between
+from cardsieve.jobs.detector import DETECTOR
+from cardsieve.sources.tables import KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.intake import INTAKE_METRICS
+from cardsieve.streaming.run import StreamRun
 
 _PROGRESS = (
     "batch_id BIGINT, started_at TIMESTAMP, duration_s DOUBLE, messages BIGINT, "
@@ -95,3 +98,16 @@ def detector_health(query: StreamingQuery, source: Topic, sink: Topic) -> DataFr
         .join(latency, "batch_id", "left")
         .fillna(0, ["backlog_messages", "alerts"])
     )
+
+
+def record_health(
+    run: StreamRun, source: Topic, sink: Topic, target: str, every_s: float = 300
+) -> KeyedTable:
+    """Store the health of the run's detector, by ``batch_id``, every so often until it ends."""
+    while True:
+        ended = run.wait(every_s)
+        health = detector_health(run.queries[DETECTOR], source, sink)
+        table = KeyedTable(run.spark, target, health.schema, "batch_id")
+        table.upsert(health)
+        if ended:
+            return table

@@ -10,7 +10,6 @@ from cardsieve.operators.locations import last_locations
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import accepted_transactions, decode_transactions
-from cardsieve.streaming.intake import alerts_by_arrival
 from cardsieve.streaming.monitors import hourly_alert_volume, minute_traffic
 from cardsieve.streaming.notices import QUIET_S, alert_notices
 from cardsieve.streaming.run import StreamRun
@@ -50,11 +49,11 @@ def check_registry(run: StreamRun, source: Topic, target: str, cards: DataFrame)
 
 def send_notices(run: StreamRun, source: Topic, target: str, quiet_s: int = QUIET_S) -> AppendTable:
     """Append at most one notice per user and ``quiet_s`` from the alert topic."""
-    notices = alert_notices(alerts_by_arrival(source.read_stream()), quiet_s)
+    notices = alert_notices(run.arriving_alerts(source), quiet_s)
     return run.append("notices", Flow(notices), target)
 
 
 def watch_alert_volume(run: StreamRun, source: Topic, target: str) -> AppendTable:
     """Append the alert topic's figures per hour and label when the hour closes."""
-    volume = hourly_alert_volume(alerts_by_arrival(source.read_stream()))
+    volume = hourly_alert_volume(run.arriving_alerts(source))
     return run.append("alert-volume", Flow(volume), target)

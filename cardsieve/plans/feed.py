@@ -22,7 +22,8 @@ FEED_QUALITY_DAILY_SQL = f"""
 WITH once AS (SELECT *, count(*) AS copies FROM {sql.ARCHIVE} GROUP BY ALL),
 judged AS (
     SELECT *, {sql.IS_VALID} AS ok,
-           row_number() OVER (PARTITION BY {sql.PAYMENT}, ts ORDER BY arrived_at, txn_id) AS sending,
+           row_number() OVER (PARTITION BY {sql.PAYMENT}, ts
+                              ORDER BY arrived_at, txn_id) AS sending,
            card_id IN (SELECT card_id FROM cards) AS known_card,
            user_id IN (SELECT user_id FROM card_users) AS known_user
     FROM once)

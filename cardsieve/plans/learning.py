@@ -33,7 +33,7 @@ def unsupervised_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_ceiling_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Later payments against the amount that their card was expected to stay under 19 times in 20."""
+    """Later payments against the amount that their card should stay under 19 times in 20."""
     txns, is_earlier = transactions(spark, data_dir), F.col("ts") < cutoff
     judged = CeilingModel.fit(txns.where(is_earlier)).transform(txns.where(~is_earlier))
     return judged.select("txn_id", "card_id", "value", "spend_ceiling", "is_above")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs import ingestion, live_rules, monitoring, scoring
-from cardsieve.jobs.detector import DETECTOR, hand_over_locations, start_detector
-from cardsieve.jobs.health import detector_health
+from cardsieve.jobs.detector import hand_over_locations, start_detector
+from cardsieve.jobs.health import record_health
 from cardsieve.operators.locations import last_locations
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.inputs import archive, in_any_order, in_arrival_order, transactions
@@ -278,7 +278,8 @@ def stream_detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FolderTopic(spark, f"{work}/alerts")
     with StreamRun(spark, f"{work}/checkpoint") as run:
         start_detector(run, source, sink, f"{work}/set-aside")
-    return detector_health(run.queries[DETECTOR], source, sink)
+        health = record_health(run, source, sink, f"{work}/health")
+    return health.read()
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

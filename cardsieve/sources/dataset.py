@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, columns: str = schema.TRANSACTIONS) -> DataFrame:
+    """The table at ``path``, which has transactions unless ``columns`` says otherwise."""
+    return spark.read.schema(columns).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES``, as delivered."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])

@@ -110,7 +110,9 @@ def batches_for(spark: SparkSession, path: str) -> int:
     return max(2, math.ceil(Folder(spark, path).size_bytes() / _cores(spark) / _BYTES_PER_TASK))
 
 
-def replay_topic(spark: SparkSession, path: str, schema: StructType | str = MESSAGES) -> FolderTopic:
+def replay_topic(
+    spark: SparkSession, path: str, schema: StructType | str = MESSAGES
+) -> FolderTopic:
     """A topic that hands a stream one file per core in each micro-batch."""
     return FolderTopic(spark, path, schema, files_per_batch=_cores(spark))
 

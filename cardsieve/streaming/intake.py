@@ -32,12 +32,13 @@ def with_event_time(stream: DataFrame, delay_s: int = MAX_DELAY_S, clock: str =
     return stream.withWatermark(clock, f"{delay_s} seconds")
 
 
-def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S) -> Intake:
+def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S, slack_s: int = 0) -> Intake:
     """Screen a stream of transaction messages, or of typed transactions.
 
     A row is timely if it arrives less than ``max_delay_s`` after its time, and not before. On a
-    feed read in arrival order no timely row can be behind the watermark, so which rows count never
-    depends on batch boundaries. Nor can a sender's fast clock push the watermark past good rows.
+    feed read in arrival order, give or take ``slack_s``, no timely row can be behind the watermark,
+    so which rows count never depends on batch boundaries. Nor can a sender's fast clock push the
+    watermark past good rows.
     """
     if "payload" in stream.columns:
         rows = decode_transactions(stream).withColumn("txn_id", F.col("msg_id"))
@@ -58,7 +59,7 @@ def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S) -> Intake:
         .select(*TRANSACTION_COLUMNS)
     )
     set_aside = screened.where(is_bad & ~is_heartbeat).select(*stream.columns, "reason")
-    return Intake(with_event_time(payments, max_delay_s), set_aside)
+    return Intake(with_event_time(payments, max_delay_s + slack_s), set_aside)
 
 
 def alerts_by_arrival(messages: DataFrame, delay_s: int = MAX_DELAY_S) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from cardsieve.functions.clock import MINUTE_S
+from cardsieve.functions.clock import SECOND_US
 from cardsieve.streaming.user_state import UserStateProcessor, user_block
 
 QUIET_S = 600
@@ -25,7 +25,7 @@ class Throttle(UserStateProcessor):
     FIELDS = "quiet_until_us BIGINT"
 
     def __init__(self, quiet_s: int) -> None:
-        self.quiet_us = quiet_s * 1_000_000
+        self.quiet_us = quiet_s * SECOND_US
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
@@ -46,17 +46,16 @@ class Throttle(UserStateProcessor):
 def alert_notices(alerts: DataFrame, quiet_s: int = QUIET_S) -> DataFrame:
     """The alerts that arrive at least ``quiet_s`` after their user's previous notice.
 
-    Suppressed alerts do not extend the wait. Alerts are sorted into one bundle per user and minute
-    first, in parallel, so a user's state sees one row per minute and searches it by bisection.
+    Suppressed alerts do not extend the wait. Alerts are sorted into one bundle per user and second
+    first, in parallel, so a user's state sees one row per second and searches it by bisection.
 
     Args:
         alerts: A stream from ``intake.alerts_by_arrival``.
     """
-    minute = F.window("arrived_at", f"{min(MINUTE_S, quiet_s)} seconds")
     held = F.collect_list(F.when(F.col("msg_id").isNotNull(), F.struct(*_DETAILS)))
     bundles = (
         alerts.withColumn("arrived_us", F.unix_micros("arrived_at"))
-        .groupBy(minute, "user_id")
+        .groupBy(F.window("arrived_at", "1 second"), "user_id")
         .agg(F.sort_array(held).alias("alerts"))
         .where(F.size("alerts") > 0)
         .select(

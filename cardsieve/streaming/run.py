@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
 from collections import Counter
 from collections.abc import Callable
 from contextlib import nullcontext
@@ -15,7 +17,7 @@ from cardsieve.session import cached, is_single_machine, using_settings
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
-from cardsieve.streaming.intake import screen
+from cardsieve.streaming.intake import alerts_by_arrival, screen
 from cardsieve.streaming.windows import Flow, LiveRows
 
 log = logging.getLogger(__name__)
@@ -48,6 +50,8 @@ class StreamRun:
     Args:
         interval_s: Seconds between micro-batches. Without it the run works off what its sources
             hold now, and ends.
+        slack_s: By how much a topic may be read out of its arrival order, as when one Kafka
+            partition trails the others. Windows stay open that much longer.
 
     Attributes:
         queries: The started queries by name.
@@ -55,11 +59,16 @@ class StreamRun:
     """
 
     def __init__(
-        self, spark: SparkSession, checkpoint: str, interval_s: float | None = None
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        interval_s: float | None = None,
+        slack_s: int = 0,
     ) -> None:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
         self.interval_s = interval_s
+        self.slack_s = slack_s
         self.queries: dict[str, StreamingQuery] = {}
         self.set_aside: Counter[str] = Counter()
 
@@ -83,11 +92,12 @@ class StreamRun:
                     raise ValueError(f"this checkpoint needs {recorded}; use a new one for {value}")
             (records / wanted).create()
 
-    def wait(self) -> None:
-        """Return when all queries have ended; raise as soon as one has failed."""
-        running = list(self.queries.values())
-        while running:
+    def wait(self, timeout_s: float = math.inf) -> bool:
+        """Say whether all queries end within ``timeout_s``; raise as soon as one has failed."""
+        running, deadline = list(self.queries.values()), time.monotonic() + timeout_s
+        while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
+        return not running
 
     def catch_up(self) -> None:
         """Return when each query, in the order of starting, has worked off its source."""
@@ -118,6 +128,8 @@ class StreamRun:
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with cached(batch) if flow.rereads else nullcontext():
+                if flow.rereads and batch.count() == 0:
+                    return
                 if not write(flow.finish(batch), f"{query_id}-{batch_id:010d}"):
                     # State is saved only when the batch is computed, even if nobody needs it.
                     batch.write.format("noop").mode("append").save()
@@ -162,10 +174,14 @@ class StreamRun:
         self, source: Topic, quarantine: str, max_delay_s: int = MAX_DELAY_S
     ) -> LiveRows:
         """The screened stream of a transaction topic. What it sets aside goes to ``quarantine``."""
-        intake = screen(source.read_stream(), max_delay_s)
+        intake = screen(source.read_stream(), max_delay_s, self.slack_s)
         self.quarantine("set-aside", intake.set_aside, quarantine)
         return LiveRows(intake.payments)
 
+    def arriving_alerts(self, source: Topic) -> DataFrame:
+        """The usable messages of an alert topic, with their arrival as event time."""
+        return alerts_by_arrival(source.read_stream(), MAX_DELAY_S + self.slack_s)
+
     def tap(self, stream: DataFrame, rows: int = 20) -> None:
         """Print the first ``rows`` of each micro-batch of ``stream``, beside the main flow."""
         console = stream.writeStream.format("console").options(numRows=rows, truncate=False)

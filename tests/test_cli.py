@@ -2,15 +2,19 @@
 
 import pytest
 
-from cardsieve import cli, schema
+from cardsieve import schema
+from cardsieve.cli import main as cli
 from cardsieve.rules import FREQUENCY, TRAVEL
-from tests.support import at, frame, ids, payload, tuples, txn
+from cardsieve.session import using_settings
+from cardsieve.sources.topics import FolderTopic
+from tests.support import at, frame, ids, message, payload, tuples, txn
 
 
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda line: cli.main(line.replace("@", f"{tmp_path}/").split())
+    with using_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield lambda line: cli.main(line.replace("@", f"{tmp_path}/").split())
 
 
 def test_publish_detect_and_receive(spark, tmp_path, command):
@@ -23,11 +27,74 @@ def test_publish_detect_and_receive(spark, tmp_path, command):
     command("send-heartbeat --sink @topic --close")
     command(
         "detect --source @topic --sink @alerts --quarantine @q1 --checkpoint @c1"
-        " --mode all --max-count 1 --location-store @store"
+        " --mode all --max-count 1 --location-store @store --health @health"
     )
     command("receive --source @alerts --target @received --quarantine @q2 --checkpoint @c2")
     labels = ids(spark.read.parquet(f"{tmp_path}/received"), "anomaly")
     assert labels == [FREQUENCY.label, FREQUENCY.label, TRAVEL.label]
+    assert sum(ids(spark.read.parquet(f"{tmp_path}/health"), "alerts")) == 3
+
+
+@pytest.fixture(scope="module")
+def inputs(spark, tmp_path_factory):
+    """Five made-up payments that break every rule, as a table, as messages and as alerts."""
+    folder = tmp_path_factory.mktemp("inputs")
+    rows = [txn(n, 10 * n, lon=10 * (n % 2)) for n in range(5)]
+    tables = {
+        "txns": frame(spark, rows),
+        "late": frame(spark, [row._replace(arrived_at=at(900)) for row in rows]),
+        "cards": frame(spark, [(1, 1, 50.0)], schema.CARDS),
+        "users": frame(spark, [(1, 0.0, 0.0)], schema.USERS),
+        "charges": frame(spark, [(1, 1, 5.0, at(0)), (2, 404, 5.0, at(0))], schema.CHARGES),
+        "verdicts": frame(spark, [(1, True, at(99))], schema.VERDICTS),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    for name, extra in {"feed": {}, "alerts": {"anomaly": TRAVEL.label}}.items():
+        messages = [*(message(row, **extra) for row in rows), (9, at(0), "{")]
+        topic = FolderTopic(spark, f"{folder}/{name}")
+        topic.publish_history(frame(spark, messages, schema.MESSAGES), "all", files=1)
+    return folder
+
+
+LIVE = "--checkpoint @checkpoint --target @out"
+RULE = f"--source IN/feed --quarantine @bad {LIVE}"
+ROWS_STORED = {
+    f"watch-travel {RULE}": 4,
+    f"watch-frequency {RULE}": 5,
+    f"watch-limits {RULE} --once": 5,
+    f"watch-traffic {RULE}": 1,
+    f"ingest {RULE}": 5,
+    f"drop-resends {RULE} --slack-s 30": 5,
+    f"track-locations --source IN/feed {LIVE}": 1,
+    f"check-registry --source IN/feed --cards IN/cards {LIVE}": 5,
+    f"send-notices --source IN/alerts {LIVE}": 1,
+    f"watch-alerts --source IN/alerts {LIVE}": 1,
+    "detect-history --archive IN/txns --sink @out --load all --mode cascade": 7,
+    "publish-charges --charges IN/charges --cards IN/cards --users IN/users --sink @out"
+    " --quarantine @bad --load all": 1,
+    "clean-history --archive IN/txns --target @out --quarantine @bad": 5,
+    "quarantine-messages --source IN/feed --quarantine @out": 1,
+    "backfill --archive IN/txns --target @out --first-day 2024-03-01 --last-day 2024-03-01": 14,
+    "load-timely-alerts --archive IN/txns --target @out": 14,
+    "merge-late-rows --archive IN/late --target @out": 14,
+    "collapse-alerts --source IN/alerts --target @out --ledger @ledger": 5,
+    "update-registry --archive IN/txns --target @out": 1,
+    "update-sketches --archive IN/txns --target @out": 1,
+}
+
+
+@pytest.mark.parametrize("line", ROWS_STORED, ids=lambda line: line.split()[0])
+def test_a_command_stores_its_result(spark, tmp_path, command, inputs, line):
+    command(line.replace("IN/", f"{inputs}/"))
+    assert spark.read.parquet(f"{tmp_path}/out").count() == ROWS_STORED[line]
+
+
+def test_train_and_score(spark, tmp_path, command, inputs):
+    model = f"--users {inputs}/users --model @model"
+    command(f"train --archive {inputs}/txns --verdicts {inputs}/verdicts {model}")
+    command(f"score {RULE} --sink @alerts {model}".replace("IN/", f"{inputs}/"))
+    assert ids(spark.read.parquet(f"{tmp_path}/out"), "score") == [1.0] * 5
 
 
 def test_synthesize_and_query(spark, tmp_path, command):

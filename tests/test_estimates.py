@@ -83,8 +83,10 @@ def test_heavy_keys(spark, run_sql, request, dataset):
     folder = request.getfixturevalue(dataset)
     exact = """
         SELECT kind, id, count(*)
-        FROM (SELECT unnest(['user', 'card']) AS kind, unnest([user_id, card_id]) AS id FROM card_txns)
-        WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) * 100 >= (SELECT count(*) FROM card_txns)"""
+        FROM (SELECT unnest(['user', 'card']) AS kind, unnest([user_id, card_id]) AS id
+              FROM card_txns)
+        WHERE id IS NOT NULL GROUP BY ALL
+        HAVING count(*) * 100 >= (SELECT count(*) FROM card_txns)"""
     found = tuples(estimates.approx_heavy_users_and_cards(spark, folder))
     assert sorted(found) == sorted(tuples(run_sql(exact, folder)))
 

@@ -7,7 +7,6 @@ from datetime import date
 from statistics import mean
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardsieve import schema
 from cardsieve.jobs import alert_tables, history, ingestion, publishing
@@ -16,7 +15,6 @@ from cardsieve.jobs.rehearsal import rehearse
 from cardsieve.plans import messaging
 from cardsieve.plans.inputs import transactions
 from cardsieve.rules import LIMIT, TRAVEL, Thresholds
-from cardsieve.sources.dataset import read_table
 from cardsieve.sources.location_store import open_location_store
 from cardsieve.sources.topics import FolderTopic
 from tests import brute_force

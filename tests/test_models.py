@@ -167,13 +167,14 @@ def spread(points, labels):
 def test_segments_are_stable_and_about_as_tight_as_any(spark, sample_dir, run_sql):
     segments = learning.user_behaviour_segments(spark, sample_dir)
     profiles = f"""WITH {sql.TXNS}
-        SELECT t.user_id, count(*), avg((t.value > t.card_limit)::INT), coalesce(sum(distance_km), 0)
+        SELECT t.user_id, count(*), avg((t.value > t.card_limit)::INT),
+               coalesce(sum(distance_km), 0)
         FROM txns t LEFT JOIN {sql.legs("txns")} USING (txn_id) GROUP BY t.user_id"""
     assert_same_rows(segments.drop("segment"), run_sql(profiles, sample_dir))
 
     found = table(segments)
-    points = np.c_[np.log(found["txns"]), found["over_limit_share"], np.log1p(found["travelled_km"])]
-    points, labels = (points - points.mean(axis=0)) / points.std(axis=0), found["segment"].to_numpy()
+    points = np.c_[np.log(found.txns), found.over_limit_share, np.log1p(found.travelled_km)]
+    points, labels = (points - points.mean(axis=0)) / points.std(axis=0), found.segment.to_numpy()
     draw, rivals = np.random.default_rng(16), []
     for _ in range(20):
         rival = nearest(points, draw.choice(points, 5, replace=False))

@@ -9,6 +9,7 @@ from cardsieve import schema
 from cardsieve.jobs import ingestion, live_rules, monitoring
 from cardsieve.jobs.detector import DETECTOR, start_detector
 from cardsieve.jobs.health import detector_health
+from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.rules import LIMIT, Thresholds
 from cardsieve.session import using_settings
 from cardsieve.sources.topics import END_OF_TIME, FolderTopic, heartbeat, replay
@@ -70,7 +71,8 @@ def received(topic):
 
 
 def test_cascade_across_restarts(feed):
-    journal = feed.run_with_restarts(start_detector, feed.sink, feed.quarantine, journal=feed.target)
+    outputs = feed.sink, feed.quarantine
+    journal = feed.run_with_restarts(start_detector, *outputs, journal=feed.target)
     assert_same_rows(journal.select("trigger_txn_id", "txn_id"), brute_force.cascade(TIMELY))
     assert_same_rows(received(feed.sink), journal.select(*schema.ALERT_FIELDS))
     set_aside = feed.spark.read.parquet(feed.quarantine)
@@ -81,7 +83,36 @@ def test_all_rules_with_other_thresholds_across_restarts(feed):
     thresholds = Thresholds(max_kmh=50, window_s=45, max_count=2, lookback_s=100, min_count=4)
     settings = {"mode": "all", "thresholds": thresholds, "journal": feed.target}
     journal = feed.run_with_restarts(start_detector, feed.sink, feed.quarantine, **settings)
-    assert_same_rows(journal.select("txn_id", "anomaly"), brute_force.all_alerts(TIMELY, thresholds))
+    expected = brute_force.all_alerts(TIMELY, thresholds)
+    assert_same_rows(journal.select("txn_id", "anomaly"), expected)
+
+
+@pytest.mark.parametrize(
+    "mode, columns, literal",
+    [
+        ("cascade", ("trigger_txn_id", "txn_id"), brute_force.cascade),
+        ("all", ("txn_id", "anomaly"), brute_force.all_alerts),
+    ],
+)
+def test_crowds_whose_ids_span_many_blocks(spark, feed, mode, columns, literal):
+    rows = [row._replace(txn_id=row.txn_id * 9) for row in TIMELY[:400]]
+    feed.send(rows[:250])
+    feed.send(rows[250:], END_OF_TIME)
+    with using_settings(spark, {MIN_SLICE_SETTING: 1}):
+        journal = feed.run(
+            start_detector, feed.sink, feed.quarantine, mode=mode, journal=feed.target
+        )
+    assert_same_rows(journal.read().select(*columns), literal(rows))
+
+
+@pytest.mark.parametrize("slack_s, expected", [(0, []), (300, [0, 1, 2, 3])])
+def test_slack_saves_rows_that_are_read_after_later_ones(spark, feed, slack_s, expected):
+    for rows in ([txn(8, 300)], [txn(9, 300)], [txn(n, n) for n in range(4)]):
+        feed.send(rows)
+    feed.send([], END_OF_TIME)
+    with StreamRun(spark, feed.checkpoint, slack_s=slack_s) as run:
+        alerts = live_rules.watch_frequency(run, feed.source, feed.target, feed.quarantine)
+    assert ids(alerts.read()) == expected
 
 
 def test_cascade_loses_nothing_while_the_watermark_creeps_through_a_window(feed):
@@ -121,7 +152,8 @@ def test_a_failure_between_output_and_checkpoint_repeats_nothing(feed):
 
 
 def test_saved_locations_are_the_first_origin_unless_they_are_later(spark, feed):
-    saved = frame(spark, [txn(0, 0, user=user, lon=90) for user in (1, 3, 900)] + [txn(0, 11, user=2)])
+    far_away = [txn(0, 0, user=user, lon=90) for user in (1, 3, 900)]
+    saved = frame(spark, [*far_away, txn(0, 11, user=2)])
     first_run = [txn(1, 10), txn(2, 20), txn(3, 10, user=2, lon=90), txn(4, 0, user=3)]
     second_run = [txn(5, 500, lon=90), txn(6, 500, user=2, lon=90), txn(7, 500, user=900)]
     for rows, clock in ((first_run, at(200)), (second_run, END_OF_TIME)):
@@ -197,7 +229,8 @@ def test_notices_across_restarts(feed, quiet_s):
 
 def test_alert_volume_across_restarts_and_heartbeats(feed):
     feed.send([], clock=at(-4_000))
-    hours = feed.run_with_restarts(monitoring.watch_alert_volume, feed.target, extra={"anomaly": ""})
+    label = {"anomaly": ""}
+    hours = feed.run_with_restarts(monitoring.watch_alert_volume, feed.target, extra=label)
     expected = Counter(row.arrived_at.replace(minute=0, second=0, microsecond=0) for row in ROWS)
     assert_same_rows(hours.select("hour_start", "messages"), expected.items())
 
@@ -227,8 +260,7 @@ def test_a_run_leaves_the_sessions_settings_alone(spark, feed):
 
 
 def test_a_restart_with_other_shuffle_partitions_loses_nothing(spark, feed):
-    places = [txn(n, n, lon=10 * (n % 2)) for n in range(14)]
-    rows = [row._replace(txn_id=100 * u + row.txn_id, user_id=u) for u in range(9) for row in places]
+    rows = [txn(100 * u + n, n, user=u, lon=10 * (n % 2)) for u in range(9) for n in range(14)]
     feed.send(rows[::2])
     feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
     feed.send(rows[1::2], END_OF_TIME)

@@ -43,7 +43,7 @@ def test_addresses(spark):
 
 
 def as_received(records):
-    position = {"partition": F.lit(2), "offset": F.lit(5).cast("bigint"), "timestamp": F.lit(at(99))}
+    position = {"partition": F.lit(2), "offset": F.expr("5L"), "timestamp": F.lit(at(99))}
     return topics.from_kafka_records(records.withColumns(position))
 
 

@@ -57,7 +57,8 @@ REJECTED = {
         swap("52.5", "NaN").replace("03-01", "02-30"),
     ],
     "bad_time": [
-        *(swap("2024-03-01", day) for day in ("2024-02-30", "2023-02-29", "2024-3-1", "0000-01-01")),
+        *(swap("2024-03-01", day) for day in ("2024-02-30", "2023-02-29", "2024-3-1")),
+        swap("2024-03-01", "0000-01-01"),
         *(swap("00:00:10", time) for time in ("24:00:00", "00:00:60", "00:00:10.5", "00:00:10\\n")),
         *(swap(" 00:", "T00:"), swap(':10"', ':10Z"'), swap('"2024', '" 2024')),
         swap('"2024-03-01 00:00:10"', "1709251210"),
