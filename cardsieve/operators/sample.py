@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby, islice
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardsieve.operators.cuts import Cut
+
 MIN_SLICE_SETTING = "spark.cardsieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 8_000
 MAX_SAMPLE_ROWS = 400_000
@@ -21,14 +22,6 @@ _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 8
 
 
-class Cut(NamedTuple):
-    """The last row of a slice. Cuts sort like the rows themselves."""
-
-    key: int
-    time_us: int
-    txn_id: int
-
-
 @dataclass(frozen=True)
 class Sample:
     """The ids and times, in microseconds, of some rows; ``per_slice`` of them stand for a slice."""
@@ -51,20 +44,19 @@ class Sample:
         per_slice = min(_SAMPLED_PER_SLICE, min_slice_rows)
         slices = int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
         lots = min(slices * per_slice, MAX_SAMPLE_ROWS)
-        numbers = (
-            F.unix_micros(name).alias(name) if kind == "timestamp" else name
+        numbers = {
+            name: F.unix_micros(name) if kind == "timestamp" else F.col(name)
             for name, kind in txns.dtypes
             if kind in ("int", "bigint", "timestamp")
-        )
+        }
         # Rows draw lots and each lot has one winner, which bounds the sample without a count.
         winners = (
-            txns.select(*numbers)
-            .sample(per_slice / min_slice_rows, seed=1)
-            .select(F.struct(F.rand(seed=2**32).alias("_luck"), "*").alias("row"))
-            .groupBy(F.floor(F.col("row._luck") * lots))
-            .agg(F.max("row").alias("row"))
+            txns.sample(per_slice / min_slice_rows, seed=1)
+            .withColumn("_luck", F.rand(seed=2**32))
+            .groupBy(F.floor(F.col("_luck") * lots))
+            .agg(*(F.max_by(number, "_luck").alias(name) for name, number in numbers.items()))
         )
-        return cls(winners.select("row.*").collect(), per_slice)
+        return cls(winners.collect(), per_slice)
 
     def cuts(self, key: str, clock: str) -> list[Cut]:
         """Where to cut the histories that are longer than a slice, in order."""

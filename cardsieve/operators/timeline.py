@@ -11,7 +11,6 @@ the few rows per second that the computation needs.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import SECOND_US, epoch_s
 from cardsieve.functions.columns import evaluated_once, holds, is_one_of
-from cardsieve.operators.sample import Cut, Sample
+from cardsieve.operators.cuts import Cut, cut_at, cuts_before
+from cardsieve.operators.sample import Sample
 
 SLICE = "_slice"
 SECOND = "_second"
@@ -70,28 +70,23 @@ class Timeline:
             for start, end in pairwise(self.cuts)
         )
 
-    @cached_property
-    def _cuts_sql(self) -> str:
-        """The cuts as one constant. A place in a history is an array that sorts among them."""
-        return f"from_json('{json.dumps(self.cuts)}', 'ARRAY<ARRAY<BIGINT>>')"
-
-    def _bisect_sql(self, place: str) -> str:
-        """The number of cuts before ``place``."""
-        steps = ", ".join(str(2**bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        advance = f"(n, step) -> if(get({self._cuts_sql}, n + step - 1) < place, n + step, n)"
-        return f"transform(array({place}), place -> aggregate(array({steps}), 0, {advance}))[0]"
-
     def _if_cut(self, slice_sql: str) -> Column:
         return F.when(self.is_cut(), F.expr(slice_sql)).otherwise(0) if self.cuts else F.lit(0)
 
     def reach(self, before_s: int, after_s: int) -> tuple[Column, Column]:
         """The first and last slice that need a row of ``with_slice``, if they look that far."""
-        second, cuts = f"unix_seconds({self.clock})", self._cuts_sql
-        start = f"array({self.key}, ({second} - {after_s}) * {SECOND_US})"
-        end = f"array({self.key}, ({second} + {before_s + 1}) * {SECOND_US})"
-        first = f"if(get({cuts}, {SLICE} - 1) > {start}, {self._bisect_sql(start)}, {SLICE})"
-        last = f"if(get({cuts}, {SLICE}) < {end}, {self._bisect_sql(end)}, {SLICE})"
-        return self._if_cut(first), self._if_cut(last)
+        start, end = (
+            f"array({self.key}, (unix_seconds({self.clock}) + {shift_s}) * {SECOND_US})"
+            for shift_s in (-after_s, before_s + 1)
+        )
+        earlier, later = f"{SLICE} - 1", f"{SLICE} + 1"
+        cut_behind, cut_ahead = cut_at(self.cuts, earlier), cut_at(self.cuts, SLICE)
+        if self.is_crowded(max(before_s, after_s)):
+            earlier, later = cuts_before(self.cuts, start), cuts_before(self.cuts, end)
+        return (
+            self._if_cut(f"if({cut_behind} > {start}, {earlier}, {SLICE})"),
+            self._if_cut(f"if({cut_ahead} < {end}, {later}, {SLICE})"),
+        )
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``. Floods of copies, which no cut can split, are merged first."""
@@ -99,8 +94,11 @@ class Timeline:
             floods = is_one_of("txn_id", self.floods)
             merged = rows.where(floods).dropDuplicates([self.clock, "txn_id"])
             rows = rows.where(~floods).unionByName(merged)
-        place = f"array({self.key}, unix_micros({self.clock}), txn_id)"
-        return rows.withColumn(SLICE, evaluated_once(self._if_cut(self._bisect_sql(place))))
+        return (
+            rows.withColumn("_place", F.array(self.key, F.unix_micros(self.clock), "txn_id"))
+            .withColumn(SLICE, evaluated_once(self._if_cut(cuts_before(self.cuts, "_place"))))
+            .drop("_place")
+        )
 
     def spread(
         self, rows: DataFrame, before_s: int = 0, after_s: int = 0, condense: Condense | None = None

@@ -25,10 +25,10 @@ from cardsieve.operators.timeline import SLICE, Timeline, before_here
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import materialized
 
-SLICE_ROWS = 500_000
+SLICE_ROWS = 100_000
 
-# Each repair pass reads this many times more slices in a row than the one before. That bounds the
-# passes by the logarithm of the number of slices, even if every guess is wrong.
+# The first repair pass judges slices one by one, and each later pass reads this many times more in
+# a row. That bounds the passes by the logarithm of the number of slices, however wrong the guesses.
 _WIDENING = 8
 
 _SEED_SLICE = -1
@@ -119,7 +119,6 @@ def _misjudged_slices(judged: DataFrame, max_kmh: float) -> DataFrame:
 def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
     judged, width = materialized(_scan(rows, max_kmh)), 1
     while True:
-        width *= _WIDENING
         stretch = F.floor(F.col("slice") / width)
         restarts = measured(
             _misjudged_slices(judged, max_kmh)
@@ -136,6 +135,7 @@ def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
         again = _scan(marked.where(is_stale).select(*_SCANNED).unionByName(seeds), max_kmh)
         sound = marked.where(~is_stale).drop("from_slice")
         judged = materialized(sound.unionByName(again.where(F.col("slice") != _SEED_SLICE)))
+        width *= _WIDENING
 
 
 def trusted_origin_travel(

@@ -1,6 +1,7 @@
 """Sliced computations give what one pass over each key's sorted rows gives."""
 
 import math
+from bisect import bisect_left
 from itertools import accumulate, groupby
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.as_of import as_of_join
 from cardsieve.operators.cards import card_limit_history
+from cardsieve.operators.cuts import Cut, cuts_before
 from cardsieve.operators.sample import MIN_SLICE_SETTING, Sample
 from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.operators.travel import with_legs
@@ -46,6 +48,15 @@ def test_the_smallest_slices_bring_out_every_special_case(spark):
     assert users.is_crowded(margin_s=0)
 
 
+@pytest.mark.parametrize("size", [1, 7, 64, 65, 1_000])
+def test_bisection_counts_the_cuts_before_a_place(spark, size):
+    places = sorted(Cut(key, -n // 3, n) for key in (-(2**63), 2**63 - 1) for n in range(size + 1))
+    cuts = places[1:-1:2]
+    table = frame(spark, [(list(place),) for place in places], "here ARRAY<BIGINT>")
+    for place, found in tuples(table.selectExpr("here", cuts_before(cuts, "here") + " AS found")):
+        assert found == bisect_left(cuts, tuple(place))
+
+
 def test_quiet_keys_are_not_cut(spark):
     txns = frame(spark, [txn(n, n, user=n // 3) for n in range(600)])
     assert Timeline.of(txns, "user_id", Sample.of(txns, min_slice_rows=8)).cuts == []
