@@ -22,7 +22,6 @@ from cardsieve.streaming.run import StreamRun
 # ``spark``, ``thresholds`` and ``run``. An option is required unless its parameter has a default.
 _OPTIONS: dict[str, dict] = {
     "archive": {"help": "table of transactions"},
-    "batches": {"type": int, "help": "micro-batches in which to replay"},
     "card_count": {"type": int, "help": "number of cards"},
     "cards": {"help": "table of cards"},
     "charges": {"help": "table of bare charges"},

@@ -13,7 +13,8 @@ from cardsieve.operators.locations import JITTER_RADIUS_M
 from cardsieve.rules import Thresholds
 from cardsieve.sources.dataset import read_parquet
 from cardsieve.sources.json_lines import read_json_lines, write_json_lines
-from cardsieve.sources.topics import END_OF_TIME, batches_for, heartbeat, open_topic, replay
+from cardsieve.sources.replay import Pace, replay
+from cardsieve.sources.topics import END_OF_TIME, heartbeat, open_topic
 
 
 def detect_history(
@@ -59,21 +60,16 @@ def republish(spark: SparkSession, archive: str, sink: str, load: str) -> None:
 
 
 def rehearse(
-    spark: SparkSession,
-    archive: str,
-    target: str,
-    thresholds: Thresholds,
-    mode: str = "cascade",
-    batches: int | None = None,
+    spark: SparkSession, archive: str, target: str, thresholds: Thresholds, mode: str = "cascade"
 ) -> None:
     """Play an archive through publisher, live detector and receiver."""
-    rows, batches = read_parquet(spark, archive), batches or batches_for(spark, archive)
-    rehearsal.rehearse(rows, target, batches, mode=mode, thresholds=thresholds)
+    rows, pace = read_parquet(spark, archive), Pace.for_table(spark, archive)
+    rehearsal.rehearse(rows, target, pace, mode=mode, thresholds=thresholds)
 
 
 def import_lines(spark: SparkSession, lines: str, target: str) -> None:
     """Turn a dump of JSON lines into a closed folder topic, in the order of their timestamps."""
-    replay(read_json_lines(spark, lines), target, batches_for(spark, lines))
+    replay(read_json_lines(spark, lines), target, Pace.for_table(spark, lines))
 
 
 def export_lines(spark: SparkSession, source: str, lines: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(time, DAY_S).cast("int"))
 
 
+def day_number(day: date) -> int:
+    """Days since 1970. Unlike a date, it can be stepped past the years 1 and 9999."""
+    return (day - date(1970, 1, 1)).days
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds, with their fraction, from ``start`` to ``end``; negative if ``end`` is first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

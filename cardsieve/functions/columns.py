@@ -52,10 +52,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def is_one_of(name: str, ids: Collection[int]) -> Column:
+def is_one_of(expression: str, ids: Collection[int]) -> Column:
     """Like ``isin`` for whole numbers, but in one call to the JVM instead of one per number."""
     listed = ", ".join(f"{number:d}" for number in sorted(ids))
-    return F.expr(f"`{name}` IN ({listed})") if ids else F.lit(False)
+    return F.expr(f"{expression} IN ({listed})") if ids else F.lit(False)
 
 
 def is_finite(number: ColumnOrName) -> Column:

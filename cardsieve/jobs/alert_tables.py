@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime, time, timedelta, timezone
+import math
+from collections.abc import Collection, Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import epoch_s, utc_date
+from cardsieve.functions.clock import DAY_S, day_number, epoch_s, utc_date
+from cardsieve.functions.columns import is_one_of
 from cardsieve.operators.casework import distinct_alerts
 from cardsieve.operators.cleaning import MAX_DELAY_S, untimely_reason, valid_rows
 from cardsieve.operators.detection import detect_all
@@ -35,18 +37,25 @@ def _alerts(archive: DataFrame, thresholds: Thresholds) -> DataFrame:
     return alerts.select(*_ALERT_KEY, "card_id", "user_id", "ts", utc_date("ts").alias("txn_date"))
 
 
+def _on_days(numbers: Iterable[int]) -> Column:
+    return is_one_of("unix_date(txn_date)", set(numbers))
+
+
 def alerts_of_days(
     archive: DataFrame, days: Collection[date], thresholds: Thresholds = STANDARD
 ) -> DataFrame:
     """What a run over the whole archive finds on ``days``, from only the rows that can matter."""
-    before, after = timedelta(seconds=thresholds.reach_s), timedelta(1, thresholds.burst_reach_s)
-    in_reach = F.lit(False)
-    firsts = sorted(day for day in days if day - timedelta(1) not in days)
-    lasts = sorted(day for day in days if day + timedelta(1) not in days)
-    for first, last in zip(firsts, lasts):
-        start, end = (datetime.combine(day, time(), timezone.utc) for day in (first, last))
-        in_reach |= (F.col("ts") >= start - before) & (F.col("ts") < end + after)
-    return _alerts(archive.where(in_reach), thresholds).where(F.col("txn_date").isin(list(days)))
+    wanted = [day_number(day) for day in days]
+    before_s, after_s = thresholds.reach_s, DAY_S + thresholds.burst_reach_s
+    shifts = range(-math.ceil(before_s / DAY_S), math.ceil(after_s / DAY_S))
+    # The range reaches the scan. The days within it leave out the gaps between far-apart ones.
+    bounds_s = min(wanted, default=0) * DAY_S - before_s, max(wanted, default=0) * DAY_S + after_s
+    in_reach = (
+        archive.where(F.col("ts").between(*(F.timestamp_seconds(F.lit(s)) for s in bounds_s)))
+        .withColumn("txn_date", utc_date("ts"))
+        .where(_on_days(day + shift for day in wanted for shift in shifts))
+    )
+    return _alerts(in_reach, thresholds).where(_on_days(wanted))
 
 
 def backfill_alerts(
@@ -91,8 +100,9 @@ def merge_late_rows(
         for shift_s in (-thresholds.burst_reach_s, thresholds.reach_s)
     )
     untimely = valid_rows(archive).where(untimely_reason(max_delay_s).isNotNull())
-    days = table.days_of(untimely.withColumn("txn_date", F.explode(F.sequence(first, last))))
-    elsewhere = table.read().where(~F.col("txn_date").isin(list(days)))
+    touched = untimely.select(F.explode(F.sequence(first, last)).alias("txn_date"))
+    days = table.days_of(touched.where(F.year("txn_date").between(date.min.year, date.max.year)))
+    elsewhere = table.read().where(~_on_days(map(day_number, days)))
     changes = checkpointed(
         row_changes(table.read(days), alerts_of_days(archive, days, thresholds), _ALERT_KEY)
     )

@@ -58,6 +58,9 @@ def detector_health(query: StreamingQuery, source: Topic, sink: Topic) -> DataFr
     * Latency: for the batch's ``alerts``, the seconds from the payment to ``feed_clock``.
     """
     batches = F.from_json(F.lit(json.dumps(list(_progress(query)))), f"ARRAY<STRUCT<{_PROGRESS}>>")
+    # These two constants let the scans skip what the topics hold from before the first batch.
+    first_clock = F.timestamp_micros(F.array_min(batches["feed_clock_us"]))
+    first_start = F.array_min(batches["started_at"])
 
     def last_started_by(moment: str) -> Column:
         started = F.filter(batches, lambda batch: batch["started_at"] <= F.col(moment))
@@ -66,7 +69,7 @@ def detector_health(query: StreamingQuery, source: Topic, sink: Topic) -> DataFr
     behind = F.filter(batches, lambda batch: batch["feed_clock_us"] < F.unix_micros("arrived_at"))
     backlog = (
         source.read()
-        .where(F.col("msg_id").isNotNull())
+        .where(F.col("msg_id").isNotNull() & (F.col("arrived_at") > first_clock))
         .groupBy(behind["batch_id"].alias("batch_ids"))
         .count()
         .select(F.explode("batch_ids").alias("batch_id"), "count")
@@ -75,7 +78,7 @@ def detector_health(query: StreamingQuery, source: Topic, sink: Topic) -> DataFr
     )
     latency_s = seconds_between("ts", F.timestamp_micros("batch.feed_clock_us"))
     latency = (
-        accepted_alerts(decode_alerts(sink.read()))
+        accepted_alerts(decode_alerts(sink.read().where(F.col("arrived_at") >= first_start)))
         .withColumn("batch", last_started_by("arrived_at"))
         .groupBy("batch.batch_id")
         .agg(

@@ -8,8 +8,9 @@ from cardsieve.jobs.detector import start_detector
 from cardsieve.jobs.ingestion import receive_alerts
 from cardsieve.operators.cleaning import valid_rows, without_copies
 from cardsieve.rules import STANDARD, Thresholds
+from cardsieve.sources.replay import Pace
 from cardsieve.sources.tables import AppendTable
-from cardsieve.sources.topics import FolderTopic, replay_topic
+from cardsieve.sources.topics import FolderTopic
 from cardsieve.sources.wire import encode_transactions
 from cardsieve.streaming.run import StreamRun
 
@@ -17,7 +18,7 @@ from cardsieve.streaming.run import StreamRun
 def rehearse(
     archive: DataFrame,
     folder: str,
-    batches: int,
+    pace: Pace,
     *,
     mode: str = "cascade",
     thresholds: Thresholds = STANDARD,
@@ -28,15 +29,16 @@ def rehearse(
     folder, each stage goes on where it stopped. Returns the table of received alerts.
     """
     spark = archive.sparkSession
-    transactions = replay_topic(spark, f"{folder}/transactions")
+    transactions = FolderTopic(spark, f"{folder}/transactions", files_per_batch=pace.tasks)
     alerts = FolderTopic(spark, f"{folder}/alerts")
-    with StreamRun(spark, f"{folder}/checkpoint", interval_s=0.2) as run:
+    partitions = pace.state_partitions(spark)
+    with StreamRun(spark, f"{folder}/checkpoint", interval_s=0.2, partitions=partitions) as run:
         start_detector(
             run, transactions, alerts, f"{folder}/set-aside", mode=mode, thresholds=thresholds
         )
         received = receive_alerts(run, alerts, f"{folder}/received", f"{folder}/bad-alerts")
         messages = encode_transactions(without_copies(valid_rows(archive)))
-        transactions.publish_history(messages, "archive", batches * transactions.files_per_batch)
+        transactions.publish_history(messages, "archive", files=pace.batches * pace.tasks)
         run.catch_up()
         run.stop()
     return received

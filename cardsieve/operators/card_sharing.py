@@ -10,12 +10,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import holds
 from cardsieve.operators.arrow_rows import batches_of, rows_of
 from cardsieve.operators.graph import MAX_TASK_EDGES, with_component
 from cardsieve.operators.skew import measured
@@ -53,14 +53,14 @@ def shared_card_groups(txns: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
 
 
 def _search_ring(links: Iterable[tuple]) -> Iterator[tuple]:
-    cards_of, users_of, frontier = defaultdict(list), defaultdict(list), {}
-    for _, user, card, is_source in links:
+    cards_of, users_of, starts = defaultdict(list), defaultdict(list), {}
+    for _, user, card, source in links:
         cards_of[user].append(card)
         users_of[card].append(user)
-        if is_source:
-            frontier[user] = user
+        if source is not None:
+            starts[user] = source
     # The frontier stays sorted by source, so the first visit to a user brings the smallest one.
-    frontier, reached, hops = dict(sorted(frontier.items())), set(frontier), 0
+    frontier, reached, hops = dict(sorted(starts.items(), key=itemgetter(1))), set(starts), 0
     while frontier:
         ahead, hops = {}, hops + 1
         for user, source in frontier.items():
@@ -73,34 +73,45 @@ def _search_ring(links: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _search_rings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rings = groupby(rows_of(batches), key=lambda link: link[0])
+    rings = groupby(rows_of(batches), key=itemgetter(0))
     return batches_of((row for _, links in rings for row in _search_ring(links)), _EXPOSURE_COLUMNS)
 
 
 def _search_in_tasks(links: DataFrame) -> DataFrame:
     """Search small rings, each within one task, so that their length costs no extra passes."""
     return (
-        links.select("group_id", "user_id", "card_id", "is_source")
+        links.select("group_id", "user_id", "card_id", "source_user_id")
         .repartition("group_id")
         .sortWithinPartitions("group_id")
         .mapInArrow(_search_rings, ", ".join(f"{name} BIGINT" for name in _EXPOSURE_COLUMNS))
     )
 
 
-def _search_by_joins(links: DataFrame) -> Iterator[DataFrame]:
-    """Search rings of any size with one pass per hop, over the links of users not yet reached."""
-    frontier = links.where("is_source").withColumn("source_user_id", F.col("user_id"))
-    unreached = links.where(~F.col("is_source")).select("user_id", "card_id")
+def _search(links: DataFrame, max_task_edges: int) -> Iterator[DataFrame]:
+    """The users that can be reached from the frontier: the links that have a ``source_user_id``.
+
+    A large ring advances by joins, one hop per pass, until what is left of it fits in a task.
+    """
+    on_frontier = F.col("source_user_id").isNotNull()
     nearest = F.min("source_user_id").alias("source_user_id")
-    for hops in count(1):
-        if unreached.isEmpty():
+    for hops in count():
+        links = checkpointed(links)
+        unfinished = measured(
+            links.groupBy("group_id")
+            .agg(F.count("*").alias("links"), F.count_if(on_frontier).alias("frontier"))
+            .where("frontier > 0 AND frontier < links")
+        )
+        is_large = F.col("links") > max_task_edges
+        small = links.join(unfinished.where(~is_large), "group_id", "left_semi")
+        yield _search_in_tasks(small).withColumn("hops", F.col("hops") + hops)
+        if unfinished.where(is_large).isEmpty():
             return
-        cards = measured(frontier.groupBy("card_id").agg(nearest))
+        large = links.join(unfinished.where(is_large), "group_id", "left_semi")
+        cards = measured(large.where(on_frontier).groupBy("card_id").agg(nearest))
+        unreached = large.where(~on_frontier).drop("source_user_id")
         reached = measured(unreached.join(cards, "card_id").groupBy("user_id").agg(nearest))
-        yield reached.withColumn("hops", F.lit(hops))
-        marked = checkpointed(unreached.join(reached, "user_id", "left"))
-        frontier = marked.where(F.col("source_user_id").isNotNull())
-        unreached = marked.where(F.col("source_user_id").isNull()).drop("source_user_id")
+        yield reached.withColumn("hops", F.lit(hops + 1))
+        links = unreached.join(reached, "user_id", "left")
 
 
 def fraud_exposure_hops(
@@ -111,26 +122,11 @@ def fraud_exposure_hops(
     Of several equally near sources the smallest is named. Users with no path to one are left out.
     """
     frauds = txns.join(verdicts.where("is_fraud"), "txn_id", "left_semi")
-    sources = measured(frauds.select("user_id").distinct())
+    sources = measured(frauds.selectExpr("user_id", "user_id AS source_user_id").distinct())
     shared = _card_uses(txns).where(F.col("first_user_id").isNotNull())
     edges = shared.select("user_id", "first_user_id")
-    links = checkpointed(
-        with_component(shared, "user_id", edges, "group_id", max_task_edges)
-        .join(sources.withColumn("is_source", F.lit(True)), "user_id", "left")
-        .select("group_id", "user_id", "card_id", holds(F.col("is_source")).alias("is_source"))
-    )
-    exposed_rings = measured(
-        links.groupBy("group_id")
-        .agg((F.count("*") > max_task_edges).alias("is_large"), F.max("is_source").alias("exposed"))
-        .where("exposed")
-    )
-    large_rings = exposed_rings.where("is_large")
-    small_rings = exposed_rings.where(~F.col("is_large"))
-    parts = [
-        sources.withColumns({"hops": F.lit(0), "source_user_id": F.col("user_id")}),
-        _search_in_tasks(links.join(small_rings, "group_id", "left_semi")),
-    ]
-    if not large_rings.isEmpty():
-        parts.extend(_search_by_joins(links.join(large_rings, "group_id", "left_semi")))
+    in_rings = with_component(shared, "user_id", edges, "group_id", max_task_edges)
+    links = in_rings.drop("first_user_id").join(sources, "user_id", "left")
+    parts = (sources.withColumn("hops", F.lit(0)), *_search(links, max_task_edges))
     found = reduce(DataFrame.unionByName, parts)
-    return found.withColumn("hops", F.col("hops").cast("int"))
+    return found.withColumn("hops", F.col("hops").cast("int")).select(*_EXPOSURE_COLUMNS)

@@ -84,10 +84,11 @@ def _with_lists(
     )
     member = F.struct(*dict.fromkeys(("ts", "txn_id", "value", *fields)))
     # Only a payment above some limit of the lookback after it can be on any list.
+    lowest_limit = F.min(F.when(F.col(OWN), F.col("card_limit")))
     candidates = F.collect_list(F.when(F.col("value") > F.col("_lowest_limit"), member))
     return (
         cards.once(slices, may_fire(cards, lookback_s, min_count))
-        .withColumn("_lowest_limit", F.min("card_limit").over(cards.seconds(0, margin_s)))
+        .withColumn("_lowest_limit", lowest_limit.over(cards.seconds(0, margin_s)))
         .withColumn("_candidates", candidates.over(cards.seconds(-margin_s, 0)))
         .where(OWN)
         .select(*txns.columns, _listed_by_this_row("_candidates").alias("members"))

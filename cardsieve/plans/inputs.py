@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.cleaning import valid_rows
+from cardsieve.session import work_folder
 from cardsieve.sources.dataset import TABLES, read_table, table_path
-from cardsieve.sources.topics import FolderTopic, batches_for, replay
+from cardsieve.sources.replay import Pace, replay
+from cardsieve.sources.topics import FolderTopic
+from cardsieve.streaming.run import StreamRun
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +25,20 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_rows(archive(spark, data_dir))
 
 
-def in_any_order(spark: SparkSession, data_dir: str, table: str) -> FolderTopic:
-    """A table's own files as a topic, for jobs to which the order of rows makes no difference."""
-    return FolderTopic(spark, table_path(data_dir, table), TABLES[table])
-
-
-def in_arrival_order(spark: SparkSession, data_dir: str, table: str, work: str) -> FolderTopic:
-    """A topic below ``work`` that replays a table as it arrived."""
-    batches = batches_for(spark, table_path(data_dir, table))
-    return replay(read_table(spark, data_dir, table), f"{work}/{table}", batches)
+@contextmanager
+def streaming(
+    spark: SparkSession, data_dir: str, table: str, in_order: bool = True
+) -> Iterator[tuple[StreamRun, FolderTopic, str]]:
+    """A run, a topic that plays ``table``, and a new folder. The block waits for the table's end.
+
+    Args:
+        in_order: Whether to play rows as they arrived. If not, the table's own files are read.
+    """
+    work, path = work_folder(spark, f"streamed-{table}"), table_path(data_dir, table)
+    pace = Pace.for_table(spark, path)
+    if in_order:
+        source = replay(read_table(spark, data_dir, table), f"{work}/topic", pace)
+    else:
+        source = FolderTopic(spark, path, TABLES[table])
+    with StreamRun(spark, f"{work}/checkpoint", partitions=pace.state_partitions(spark)) as run:
+        yield run, source, work

@@ -9,22 +9,18 @@ from cardsieve.jobs.detector import hand_over_locations, start_detector
 from cardsieve.jobs.health import record_health
 from cardsieve.operators.locations import last_locations
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.inputs import archive, in_any_order, in_arrival_order, transactions
+from cardsieve.plans.inputs import archive, streaming, transactions
 from cardsieve.schema import ALERT_FIELDS
-from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table
 from cardsieve.sources.location_store import load_locations, open_location_store, unpack_locations
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
-from cardsieve.streaming.run import StreamRun
 
 
 def stream_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: transaction messages in, the rules in series, alert messages out."""
-    work = work_folder(spark, "cascade")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    sink = FolderTopic(spark, f"{work}/alerts")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
+        sink = FolderTopic(spark, f"{work}/alerts")
         start_detector(run, source, sink, f"{work}/set-aside", mode="cascade")
     return accepted_alerts(decode_alerts(sink.read())).select(*ALERT_FIELDS)
 
@@ -36,10 +32,8 @@ WITH {sql.TIMELY_MESSAGES} SELECT {sql.PAYMENT}, anomaly, ts FROM {sql.cascade("
 
 def stream_all_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector with the rules side by side: one alert per message and rule."""
-    work = work_folder(spark, "all-rules")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    sink = FolderTopic(spark, f"{work}/alerts")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
+        sink = FolderTopic(spark, f"{work}/alerts")
         journal = start_detector(
             run, source, sink, f"{work}/set-aside", mode="all", journal=f"{work}/journal"
         )
@@ -54,9 +48,7 @@ SELECT txn_id AS msg_id, {sql.PAYMENT}, anomaly, ts FROM {sql.alerts("txns")}
 
 def hand_over_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector, then save the last locations in its state to a location store."""
-    work = work_folder(spark, "hand-over")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
         start_detector(run, source, FolderTopic(spark, f"{work}/alerts"), f"{work}/set-aside")
     store = open_location_store(spark, f"{work}/store")
     hand_over_locations(f"{work}/checkpoint", store, f"{work}/unreadable")
@@ -82,10 +74,8 @@ journeys AS (
 
 def stream_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live travel rule on the transaction topic, picking up where the archive ends."""
-    work = work_folder(spark, "travel")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
     saved = last_locations(transactions(spark, data_dir))
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
         alerts = live_rules.watch_travel(
             run, source, f"{work}/alerts", f"{work}/set-aside", saved=saved
         )
@@ -106,10 +96,9 @@ FROM journeys WHERE speed_kmh > 900
 
 def resume_travel_from_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live travel rule on the archive, picking up from a saved last-location store."""
-    work = work_folder(spark, "resume-travel")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    saved = load_locations(read_table(spark, data_dir, "saved_locations"), f"{work}/unreadable")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    entries = read_table(spark, data_dir, "saved_locations")
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
+        saved = load_locations(entries, f"{work}/unreadable")
         alerts = live_rules.watch_travel(
             run, source, f"{work}/alerts", f"{work}/set-aside", saved=saved
         )
@@ -125,9 +114,7 @@ SELECT *, 'High speed detected' AS anomaly FROM journeys WHERE speed_kmh > 900
 
 def stream_frequent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live frequency rule, which reports a minute when it closes."""
-    work = work_folder(spark, "frequency")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
         alerts = live_rules.watch_frequency(run, source, f"{work}/alerts", f"{work}/set-aside")
     return alerts.read()
 
@@ -141,9 +128,7 @@ FROM {sql.too_frequent("txns")}
 
 def stream_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live limit rule, which holds only the last few minutes of payments."""
-    work = work_folder(spark, "limits")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
         alerts = live_rules.watch_limits(run, source, f"{work}/alerts", f"{work}/set-aside")
     return alerts.read()
 
@@ -157,9 +142,7 @@ FROM {sql.breaches("txns")}
 
 def stream_limit_breaches_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live limit rule without repeats: each flagged payment is reported once."""
-    work = work_folder(spark, "limits-once")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
         alerts = live_rules.watch_limits(
             run, source, f"{work}/alerts", f"{work}/set-aside", per_trigger=False
         )
@@ -175,18 +158,14 @@ FROM {sql.breaches("txns")}
 
 def stream_last_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of last locations, kept current while the archive streams in."""
-    work = work_folder(spark, "last-locations")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
         locations = monitoring.track_last_locations(run, source, f"{work}/locations")
     return locations.read()
 
 
 def stream_minute_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live totals for each minute of the feed."""
-    work = work_folder(spark, "traffic")
-    source = in_arrival_order(spark, data_dir, "card_txns", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "card_txns") as (run, source, work):
         minutes = monitoring.watch_traffic(run, source, f"{work}/minutes", f"{work}/set-aside")
     return minutes.read()
 
@@ -202,9 +181,8 @@ FROM txns GROUP BY ALL
 
 def stream_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live payments whose card, user or limit the registry does not bear out."""
-    work, source = work_folder(spark, "registry"), in_any_order(spark, data_dir, "txn_messages")
     cards = read_table(spark, data_dir, "cards")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages", in_order=False) as (run, source, work):
         findings = monitoring.check_registry(run, source, f"{work}/findings", cards)
     return findings.read().withColumnRenamed("txn_id", "msg_id")
 
@@ -221,9 +199,7 @@ WHERE reason IS NULL AND problem IS NOT NULL
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live topic's payments without their resends, which would inflate two of the rules."""
-    work = work_folder(spark, "resends")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
         payments = ingestion.drop_resends(run, source, f"{work}/payments", f"{work}/set-aside")
     return payments.read()
 
@@ -233,9 +209,7 @@ DISTINCT_PAYMENTS_SQL = f"WITH {sql.TIMELY_MESSAGES} SELECT DISTINCT {sql.PAYMEN
 
 def stream_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts worth a notice: no user gets two within ten minutes."""
-    work = work_folder(spark, "notices")
-    source = in_arrival_order(spark, data_dir, "alert_messages", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "alert_messages") as (run, source, work):
         notices = monitoring.send_notices(run, source, f"{work}/notices")
     return notices.read()
 
@@ -255,9 +229,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, arrived_at ORDER BY msg_id) = 1
 
 def stream_alert_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live figures on the alert topic for each hour and label."""
-    work = work_folder(spark, "alert-volume")
-    source = in_arrival_order(spark, data_dir, "alert_messages", work)
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "alert_messages") as (run, source, work):
         hours = monitoring.watch_alert_volume(run, source, f"{work}/hours")
     return hours.read()
 
@@ -273,10 +245,8 @@ FROM received GROUP BY ALL
 
 def stream_detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput, backlog, latency and losses of the live detector, batch by batch."""
-    work = work_folder(spark, "health")
-    source = in_arrival_order(spark, data_dir, "txn_messages", work)
-    sink = FolderTopic(spark, f"{work}/alerts")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
+        sink = FolderTopic(spark, f"{work}/alerts")
         start_detector(run, source, sink, f"{work}/set-aside")
         health = record_health(run, source, sink, f"{work}/health")
     return health.read()
@@ -284,14 +254,13 @@ def stream_detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for every timely message, from a model trained on the archive."""
-    work = work_folder(spark, "scoring")
     users, verdicts = (read_table(spark, data_dir, name) for name in ("card_users", "txn_reviews"))
     signals = scoring.history_signals(archive(spark, data_dir), users)
-    scoring.train_and_save(signals, verdicts, f"{work}/model")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages") as (run, source, work):
+        scoring.train_and_save(signals, verdicts, f"{work}/model")
         scores = scoring.score_live(
             run,
-            in_arrival_order(spark, data_dir, "txn_messages", work),
+            source,
             FolderTopic(spark, f"{work}/alerts"),
             f"{work}/scores",
             f"{work}/set-aside",

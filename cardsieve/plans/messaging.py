@@ -11,19 +11,18 @@ from cardsieve.jobs.detector import publish_history_alerts
 from cardsieve.jobs.rehearsal import rehearse
 from cardsieve.operators.casework import distinct_alerts
 from cardsieve.plans import shared_sql as sql
-from cardsieve.plans.inputs import archive, in_any_order
+from cardsieve.plans.inputs import archive, streaming
 from cardsieve.schema import ALERT_FIELDS, PAYMENT_FIELDS
 from cardsieve.session import work_folder
 from cardsieve.sources.dataset import read_table, table_path
-from cardsieve.sources.topics import FolderTopic, batches_for
+from cardsieve.sources.replay import Pace
+from cardsieve.sources.topics import FolderTopic
 from cardsieve.sources.wire import decode_alerts, decode_transactions
-from cardsieve.streaming.run import StreamRun
 
 
 def ingest_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction topic into a typed history table."""
-    work, source = work_folder(spark, "ingest"), in_any_order(spark, data_dir, "txn_messages")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "txn_messages", in_order=False) as (run, source, work):
         history = ingestion.ingest_messages(run, source, f"{work}/history", f"{work}/quarantine")
     return history.read()
 
@@ -48,8 +47,7 @@ WHERE reason IS NOT NULL
 
 def receive_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic, from its start, into a typed alert table."""
-    work, source = work_folder(spark, "receive"), in_any_order(spark, data_dir, "alert_messages")
-    with StreamRun(spark, f"{work}/checkpoint") as run:
+    with streaming(spark, data_dir, "alert_messages", in_order=False) as (run, source, work):
         alerts = ingestion.receive_alerts(run, source, f"{work}/alerts", f"{work}/quarantine")
     return alerts.read()
 
@@ -93,8 +91,8 @@ WITH {sql.TXNS} SELECT {sql.PAYMENT}, anomaly, ts FROM {sql.cascade("txns")}
 
 def publish_detect_receive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play the archive through publisher, live cascade and receiver, and count what arrives."""
-    batches = batches_for(spark, table_path(data_dir, "card_txns"))
-    received = rehearse(archive(spark, data_dir), work_folder(spark, "rehearsal"), batches)
+    pace = Pace.for_table(spark, table_path(data_dir, "card_txns"))
+    received = rehearse(archive(spark, data_dir), work_folder(spark, "rehearsal"), pace)
     return distinct_alerts(received.read()).select(*ALERT_FIELDS, "copies")
 
 

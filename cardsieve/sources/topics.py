@@ -8,7 +8,6 @@ release the last ones.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -20,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.schema import MESSAGES
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable
 
-END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+END_OF_TIME = datetime.max.replace(tzinfo=timezone.utc)
 
-_BYTES_PER_TASK = 64 * 2**20
+BYTES_PER_TASK = 64 * 2**20
 
 
 class Topic(Protocol):
@@ -74,7 +72,7 @@ class FolderTopic(AppendTable):
         if self.files_per_batch:
             pace = {"maxFilesPerTrigger": self.files_per_batch}
         else:
-            pace = {"maxBytesPerTrigger": _cores(self.spark) * _BYTES_PER_TASK}
+            pace = {"maxBytesPerTrigger": _cores(self.spark) * BYTES_PER_TASK}
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, **pace).parquet(self.folder.path)
 
@@ -105,25 +103,6 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def batches_for(spark: SparkSession, path: str) -> int:
-    """In how many micro-batches to replay the table at ``path``, so that each fits the cluster."""
-    return max(2, math.ceil(Folder(spark, path).size_bytes() / _cores(spark) / _BYTES_PER_TASK))
-
-
-def replay_topic(
-    spark: SparkSession, path: str, schema: StructType | str = MESSAGES
-) -> FolderTopic:
-    """A topic that hands a stream one file per core in each micro-batch."""
-    return FolderTopic(spark, path, schema, files_per_batch=_cores(spark))
-
-
-def replay(rows: DataFrame, path: str, batches: int) -> FolderTopic:
-    """A closed topic from which a live job gets recorded ``rows`` as they once arrived."""
-    topic = replay_topic(rows.sparkSession, path, rows.schema.toNullable())
-    topic.publish_history(rows, "replay", files=batches * topic.files_per_batch)
-    return topic
-
-
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Headers written by ``to_kafka_records`` keep id and arrival."""
 

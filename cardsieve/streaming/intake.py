@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.cleaning import MAX_DELAY_S, invalid_reason, untimely_reason
 from cardsieve.schema import ALERT_FIELDS, TRANSACTION_COLUMNS
+from cardsieve.sources.topics import END_OF_TIME
 from cardsieve.sources.wire import decode_alerts, decode_transactions
 
 # The name under which a query's progress reports what its intake saw in each batch.
@@ -32,6 +33,12 @@ def with_event_time(stream: DataFrame, delay_s: int = MAX_DELAY_S, clock: str =
     return stream.withWatermark(clock, f"{delay_s} seconds")
 
 
+def _heartbeat_time() -> Column:
+    """A heartbeat's clock. The closing one must also end the windows of the calendar's last day."""
+    clock = F.col("arrived_at")
+    return F.when(clock < END_OF_TIME, clock).otherwise(clock + F.expr("INTERVAL 10 YEARS"))
+
+
 def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S, slack_s: int = 0) -> Intake:
     """Screen a stream of transaction messages, or of typed transactions.
 
@@ -55,7 +62,7 @@ def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S, slack_s: int = 0)
     ).withColumn("reason", F.coalesce("reason", untimely))
     payments = (
         screened.where(~is_bad | is_heartbeat)
-        .withColumn("ts", F.when(is_heartbeat, F.col("arrived_at")).otherwise(F.col("ts")))
+        .withColumn("ts", F.when(is_heartbeat, _heartbeat_time()).otherwise(F.col("ts")))
         .select(*TRANSACTION_COLUMNS)
     )
     set_aside = screened.where(is_bad & ~is_heartbeat).select(*stream.columns, "reason")

@@ -52,6 +52,7 @@ class StreamRun:
             hold now, and ends.
         slack_s: By how much a topic may be read out of its arrival order, as when one Kafka
             partition trails the others. Windows stay open that much longer.
+        partitions: Over how many tasks state is spread. The first run of a checkpoint decides.
 
     Attributes:
         queries: The started queries by name.
@@ -64,11 +65,13 @@ class StreamRun:
         checkpoint: str,
         interval_s: float | None = None,
         slack_s: int = 0,
+        partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
         self.interval_s = interval_s
         self.slack_s = slack_s
+        self.partitions = partitions or _state_partitions(spark)
         self.queries: dict[str, StreamingQuery] = {}
         self.set_aside: Counter[str] = Counter()
 
@@ -116,8 +119,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_s} seconds")
-        partitions = _state_partitions(self.spark)
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": self.partitions}
         # A query keeps the settings that it starts with, so the session can have its own back.
         with using_settings(self.spark, settings):
             self.queries[name] = writer.start(checkpointLocation=(self.checkpoint / name).path)
@@ -149,16 +151,16 @@ class StreamRun:
         Args:
             pass_on: Gets each stored load and its name, at least once.
         """
-        table = AppendTable(self.spark, path, flow.result_schema())
 
         def write(rows: DataFrame, load: str) -> bool:
+            table = AppendTable(self.spark, path, rows.schema)
             added = table.append(rows, load)
             if pass_on is not None:
                 pass_on(table.read(load), load)
             return added
 
         self.start(name, flow, write)
-        return table
+        return AppendTable(self.spark, path, flow.result_schema())
 
     def quarantine(self, name: str, rejects: DataFrame, path: str) -> AppendTable:
         """Append a stream of rows with a ``reason`` to a table, and report their numbers."""

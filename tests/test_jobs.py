@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timezone
 from statistics import mean
 
 import pytest
@@ -16,6 +16,7 @@ from cardsieve.plans import messaging
 from cardsieve.plans.inputs import transactions
 from cardsieve.rules import LIMIT, TRAVEL, Thresholds
 from cardsieve.sources.location_store import open_location_store
+from cardsieve.sources.replay import Pace
 from cardsieve.sources.topics import FolderTopic
 from tests import brute_force
 from tests.awkward_feed import bursts, with_faults
@@ -23,6 +24,10 @@ from tests.support import assert_same_rows, at, frame, ids, km, message, records
 
 DAY = 86_400
 
+# What broken senders put in place of a time.
+FIRST_SECOND = datetime(1, 1, 1, tzinfo=timezone.utc)
+LAST_SECOND = datetime(9999, 12, 31, 23, 59, 59, tzinfo=timezone.utc)
+
 
 @pytest.fixture
 def path(tmp_path):
@@ -86,6 +91,15 @@ def test_a_backfill_sees_past_its_edges_and_replaces_only_its_days(spark, path):
         alert_tables.backfill_alerts(archive, table, third, second)
 
 
+def test_late_rows_at_the_ends_of_the_calendar(spark, path):
+    times = (FIRST_SECOND, FIRST_SECOND, at(0), LAST_SECOND, LAST_SECOND)
+    rows = [txn(n, 0, lon=10 * n)._replace(ts=ts) for n, ts in enumerate(times)]
+    table = alert_tables.open_alert_table(spark, path("alerts"))
+    for action in ("inserted", "kept"):
+        merged = alert_tables.merge_late_rows(frame(spark, rows), table)
+        assert dict(tuples(merged, "txn_id", "merge_action")) == {1: action, 4: action}
+
+
 def test_late_rows_add_and_remove_alerts_on_the_days_they_reach(spark, path):
     rows = [
         *(txn(1, DAY - 100), txn(2, DAY - 50, lon=90, lag=500), txn(3, DAY + 9_000, lon=90)),
@@ -187,5 +201,11 @@ def test_republishing_reports_the_rows_left_out(spark, path):
 def test_a_rehearsal_that_is_run_again_receives_nothing_new(spark, path):
     archive = frame(spark, [txn(n, 10 * n, lon=10 * (n % 2)) for n in range(5)])
     for _ in range(2):
-        received = rehearse(archive, path("rehearsal"), batches=1)
+        received = rehearse(archive, path("rehearsal"), Pace(batches=1, tasks=2))
         assert ids(received.read(), "ts") == [at(s) for s in (10, 10, 20, 20, 30, 30, 40)]
+
+
+def test_a_rehearsal_reaches_the_last_second_of_the_calendar(spark, path):
+    rows = [txn(n, 0, lon=10 * (n % 2))._replace(ts=LAST_SECOND) for n in range(5)]
+    received = rehearse(frame(spark, rows), path("rehearsal"), Pace(batches=1, tasks=2))
+    assert ids(received.read(), "ts") == [LAST_SECOND] * 7

@@ -19,7 +19,8 @@ from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.inputs import archive, transactions
 from cardsieve.session import using_settings
 from cardsieve.sources.dataset import read_table
-from cardsieve.sources.topics import FolderTopic, replay
+from cardsieve.sources.replay import Pace, replay
+from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.run import StreamRun
 from tests.awkward_feed import bursts
 from tests.brute_force import in_order
@@ -93,7 +94,7 @@ def test_scores_exist_before_there_is_much_to_learn_from(spark, users, tmp_path,
 
 def test_live_scores_equal_those_over_history(spark, users, backtest, tmp_path):
     rows = frame(spark, bursts(seed=15, lags=(0, 1, 30, 59)))
-    source = replay(rows, f"{tmp_path}/source", batches=2)
+    source = replay(rows, f"{tmp_path}/source", Pace(batches=2, tasks=8))
     sink = FolderTopic(spark, f"{tmp_path}/sink")
     settings = {"model_path": backtest[0], "users": users, "min_score": 0.3}
     with StreamRun(spark, f"{tmp_path}/checkpoint") as run:

@@ -12,7 +12,8 @@ from cardsieve.jobs.health import detector_health
 from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.rules import LIMIT, Thresholds
 from cardsieve.session import using_settings
-from cardsieve.sources.topics import END_OF_TIME, FolderTopic, heartbeat, replay
+from cardsieve.sources.replay import Pace, replay
+from cardsieve.sources.topics import END_OF_TIME, FolderTopic, heartbeat
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.run import StreamRun
 from tests import brute_force
@@ -237,7 +238,7 @@ def test_alert_volume_across_restarts_and_heartbeats(feed):
 
 def test_health_accounts_for_every_message_and_alert(spark, tmp_path, feed):
     messages = frame(spark, [*map(message, ROWS), (9_999, at(0), "{")], schema.MESSAGES)
-    feed.source = replay(messages, str(tmp_path / "replay"), batches=2)
+    feed.source = replay(messages, str(tmp_path / "replay"), Pace(batches=2, tasks=8))
     feed.run(start_detector, feed.sink, feed.quarantine)
     health = detector_health(feed.last_run.queries[DETECTOR], feed.source, feed.sink)
     batches = records(health.orderBy("batch_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import schema
 from cardsieve.sources import topics
+from cardsieve.sources.replay import Pace, replay
 from tests.awkward_feed import bursts
 from tests.support import at, frame, tuples
 
@@ -18,7 +19,7 @@ def read_arrivals(path):
 def test_a_replay_is_in_arrival_order_by_file_time_and_ends_with_a_heartbeat(spark, tmp_path):
     rows = bursts(seed=7)
     for _ in range(2):
-        topics.replay(frame(spark, rows), str(tmp_path), batches=3)
+        replay(frame(spark, rows), str(tmp_path), Pace(batches=3, tasks=8))
     files = sorted(Path(tmp_path).rglob("part-*.parquet"), key=lambda path: path.stat().st_mtime_ns)
     arrivals = [sorted(read_arrivals(path)) for path in files]
     replayed = [time for times in arrivals for time in times]
