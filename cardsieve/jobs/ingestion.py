@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.sources.topics import Topic
@@ -18,18 +21,36 @@ from cardsieve.streaming.run import StreamRun
 from cardsieve.streaming.windows import Flow
 
 
+def _sort_out(
+    run: StreamRun,
+    name: str,
+    decoded: DataFrame,
+    accepted: Callable[[DataFrame], DataFrame],
+    target: str,
+    quarantine: str,
+) -> AppendTable:
+    """Fill both tables from one query, so that each message is decoded once."""
+    keep, reject = run.appender(target), run.quarantiner(quarantine)
+
+    def write(batch: DataFrame, load: str) -> bool:
+        reject(rejected_messages(batch), load)
+        return keep(accepted(batch), load)
+
+    bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    run.start(name, Flow(decoded.withColumn("payload", bad_payload), rereads=True), write)
+    return AppendTable(run.spark, target, accepted(decoded).schema)
+
+
 def ingest_messages(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:
     """Append every usable transaction message, however late, to the history table ``target``."""
     decoded = decode_transactions(source.read_stream())
-    run.quarantine("bad-messages", rejected_messages(decoded), quarantine)
-    return run.append("history", Flow(accepted_transactions(decoded)), target)
+    return _sort_out(run, "history", decoded, accepted_transactions, target, quarantine)
 
 
 def receive_alerts(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:
     """Append every usable alert message, from the topic's start, to the table ``target``."""
     decoded = decode_alerts(source.read_stream())
-    run.quarantine("bad-alerts", rejected_messages(decoded), quarantine)
-    return run.append("receiver", Flow(accepted_alerts(decoded)), target)
+    return _sort_out(run, "receiver", decoded, accepted_alerts, target, quarantine)
 
 
 def drop_resends(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:

@@ -46,18 +46,21 @@ class Throttle(UserStateProcessor):
 def alert_notices(alerts: DataFrame, quiet_s: int = QUIET_S) -> DataFrame:
     """The alerts that arrive at least ``quiet_s`` after their user's previous notice.
 
-    Suppressed alerts do not extend the wait. Alerts are sorted into one bundle per user and second
-    first, in parallel, so a user's state sees one row per second and searches it by bisection.
+    Suppressed alerts do not extend the wait. Only a user's first alert of each instant can be a
+    notice. Those are sorted into one bundle per second, in parallel, so the clock's resolution
+    bounds a bundle, and the user's state searches it by bisection.
 
     Args:
         alerts: A stream from ``intake.alerts_by_arrival``.
     """
-    held = F.collect_list(F.when(F.col("msg_id").isNotNull(), F.struct(*_DETAILS)))
+    first = F.min(F.when(F.col("msg_id").isNotNull(), F.struct(*_DETAILS)))
     bundles = (
         alerts.withColumn("arrived_us", F.unix_micros("arrived_at"))
-        .groupBy(F.window("arrived_at", "1 second"), "user_id")
-        .agg(F.sort_array(held).alias("alerts"))
-        .where(F.size("alerts") > 0)
+        .groupBy(F.window("arrived_at", "1 second"), "user_id", "arrived_us")
+        .agg(first.alias("alert"))
+        .where(F.col("alert").isNotNull())
+        .groupBy("window", "user_id")
+        .agg(F.sort_array(F.collect_list("alert")).alias("alerts"))
         .select(
             user_block().alias("block"),
             "user_id",

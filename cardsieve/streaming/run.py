@@ -22,6 +22,7 @@ from cardsieve.streaming.windows import Flow, LiveRows
 
 log = logging.getLogger(__name__)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +33,7 @@ _STATE_SETTINGS = {
 # Takes a micro-batch's results and a name for them that a retry repeats. Returns false if it left
 # them unread, because it had stored a load of that name before.
 BatchWriter = Callable[[DataFrame, str], bool]
+LoadHandler = Callable[[DataFrame, str], object]
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -127,26 +129,27 @@ class StreamRun:
     def start(self, name: str, flow: Flow, write: BatchWriter, mode: str = "append") -> None:
         """Hand the results of every micro-batch of ``flow`` to ``write``."""
 
+        def store(batch: DataFrame, load: str) -> None:
+            if flow.rereads and batch.count() == 0:
+                return
+            if not write(flow.finish(batch), load):
+                # State is saved only when the batch is computed, even if nobody needs it.
+                batch.write.format("noop").mode("append").save()
+
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch) if flow.rereads else nullcontext():
-                if flow.rereads and batch.count() == 0:
-                    return
-                if not write(flow.finish(batch), f"{query_id}-{batch_id:010d}"):
-                    # State is saved only when the batch is computed, even if nobody needs it.
-                    batch.write.format("noop").mode("append").save()
+            # Spark plans a stream without adaptive execution. The joins on its batches need it.
+            with (
+                using_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}),
+                cached(batch) if flow.rereads else nullcontext(),
+            ):
+                store(batch, f"{query_id}-{batch_id:010d}")
 
         writer = flow.stream.writeStream.outputMode(mode)
         self._launch(name, writer.foreachBatch(handle))
 
-    def append(
-        self,
-        name: str,
-        flow: Flow,
-        path: str,
-        pass_on: Callable[[DataFrame, str], object] | None = None,
-    ) -> AppendTable:
-        """Append the results of ``flow``, exactly once, to the table at ``path``.
+    def appender(self, path: str, pass_on: LoadHandler | None = None) -> BatchWriter:
+        """A writer that appends each batch, exactly once, to the table at ``path``.
 
         Args:
             pass_on: Gets each stored load and its name, at least once.
@@ -159,25 +162,31 @@ class StreamRun:
                 pass_on(table.read(load), load)
             return added
 
-        self.start(name, flow, write)
-        return AppendTable(self.spark, path, flow.result_schema())
+        return write
 
-    def quarantine(self, name: str, rejects: DataFrame, path: str) -> AppendTable:
-        """Append a stream of rows with a ``reason`` to a table, and report their numbers."""
+    def quarantiner(self, path: str) -> BatchWriter:
+        """An ``appender`` for rows with a ``reason``, which also reports their numbers."""
 
         def report(rows: DataFrame, load: str) -> None:
             if counts := dict(rows.groupBy("reason").count().collect()):
                 log.info("set aside in %s, load %s: %s", path, load, counts)
                 self.set_aside.update(counts)
 
-        return self.append(name, Flow(rejects), path, pass_on=report)
+        return self.appender(path, pass_on=report)
+
+    def append(
+        self, name: str, flow: Flow, path: str, pass_on: LoadHandler | None = None
+    ) -> AppendTable:
+        """Start ``flow`` with an ``appender``, and return the table that it fills."""
+        self.start(name, flow, self.appender(path, pass_on))
+        return AppendTable(self.spark, path, flow.result_schema())
 
     def timely_payments(
         self, source: Topic, quarantine: str, max_delay_s: int = MAX_DELAY_S
     ) -> LiveRows:
         """The screened stream of a transaction topic. What it sets aside goes to ``quarantine``."""
         intake = screen(source.read_stream(), max_delay_s, self.slack_s)
-        self.quarantine("set-aside", intake.set_aside, quarantine)
+        self.start("set-aside", Flow(intake.set_aside), self.quarantiner(quarantine))
         return LiveRows(intake.payments)
 
     def arriving_alerts(self, source: Topic) -> DataFrame:

@@ -43,6 +43,8 @@ class UserStateProcessor(StatefulProcessor):
 
 def read_user_state(spark: SparkSession, query_checkpoint: str) -> DataFrame:
     """What a query's ``UserStateProcessor`` remembered after its last batch, one row per user."""
+    # Reading state needs Spark's state coordinator, which starts with the manager of streams.
+    _ = spark.streams
     operators = spark.read.format("state-metadata").load(query_checkpoint)
     processor = operators.where(F.col("operatorName").startswith("transformWithState")).first()
     if processor is None:

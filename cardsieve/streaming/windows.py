@@ -27,7 +27,7 @@ class Flow(NamedTuple):
     """A stream, and the table operator that turns each of its micro-batches into results.
 
     Attributes:
-        rereads: Whether ``finish`` reads a micro-batch more than once, so that it must be cached.
+        rereads: Whether a micro-batch is read more than once, so that it must be cached.
     """
 
     stream: DataFrame

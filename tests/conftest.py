@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from cardsieve.sources.dataset import TABLES, table_path
 from tests.awkward_feed import write_awkward_dataset
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,7 +22,11 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        # Many short queries gain more from reused code than from the optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

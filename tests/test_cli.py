@@ -1,5 +1,9 @@
 """The command line, from made-up data to received alerts."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from cardsieve import schema
@@ -90,6 +94,15 @@ def test_a_command_stores_its_result(spark, tmp_path, command, inputs, line):
     assert spark.read.parquet(f"{tmp_path}/out").count() == ROWS_STORED[line]
 
 
+def test_hand_over_in_a_process_that_has_never_streamed(spark, tmp_path, command, inputs):
+    command(f"detect --source {inputs}/feed --sink @alerts --quarantine @bad --checkpoint @state")
+    line = "hand-over --checkpoint @state --target @store --quarantine @unreadable"
+    arguments = line.replace("@", f"{tmp_path}/").split()
+    project = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "cardsieve", *arguments], cwd=project, check=True)
+    assert ids(spark.read.parquet(f"{tmp_path}/store"), "packed") == ["0.0,0.0,2024-03-01 00:00:40"]
+
+
 def test_train_and_score(spark, tmp_path, command, inputs):
     model = f"--users {inputs}/users --model @model"
     command(f"train --archive {inputs}/txns --verdicts {inputs}/verdicts {model}")
