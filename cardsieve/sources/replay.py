@@ -6,6 +6,7 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.topics import BYTES_PER_TASK, FolderTopic
@@ -33,7 +34,8 @@ class Pace(NamedTuple):
 
 
 def replay(rows: DataFrame, path: str, pace: Pace) -> FolderTopic:
-    """A closed topic from which a live job gets recorded ``rows`` as they once arrived."""
+    """A closed topic from which a live job gets the ``rows`` of stored files as they arrived."""
     topic = FolderTopic(rows.sparkSession, path, rows.schema.toNullable(), pace.tasks)
-    topic.publish_history(rows, "replay", files=pace.batches * pace.tasks)
+    numbered = rows.withColumn("_position", F.monotonically_increasing_id())
+    topic.publish_history(numbered, "replay", pace.batches * pace.tasks, copy_id="_position")
     return topic

@@ -80,21 +80,22 @@ class FolderTopic(AppendTable):
         """Add ``messages`` all at once, and exactly once per ``load``."""
         return self.append(messages, load)
 
-    def publish_history(self, rows: DataFrame, load: str, files: int, close: bool = True) -> bool:
-        """Like ``publish``, for rows that span a long time: streams get them in arrival order.
+    def publish_history(
+        self, rows: DataFrame, load: str, files: int, copy_id: str | None = None
+    ) -> bool:
+        """Publish rows so that streams get them in arrival order, and close the topic.
 
         Args:
             files: Into how many consecutive stretches of time to cut the rows.
-            close: Whether to end with the heartbeat that closes the topic.
+            copy_id: A column of ``rows`` that tells copies apart, so that they can span files.
         """
         if self.has_load(load):
             return False
-        rows = rows.select(*self.schema.names)
-        if close:
-            rows = rows.union(heartbeat(self.spark, END_OF_TIME, self.schema))
+        closing = heartbeat(self.spark, END_OF_TIME, self.schema)
+        order = ["arrived_at", self.schema.names[0], *([copy_id] if copy_id else [])]
+        rows = rows.unionByName(closing, allowMissingColumns=True).repartitionByRange(files, *order)
         with self.loading(load) as draft:
-            in_order = rows.repartitionByRange(files, "arrived_at", self.schema.names[0])
-            in_order.write.parquet(draft.path)
+            rows.select(*self.schema.names).write.parquet(draft.path)
             draft.date_in_name_order("part-")
         return True
 

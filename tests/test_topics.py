@@ -9,7 +9,7 @@ from cardsieve import schema
 from cardsieve.sources import topics
 from cardsieve.sources.replay import Pace, replay
 from tests.awkward_feed import bursts
-from tests.support import at, frame, tuples
+from tests.support import at, frame, tuples, txn
 
 
 def read_arrivals(path):
@@ -28,6 +28,12 @@ def test_a_replay_is_in_arrival_order_by_file_time_and_ends_with_a_heartbeat(spa
     assert replayed == sorted(replayed)
 
 
+def test_a_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
+    rows = [txn(n, n) for n in range(800)] + [txn(400, 400)] * 800
+    replay(frame(spark, rows), str(tmp_path), Pace(batches=2, tasks=4))
+    assert max(len(read_arrivals(path)) for path in tmp_path.rglob("part-*.parquet")) < 400
+
+
 def test_addresses(spark):
     kafka = topics.open_topic(spark, "kafka://one:9092,two:9092/Anomaly?startingOffsets=latest")
     assert kafka.reader_options() == {
