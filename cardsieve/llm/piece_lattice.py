@@ -16,6 +16,10 @@ from cardsieve.llm.arrays import bounds_of, packed, places_of, runs_of, scramble
 SPACE_MARK = "▁"
 
 
+def _continues_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) == 0x80
+
+
 @dataclass(frozen=True)
 class PieceTrie:
     """A byte trie. The child of a node for a byte is ``children[base[node] + byte]``."""
@@ -97,7 +101,7 @@ class Vocabulary:
         log_probabilities = np.full(len(ids), scores.min())
         log_probabilities[ordinary] = scores
 
-        is_inside_piece = np.zeros(2**16, bool)
+        is_inside_piece = _continues_character(np.arange(2**16))
         is_inside_piece[[256 * a + b for piece in pieces for a, b in pairwise(piece)]] = True
         spellings = [spelled.get(number, b"") for number in ids]
         return cls(spellings, log_probabilities, byte_ids, PieceTrie.of(pieces), is_inside_piece)
@@ -120,7 +124,7 @@ class _Lattice:
 def _edges(vocabulary: Vocabulary, data: np.ndarray, room: np.ndarray) -> list[np.ndarray]:
     """Starts, ids and lengths of all pieces, and of the bytes of characters that are no piece."""
     by_length = vocabulary.trie.matches(data, room)
-    characters = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+    characters = np.cumsum(~_continues_character(data), dtype=np.int32)
     is_piece = np.zeros(characters[-1] + 1, bool)
     for last, (starts, _) in enumerate(by_length[:4]):
         is_piece[characters[starts[characters[starts] == characters[starts + last]]]] = True
