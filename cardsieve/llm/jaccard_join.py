@@ -40,7 +40,7 @@ from cardsieve.llm.ngram_tables import (
     join_counts,
 )
 from cardsieve.llm.prefix_tree import link_sets
-from cardsieve.llm.rows import one_row_per_id, shuffle_partitions, unwrapped, wrapped
+from cardsieve.llm.rows import one_row_per_id, shuffle_partitions, unwrapped, with_findings
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold
 from cardsieve.llm.union_find import find_roots, with_root
@@ -217,4 +217,4 @@ def drop_near_duplicates(
     docs = one_row_per_id(docs)
     groups = _groups(docs, shingle_words, exact_threshold(threshold), BLOCK_SETS)
     later = groups.where("doc_id != component_id").select("doc_id")
-    return unwrapped(wrapped(docs, doc_id=F.col("doc_id")).join(later, "doc_id", "left_anti"))
+    return unwrapped(with_findings(docs, later, "left_anti"))

@@ -26,6 +26,14 @@ def unwrapped(df: DataFrame, **results: Column) -> DataFrame:
     return df.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """The wrapped ``docs``, joined by ``doc_id`` with at most one narrow row each.
+
+    A hash join spares sorting the texts.
+    """
+    return wrapped(docs, doc_id=F.col("doc_id")).join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def with_computed(
     df: DataFrame, inputs: Sequence[Column], results: str, compute: Callable[..., list[pa.Array]]
 ) -> DataFrame:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from cardsieve.llm.arrays import bounds_of, in_pieces, owners_of, runs_of
-from cardsieve.llm.rows import identified_texts, one_row_per_id, unwrapped, with_computed, wrapped
+from cardsieve.llm.rows import (
+    identified_texts,
+    one_row_per_id,
+    unwrapped,
+    with_computed,
+    with_findings,
+)
 from cardsieve.llm.scratch import Scratch, kept
 
 # A sentence ends at a stop before white space, at a full-width stop, or at a line break.
@@ -131,7 +137,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     than a span and rows without an id pass unchanged. Rows that share an id become one.
     """
     docs = one_row_per_id(docs)
-    rows = wrapped(docs, doc_id=F.col("doc_id")).join(repeated_spans(docs, shape), "doc_id", "left")
+    rows = with_findings(docs, repeated_spans(docs, shape))
     text = F.col("row.text").cast("string")
     inputs = [F.when(F.col("repeats").isNotNull(), text), F.col("repeats")]
     return unwrapped(

@@ -156,7 +156,8 @@ def write_archive(
     payloads = payloads.dropna(subset="page_id")
     write = partial(_write_bundles, _bundle_folder(spark, archive), date, layout)
     with Scratch(spark, "revisits") as scratch:
-        captures = payloads.join(_revisits(payloads, min_revisit_bytes, scratch), "page_id", "left")
+        revisits = _revisits(payloads, min_revisit_bytes, scratch)
+        captures = payloads.join(revisits.hint("shuffle_hash"), "page_id", "left")
         captures.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{archive}/index")
     return read_index(spark, archive)
 
