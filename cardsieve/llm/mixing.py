@@ -7,6 +7,7 @@ which changes the corpus as little as the targets allow. Only DataFrame function
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,13 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.columns import ColumnOrName, as_column
+from cardsieve.functions.columns import ColumnOrName, as_column, total
 from cardsieve.functions.draws import DEFAULT_SEED, uniform
 from cardsieve.llm.rows import bound, unwrapped, wrapped
 from cardsieve.llm.scratch import Scratch, kept
 
 # Keeps the weight of a level that cannot reach its target from overflowing.
 _MAX_WEIGHT = 1e100
+# A level whose share is up to us is not used up entirely, so that the other targets can move it.
+_LEEWAY = 0.25
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class Target:
 
     ``weights`` gives them outright, in any unit; levels that it does not name get nothing, and
     levels that the corpus lacks are ignored. Without it, each level's present share is raised to
-    ``exponent``: 1 keeps the shares, and 0 makes them equal.
+    ``exponent``: 1 keeps the shares, and 0 makes them as equal as the small levels' sizes allow.
     """
 
     column: ColumnOrName
@@ -82,18 +85,26 @@ def _cell(levels: Column) -> Column:
 
 
 def _with_goal(
-    cells: DataFrame, axis: int, target: Target, budget: float, scratch: Scratch
+    cells: DataFrame, axis: int, target: Target, budget: float, max_rate: float, scratch: Scratch
 ) -> DataFrame:
     """Add ``level_N``, a key of the cell's level, and ``goal_N``, the tokens that it should get."""
     key, level = f"level_{axis}", F.col("levels")[axis]
     cells = cells.withColumn(key, _cell(F.array(level)))
     totals = cells.groupBy(key, level.alias("name")).agg(F.sum("tokens").alias("tokens"))
-    weights = scratch.store_state(
-        totals.select(key, target.weight(F.col("name"), F.col("tokens")).alias("weight"))
-    )
-    total = weights.agg(F.sum("weight")).first()[0] or 1.0
-    goal = (F.col("weight") * (budget / total)).alias(f"goal_{axis}")
-    return cells.join(weights.select(key, goal), key)
+    weight = target.weight(F.col("name"), F.col("tokens"))
+    levels = scratch.store_state(totals.withColumn("weight", weight))
+
+    # What full levels cannot take is shared out among the others, until no more fill up.
+    room = F.col("tokens") * (max_rate if target.weights is None else math.inf)
+    scale, previous = 0.0, -1.0
+    while scale > previous * (1 + 1e-9):
+        is_full = F.col("weight") * scale >= room
+        taken, open_weight = levels.agg(
+            total(F.when(is_full, room)), F.sum(F.when(~is_full, F.col("weight")))
+        ).first()
+        scale, previous = (budget - taken) / open_weight if open_weight else scale, scale
+    goal = F.least(F.col("weight") * scale, room).alias(f"goal_{axis}")
+    return cells.join(levels.select(key, goal), key)
 
 
 def _rake(
@@ -150,8 +161,9 @@ def calibrate(
             .where("tokens > 0")
         )
         budget = token_share * float(cells.agg(F.sum("tokens")).first()[0] or 0)
+        max_level_rate = max_rate - _LEEWAY * (max_rate - token_share)
         for axis, target in enumerate(targets):
-            cells = _with_goal(cells, axis, target, budget, scratch)
+            cells = _with_goal(cells, axis, target, budget, max_level_rate, scratch)
         cells = scratch.store_state(cells.withColumn("weight", F.lit(float(token_share))))
         cells = _rake(cells, len(targets), max_rate, tolerance, max_sweeps, scratch)
         # Rounding hides the order in which partial sums were added.
