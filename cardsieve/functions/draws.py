@@ -6,8 +6,6 @@ row order and partitioning, and when a lost task runs again.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +18,3 @@ def uniform(seed: int, purpose: str, *key: ColumnOrName) -> Column:
     """A number strictly between 0 and 1. Draws for different purposes are independent."""
     bits = F.xxhash64(F.lit(seed), F.lit(purpose), *key)
     return (F.shiftrightunsigned(bits, 12) + 0.5) / float(2**52)
-
-
-def integer_below(bound: int, seed: int, purpose: str, *key: ColumnOrName) -> Column:
-    """One of the whole numbers from 0 to ``bound - 1``, each equally likely."""
-    return F.floor(uniform(seed, purpose, *key) * bound)
-
-
-def standard_normal(seed: int, purpose: str, *key: ColumnOrName) -> Column:
-    """A normal number with mean 0 and variance 1, by the Box-Muller transform."""
-    size = F.sqrt(-2 * F.log(uniform(seed, f"{purpose} size", *key)))
-    return size * F.cos(math.tau * uniform(seed, f"{purpose} phase", *key))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import card_sharing, cards, enrichment, synthetic
+from cardsieve.operators import card_sharing, cards, enrichment
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.inputs import transactions
 from cardsieve.sources.dataset import read_table
@@ -50,12 +50,6 @@ QUALIFY row_number() OVER (PARTITION BY charge_id ORDER BY t.ts DESC, txn_id DES
 """
 
 
-def synthetic_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up day of honest payments on every usable card of the registry, for load tests."""
-    registry, users = (read_table(spark, data_dir, name) for name in ("cards", "card_users"))
-    return synthetic.synthetic_payments(registry, users)
-
-
 def card_limit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each card had each limit, going by its payments."""
     return cards.card_limit_history(transactions(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from statistics import mean
 
 import numpy as np
@@ -10,14 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.functions.geo import point
-from cardsieve.operators import synthetic
 from cardsieve.operators.homes import estimate_home_locations
 from cardsieve.operators.locations import with_assigned_location, with_jitter
-from cardsieve.operators.travel import impossible_travel
-from cardsieve.plans import cards, places
+from cardsieve.plans import places
 from cardsieve.plans.inputs import transactions
 from cardsieve.session import using_settings
-from tests.support import frame, ids, km, tuples, txn
+from tests.support import frame, km, tuples, txn
 
 
 def on_globe(latitude, longitude):
@@ -65,25 +63,6 @@ def test_an_assigned_location_depends_on_the_user_alone(spark, awkward_dir, samp
     assert all(few[user] == many[user] for user in both)
 
 
-def test_synthetic_traffic(spark):
-    registry, users = synthetic.synthetic_cards(spark), synthetic.synthetic_users(spark)
-    payments = synthetic.synthetic_payments(registry, users, per_card=3)
-    over_limit = (F.col("value") > F.col("card_limit")).cast("int")
-    size, limit, share = payments.agg(
-        F.count_distinct("txn_id"), F.avg("card_limit"), F.avg(over_limit)
-    ).first()
-    assert size == 3 * synthetic.CARD_COUNT
-    assert limit == pytest.approx(35_800, rel=0.03)
-    assert share == pytest.approx(0.16, abs=0.01)
-    assert impossible_travel(payments).isEmpty()
-
-
-def test_unusable_cards_make_no_synthetic_payments(spark, awkward_dir):
-    per_card = Counter(ids(cards.synthetic_payments(spark, awkward_dir), "card_id"))
-    assert set(per_card.values()) == {10}
-    assert per_card.keys() & {1, 2, -7, 9, 10} == {1}
-
-
 def scattered_users():
     draw = random.Random(13)
 
