@@ -49,14 +49,6 @@ def speed_kmh(km: Column, gap_s: Column) -> Column:
     return km * 3600 / F.greatest(gap_s, F.lit(1))
 
 
-def bearing(start: Point, end: Point) -> Column:
-    """The direction in which to leave ``start`` for ``end``, in radians clockwise from north."""
-    here, there = F.radians(start.latitude), F.radians(end.latitude)
-    turn = F.radians(end.longitude - start.longitude)
-    northward = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(turn)
-    return F.atan2(F.cos(there) * F.sin(turn), northward)
-
-
 def destination(start: Point, km: Column, direction: Column) -> Point:
     """Where ``km`` along a great circle lead, also across a pole or the antimeridian."""
     latitude, arc = F.radians(start.latitude), km / EARTH_RADIUS_KM

@@ -1,9 +1,9 @@
 """Each user's home, estimated as the point with the least total distance to their payments.
 
-Unlike a mean, this geometric median is not moved by a holiday or a cloned card. It is found from
-a bounded number of weighted *sites* per user. For most users these are their payments. A busy
-user's payments are first aggregated into cells that are small near a guess and grow with the
-distance from it, and the guess is then improved.
+Unlike a mean, this geometric median is not moved by a holiday or a cloned card. For every user,
+their own positions, the *sites*, are searched until none can be noticeably better than the best one
+found. Most users are solved many to a task, and their best site is then moved downhill. The search
+for a busy user runs over all tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.geo import (
     EARTH_RADIUS_KM,
-    bearing,
+    Point,
     distance_km,
     from_vector,
     point,
@@ -28,15 +27,13 @@ from cardsieve.functions.geo import (
 )
 from cardsieve.operators.cleaning import without_copies
 from cardsieve.operators.skew import measured, split_busy_keys
-from cardsieve.session import checkpointed
+from cardsieve.session import materialized
 
 MAX_SITES = 25_000
 
-# Cells are a sixteenth as wide as they are far from the guess, and none is under five metres.
-# That makes at most 245 rings of 101 cells, which is within MAX_SITES.
-_CELL_FINENESS = 16
-_INNER_RING_KM = 0.005
-_REFINEMENTS = 2
+# How many of a busy user's sites are measured in the first pass, and in any pass at most.
+_FIRST_TRIES = 16
+_MAX_TRIES = 1_024
 
 # The search among a user's sites ends when none can be better by this share plus this arc per row.
 _RELATIVE_SLACK = 0.004
@@ -149,62 +146,52 @@ def _medians(sites: DataFrame) -> DataFrame:
     return located.select("user_id", "txns", "latitude", "longitude", "total_km")
 
 
-def _vector_sums() -> list[Column]:
-    return [F.sum(value) for value in to_vector(point())]
-
-
-def _cells(rows: DataFrame) -> DataFrame:
-    """Aggregate rows into rings and sectors around their user's guess."""
-    ring = F.floor(F.log(F.greatest(F.col("km") / _INNER_RING_KM, F.lit(1.0))) * _CELL_FINENESS)
-    sector = F.floor((bearing(point("guess_"), point()) + math.pi) * _CELL_FINENESS)
-    return (
-        rows.withColumn("km", distance_km(point("guess_"), point()))
-        .groupBy("user_id", *point("guess_"), ring.alias("ring"), sector.alias("sector"))
-        .agg(
-            F.count("*").alias("txns"),
-            F.sum("km").alias("total_km"),
-            *(value.alias(axis) for axis, value in zip(_AXES, _vector_sums())),
-        )
+def _measure_some(rows: DataFrame, sites: DataFrame, tries: int) -> DataFrame:
+    """Up to ``tries`` random ``sites`` per user, with their exact ``total_km`` to all ``rows``."""
+    luck = F.xxhash64(*point(), F.lit(tries))
+    drawn = measured(
+        sites.groupBy("user_id", F.pmod(luck, F.lit(tries)))
+        .agg(F.min_by(F.struct(*point()), luck).alias("site"))
+        .select("user_id", "site")
     )
+    total_km = F.sum(distance_km(point("site."), point())).alias("total_km")
+    totals = rows.join(drawn, "user_id").groupBy("user_id", "site")
+    return totals.agg(F.count("*").alias("txns"), total_km).select("*", "site.*").drop("site")
 
 
 def _busy_medians(rows: DataFrame) -> DataFrame:
-    """Improve each user's guess a few times, and keep the one with the least exact total."""
-    attempts = [checkpointed(_cells(rows))]
-    for _ in range(_REFINEMENTS):
-        medians = _medians(attempts[-1]).select("user_id", *point())
-        guesses = measured(medians.toDF("user_id", "guess_latitude", "guess_longitude"))
-        guessed = rows.select("user_id", *point()).join(guesses, "user_id")
-        attempts.append(checkpointed(_cells(guessed)))
-    best = F.min(F.struct("total_km", "txns", *point())).alias("best")
-    return (
-        reduce(DataFrame.unionByName, (_exact_totals(cells) for cells in attempts))
-        .groupBy("user_id")
-        .agg(best)
-        .select("user_id", "best.*")
-    )
-
-
-def _exact_totals(cells: DataFrame) -> DataFrame:
-    guess = (degrees.alias(axis) for axis, degrees in point("guess_")._asdict().items())
-    return cells.groupBy("user_id", *guess).agg(
-        F.sum("txns").alias("txns"), F.sum("total_km").alias("total_km")
-    )
+    """The search of ``_best_sites`` by joins. It ends when every site has been ruled out."""
+    result = F.struct("total_km", "txns", *point())
+    slack_km = F.col("best.txns") * (_ARC_SLACK * EARTH_RADIUS_KM)
+    worth_trying = F.col("best.total_km") * (1 - _RELATIVE_SLACK) - slack_km
+
+    def rules_out(tried: Column) -> Column:
+        apart_km = distance_km(Point(tried["latitude"], tried["longitude"]), point())
+        return F.abs(tried["total_km"] - tried["txns"] * apart_km) >= worth_trying
+
+    sites, tries = rows, _FIRST_TRIES
+    totals = latest = materialized(_measure_some(rows, sites, tries))
+    while True:
+        best = totals.groupBy("user_id").agg(F.min(result).alias("best"))
+        tried = latest.groupBy("user_id").agg(F.collect_list(result).alias("tried"))
+        judged = sites.join(materialized(best.join(tried, "user_id")), "user_id")
+        sites = materialized(judged.where(~F.exists("tried", rules_out)).select(*rows.columns))
+        if sites.isEmpty():
+            return best.select("user_id", "best.*")
+        tries = min(4 * tries, _MAX_TRIES)
+        latest = materialized(_measure_some(rows, sites, tries))
+        totals = totals.union(latest)
 
 
 def estimate_home_locations(txns: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
     """Per user: ``txns``, the estimated home, and ``total_km`` from it to all their payments.
 
+    None of a user's own positions has a total that is lower by more than 0.4% plus 4 m per payment.
+
     Args:
-        max_sites: Users with more payments than this are summarised in cells.
+        max_sites: Users with more payments than this are not gathered in one task.
     """
-    mean = from_vector(*_vector_sums())
-    quiet, busy = split_busy_keys(
-        without_copies(txns).select("user_id", *point()),
-        "user_id",
-        max_sites,
-        mean.latitude.alias("guess_latitude"),
-        mean.longitude.alias("guess_longitude"),
-    )
+    rows = without_copies(txns).select("user_id", *point())
+    quiet, busy = split_busy_keys(rows, "user_id", max_sites)
     homes = _medians(quiet.withColumns({"txns": F.lit(1), **dict(zip(_AXES, to_vector(point())))}))
     return homes if busy is None else homes.unionByName(_busy_medians(busy))

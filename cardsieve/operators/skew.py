@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.session import checkpointed, materialized
@@ -22,20 +22,10 @@ def measured(per_key: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def split_busy_keys(
-    rows: DataFrame, key: str, max_rows: int, *facts: Column
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most ``max_rows`` rows, and those of the others if there are any.
-
-    The latter also get the aggregates ``facts`` of their key.
-    """
+def split_busy_keys(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``max_rows`` rows, and those of the others if there are any."""
     rows = materialized(rows)
-    busy = measured(
-        rows.groupBy(key)
-        .agg(F.count("*").alias("_rows"), *facts)
-        .where(F.col("_rows") > max_rows)
-        .drop("_rows")
-    )
+    busy = measured(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
     if busy.isEmpty():
         return rows, None
     return rows.join(busy, key, "left_anti"), rows.join(busy, key)
