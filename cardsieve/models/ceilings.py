@@ -3,18 +3,20 @@
 Cards differ mostly in scale: in how much of their limit they usually spend. A few payments say
 little about a card's high quantiles but a good deal about its mean. So the model learns a *habit*
 per card, its mean use of the limit drawn towards that of all cards, and one *headroom* for all:
-the quantile of use over habit. Cards with little history get a headroom of their own.
+the quantile of use over habit. Cards with little history get a headroom of their own. Means are
+taken on a logarithmic scale, so a freak payment counts in full without deciding its card's habit.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.models.signals import limit_use
+from cardsieve.models.signals import log_limit_use
 from cardsieve.operators.cleaning import without_copies
 from cardsieve.operators.skew import measured
 from cardsieve.session import materialized
@@ -27,7 +29,7 @@ _SEASONED_PAYMENTS = 8
 
 
 def _habit(use_sum: Column, payments: Column, mean_use: float) -> Column:
-    return (use_sum + _PRIOR_PAYMENTS * mean_use) / (payments + _PRIOR_PAYMENTS)
+    return F.expm1((use_sum + _PRIOR_PAYMENTS * mean_use) / (payments + _PRIOR_PAYMENTS))
 
 
 def _with_a_limit(txns: DataFrame) -> DataFrame:
@@ -36,17 +38,20 @@ def _with_a_limit(txns: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CeilingModel:
-    """A table of ``card_id``, ``payments`` and ``use_sum``, and three numbers for all cards."""
+    """A table of ``card_id``, ``payments`` and ``use_sum``, and three numbers for all cards.
+
+    Uses are values of ``log_limit_use``.
+    """
 
     cards: DataFrame
-    mean_use: float = 1.0
+    mean_use: float = math.log1p(1)
     new_headroom: float = 1.0
     seasoned_headroom: float = 1.0
 
     @classmethod
     def fit(cls, txns: DataFrame, quantile: float = 0.95) -> CeilingModel:
         """Learn from payments with a positive limit. Without any, a ceiling is the limit."""
-        uses = materialized(_with_a_limit(txns).select("card_id", limit_use().alias("use")))
+        uses = materialized(_with_a_limit(txns).select("card_id", log_limit_use().alias("use")))
         cards = measured(
             uses.groupBy("card_id").agg(
                 F.count("*").alias("payments"), F.sum("use").alias("use_sum")
@@ -57,7 +62,7 @@ class CeilingModel:
             return cls(cards)
         # A payment is measured against the habit of its card's other payments, as new ones will be.
         others = F.col("payments") - 1
-        excess = F.col("use") / _habit(F.col("use_sum") - F.col("use"), others, mean_use)
+        excess = F.expm1("use") / _habit(F.col("use_sum") - F.col("use"), others, mean_use)
         groups = (F.lit(True), others < _SEASONED_PAYMENTS, others >= _SEASONED_PAYMENTS)
         headrooms = (F.percentile_approx(F.when(group, excess), quantile) for group in groups)
         overall, new, seasoned = uses.join(cards, "card_id").agg(*headrooms).first()

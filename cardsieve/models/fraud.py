@@ -16,7 +16,9 @@ from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.models.signals import SIGNALS
 from cardsieve.session import checkpointed
 
-_EXAMPLES_PER_PARTITION = 20_000
+_EXAMPLE_BYTES = 8 * (len(SIGNALS) + 2)
+_SMALLEST_PARTITION_BYTES = 2 * 2**20
+_LARGEST_PARTITION_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,12 @@ def training_examples(
     return signals.join(decided, "txn_id").select("txn_id", *SIGNALS, label)
 
 
+def training_partitions(examples: int) -> int:
+    """Small partitions until there are 64 to keep cores busy, and from there on larger ones."""
+    size = examples * _EXAMPLE_BYTES
+    return max(min(size // _SMALLEST_PARTITION_BYTES, 63), size // _LARGEST_PARTITION_BYTES) + 1
+
+
 def train_fraud_model(examples: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
     """A model that adds ``score``: the share of fraud among similar examples.
 
@@ -63,7 +71,7 @@ def train_fraud_model(examples: DataFrame, seed: int = DEFAULT_SEED) -> Pipeline
     features = VectorAssembler(inputCols=list(SIGNALS), outputCol="features")
     pipeline = Pipeline(stages=[features, forest])
     # Split points come from rows picked by position, so a fixed layout makes training repeatable.
-    partitions = size // _EXAMPLES_PER_PARTITION + 1
+    partitions = training_partitions(size)
     return pipeline.fit(examples.repartition(partitions, "txn_id").sortWithinPartitions("txn_id"))
 
 

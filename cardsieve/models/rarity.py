@@ -19,14 +19,16 @@ from cardsieve.operators.ranking import with_top_flag
 from cardsieve.session import materialized
 
 # The signals for which more is more suspicious.
-ALARM_SIGNALS = ("log_home_km", "log_leg_km", "log_speed", "haste", "limit_use", "recent_txns")
+ALARM_SIGNALS = ("log_home_km", "log_leg_km", "log_speed", "haste", "log_limit_use", "recent_txns")
 
+# Bins are on a logarithmic scale, so the range of a double bounds their number.
 _BINS_PER_UNIT = 16
-_BINS = 20 * _BINS_PER_UNIT
+_COUNTS = ("recent_txns",)
 
 
 def _bin(signal: str) -> Column:
-    return F.least(F.floor(F.col(signal) * _BINS_PER_UNIT), F.lit(_BINS - 1)).cast("int")
+    logarithm = F.log1p(signal) if signal in _COUNTS else F.col(signal)
+    return F.floor(logarithm * _BINS_PER_UNIT).cast("int")
 
 
 @dataclass(frozen=True)
@@ -39,15 +41,20 @@ class RarityModel:
     def fit(cls, signals: DataFrame, names: Sequence[str] = ALARM_SIGNALS) -> RarityModel:
         """Learn from all rows in one aggregation. Only the histograms are collected."""
         bins = signals.select(F.posexplode(F.array(*map(_bin, names))).alias("signal", "bin"))
-        histograms = np.zeros((len(names), _BINS))
-        for signal, number, rows in bins.groupBy("signal", "bin").count().collect():
+        counts = bins.groupBy("signal", "bin").count().collect()
+        # The last bin stays empty, and stands for all values beyond those seen.
+        histograms = np.zeros((len(names), max((row["bin"] for row in counts), default=0) + 2))
+        for signal, number, rows in counts:
             histograms[signal, number] = rows
         at_least = np.cumsum(histograms[:, ::-1], axis=1)[:, ::-1] + 1
         return cls(dict(zip(names, np.log(at_least[:, :1] / at_least))))
 
     def score(self) -> Column:
         """The total surprise of a row's signals: zero or more, and finite."""
-        return sum(F.get(F.lit(table), _bin(name)) for name, table in self.surprise.items())
+        return sum(
+            F.coalesce(F.get(F.lit(table), _bin(name)), F.lit(table[-1]))
+            for name, table in self.surprise.items()
+        )
 
 
 def anomaly_scores(txns: DataFrame, users: DataFrame, outlier_share: float = 0.01) -> DataFrame:

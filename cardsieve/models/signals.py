@@ -18,7 +18,6 @@ from cardsieve.operators.travel import is_too_fast, with_legs
 from cardsieve.rules import STANDARD
 
 SIGNAL_LOOKBACK_S = MINUTE_S
-MAX_LIMIT_USE = 10.0
 
 SIGNALS = (
     "log_home_km",
@@ -26,7 +25,7 @@ SIGNALS = (
     "log_leg_km",
     "log_speed",
     "haste",
-    "limit_use",
+    "log_limit_use",
     "log_value",
     "recent_txns",
     "recent_over_limit",
@@ -34,10 +33,15 @@ SIGNALS = (
 )
 
 
-def limit_use() -> Column:
-    """The value as a multiple of the limit, from 0 to ``MAX_LIMIT_USE``; 0 without a limit."""
-    ratio = F.least(spending() / F.col("card_limit"), F.lit(MAX_LIMIT_USE))
-    return F.when(F.col("card_limit") > 0, ratio).otherwise(0.0)
+def log_limit_use() -> Column:
+    """``log1p`` of the value as a multiple of the limit; 0 without a limit.
+
+    It is finite even where that multiple is too large for a double.
+    """
+    limit = F.col("card_limit")
+    is_huge = spending() / limit == float("inf")
+    logs = F.when(is_huge, F.log(spending()) - F.log(limit)).otherwise(F.log1p(spending() / limit))
+    return F.when(limit > 0, logs).otherwise(0.0)
 
 
 def with_leg_signals(legs: DataFrame, users: DataFrame, sample: Sample | None = None) -> DataFrame:
@@ -60,7 +64,7 @@ def with_leg_signals(legs: DataFrame, users: DataFrame, sample: Sample | None =
         "log_leg_km": log_or_zero("distance_km"),
         "log_speed": log_or_zero("speed_kmh"),
         "haste": F.log((DAY_S + 1) / (F.least("gap_s", F.lit(DAY_S)) + 1)),
-        "limit_use": limit_use(),
+        "log_limit_use": log_limit_use(),
         "log_value": F.log1p(spending()),
     }
     return (

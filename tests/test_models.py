@@ -12,7 +12,9 @@ from cardsieve import schema
 from cardsieve.jobs import scoring
 from cardsieve.models.ceilings import CeilingModel
 from cardsieve.models.fraud import Quality
+from cardsieve.models.rarity import RarityModel
 from cardsieve.models.segments import user_profiles, with_segment
+from cardsieve.models.signals import log_limit_use
 from cardsieve.operators.ranking import with_top_flag
 from cardsieve.plans import learning, live
 from cardsieve.plans import shared_sql as sql
@@ -106,8 +108,14 @@ def test_live_scores_equal_those_over_history(spark, users, backtest, tmp_path):
     assert 0 < sink.read().count() == expected.where(F.col("score") >= 0.3).count()
 
 
-def test_live_scoring_covers_the_timely_messages_and_alerts_on_few(spark, sample_dir, run_sql):
+def test_live_scoring_covers_the_timely_messages_and_alerts_on_few(
+    spark, sample_dir, run_sql, monkeypatch
+):
+    cutoffs, train = [], scoring.train_and_save
+    monkeypatch.setattr(scoring, "train_and_save", lambda *a: cutoffs.append(a[3]) or train(*a))
     scores = table(live.stream_fraud_scoring(spark, sample_dir))
+    first_arrival = run_sql("SELECT min(arrived_at) FROM txn_messages", sample_dir)
+    assert [tuple(cutoffs)] == tuples(first_arrival)
     timely = run_sql(f"WITH {sql.TIMELY_MESSAGES} SELECT txn_id FROM txns", sample_dir)
     assert sorted(scores["msg_id"]) == sorted(timely["txn_id"].to_pylist())
     assert 0.002 < scores["is_alert"].mean() < 0.1
@@ -147,6 +155,25 @@ def test_personal_ceilings_beat_one_ratio_for_all_cards(spark, data_root):
     assert loss(later["spend_ceiling"]) < 0.95 * loss(one_ratio * later["card_limit"])
 
 
+def test_rarity_tells_extremes_apart_however_large(spark):
+    bursts_and_uses = [*[(1, 0.5)] * 50, (20, 0.5), (20_000, 0.5), (1, 10), (1, 10**6)]
+    signals = frame(spark, bursts_and_uses, "recent_txns DOUBLE, value DOUBLE")
+    signals = signals.withColumn("card_limit", F.lit(1.0)).withColumn("use", log_limit_use())
+    model = RarityModel.fit(signals, ["recent_txns", "use"])
+    usual, burst, flood, over, far_over = (s for (s,) in tuples(signals.select(model.score()))[-5:])
+    assert usual < burst < flood
+    assert usual < over < far_over
+
+
+def test_ceilings_follow_cards_that_spend_far_beyond_their_limit(spark):
+    def payments(first_id):
+        return [txn(first_id + n, n, card=n % 2, value=(2_000, 90_000)[n % 2]) for n in range(200)]
+
+    judged = CeilingModel.fit(frame(spark, payments(0))).transform(frame(spark, payments(200)))
+    ceilings = dict(tuples(judged, "card_id", "spend_ceiling"))
+    assert ceilings == pytest.approx({0: 2_000, 1: 90_000}, rel=0.15)
+
+
 def test_without_history_the_ceiling_is_the_limit(spark):
     model = CeilingModel.fit(frame(spark, [txn(1, 0, limit=0)]))
     judged = model.transform(frame(spark, [txn(2, 5), txn(3, 5, limit=0)]))
