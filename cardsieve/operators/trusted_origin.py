@@ -3,7 +3,8 @@
 Each verdict depends on the ones before it, so a user's history must be read in order. To keep a
 very busy user from occupying one task, that history is cut into slices that are judged at once,
 each on the guess that its first payment is trusted. The guesses are then checked against the
-slices before them, and the few wrong ones are judged again from the right origin.
+slices before them, and the few wrong ones are judged again from the right origin. A flagged run
+that spans many slices is settled in one pass, and no task ever reads more than a slice of it.
 """
 
 from __future__ import annotations
@@ -13,35 +14,29 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s
-from cardsieve.functions.columns import holds
 from cardsieve.functions.geo import EARTH_RADIUS_KM, distance_km, point, speed_kmh
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.skew import measured
-from cardsieve.operators.timeline import SLICE, Timeline, before_here
+from cardsieve.operators.timeline import SLICE, Timeline, before_here, up_to_here
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import materialized
 
 SLICE_ROWS = 100_000
 
-# The first repair pass judges slices one by one, and each later pass reads this many times more in
-# a row. That bounds the passes by the logarithm of the number of slices, however wrong the guesses.
-_WIDENING = 8
-
-_SEED_SLICE = -1
 _SIGHTING = ("second", "txn_id", "latitude", "longitude")
-_SCANNED = ("user_id", "stretch", "slice", *_SIGHTING)
+_SCANNED = ("user_id", "slice", "is_seed", *_SIGHTING)
 _JUDGED = (
-    "user_id BIGINT, stretch BIGINT, slice BIGINT, second BIGINT, txn_id BIGINT, "
+    "user_id BIGINT, slice BIGINT, is_seed BOOLEAN, second BIGINT, txn_id BIGINT, "
     "latitude DOUBLE, longitude DOUBLE, origin_txn_id BIGINT, speed_kmh DOUBLE"
 )
 
 
 def _judge(rows: pd.DataFrame, max_kmh: float) -> pd.DataFrame:
-    """Add origin and speed to sorted rows. The first row of each stretch is its own origin."""
+    """Add origin and speed to sorted rows. The first row of each slice is its own origin."""
     second = rows["second"].to_numpy()
     latitude, longitude = np.radians(rows[["latitude", "longitude"]].to_numpy().T)
     narrowing = np.cos(latitude)
@@ -54,8 +49,8 @@ def _judge(rows: pd.DataFrame, max_kmh: float) -> pd.DataFrame:
         return km * 3600 / np.maximum(second[end] - second[start], 1)
 
     everyone = np.arange(len(rows))
-    opens = ~rows.duplicated(["user_id", "stretch"]).to_numpy()
-    stretch_end = np.append(everyone[opens], len(rows))[np.cumsum(opens)]
+    opens = ~rows.duplicated(["user_id", "slice"]).to_numpy()
+    slice_end = np.append(everyone[opens], len(rows))[np.cumsum(opens)]
     origin = np.where(opens, everyone, everyone - 1)
     speed = kmh(origin, everyone)
 
@@ -65,8 +60,8 @@ def _judge(rows: pd.DataFrame, max_kmh: float) -> pd.DataFrame:
         if flagged < settled:
             continue
         trusted, settled, look_ahead = flagged - 1, flagged + 1, 8
-        while settled < stretch_end[flagged] and speed[settled - 1] > max_kmh:
-            ahead = everyone[settled : min(settled + look_ahead, stretch_end[flagged])]
+        while settled < slice_end[flagged] and speed[settled - 1] > max_kmh:
+            ahead = everyone[settled : min(settled + look_ahead, slice_end[flagged])]
             speeds = kmh(trusted, ahead)
             reachable = np.flatnonzero(speeds <= max_kmh)
             taken = reachable[0] + 1 if reachable.size else ahead.size
@@ -85,57 +80,76 @@ def _judge_batches(batches: Iterable[pd.DataFrame], max_kmh: float) -> Iterator[
 
 
 def _scan(rows: DataFrame, max_kmh: float) -> DataFrame:
-    """Judge each user's stretches independently. A stretch is one slice or several in a row."""
-    in_order = Window.partitionBy("user_id", "stretch").orderBy("second", "txn_id")
+    """Judge each slice on its own. A seed is the origin to start from, and is not returned."""
+    in_order = Window.partitionBy("user_id", "slice").orderBy("second", "txn_id")
     return (
         rows.withColumn("_is_copy", F.lag("txn_id").over(in_order).eqNullSafe(F.col("txn_id")))
         .where(~F.col("_is_copy"))
         .select(*_SCANNED)
-        .sortWithinPartitions("user_id", "stretch", "second", "txn_id")
+        .sortWithinPartitions("user_id", "slice", "second", "txn_id")
         .mapInPandas(partial(_judge_batches, max_kmh=max_kmh), _JUDGED)
+        .where(~F.col("is_seed"))
     )
 
 
-def _misjudged_slices(judged: DataFrame, max_kmh: float) -> DataFrame:
-    """Slices whose first verdict does not follow from ``entry``, the last trusted row before."""
+def _seeded(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows of the given slices, behind the ``seed`` of those that have one."""
+    seeds = slices.dropna(subset="seed").withColumn("is_seed", F.lit(True))
+    own = rows.join(slices, ["user_id", "slice"], "left_semi").select(*_SCANNED)
+    return own.unionByName(seeds.select("user_id", "slice", "is_seed", "seed.*"))
+
+
+def _outlines(rows: DataFrame, max_kmh: float) -> DataFrame:
+    """Judge slices, and keep only each one's first verdict and its first and last trusted row."""
     trusted = F.when(F.col("speed_kmh") <= max_kmh, F.struct(*_SIGHTING))
-    earlier = before_here(Window.partitionBy("user_id").orderBy("slice"))
-    true_speed = speed_kmh(
-        distance_km(point("entry."), point("head.")), F.col("head.second") - F.col("entry.second")
-    )
     return (
-        judged.groupBy("user_id", "slice")
+        _scan(rows, max_kmh)
+        .groupBy("user_id", "slice")
         .agg(
             F.min(F.struct(*_SIGHTING, "origin_txn_id", "speed_kmh")).alias("head"),
+            F.min(trusted).alias("foothold"),
             F.max(trusted).alias("exit"),
         )
-        .withColumn("entry", F.last("exit", ignorenulls=True).over(earlier))
-        .where(F.col("head.origin_txn_id") != F.col("entry.txn_id"))
-        .where(F.greatest("head.speed_kmh", true_speed) > max_kmh)
-        .select("user_id", "slice", "entry")
+    )
+
+
+def _speed(start: str, end: str) -> Column:
+    gap_s = F.col(f"{end}.second") - F.col(f"{start}.second")
+    return speed_kmh(distance_km(point(f"{start}."), point(f"{end}.")), gap_s)
+
+
+def _misjudged_slices(outlines: DataFrame, max_kmh: float) -> DataFrame:
+    """The slices to judge again, each with a better ``seed``.
+
+    A slice is misjudged if its first verdict does not follow from its entry, the last trusted row
+    before it. The entry of a user's first such slice is certain. Later slices that trust a payment
+    out of that entry's reach are in the same flagged run, and start from there too.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("slice")
+    is_misjudged = (F.col("head.origin_txn_id") != F.col("entry.txn_id")) & (
+        F.greatest("head.speed_kmh", _speed("entry", "head")) > max_kmh
+    )
+    certain = F.first(F.when(is_misjudged, F.col("entry")), ignorenulls=True)
+    is_in_run = F.col("foothold").isNotNull() & (_speed("certain", "foothold") > max_kmh)
+    seed = F.when(is_in_run, F.col("certain")).when(is_misjudged, F.col("entry"))
+    return (
+        outlines.withColumn("entry", F.last("exit", ignorenulls=True).over(before_here(in_order)))
+        .withColumn("certain", certain.over(up_to_here(in_order)))
+        .select("user_id", "slice", seed.alias("seed"))
+        .dropna(subset="seed")
     )
 
 
 def _judge_in_slices(rows: DataFrame, max_kmh: float) -> DataFrame:
-    judged, width = materialized(_scan(rows, max_kmh)), 1
-    while True:
-        stretch = F.floor(F.col("slice") / width)
-        restarts = measured(
-            _misjudged_slices(judged, max_kmh)
-            .groupBy("user_id", stretch.alias("stretch"))
-            .agg(F.min("slice").alias("from_slice"), F.min_by("entry", "slice").alias("entry"))
-        )
-        if restarts.isEmpty():
-            return judged
-        marked = judged.withColumn("stretch", stretch).join(
-            restarts.drop("entry"), ["user_id", "stretch"], "left"
-        )
-        is_stale = holds(F.col("slice") >= F.col("from_slice"))
-        seeds = restarts.select("user_id", "stretch", F.lit(_SEED_SLICE).alias("slice"), "entry.*")
-        again = _scan(marked.where(is_stale).select(*_SCANNED).unionByName(seeds), max_kmh)
-        sound = marked.where(~is_stale).drop("from_slice")
-        judged = materialized(sound.unionByName(again.where(F.col("slice") != _SEED_SLICE)))
-        width *= _WIDENING
+    """Repair the slices' outlines until they fit together, and only then write out verdicts."""
+    key, rows = ["user_id", "slice"], materialized(rows.select(*_SCANNED))
+    outlines = _outlines(rows, max_kmh)
+    no_seed = F.lit(None).cast(outlines.schema["exit"].dataType)
+    outlines = materialized(outlines.withColumn("seed", no_seed))
+    while not (stale := measured(_misjudged_slices(outlines, max_kmh))).isEmpty():
+        again = _outlines(_seeded(rows, stale), max_kmh).join(stale, key)
+        outlines = materialized(outlines.join(stale, key, "left_anti").unionByName(again))
+    return _scan(_seeded(rows, outlines), max_kmh)
 
 
 def trusted_origin_travel(
@@ -151,7 +165,7 @@ def trusted_origin_travel(
     """
     users = Timeline.of(txns, "user_id", Sample.of(txns, slice_rows))
     number = F.col(SLICE).cast("bigint")
-    columns = {"stretch": number, "slice": number, "second": epoch_s("ts")}
+    columns = {"slice": number, "is_seed": F.lit(False), "second": epoch_s("ts")}
     rows = users.with_slice(txns).withColumns(columns)
     judged = _scan(rows.where(~users.is_cut()), thresholds.max_kmh)
     if users.cuts:
