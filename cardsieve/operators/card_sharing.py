@@ -87,31 +87,34 @@ def _search_in_tasks(links: DataFrame) -> DataFrame:
     )
 
 
-def _search(links: DataFrame, max_task_edges: int) -> Iterator[DataFrame]:
-    """The users that can be reached from the frontier: the links that have a ``source_user_id``.
-
-    A large ring advances by joins, one hop per pass, until what is left of it fits in a task.
-    """
-    on_frontier = F.col("source_user_id").isNotNull()
+def _search_by_joins(links: DataFrame) -> Iterator[DataFrame]:
+    """Search large rings one hop per pass. The links stay as they are; only the frontier moves."""
+    uses = materialized(links.select("user_id", "card_id"))
     nearest = F.min("source_user_id").alias("source_user_id")
-    for hops in count():
-        links = checkpointed(links)
-        unfinished = measured(
-            links.groupBy("group_id")
-            .agg(F.count("*").alias("links"), F.count_if(on_frontier).alias("frontier"))
-            .where("frontier > 0 AND frontier < links")
-        )
-        is_large = F.col("links") > max_task_edges
-        small = links.join(unfinished.where(~is_large), "group_id", "left_semi")
-        yield _search_in_tasks(small).withColumn("hops", F.col("hops") + hops)
-        if unfinished.where(is_large).isEmpty():
+    frontier = behind = measured(links.select("user_id", "source_user_id").dropna().distinct())
+    for hops in count(1):
+        cards = measured(uses.join(frontier, "user_id").groupBy("card_id").agg(nearest))
+        neighbours = uses.join(cards, "card_id").groupBy("user_id").agg(nearest)
+        # A neighbour of the frontier is new unless it is on the frontier or just behind it.
+        ahead = measured(neighbours.join(frontier.union(behind), "user_id", "left_anti"))
+        if ahead.isEmpty():
             return
-        large = links.join(unfinished.where(is_large), "group_id", "left_semi")
-        cards = measured(large.where(on_frontier).groupBy("card_id").agg(nearest))
-        unreached = large.where(~on_frontier).drop("source_user_id")
-        reached = measured(unreached.join(cards, "card_id").groupBy("user_id").agg(nearest))
-        yield reached.withColumn("hops", F.lit(hops + 1))
-        links = unreached.join(reached, "user_id", "left")
+        yield ahead.withColumn("hops", F.lit(hops))
+        frontier, behind = ahead, frontier
+
+
+def _search(links: DataFrame, max_task_edges: int) -> Iterator[DataFrame]:
+    """The users that can be reached from the links that have a ``source_user_id``."""
+    links = checkpointed(links)
+    exposed = measured(
+        links.groupBy("group_id")
+        .agg(F.count("*").alias("links"), F.count("source_user_id").alias("sources"))
+        .where("sources > 0 AND sources < links")
+    )
+    is_large = F.col("links") > max_task_edges
+    yield _search_in_tasks(links.join(exposed.where(~is_large), "group_id", "left_semi"))
+    if not exposed.where(is_large).isEmpty():
+        yield from _search_by_joins(links.join(exposed.where(is_large), "group_id", "left_semi"))
 
 
 def fraud_exposure_hops(
