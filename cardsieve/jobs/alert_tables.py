@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY_S, day_number, epoch_s, utc_date
-from cardsieve.functions.columns import is_one_of
+from cardsieve.functions.columns import holds, is_one_of
 from cardsieve.operators.casework import distinct_alerts
 from cardsieve.operators.cleaning import MAX_DELAY_S, untimely_reason, valid_rows
 from cardsieve.operators.detection import detect_all
 from cardsieve.operators.merges import DELETED, INSERTED, KEPT, row_changes
-from cardsieve.rules import STANDARD, Thresholds
+from cardsieve.operators.skew import measured
+from cardsieve.rules import LIMIT, STANDARD, Thresholds
 from cardsieve.schema import ALERT_FIELDS
-from cardsieve.session import checkpointed
+from cardsieve.session import checkpointed, materialized
 from cardsieve.sources.tables import DailyTable
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 
@@ -41,21 +42,26 @@ def _on_days(numbers: Iterable[int]) -> Column:
     return is_one_of("unix_date(txn_date)", set(numbers))
 
 
-def alerts_of_days(
-    archive: DataFrame, days: Collection[date], thresholds: Thresholds = STANDARD
-) -> DataFrame:
-    """What a run over the whole archive finds on ``days``, from only the rows that can matter."""
+def _within_reach(archive: DataFrame, days: Collection[date], thresholds: Thresholds) -> DataFrame:
+    """The rows that can matter to the alerts of ``days``."""
     wanted = [day_number(day) for day in days]
     before_s, after_s = thresholds.reach_s, DAY_S + thresholds.burst_reach_s
     shifts = range(-math.ceil(before_s / DAY_S), math.ceil(after_s / DAY_S))
     # The range reaches the scan. The days within it leave out the gaps between far-apart ones.
     bounds_s = min(wanted, default=0) * DAY_S - before_s, max(wanted, default=0) * DAY_S + after_s
-    in_reach = (
+    return (
         archive.where(F.col("ts").between(*(F.timestamp_seconds(F.lit(s)) for s in bounds_s)))
         .withColumn("txn_date", utc_date("ts"))
         .where(_on_days(day + shift for day in wanted for shift in shifts))
     )
-    return _alerts(in_reach, thresholds).where(_on_days(wanted))
+
+
+def alerts_of_days(
+    archive: DataFrame, days: Collection[date], thresholds: Thresholds = STANDARD
+) -> DataFrame:
+    """What a run over the whole archive finds on ``days``, from only the rows that can matter."""
+    alerts = _alerts(_within_reach(archive, days, thresholds), thresholds)
+    return alerts.where(_on_days(map(day_number, days)))
 
 
 def backfill_alerts(
@@ -92,8 +98,8 @@ def merge_late_rows(
     """Correct the stored alerts for the archive's untimely rows.
 
     Such a row can add alerts, and can remove one by coming between two payments that looked too far
-    apart. Only the days within reach of one are evaluated again. Returns every alert from before
-    or after the correction, with its ``merge_action``.
+    apart. Only the users and cards that have one, and the days within reach of one, are evaluated
+    again. Returns every alert from before or after the correction, with its ``merge_action``.
     """
     first, last = (
         utc_date(F.timestamp_seconds(epoch_s("ts") + shift_s))
@@ -102,10 +108,24 @@ def merge_late_rows(
     untimely = valid_rows(archive).where(untimely_reason(max_delay_s).isNotNull())
     touched = untimely.select(F.explode(F.sequence(first, last)).alias("txn_date"))
     days = table.days_of(touched.where(F.year("txn_date").between(date.min.year, date.max.year)))
-    elsewhere = table.read().where(~_on_days(map(day_number, days)))
-    changes = checkpointed(
-        row_changes(table.read(days), alerts_of_days(archive, days, thresholds), _ALERT_KEY)
+    users, cards = (measured(untimely.select(key).distinct()) for key in ("user_id", "card_id"))
+
+    def with_affected(rows: DataFrame) -> DataFrame:
+        return rows.join(users.withColumn("_user", F.lit(True)), "user_id", "left").join(
+            cards.withColumn("_card", F.lit(True)), "card_id", "left"
+        )
+
+    # The limit rule depends on all of a card's payments, and the others on all of a user's.
+    is_affected = F.when(F.col("anomaly") == LIMIT.label, F.col("_card")).otherwise(F.col("_user"))
+    in_doubt = holds(is_affected) & _on_days(map(day_number, days))
+    involved = with_affected(_within_reach(archive, days, thresholds)).where("_user OR _card")
+    involved = materialized(involved.select(*archive.columns))
+    stored, found = map(with_affected, (table.read(), alerts_of_days(involved, days, thresholds)))
+    old, new, elsewhere = (
+        rows.select(*table.schema.names)
+        for rows in (stored.where(in_doubt), found.where(in_doubt), stored.where(~in_doubt))
     )
+    changes = checkpointed(row_changes(old, new, _ALERT_KEY))
     action = F.col("merge_action")
     table.merge(changes.where(action == INSERTED), _ALERT_KEY, changes.where(action == DELETED))
     return changes.unionByName(elsewhere.withColumn("merge_action", F.lit(KEPT)))
