@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-# Nested conditions run in generated code, but only this many fit in a method that the JVM compiles.
+# Nested conditions are quickest to plan, but only this many fit in a method that the JVM compiles.
 _MAX_UNROLLED_CUTS = 64
 
 
@@ -26,13 +26,28 @@ def cut_at(cuts: Sequence[Cut], index: str) -> str:
     return f"get(from_json('{json.dumps(cuts)}', 'ARRAY<ARRAY<BIGINT>>'), {index})"
 
 
+def _steps(cuts: Sequence[Cut]) -> list[int]:
+    return [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+
+
 def cuts_before(cuts: Sequence[Cut], place: str) -> str:
-    """How many of the sorted ``cuts`` lie before ``place``, by bisection."""
-    if len(cuts) <= _MAX_UNROLLED_CUTS and place.isidentifier():
-        return _unrolled(cuts, place, 0, len(cuts))
-    steps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length())))
+    """How many of the sorted ``cuts`` lie before ``place``. It is interpreted, so for few rows."""
+    steps = ", ".join(map(str, _steps(cuts)))
     advance = f"(n, step) -> if({cut_at(cuts, 'n + step - 1')} < place, n + step, n)"
-    return f"transform(array({place}), place -> aggregate(array({steps}), 0, {advance}))[0]"
+    return f"transform(array({place}), place -> aggregate(array({steps or 0}), 0, {advance}))[0]"
+
+
+def bisection(cuts: Sequence[Cut], place: str, found: str) -> list[str]:
+    """Like ``cuts_before`` for the column ``place``, but in generated code for any number of cuts.
+
+    Each expression is the next value of the column ``found``, which starts at 0.
+    """
+    if len(cuts) <= _MAX_UNROLLED_CUTS:
+        return [_unrolled(cuts, place, 0, len(cuts))]
+    return [
+        f"{found} + if({cut_at(cuts, f'{found} + {step - 1}')} < {place}, {step}, 0)"
+        for step in _steps(cuts)
+    ]
 
 
 def _unrolled(cuts: Sequence[Cut], column: str, fewest: int, most: int) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import SECOND_US, epoch_s
 from cardsieve.functions.columns import evaluated_once, holds, is_one_of
-from cardsieve.operators.cuts import Cut, cut_at, cuts_before
+from cardsieve.operators.cuts import Cut, bisection, cut_at, cuts_before
 from cardsieve.operators.sample import Sample
 
 SLICE = "_slice"
@@ -91,14 +91,15 @@ class Timeline:
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``. Floods of copies, which no cut can split, are merged first."""
         if self.floods:
-            floods = is_one_of("txn_id", self.floods)
+            floods = holds(is_one_of("txn_id", self.floods))
             merged = rows.where(floods).dropDuplicates([self.clock, "txn_id"])
             rows = rows.where(~floods).unionByName(merged)
-        return (
-            rows.withColumn("_place", F.array(self.key, F.unix_micros(self.clock), "txn_id"))
-            .withColumn(SLICE, evaluated_once(self._if_cut(cuts_before(self.cuts, "_place"))))
-            .drop("_place")
-        )
+        place = F.array(self.key, F.unix_micros(self.clock), "txn_id")
+        rows = rows.withColumns({"_place": F.when(self.is_cut(), place), "_found": F.lit(0)})
+        for step in bisection(self.cuts, "_place", "_found"):
+            rows = rows.withColumn("_found", F.expr(f"if(_place IS NULL, 0, {step})"))
+        number = evaluated_once(F.col("_found") if self.cuts else F.lit(0))
+        return rows.withColumn(SLICE, number).drop("_place", "_found")
 
     def spread(
         self, rows: DataFrame, before_s: int = 0, after_s: int = 0, condense: Condense | None = None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.as_of import as_of_join
 from cardsieve.operators.cards import card_limit_history
-from cardsieve.operators.cuts import Cut, cuts_before
+from cardsieve.operators.cuts import Cut, bisection, cuts_before
 from cardsieve.operators.sample import MIN_SLICE_SETTING, Sample
 from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.operators.travel import with_legs
@@ -53,8 +53,11 @@ def test_bisection_counts_the_cuts_before_a_place(spark, size):
     places = sorted(Cut(key, -n // 3, n) for key in (-(2**63), 2**63 - 1) for n in range(size + 1))
     cuts = places[1:-1:2]
     table = frame(spark, [(list(place),) for place in places], "here ARRAY<BIGINT>")
-    for place, found in tuples(table.selectExpr("here", cuts_before(cuts, "here") + " AS found")):
-        assert found == bisect_left(cuts, tuple(place))
+    table = table.selectExpr("here", cuts_before(cuts, "here") + " AS interpreted", "0 AS compiled")
+    for step in bisection(cuts, "here", "compiled"):
+        table = table.withColumn("compiled", F.expr(step))
+    for place, interpreted, compiled in tuples(table):
+        assert interpreted == compiled == bisect_left(cuts, tuple(place))
 
 
 def test_quiet_keys_are_not_cut(spark):
