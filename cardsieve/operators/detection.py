@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import any_of, holds
 from cardsieve.operators.frequency import spread_with_windows, too_frequent, window_txns
-from cardsieve.operators.limits import limit_breaches_per_trigger, on_fired_lists
+from cardsieve.operators.limit_lists import limit_breaches_per_trigger
+from cardsieve.operators.limits import on_fired_lists
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.operators.travel import is_too_fast, measure_legs, origins, too_fast_legs
@@ -18,14 +20,22 @@ from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from cardsieve.session import materialized
 
 
+def _timelines(txns: DataFrame, sample: Sample) -> list[Timeline]:
+    return [Timeline.of(txns, key, sample) for key in ("user_id", "card_id")]
+
+
+def _is_crowded(txns: DataFrame, thresholds: Thresholds, sample: Sample) -> bool:
+    """Whether the rules would read some rows more than once, to condense their context."""
+    return any(each.is_crowded(thresholds.burst_reach_s) for each in _timelines(txns, sample))
+
+
 def frequency_then_limit(
-    too_fast: DataFrame,
-    thresholds: Thresholds = STANDARD,
-    sample: Sample | None = None,
-    triggers: Column | bool = True,
+    too_fast: DataFrame, thresholds: Thresholds, sample: Sample, triggers: Column | bool = True
 ) -> DataFrame:
     """The last two stages of the cascade, on the payments that the travel rule has flagged."""
-    sample = sample or Sample.of(too_fast)
+    if _is_crowded(too_fast, thresholds, sample):
+        too_fast = materialized(too_fast)
+        sample = Sample.of(too_fast)
     frequent = too_frequent(too_fast, thresholds, sample)
     return limit_breaches_per_trigger(frequent, thresholds, sample, triggers)
 
@@ -40,10 +50,6 @@ def detect_cascade(
     """
     sample = sample or Sample.of(txns)
     too_fast = too_fast_legs(txns, thresholds, sample).select(*TRANSACTION_COLUMNS)
-    timelines = (Timeline.of(txns, key, sample) for key in ("user_id", "card_id"))
-    if any(timeline.is_crowded(thresholds.burst_reach_s) for timeline in timelines):
-        # Around crowded keys the later rules read their input more than once.
-        return frequency_then_limit(materialized(too_fast), thresholds)
     return frequency_then_limit(too_fast, thresholds, sample)
 
 
@@ -94,10 +100,23 @@ def each_set_flag(texts: Mapping[str, str]) -> Column:
 
 def _findings(txns: DataFrame, thresholds: Thresholds) -> DataFrame:
     """What the rules on users flag, and what the rule on cards flags; other flags are null."""
+
+    def by_user(rows: DataFrame, sample: Sample) -> DataFrame:
+        return _with_user_flags(rows, thresholds, sample, unflagged=False)
+
+    def by_card(rows: DataFrame, sample: Sample) -> DataFrame:
+        return on_fired_lists(rows, thresholds, sample).withColumn(LIMIT.flag, F.lit(True))
+
     sample = Sample.of(txns)
-    by_user = _with_user_flags(txns, thresholds, sample, unflagged=False)
-    by_card = on_fired_lists(txns, thresholds, sample).withColumn(LIMIT.flag, F.lit(True))
-    return by_user.unionByName(by_card, allowMissingColumns=True)
+    if _is_crowded(txns, thresholds, sample):
+        # The busy keys' rows are stored once, so that all others take a single scan and shuffle.
+        cut_keys = [timeline.is_cut() for timeline in _timelines(txns, sample)]
+        busy, parts = materialized(txns.where(any_of(cut_keys))), []
+        for rules, is_cut in zip((by_user, by_card), cut_keys):
+            parts += [rules(txns.where(~is_cut), Sample.empty()), rules(busy.where(is_cut), sample)]
+    else:
+        parts = [by_user(txns, sample), by_card(txns, sample)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def flagged_transactions(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:

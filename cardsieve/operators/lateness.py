@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s, period_number
 from cardsieve.functions.columns import first_reason, total
-from cardsieve.operators.detection import detect_cascade
+from cardsieve.operators.arrival_limits import FEED, limit_alerts_as_arrived
 from cardsieve.operators.frequency import too_frequent, with_window_txns
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.tabulation import fixed_rows
@@ -85,24 +85,25 @@ def watermark_delay_sweep(
     )
 
 
-def _alerts_in_each_order(in_time_order: DataFrame, as_arrived: DataFrame, *key: str) -> DataFrame:
+def _both_feeds(in_time_order: DataFrame, as_arrived: DataFrame) -> DataFrame:
+    reordered = in_time_order.withColumn(FEED, F.lit("event"))
+    return reordered.unionByName(as_arrived.withColumn(FEED, F.lit("arrival")))
+
+
+def _alerts_in_each_order(feeds: DataFrame, alerts: Column, *key: str) -> DataFrame:
     """The numbers of ``arrival_order_alerts`` and ``event_order_alerts`` for each ``key``."""
-    return (
-        in_time_order.select(*key, F.lit(True).alias("_reordered"))
-        .union(as_arrived.select(*key, F.lit(False)))
-        .groupBy(*key)
-        .agg(
-            F.count_if(~F.col("_reordered")).alias("arrival_order_alerts"),
-            F.count_if("_reordered").alias("event_order_alerts"),
-        )
+    counts = (
+        total(F.when(F.col(FEED) == feed, alerts)).alias(f"{feed}_order_alerts")
+        for feed in ("arrival", "event")
     )
+    return feeds.groupBy(*key).agg(*counts)
 
 
 def travel_in_both_orders(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Payments that the travel rule flags in time order, in order of arrival, or in both."""
     sample = Sample.of(txns)
     alerts = (too_fast_legs(txns, thresholds, sample, clock) for clock in ("ts", "arrived_at"))
-    return _alerts_in_each_order(*alerts, "txn_id", "user_id").select(
+    return _alerts_in_each_order(_both_feeds(*alerts), F.lit(1), "txn_id", "user_id").select(
         "txn_id",
         "user_id",
         (F.col("event_order_alerts") > 0).alias("by_event_order"),
@@ -126,52 +127,24 @@ def frequency_on_both_clocks(txns: DataFrame, thresholds: Thresholds = STANDARD)
     return txns.where(by_event | by_arrival).select("txn_id", "user_id", *counts, flagged_by)
 
 
-def cascade_without_reordering(
-    txns: DataFrame, thresholds: Thresholds = STANDARD, sample: Sample | None = None
-) -> DataFrame:
-    """The trigger and member pairs of a cascade that handles payments as they arrive.
-
-    Such a detector runs on two clocks. The feed's clock orders the rows, cuts the frequency
-    windows, and decides how long a card's rows are held: to the end of the window in which their
-    lookback runs out. The payments' own clock gives the speeds and the age of a list's members, so
-    a row stamped after its trigger is listed if it arrived first.
-    """
-    window_s, lookback_s = thresholds.window_s, thresholds.lookback_s
-    sample = sample or Sample.of(txns)
-    too_fast = too_fast_legs(txns, thresholds, sample, "arrived_at").select(*txns.columns)
-    survivors = too_frequent(too_fast, thresholds, sample, "arrived_at")
-    own_window = period_number("arrived_at", window_s)
-    last_window = F.floor((epoch_s("arrived_at") + lookback_s) / window_s)
-    held = Window.partitionBy("card_id", "_window")
-    row = F.struct("arrived_at", "txn_id", "user_id", "value", "ts")
-    candidates = F.collect_list(F.when(F.col("value") > F.col("_lowest_limit"), row)).over(held)
-    members = F.filter(
-        "_candidates",
-        lambda other: (
-            (F.struct(other["arrived_at"], other["txn_id"]) <= F.struct("arrived_at", "txn_id"))
-            & (epoch_s(other["ts"]) > epoch_s("ts") - lookback_s)
-            & (other["value"] > F.col("card_limit"))
-        ),
-    )
-    return (
-        survivors.withColumn("_window", F.explode(F.sequence(own_window, last_window)))
-        .withColumn("_lowest_limit", F.min("card_limit").over(held))
-        .withColumn("_candidates", candidates)
-        .where(F.col("_window") == own_window)
-        .withColumn("members", members)
-        .where(F.size("members") >= thresholds.min_count)
-        .select(F.col("txn_id").alias("trigger_txn_id"), "card_id", F.inline("members"))
-    )
+def _survivors(txns: DataFrame, thresholds: Thresholds, sample: Sample, clock: str) -> DataFrame:
+    """What the cascade's first two rules let through if ``clock`` orders rows and cuts windows."""
+    too_fast = too_fast_legs(txns, thresholds, sample, clock).select(*txns.columns)
+    return too_frequent(too_fast, thresholds, sample, clock)
 
 
 def cascade_in_both_orders(txns: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Payments that the cascade flags with or without reordering, and how often in each.
 
-    It shows which alerts a move from an as-it-arrives detector to this one adds and removes.
+    It shows which alerts a move from an as-it-arrives detector to this one adds and removes. In
+    such a detector the feed's clock orders the rows and cuts the frequency windows, the payments'
+    own clock gives the speeds, and the limit rule uses both, as ``arrival_limits`` describes.
     """
     sample = Sample.of(txns)
-    in_time_order = detect_cascade(txns, thresholds, sample)
-    as_arrived = cascade_without_reordering(txns, thresholds, sample)
-    alerts = _alerts_in_each_order(in_time_order, as_arrived, "txn_id", "card_id", "user_id", "ts")
+    # Reordering makes a feed look as if every payment had arrived at once.
+    in_time_order = _survivors(txns, thresholds, sample, "ts").withColumn("arrived_at", F.col("ts"))
+    feeds = _both_feeds(in_time_order, _survivors(txns, thresholds, sample, "arrived_at"))
+    flagged = limit_alerts_as_arrived(feeds, thresholds)
+    alerts = _alerts_in_each_order(flagged, F.col("alerts"), "txn_id", "card_id", "user_id", "ts")
     by_arrival, by_event = F.col("arrival_order_alerts") > 0, F.col("event_order_alerts") > 0
     return alerts.withColumn("flagged_by", _flagged_by(by_event, by_arrival))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import DAY_S, period_number, utc_date
+from cardsieve.operators.brackets import BRACKET, IS_TRIGGER, in_brackets
 from cardsieve.operators.limits import (
     is_on_fired_list,
     may_fire,
@@ -16,7 +17,7 @@ from cardsieve.operators.limits import (
     with_later_triggers,
 )
 from cardsieve.operators.sample import Sample
-from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, up_to_here
+from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline
 from cardsieve.rules import STANDARD, Thresholds
 
 
@@ -34,39 +35,12 @@ def _weighted_slices(
     return cards.once(slices, may_fire(cards, lookback_s, min_count))
 
 
-def _in_brackets(slices: DataFrame) -> DataFrame:
-    """Sort each row, once as a trigger and once as a payment, into *brackets* of amounts.
-
-    A trigger and a payment share exactly one bracket if the value exceeds the limit, and otherwise
-    none. To that end limits and values are ranked together, and a bracket stands for the highest
-    bit in which two ranks differ. Under one limit a row is in a single bracket; under any number
-    of limits it is in logarithmically many.
-    """
-    is_trigger, whole = F.col("_is_trigger"), Window.partitionBy("card_id", SLICE)
-    rising = whole.orderBy("_amount", is_trigger)
-    return (
-        slices.withColumn("_is_trigger", F.explode(F.lit([False, True])))
-        .withColumn("_amount", F.when(is_trigger, F.col("card_limit")).otherwise(F.col("value")))
-        .withColumn("_passes_a_limit", ~is_trigger & F.lag(is_trigger).over(rising))
-        .withColumns(
-            {
-                "_rank": F.count_if("_passes_a_limit").over(up_to_here(rising)),
-                "_bits": F.length(F.bin(F.count_if("_passes_a_limit").over(whole))),
-            }
-        )
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
-        .withColumn("_bracket", F.expr("shiftright(_rank, _bit) + int(_is_trigger)"))
-        # Payments are in odd brackets only. Every trigger keeps a row, if only to count nothing.
-        .where("_bracket % 2 = 1 OR (_is_trigger AND _bit = 0)")
-    )
-
-
 def _with_list_sums(
     cards: Timeline, slices: DataFrame, sums: Mapping[str, tuple[str, int]]
 ) -> DataFrame:
     """Add, for each named weight and lookback, the total of that weight over the row's list."""
-    is_trigger, place = F.col("_is_trigger"), ("card_id", SLICE, "txn_id")
-    bracket = Window.partitionBy("card_id", SLICE, "_bit", "_bracket")
+    is_trigger, place = F.col(IS_TRIGGER), ("card_id", SLICE, "txn_id")
+    bracket = Window.partitionBy("card_id", SLICE, BRACKET)
     in_order = bracket.orderBy(SECOND, "txn_id", is_trigger)
     parts = {
         name: cards.trailing_sum(F.when(is_trigger, 0).otherwise(F.col(weight)), span_s, in_order)
@@ -74,7 +48,7 @@ def _with_list_sums(
     }
     fields = (F.first(name).alias(name) for name in slices.drop(*place).columns)
     return (
-        _in_brackets(slices)
+        in_brackets(slices)
         .withColumns(parts)
         .where(is_trigger)
         .groupBy(*place)

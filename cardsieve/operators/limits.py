@@ -4,14 +4,12 @@ Every payment is a *trigger*. Its *list* holds the card's payments, under any us
 trigger itself or earlier, less than the lookback older, and above the **trigger's** limit. A list
 of ``min_count`` or more *fires* and flags all its members.
 
-Lists grow with a card's traffic, so they are built only where they are the result. Flags are
-derived without them, and so are the counts in ``limit_counts``.
+Lists grow with a card's traffic, so they are built, in ``limit_lists``, only where they are the
+result. Flags are derived without them, and so are the counts in ``limit_counts``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from cardsieve.functions.columns import any_of, holds
 from cardsieve.operators.sample import Sample
 from cardsieve.operators.timeline import OWN, SECOND, SLICE, Timeline, before_here, up_to_here
 from cardsieve.rules import LIMIT, STANDARD, Thresholds
-from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
+from cardsieve.schema import ALERT_COLUMNS
 
 # How many different limits around a cut are told apart when its context is condensed.
 _KNOWN_LIMITS = 32
@@ -64,68 +62,6 @@ def possible_members(
     )
 
 
-def _listed_by_this_row(candidates: str) -> Column:
-    """Of the candidates through this row's second, those that belong on its list."""
-
-    def is_member(row: Column) -> Column:
-        not_later = (row["ts"] < F.col("ts")) | (row["txn_id"] <= F.col("txn_id"))
-        return not_later & (row["value"] > F.col("card_limit"))
-
-    return F.filter(candidates, is_member)
-
-
-def _with_lists(
-    txns: DataFrame, lookback_s: int, min_count: int, fields: Sequence[str], sample: Sample | None
-) -> DataFrame:
-    """Add ``members``: each trigger's list as structs of ts, txn_id, value and ``fields``."""
-    cards, margin_s = Timeline.of(txns, "card_id", sample), lookback_s - 1
-    slices = cards.spread(
-        txns, margin_s, condense=lambda rows: possible_members(cards, rows, txns, lookback_s)
-    )
-    member = F.struct(*dict.fromkeys(("ts", "txn_id", "value", *fields)))
-    # Only a payment above some limit of the lookback after it can be on any list.
-    lowest_limit = F.min(F.when(F.col(OWN), F.col("card_limit")))
-    candidates = F.collect_list(F.when(F.col("value") > F.col("_lowest_limit"), member))
-    return (
-        cards.once(slices, may_fire(cards, lookback_s, min_count))
-        .withColumn("_lowest_limit", lowest_limit.over(cards.seconds(0, margin_s)))
-        .withColumn("_candidates", candidates.over(cards.seconds(-margin_s, 0)))
-        .where(OWN)
-        .select(*txns.columns, _listed_by_this_row("_candidates").alias("members"))
-    )
-
-
-def trailing_over_limit(txns: DataFrame, lookback_s: int = STANDARD.lookback_s) -> DataFrame:
-    """For each payment, the length of its list and the members' ids in order."""
-    return _with_lists(txns, lookback_s, min_count=0, fields=(), sample=None).select(
-        "txn_id",
-        "card_id",
-        "ts",
-        F.size("members").cast("bigint").alias("over_limit_count"),
-        F.sort_array("members")["txn_id"].alias("over_limit_txn_ids"),
-    )
-
-
-def limit_breaches_per_trigger(
-    txns: DataFrame,
-    thresholds: Thresholds = STANDARD,
-    sample: Sample | None = None,
-    triggers: Column | bool = True,
-) -> DataFrame:
-    """An alert for every member of every fired list, with the list's ``trigger_txn_id``.
-
-    Args:
-        triggers: Which rows' lists to report; all by default. Any row can be a member.
-    """
-    min_count = thresholds.min_count
-    members = (
-        _with_lists(txns, thresholds.lookback_s, min_count, TRANSACTION_COLUMNS, sample)
-        .where((F.size("members") >= min_count) & triggers)
-        .select(F.col("txn_id").alias("trigger_txn_id"), F.inline("members"))
-    )
-    return LIMIT.tag(members).select("trigger_txn_id", *ALERT_COLUMNS)
-
-
 def _with_firing(cards: Timeline, slices: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``_fires``, from no more than ``min_count`` values per second of the lookback.
 

@@ -58,6 +58,11 @@ class Sample:
         )
         return cls(winners.collect(), per_slice)
 
+    @classmethod
+    def empty(cls) -> Sample:
+        """The sample for rows of which no key is to be cut."""
+        return cls([], 1)
+
     def cuts(self, key: str, clock: str) -> list[Cut]:
         """Where to cut the histories that are longer than a slice, in order."""
         drawn = sorted({Cut(row[key], row[clock], row["txn_id"]) for row in self.rows})

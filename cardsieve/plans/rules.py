@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.jobs.detector import publish_history_alerts
-from cardsieve.operators import detection, frequency, limits, travel, trusted_origin, velocity
+from cardsieve.operators import (
+    detection,
+    frequency,
+    limit_lists,
+    limits,
+    travel,
+    trusted_origin,
+    velocity,
+)
 from cardsieve.plans import shared_sql as sql
 from cardsieve.plans.inputs import archive, transactions
 from cardsieve.session import work_folder
@@ -63,7 +71,7 @@ FROM txns t SEMI JOIN full_minutes m
 
 def limit_breaches_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each payment, its card's over-limit payments of the last minute, if three or more."""
-    return limits.limit_breaches_per_trigger(transactions(spark, data_dir))
+    return limit_lists.limit_breaches_per_trigger(transactions(spark, data_dir))
 
 
 LIMIT_BREACHES_PER_TRIGGER_SQL = f"""
@@ -111,7 +119,7 @@ FROM txns GROUP BY ALL
 
 def trailing_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with the ids of its card's over-limit payments in the minute up to it."""
-    return limits.trailing_over_limit(transactions(spark, data_dir))
+    return limit_lists.trailing_over_limit(transactions(spark, data_dir))
 
 
 TRAILING_OVER_LIMIT_SQL = f"""

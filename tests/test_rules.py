@@ -11,7 +11,8 @@ from cardsieve.operators.cleaning import valid_rows, without_copies
 from cardsieve.operators.detection import detect_all, detect_cascade, with_rule_flags
 from cardsieve.operators.frequency import frequent_transactions
 from cardsieve.operators.limit_counts import limit_alerts_daily
-from cardsieve.operators.limits import limit_breaches, limit_breaches_per_trigger
+from cardsieve.operators.limit_lists import limit_breaches_per_trigger
+from cardsieve.operators.limits import limit_breaches
 from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.operators.travel import impossible_travel
 from cardsieve.rules import LIMIT, RULES, Thresholds

@@ -1,12 +1,25 @@
 """Physical plans, and how evenly work is spread when one key has a third of the rows."""
 
 import re
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators import detection, frequency, lateness, limits, travel, velocity
+from cardsieve.models.fraud import training_partitions
+from cardsieve.operators import (
+    arrival_limits,
+    detection,
+    frequency,
+    lateness,
+    limit_lists,
+    limits,
+    travel,
+    trusted_origin,
+    velocity,
+)
+from cardsieve.operators.cuts import Cut
 from cardsieve.operators.sample import MIN_SLICE_SETTING, Sample
 from cardsieve.operators.skew import BROADCAST_SETTING, measured
 from cardsieve.operators.timeline import Timeline
@@ -116,7 +129,7 @@ def all_over_their_limit(txns):
         travel.with_legs,
         frequency.too_frequent,
         all_over_their_limit,
-        limits.trailing_over_limit,
+        limit_lists.trailing_over_limit,
         velocity.user_velocity,
         lateness.with_high_mark,
     ],
@@ -133,6 +146,84 @@ def test_context_stays_small_however_dense_the_crowd(skewed):
     assert sizes.max() < SIZE / 8
 
 
+def watching(monkeypatch, module, name):
+    """Collect what a step of an operator returns."""
+    step, results = getattr(module, name), []
+
+    def watched(*args):
+        results.append(step(*args))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, watched)
+    return results
+
+
+@pytest.mark.parametrize("skewed", ["one minute"], indirect=True)
+def test_alerts_in_arrival_order_are_counted_on_slices(skewed, monkeypatch):
+    sums = watching(monkeypatch, arrival_limits, "_with_running_sum")
+    value = F.expr("if(card_id < 0, 2 + txn_id, 0.5D)")
+    txns = skewed.withColumns({"value": value, arrival_limits.FEED: F.lit(0)})
+    alerts = arrival_limits.limit_alerts_as_arrived(txns).agg(F.sum("alerts")).first()[0]
+    assert alerts == sum(range(3, SIZE // 3 + 1))
+    ranking, counting = map(rows_per_task, (sums[0], sums[-1]))
+    assert ranking.max() < SIZE / 8
+    assert counting.max() < counting.sum() / 8
+
+
+@pytest.mark.parametrize("skewed", ["one minute"], indirect=True)
+def test_a_long_flagged_run_is_settled_by_many_tasks_at_once(skewed, monkeypatch):
+    scans = watching(monkeypatch, trusted_origin, "_scan")
+    txns = skewed.withColumn("longitude", F.expr("if(txn_id = 0, 90D, 1D)"))
+    assert trusted_origin.trusted_origin_travel(txns, slice_rows=300).count() == SIZE // 3 - 1
+    assert len(scans) <= 4
+    assert all(rows_per_task(scan).max() < SIZE / 8 for scan in scans)
+
+
+@pytest.mark.parametrize("skewed", ["one minute"], indirect=True)
+def test_crowded_keys_cost_no_further_scans_of_the_archive(spark, skewed, tmp_path, plan_of):
+    skewed.write.parquet(f"{tmp_path}/archive")
+    plan = plan_of(detection.detect_all(spark.read.parquet(f"{tmp_path}/archive")))
+    assert plan.count(f"{tmp_path}/archive") == 2
+    assert plan.count("- Exchange") <= 8
+
+
+@pytest.mark.parametrize("cuts", [64, 65, 5_000])
+def test_slices_are_looked_up_in_generated_code(spark, sample_dir, plan_of, cuts):
+    users = Timeline("user_id", "ts", [Cut(1001, n, n) for n in range(cuts)], floods=[])
+    plan = plan_of(users.with_slice(transactions(spark, sample_dir)))
+    assert all("*(" in line for line in plan.splitlines() if re.search("Project|Generate", line))
+
+
+@pytest.mark.parametrize(
+    "operator, members",
+    [
+        (limit_lists.limit_breaches_per_trigger, "count(*)"),
+        (limit_lists.trailing_over_limit, "sum(size(over_limit_txn_ids))"),
+    ],
+)
+def test_one_long_list_does_not_slow_down_the_other_triggers(spark, operator, members):
+    def run(last_limit):
+        columns = {
+            **dict.fromkeys(("user_id", "card_id"), F.lit(1).cast("long")),
+            **dict.fromkeys(("latitude", "longitude", "value"), F.lit(1.0)),
+            **dict.fromkeys(("ts", "arrived_at"), F.expr("timestamp_seconds(txn_id div 400)")),
+            "card_limit": F.expr(f"if(txn_id = 19999, {last_limit}D, 9D)"),
+        }
+        start = time.perf_counter()
+        with using_settings(spark, {MIN_SLICE_SETTING: 10**6}):
+            lists = operator(spark.range(20_000).toDF("txn_id").withColumns(columns))
+            return lists.selectExpr(members).first()[0], time.perf_counter() - start
+
+    (none, usual_s), (everyone, with_list_s) = run(9), run(0)
+    assert (none, everyone) == (0, 20_000)
+    assert with_list_s < 2 * usual_s + 1
+
+
+def test_training_partitions_follow_the_bytes():
+    assert [training_partitions(10**power) for power in (2, 5, 7)] == [1, 5, 64]
+    assert training_partitions(10**11) < 100_000
+
+
 def test_the_sample_does_not_grow_with_the_table(spark):
     sizes = {len(Sample.of(spark.range(rows), min_slice_rows=8).rows) for rows in (10**5, 10**6)}
     assert sizes == {512}
