@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schema
-from cardsieve.jobs import detector, ingestion, live_rules, monitoring, scoring
+from cardsieve.jobs import decisions, detector, ingestion, live_rules, monitoring, scoring
 from cardsieve.jobs.health import record_health
 from cardsieve.operators.cleaning import MAX_DELAY_S
 from cardsieve.rules import Thresholds
@@ -14,6 +14,8 @@ from cardsieve.sources.location_store import open_location_store, unpack_locatio
 from cardsieve.sources.topics import open_topic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.run import StreamRun
+from cardsieve.streaming.taps import console_tap, text_tap
+from cardsieve.streaming.windows import Flow
 
 
 def _saved(spark: SparkSession, store: str | None) -> DataFrame | None:
@@ -44,10 +46,23 @@ def detect(
         saved=_saved(run.spark, location_store),
         max_delay_s=max_delay_s,
         journal=journal,
-        tap=tap,
+        tap=console_tap if tap else None,
     )
     if health:
-        record_health(run, *topics, health)
+        record_health(run, *topics, health, thresholds.window_s)
+
+
+def log_decisions(
+    run: StreamRun,
+    source: str,
+    target: str,
+    quarantine: str,
+    thresholds: Thresholds,
+    tap_log: str | None = None,
+) -> None:
+    """Store what the live cascade does with each message."""
+    topic, tap = open_topic(run.spark, source), text_tap(tap_log) if tap_log else None
+    decisions.log_decisions(run, topic, target, quarantine, thresholds, tap)
 
 
 def watch_travel(
@@ -120,7 +135,8 @@ def receive(run: StreamRun, source: str, target: str, quarantine: str) -> None:
 
 def print_alerts(run: StreamRun, source: str) -> None:
     """Print the first alerts of each micro-batch of the alert topic."""
-    run.tap(accepted_alerts(decode_alerts(open_topic(run.spark, source).read_stream())))
+    alerts = accepted_alerts(decode_alerts(open_topic(run.spark, source).read_stream()))
+    run.start("printer", Flow(alerts), console_tap)
 
 
 def drop_resends(run: StreamRun, source: str, target: str, quarantine: str) -> None:
@@ -156,6 +172,7 @@ def watch_alerts(run: StreamRun, source: str, target: str) -> None:
 
 COMMANDS = (
     detect,
+    log_decisions,
     watch_travel,
     watch_frequency,
     watch_limits,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.jobs.history import merge_locations
 from cardsieve.operators.cleaning import MAX_DELAY_S, valid_rows
@@ -14,7 +13,7 @@ from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import encode_alerts
 from cardsieve.streaming.detection import live_all_rules, live_cascade
-from cardsieve.streaming.run import StreamRun
+from cardsieve.streaming.run import LoadHandler, StreamRun
 from cardsieve.streaming.travel import remembered_locations
 
 DETECTOR = "detector"
@@ -41,7 +40,7 @@ def start_detector(
     saved: DataFrame | None = None,
     max_delay_s: int = MAX_DELAY_S,
     journal: str | None = None,
-    tap: bool = False,
+    tap: LoadHandler | None = None,
 ) -> AppendTable | None:
     """Read transaction messages, apply the rules and publish alert messages.
 
@@ -55,13 +54,11 @@ def start_detector(
         max_delay_s: How long to wait for stragglers. Alerts are delayed by as much.
         journal: Where to keep a typed table of the alerts as well, which is then returned. Unlike
             a message, a row of it names the payment's ``txn_id``.
-        tap: Whether to print the decoded payments as they pass.
+        tap: Shows the decoded payments as they pass; see ``streaming.taps``.
     """
     detect = _LIVE[_checked(mode)]
     run.require_unchanged(mode=mode, window_s=thresholds.window_s, lookback_s=thresholds.lookback_s)
-    payments = run.timely_payments(source, quarantine, max_delay_s)
-    if tap:
-        run.tap(payments.rows.where(F.col("txn_id").isNotNull()))
+    payments = run.timely_payments(source, quarantine, max_delay_s, tap)
     alerts = detect(payments, thresholds, saved)
 
     def publish(rows: DataFrame, load: str) -> bool:

@@ -2,115 +2,129 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions.clock import seconds_between
-from cardsieve.jobs.detector import DETECTOR
+from cardsieve.functions.clock import SECOND_US, epoch_s, period_number
+from cardsieve.rules import STANDARD
 from cardsieve.sources.tables import KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
-from cardsieve.streaming.intake import INTAKE_METRICS
 from cardsieve.streaming.run import StreamRun
 
-_PROGRESS = (
-    "batch_id BIGINT, started_at TIMESTAMP, duration_s DOUBLE, messages BIGINT, "
-    "bad_messages BIGINT, untimely_messages BIGINT, dropped_by_watermark BIGINT, "
-    "state_rows BIGINT, feed_clock_us BIGINT"
-)
 
+def _backlog(batches: DataFrame, source: Topic, since_s: int | None) -> DataFrame:
+    """Per batch, the messages that arrived in a later second than its feed clock shows."""
+    arrivals = (
+        source.read()
+        .where(F.col("arrived_at") >= F.timestamp_seconds(F.lit(since_s).cast("long")))
+        .groupBy(epoch_s("arrived_at").alias("second"))
+        .agg(F.count("msg_id").alias("arrivals"))
+    )
+    clocks = batches.select(epoch_s("feed_clock").alias("second"), "batch_id")
+    later = Window.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        arrivals.unionByName(clocks, allowMissingColumns=True)
+        .select("batch_id", F.sum("arrivals").over(later).alias("backlog_messages"))
+        .dropna()
+    )
 
-def _progress(query: StreamingQuery) -> Iterator[dict]:
-    feed_clock_us = None
-    for report in (json.loads(progress.json) for progress in query.recentProgress):
-        if "addBatch" not in report["durationMs"]:
-            continue
-        intake = report.get("observedMetrics", {}).get(INTAKE_METRICS, {})
-        feed_clock_us = intake.get("feed_clock_us") or feed_clock_us
-        operators = report["stateOperators"]
-        yield {
-            "batch_id": report["batchId"],
-            "started_at": report["timestamp"],
-            "duration_s": report["durationMs"]["triggerExecution"] / 1000,
-            "messages": intake.get("messages", 0),
-            "bad_messages": intake.get("bad", 0),
-            "untimely_messages": intake.get("untimely", 0),
-            "dropped_by_watermark": sum(state["numRowsDroppedByWatermark"] for state in operators),
-            "state_rows": sum(state["numRowsTotal"] for state in operators),
-            "feed_clock_us": feed_clock_us,
-        }
 
+def _alerts(batches: DataFrame, sink: Topic, since_us: int, window_s: int) -> DataFrame:
+    """Per batch, the alerts on payments of the windows that it closed."""
+    sent = sink.read().where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since_us)))
+    windows = (
+        accepted_alerts(decode_alerts(sent))
+        .groupBy(((period_number("ts", window_s) + 1) * window_s).alias("watermark_s"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.sum(epoch_s("ts").cast("double")).alias("sum_s"),
+            F.min(epoch_s("ts")).alias("first_s"),
+            F.max(F.unix_micros("arrived_at")).alias("sent_us"),
+        )
+    )
+    closed_by = F.min("batch_id").over(Window.orderBy(F.desc("watermark_s")))
+    return (
+        windows.unionByName(batches.select("watermark_s", "batch_id"), allowMissingColumns=True)
+        .withColumn("batch_id", closed_by)
+        .groupBy("batch_id")
+        .agg(
+            F.sum("alerts").alias("alerts"),
+            (F.sum("sum_s") / F.sum("alerts")).alias("mean_s"),
+            F.min("first_s").alias("first_s"),
+            F.max("sent_us").alias("sent_us"),
+        )
+    )
 
-def detector_health(query: StreamingQuery, source: Topic, sink: Topic) -> DataFrame:
-    """One row for each recent micro-batch of a detector, which may still be running.
 
-    Spark keeps the last ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+def detector_health(
+    run: StreamRun,
+    source: Topic,
+    sink: Topic,
+    window_s: int = STANDARD.window_s,
+    since_us: int = 0,
+) -> DataFrame:
+    """One row for each micro-batch that a detector has read since a time, in any of its runs.
 
     * Throughput: ``messages`` read and ``messages_per_s``.
-    * Losses: ``bad_messages`` and ``untimely_messages`` are in the quarantine.
-      ``dropped_by_watermark`` should be zero; if not, the topic is read out of arrival order.
+    * Losses: ``bad_messages``, ``untimely_messages`` and ``dropped_by_watermark``, which are all in
+      the quarantine. The last should be zero; if not, the topic is read too far out of order.
     * Backlog: ``feed_clock`` is the latest arrival read so far, and ``backlog_messages`` the number
-      of the topic's messages that arrived after it.
-    * Latency: for the batch's ``alerts``, the seconds from the payment to ``feed_clock``.
-    """
-    batches = F.from_json(F.lit(json.dumps(list(_progress(query)))), f"ARRAY<STRUCT<{_PROGRESS}>>")
-    # These two constants let the scans skip what the topics hold from before the first batch.
-    first_clock = F.timestamp_micros(F.array_min(batches["feed_clock_us"]))
-    first_start = F.array_min(batches["started_at"])
-
-    def last_started_by(moment: str) -> Column:
-        started = F.filter(batches, lambda batch: batch["started_at"] <= F.col(moment))
-        return F.try_element_at(started, F.lit(-1))
+      of the topic's messages that arrived in later seconds.
+    * Latency: for the ``alerts`` in the windows that the batch closed, the seconds from the payment
+      to ``feed_clock``, and ``publish_delay_s`` from the batch's start until the last was sent.
 
-    behind = F.filter(batches, lambda batch: batch["feed_clock_us"] < F.unix_micros("arrived_at"))
-    backlog = (
-        source.read()
-        .where(F.col("msg_id").isNotNull() & (F.col("arrived_at") > first_clock))
-        .groupBy(behind["batch_id"].alias("batch_ids"))
-        .count()
-        .select(F.explode("batch_ids").alias("batch_id"), "count")
-        .groupBy("batch_id")
-        .agg(F.sum("count").alias("backlog_messages"))
-    )
-    latency_s = seconds_between("ts", F.timestamp_micros("batch.feed_clock_us"))
-    latency = (
-        accepted_alerts(decode_alerts(sink.read().where(F.col("arrived_at") >= first_start)))
-        .withColumn("batch", last_started_by("arrived_at"))
-        .groupBy("batch.batch_id")
-        .agg(
-            F.count("*").alias("alerts"),
-            F.avg(latency_s).alias("mean_latency_s"),
-            F.max(latency_s).alias("max_latency_s"),
-        )
-    )
+    Messages and alerts are first summed by the second or window, so the calendar bounds what meets
+    the batches in one task.
+    """
+    batches = run.ledger.read().withColumn("feed_clock", F.timestamp_micros("feed_clock_us"))
+    recent = batches.where(F.col("started_us") >= since_us)
+    (since_s,) = recent.agg(F.min(epoch_s("feed_clock"))).first()
+    feed_clock_s = F.col("feed_clock_us") / SECOND_US
+    duration_s = F.col("duration_us") / SECOND_US
     return (
-        backlog.sparkSession.range(1)
-        .select(F.inline(batches))
-        .withColumns(
-            {
-                "messages_per_s": F.try_divide("messages", "duration_s"),
-                "feed_clock": F.timestamp_micros("feed_clock_us"),
-            }
-        )
-        .drop("feed_clock_us")
-        .join(backlog, "batch_id", "left")
-        .join(latency, "batch_id", "left")
+        recent.join(_backlog(recent, source, since_s), "batch_id", "left")
+        .join(_alerts(batches, sink, since_us, window_s), "batch_id", "left")
         .fillna(0, ["backlog_messages", "alerts"])
+        .select(
+            "batch_id",
+            F.timestamp_micros("started_us").alias("started_at"),
+            duration_s.alias("duration_s"),
+            "messages",
+            F.try_divide("messages", duration_s).alias("messages_per_s"),
+            "bad_messages",
+            "untimely_messages",
+            "dropped_by_watermark",
+            "feed_clock",
+            "backlog_messages",
+            "alerts",
+            (feed_clock_s - F.col("mean_s")).alias("mean_latency_s"),
+            (feed_clock_s - F.col("first_s")).alias("max_latency_s"),
+            ((F.col("sent_us") - F.col("started_us")) / SECOND_US).alias("publish_delay_s"),
+        )
     )
 
 
 def record_health(
-    run: StreamRun, source: Topic, sink: Topic, target: str, every_s: float = 300
+    run: StreamRun,
+    source: Topic,
+    sink: Topic,
+    target: str,
+    window_s: int = STANDARD.window_s,
+    every_s: float = 300,
 ) -> KeyedTable:
-    """Store the health of the run's detector, by ``batch_id``, every so often until it ends."""
+    """Store the health of the run's detector, by ``batch_id``, every so often until it ends.
+
+    Alerts follow their batch with a delay, so batches are looked at again until a later one has
+    had alerts.
+    """
+    since_us = 0
     while True:
         ended = run.wait(every_s)
-        health = detector_health(run.queries[DETECTOR], source, sink)
+        health = detector_health(run, source, sink, window_s, since_us)
         table = KeyedTable(run.spark, target, health.schema, "batch_id")
         table.upsert(health)
         if ended:
             return table
+        alerting = table.read().where("alerts > 0")
+        since_us = alerting.agg(F.max(F.unix_micros("started_at"))).first()[0] or 0

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import DAY_S, epoch_s
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import (
@@ -18,7 +19,20 @@ from cardsieve.sources.wire import (
 )
 from cardsieve.streaming.monitors import without_resends
 from cardsieve.streaming.run import StreamRun
-from cardsieve.streaming.windows import Flow
+from cardsieve.streaming.windows import Flow, unless_empty
+
+# A publisher that has failed is expected to try again within this time.
+RETRY_HORIZON_S = DAY_S
+
+
+def _not_yet_in(table: AppendTable, rows: DataFrame, horizon_s: int) -> DataFrame:
+    """Each ``msg_id`` once, unless it is stored. Only what arrived within the horizon is read."""
+    rows = rows.dropDuplicates(["msg_id"])
+    if not table.folder.exists():
+        return rows
+    (first_s,) = rows.agg(F.min(epoch_s("arrived_at"))).first()
+    since = F.timestamp_seconds(F.lit(first_s).cast("long") - horizon_s)
+    return rows.join(table.read().where(F.col("arrived_at") >= since), "msg_id", "left_anti")
 
 
 def _sort_out(
@@ -28,17 +42,22 @@ def _sort_out(
     accepted: Callable[[DataFrame], DataFrame],
     target: str,
     quarantine: str,
+    retry_horizon_s: int | None = None,
 ) -> AppendTable:
     """Fill both tables from one query, so that each message is decoded once."""
-    keep, reject = run.appender(target), run.quarantiner(quarantine)
+    table = AppendTable(run.spark, target, accepted(decoded).schema)
+    reject = run.quarantiner(quarantine)
 
     def write(batch: DataFrame, load: str) -> bool:
         reject(rejected_messages(batch), load)
-        return keep(accepted(batch), load)
+        rows = accepted(batch)
+        if retry_horizon_s is not None:
+            rows = _not_yet_in(table, rows, retry_horizon_s)
+        return table.append(rows, load)
 
     bad_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    run.start(name, Flow(decoded.withColumn("payload", bad_payload), rereads=True), write)
-    return AppendTable(run.spark, target, accepted(decoded).schema)
+    run.start(name, Flow(decoded.withColumn("payload", bad_payload), prepare=unless_empty), write)
+    return table
 
 
 def ingest_messages(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:
@@ -48,9 +67,12 @@ def ingest_messages(run: StreamRun, source: Topic, target: str, quarantine: str)
 
 
 def receive_alerts(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:
-    """Append every usable alert message, from the topic's start, to the table ``target``."""
+    """Append every usable alert message, from the topic's start, to the table ``target``.
+
+    A message that a publisher has sent again, under the same ``msg_id``, is stored once.
+    """
     decoded = decode_alerts(source.read_stream())
-    return _sort_out(run, "receiver", decoded, accepted_alerts, target, quarantine)
+    return _sort_out(run, "receiver", decoded, accepted_alerts, target, quarantine, RETRY_HORIZON_S)
 
 
 def drop_resends(run: StreamRun, source: Topic, target: str, quarantine: str) -> AppendTable:

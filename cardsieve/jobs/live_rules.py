@@ -14,7 +14,6 @@ from cardsieve.streaming.detection import (
 )
 from cardsieve.streaming.run import StreamRun
 from cardsieve.streaming.travel import live_impossible_travel
-from cardsieve.streaming.windows import Flow
 
 
 def watch_travel(
@@ -28,7 +27,7 @@ def watch_travel(
     """Append travel alerts to ``target``, starting from users' ``saved`` last locations."""
     run.require_unchanged(window_s=thresholds.window_s)
     alerts = live_impossible_travel(run.timely_payments(source, quarantine), thresholds, saved)
-    return run.append("travel", Flow(alerts.rows.drop(alerts.clock)), target)
+    return run.append("travel", alerts, target)
 
 
 def watch_frequency(

@@ -30,7 +30,7 @@ def publish_charges(
     radius_m: float = JITTER_RADIUS_M,
     seed: int = DEFAULT_SEED,
 ) -> AppendTable:
-    """Give bare charges their owner, limit and a position near home, and publish them.
+    """Give bare charges their owner, limit and a position near home, and publish them in order.
 
     A message's id is its ``charge_id``. Returns the quarantine, which holds the charges that could
     not be completed, with the reason.
@@ -42,13 +42,13 @@ def publish_charges(
     rejects = completed.where(~is_complete).select(*charges.columns, "reason")
     table = AppendTable(charges.sparkSession, quarantine, rejects.schema)
     table.append(rejects, load)
-    sink.publish(encode_transactions(completed.where(is_complete), "charge_id"), load)
+    sink.publish_in_order(encode_transactions(completed.where(is_complete), "charge_id"), load)
     return table
 
 
 def republish_transactions(archive: DataFrame, sink: Topic, load: str) -> int:
-    """Publish each valid transaction once. Returns the number of invalid rows left out."""
-    sink.publish(encode_transactions(without_copies(valid_rows(archive))), load)
+    """Publish each valid transaction once, in time order. Returns the number of invalid rows."""
+    sink.publish_in_order(encode_transactions(without_copies(valid_rows(archive))), load)
     left_out = archive.where(~is_valid()).count()
     log.info("left out %d invalid rows", left_out)
     return left_out

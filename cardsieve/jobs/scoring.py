@@ -20,8 +20,8 @@ from cardsieve.sources.tables import AppendTable
 from cardsieve.sources.topics import Topic
 from cardsieve.sources.wire import encode_alerts
 from cardsieve.streaming.run import StreamRun
-from cardsieve.streaming.travel import live_legs
-from cardsieve.streaming.windows import DUE, complete_windows
+from cardsieve.streaming.travel import legs_of, sample_of_payments, windows_with_origins
+from cardsieve.streaming.windows import DUE, Span
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +74,9 @@ def score_live(
     """Append every timely payment's score to ``target``, and publish the high ones as alerts."""
     model = PipelineModel.load(model_path)
 
-    def score(legs: DataFrame) -> DataFrame:
-        scored = model.transform(with_leg_signals(legs, users).where(DUE))
+    def score(batch: DataFrame) -> DataFrame:
+        sample = sample_of_payments(batch)
+        scored = model.transform(with_leg_signals(legs_of(batch, sample), users, sample).where(DUE))
         is_alert = (F.col("score") >= min_score).alias("is_alert")
         return scored.select(*TRANSACTION_COLUMNS, "score", is_alert)
 
@@ -83,6 +84,6 @@ def score_live(
         alerts = scores.where("is_alert").withColumn("anomaly", F.lit(FRAUD_LABEL))
         sink.publish(encode_alerts(alerts), load)
 
-    legs = live_legs(run.timely_payments(source, quarantine), saved, SIGNAL_LOOKBACK_S)
-    windows = complete_windows(legs, SIGNAL_LOOKBACK_S, before_s=SIGNAL_LOOKBACK_S)
+    span = Span(SIGNAL_LOOKBACK_S, before_s=SIGNAL_LOOKBACK_S)
+    windows = windows_with_origins(run.timely_payments(source, quarantine), span, saved)
     return run.append("scoring", windows.then(score), target, pass_on=publish)

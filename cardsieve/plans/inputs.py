@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +27,24 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @contextmanager
 def streaming(
-    spark: SparkSession, data_dir: str, table: str, in_order: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    in_order: bool = True,
+    trails_s: Sequence[int] = (0,),
 ) -> Iterator[tuple[StreamRun, FolderTopic, str]]:
     """A run, a topic that plays ``table``, and a new folder. The block waits for the table's end.
 
     Args:
         in_order: Whether to play rows as they arrived. If not, the table's own files are read.
+        trails_s: By how much each partition of the topic trails. The run allows for it.
     """
     work, path = work_folder(spark, f"streamed-{table}"), table_path(data_dir, table)
     pace = Pace.for_table(spark, path)
     if in_order:
-        source = replay(read_table(spark, data_dir, table), f"{work}/topic", pace)
+        source = replay(read_table(spark, data_dir, table), f"{work}/topic", pace, trails_s)
     else:
         source = FolderTopic(spark, path, TABLES[table])
-    with StreamRun(spark, f"{work}/checkpoint", partitions=pace.state_partitions(spark)) as run:
+    settings = {"slack_s": max(trails_s), "partitions": pace.state_partitions(spark)}
+    with StreamRun(spark, f"{work}/checkpoint", **settings) as run:
         yield run, source, work

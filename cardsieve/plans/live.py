@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.jobs import ingestion, live_rules, monitoring, scoring
+from cardsieve.jobs.decisions import log_decisions
 from cardsieve.jobs.detector import hand_over_locations, start_detector
 from cardsieve.jobs.health import record_health
 from cardsieve.operators.locations import last_locations
@@ -15,6 +19,7 @@ from cardsieve.sources.dataset import read_table
 from cardsieve.sources.location_store import load_locations, open_location_store, unpack_locations
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
+from cardsieve.streaming.taps import text_tap
 
 
 def stream_cascade_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,33 @@ SELECT txn_id AS msg_id, {sql.PAYMENT}, anomaly, ts FROM {sql.alerts("txns")}
 """
 
 
+def stream_decision_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live cascade did with each message of a topic whose partitions trail each other."""
+    with streaming(spark, data_dir, "txn_messages", trails_s=(0, 30, 59)) as (run, source, work):
+        tap = text_tap(f"{work}/tap")
+        log = log_decisions(run, source, f"{work}/decisions", f"{work}/set-aside", tap=tap)
+    return log.read()
+
+
+DECISION_LOG_SQL = f"""
+WITH {sql.TIMELY_MESSAGES},
+fast AS (
+    SELECT * FROM txns SEMI JOIN (FROM {sql.legs("txns")} WHERE speed_kmh > 900) USING (txn_id)),
+flags AS (
+    SELECT txn_id FROM fast
+    UNION ALL SELECT txn_id FROM {sql.too_frequent("fast")}
+    UNION ALL SELECT DISTINCT txn_id FROM {sql.cascade("txns")}),
+judged AS (
+    SELECT t.txn_id AS msg_id, count(f.txn_id)::INT AS rules_flagged
+    FROM txns t LEFT JOIN flags f ON f.txn_id = t.txn_id GROUP BY ALL)
+SELECT msg_id,
+       CASE WHEN reason IS NOT NULL THEN 'bad' WHEN rules_flagged IS NULL THEN 'untimely'
+            ELSE 'judged' END AS outcome,
+       rules_flagged
+FROM {sql.decoded("txn_messages")} m LEFT JOIN judged USING (msg_id)
+"""
+
+
 def hand_over_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector, then save the last locations in its state to a location store."""
     with streaming(spark, data_dir, "txn_messages") as (run, source, work):
@@ -253,11 +285,14 @@ def stream_detector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fraud score for every timely message, from a model trained on the archive."""
+    """A fraud score for every timely message, from a model of what was known before the first."""
+    messages = read_table(spark, data_dir, "txn_messages")
+    (start_us,) = messages.agg(F.min(F.unix_micros("arrived_at"))).first()
+    cutoff = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=start_us or 0)
     users, verdicts = (read_table(spark, data_dir, name) for name in ("card_users", "txn_reviews"))
     signals = scoring.history_signals(archive(spark, data_dir), users)
     with streaming(spark, data_dir, "txn_messages") as (run, source, work):
-        scoring.train_and_save(signals, verdicts, f"{work}/model")
+        scoring.train_and_save(signals, verdicts, f"{work}/model", cutoff)
         scores = scoring.score_live(
             run,
             source,

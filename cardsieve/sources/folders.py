@@ -8,12 +8,16 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CONCURRENT_CALLS = 32
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -59,14 +63,35 @@ class Folder:
         if target.exists() or not file_system.rename(location, target._resolve()[1]):
             raise FileExistsError(f"cannot publish {target.path}; is another job writing there?")
 
-    def date_in_name_order(self, prefix: str) -> None:
-        """Give files rising modification times, which is the order in which streams read them."""
-        names = self.names(prefix)
-        first_ms = time.time_ns() // 1_000_000 + 1
-        for offset_ms, name in enumerate(names):
+    def write_text(self, text: str) -> None:
+        """Make this path a small file."""
+        file_system, location = self._resolve()
+        with closing(file_system.create(location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        file_system, location = self._resolve()
+        with closing(file_system.open(location)) as file:
+            return file.readAllBytes().decode()
+
+    def date_in_part_order(self, after_ms: int) -> None:
+        """Give Spark's part files rising modification times, the order in which streams read them.
+
+        The times are set by many calls at once, from ``after_ms`` on.
+        """
+        # Part numbers are padded to five digits only, so their text does not sort like them.
+        names = sorted(self.names("part-"), key=lambda name: (int(name.split("-")[1]), name))
+
+        def date(name: str, time_ms: int) -> None:
             file_system, location = (self / name)._resolve()
-            file_system.setTimes(location, first_ms + offset_ms, -1)
-            if file_system.getFileStatus(location).getModificationTime() != first_ms + offset_ms:
+            file_system.setTimes(location, time_ms, -1)
+
+        with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+            list(pool.map(date, names, count(after_ms + 1)))
+        if names:
+            file_system, location = (self / names[0])._resolve()
+            if file_system.getFileStatus(location).getModificationTime() != after_ms + 1:
                 raise OSError(f"the file system of {self.path} cannot set modification times")
         # Let the clock catch up, so that whatever is written next counts as later.
-        time.sleep(max(0.0, (first_ms + len(names)) / 1000 - time.time()))
+        time.sleep(max(0.0, (after_ms + len(names) + 1) / 1000 - time.time()))

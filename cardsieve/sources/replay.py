@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import SECOND_US
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.topics import BYTES_PER_TASK, FolderTopic
 
@@ -33,9 +35,18 @@ class Pace(NamedTuple):
         return self.tasks if self.tasks < spark.sparkContext.defaultParallelism else None
 
 
-def replay(rows: DataFrame, path: str, pace: Pace) -> FolderTopic:
-    """A closed topic from which a live job gets the ``rows`` of stored files as they arrived."""
+def replay(rows: DataFrame, path: str, pace: Pace, trails_s: Sequence[int] = (0,)) -> FolderTopic:
+    """A closed topic from which a live job gets the ``rows`` of stored files as they arrived.
+
+    Args:
+        trails_s: To play a partitioned topic: by how much each partition trails. Rows are dealt to
+            the partitions by their ids.
+    """
     topic = FolderTopic(rows.sparkSession, path, rows.schema.toNullable(), pace.tasks)
+    row_id = rows.columns[0]
+    trail_s = F.lit(list(trails_s))[F.pmod(F.xxhash64(row_id), F.lit(len(trails_s)))]
+    # The position tells copies apart, so that a flood of them can span files.
+    order = [F.unix_micros("arrived_at") + trail_s.cast("long") * SECOND_US, row_id, "_position"]
     numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-    topic.publish_history(numbered, "replay", pace.batches * pace.tasks, copy_id="_position")
+    topic.publish_history(numbered, "replay", pace.batches * pace.tasks, order)
     return topic

@@ -8,7 +8,8 @@ release the last ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Protocol
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.columns import ColumnOrName
 from cardsieve.schema import MESSAGES
 from cardsieve.sources.tables import AppendTable
 
@@ -38,6 +40,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, load: str) -> bool:
         """Send ``messages``. Returns false if ``load`` is known to have been sent before."""
 
+    def publish_in_order(self, messages: DataFrame, load: str) -> bool:
+        """Like ``publish``, such that streams get the messages in the order of their arrival."""
+
 
 def heartbeat(spark: SparkSession, clock: datetime, schema: StructType | None = None) -> DataFrame:
     """The heartbeat for ``clock``. The one for ``END_OF_TIME`` closes a topic for good."""
@@ -80,25 +85,37 @@ class FolderTopic(AppendTable):
         """Add ``messages`` all at once, and exactly once per ``load``."""
         return self.append(messages, load)
 
-    def publish_history(
-        self, rows: DataFrame, load: str, files: int, copy_id: str | None = None
+    def publish_in_order(
+        self,
+        messages: DataFrame,
+        load: str,
+        files: int | None = None,
+        order: Sequence[ColumnOrName] = (),
     ) -> bool:
-        """Publish rows so that streams get them in arrival order, and close the topic.
+        """Publish rows so that streams get them in the order of their arrival.
 
         Args:
-            files: Into how many consecutive stretches of time to cut the rows.
-            copy_id: A column of ``rows`` that tells copies apart, so that they can span files.
+            files: Into how many consecutive stretches to cut the rows; by default Spark decides.
+            order: Another order than by ``arrived_at`` and id.
         """
         if self.has_load(load):
             return False
-        closing = heartbeat(self.spark, END_OF_TIME, self.schema)
-        order = ["arrived_at", self.schema.names[0], *([copy_id] if copy_id else [])]
-        rows = rows.unionByName(closing, allowMissingColumns=True).repartitionByRange(files, *order)
+        order = order or ["arrived_at", self.schema.names[0]]
+        stretches = messages.repartitionByRange(*([files] if files else []), *order)
+        started_ms = time.time_ns() // 1_000_000
         with self.loading(load) as draft:
-            rows.select(*self.schema.names).write.parquet(draft.path)
-            draft.date_in_name_order("part-")
+            stretches.select(*self.schema.names).write.parquet(draft.path)
+            draft.date_in_part_order(started_ms)
         return True
 
+    def publish_history(
+        self, rows: DataFrame, load: str, files: int, order: Sequence[ColumnOrName] = ()
+    ) -> bool:
+        """Publish rows in order, and close the topic."""
+        closing = heartbeat(self.spark, END_OF_TIME, self.schema)
+        everything = rows.unionByName(closing, allowMissingColumns=True)
+        return self.publish_in_order(everything, load, files, order)
+
 
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
@@ -121,7 +138,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, *keep: str) -> DataFrame:
     """Messages as unkeyed Kafka records whose value is the UTF-8 payload."""
     texts = {
         "msg_id": F.coalesce(F.col("msg_id").cast("string"), F.lit("heartbeat")),
@@ -132,7 +149,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         for name, text in texts.items()
     )
     return messages.select(
-        F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers")
+        F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers"), *keep
     )
 
 
@@ -140,7 +157,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Publishing is at-least-once. A message that is sent again keeps its ``msg_id``.
+    Publishing is at-least-once. A message that is sent again keeps its ``msg_id``. The option
+    ``partitions`` says over how many of the topic's partitions ordered loads are spread.
     """
 
     spark: SparkSession
@@ -176,6 +194,17 @@ class KafkaTopic:
         to_kafka_records(messages).write.save(format="kafka", **self.writer_options())
         return True
 
+    def ordered_records(self, messages: DataFrame) -> DataFrame:
+        """Records with a ``partition``. Kafka keeps order only there, so one task writes each."""
+        lane = F.pmod(F.xxhash64("msg_id"), F.lit(int(self.options.get("partitions", 1))))
+        lanes = messages.withColumn("partition", lane.cast("int")).repartition("partition")
+        return to_kafka_records(lanes.sortWithinPartitions("arrived_at", "msg_id"), "partition")
+
+    def publish_in_order(self, messages: DataFrame, load: str) -> bool:
+        """Send ``messages`` so that each partition has them in the order of their arrival."""
+        self.ordered_records(messages).write.save(format="kafka", **self.writer_options())
+        return True
+
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port,host:port/name?option=value``, or in the folder named."""

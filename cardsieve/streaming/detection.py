@@ -1,4 +1,4 @@
-"""The live frequency and limit rules, and the two ways to combine all three.
+"""The live frequency and limit rules, and the ways to combine all three.
 
 The rules are not written a second time here. Each flow waits for complete windows and applies the
 table operator to them.
@@ -13,67 +13,99 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.detection import frequency_then_limit
 from cardsieve.operators.frequency import frequent_transactions, too_frequent
-from cardsieve.operators.limits import limit_breaches_per_trigger, on_fired_lists
-from cardsieve.operators.sample import Sample
+from cardsieve.operators.limit_lists import limit_breaches_per_trigger
+from cardsieve.operators.limits import on_fired_lists
 from cardsieve.operators.travel import is_too_fast
 from cardsieve.rules import FREQUENCY, LIMIT, STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
-from cardsieve.streaming.travel import live_impossible_travel, live_legs
-from cardsieve.streaming.windows import DUE, Flow, LiveRows, complete_windows
+from cardsieve.streaming.travel import legs_of, sample_of_payments, windows_with_origins
+from cardsieve.streaming.windows import DUE, Flow, Span, complete_windows
 
 
-def live_frequent_transactions(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
+def _with_members(thresholds: Thresholds) -> Span:
+    """The span that holds all payments on the lists of a window's triggers."""
+    return Span.covering(thresholds.window_s, before_s=thresholds.lookback_s)
+
+
+def _with_triggers(thresholds: Thresholds) -> Span:
+    """The span that also holds all triggers that may list a window's payments."""
+    return Span.covering(thresholds.window_s, thresholds.lookback_s, thresholds.lookback_s)
+
+
+def _too_fast(legs: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return legs.where(is_too_fast(thresholds)).select(*TRANSACTION_COLUMNS, DUE)
+
+
+def live_frequent_transactions(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
     """Alerts for every payment of a user's over-full window, once it has closed."""
-    windows = complete_windows(payments, thresholds.window_s)
+    windows = complete_windows(payments, Span(thresholds.window_s))
     return windows.then(partial(frequent_transactions, thresholds=thresholds))
 
 
-def live_limit_breaches_per_trigger(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
+def live_limit_breaches_per_trigger(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
     """An alert for every member of every fired list, once the trigger's window has closed."""
-    windows = complete_windows(payments, thresholds.window_s, before_s=thresholds.lookback_s)
-    return windows.then(
-        partial(limit_breaches_per_trigger, thresholds=thresholds, triggers=F.col(DUE))
-    )
-
+    rule = partial(limit_breaches_per_trigger, thresholds=thresholds, triggers=F.col(DUE))
+    return complete_windows(payments, _with_members(thresholds)).then(rule)
 
-def _with_all_triggers(payments: LiveRows, thresholds: Thresholds) -> Flow:
-    margin_s = thresholds.lookback_s
-    return complete_windows(payments, thresholds.window_s, margin_s, margin_s)
 
-
-def live_limit_breaches(payments: LiveRows, thresholds: Thresholds = STANDARD) -> Flow:
+def live_limit_breaches(payments: DataFrame, thresholds: Thresholds = STANDARD) -> Flow:
     """One alert per payment on a fired list, once no later payment can list it any more."""
 
     def due_breaches(rows: DataFrame) -> DataFrame:
         return LIMIT.tag(on_fired_lists(rows, thresholds).where(DUE)).select(*ALERT_COLUMNS)
 
-    return _with_all_triggers(payments, thresholds).then(due_breaches)
+    return complete_windows(payments, _with_triggers(thresholds)).then(due_breaches)
 
 
 def live_cascade(
-    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
 ) -> Flow:
     """The rules in series, as ``detect_cascade`` runs them on a table."""
-    travel = live_impossible_travel(payments, thresholds, saved).select(*TRANSACTION_COLUMNS)
-    windows = complete_windows(travel, thresholds.window_s, before_s=thresholds.lookback_s)
-    return windows.then(partial(frequency_then_limit, thresholds=thresholds, triggers=F.col(DUE)))
+
+    def in_series(batch: DataFrame) -> DataFrame:
+        sample = sample_of_payments(batch)
+        too_fast = _too_fast(legs_of(batch, sample), thresholds)
+        return frequency_then_limit(too_fast, thresholds, sample, triggers=F.col(DUE))
+
+    return windows_with_origins(payments, _with_members(thresholds), saved).then(in_series)
+
+
+def live_cascade_depths(
+    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+) -> Flow:
+    """Every payment's ``txn_id`` once, with ``rules_flagged``: how far the cascade took it."""
+
+    def depths(batch: DataFrame) -> DataFrame:
+        sample = sample_of_payments(batch)
+        legs = legs_of(batch, sample)
+        frequent = too_frequent(_too_fast(legs, thresholds), thresholds, sample)
+        breaches = on_fired_lists(frequent, thresholds, sample)
+        return (
+            legs.select("txn_id", DUE, is_too_fast(thresholds).cast("int").alias("depth"))
+            .union(frequent.select("txn_id", DUE, F.lit(2)))
+            .union(breaches.select("txn_id", DUE, F.lit(3)))
+            .where(DUE)
+            .groupBy("txn_id")
+            .agg(F.max("depth").alias("rules_flagged"))
+        )
+
+    return windows_with_origins(payments, _with_triggers(thresholds), saved).then(depths)
 
 
 def live_all_rules(
-    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
 ) -> Flow:
     """The rules side by side, as ``detect_all`` runs them on a table."""
 
-    def frequency_and_limit(rows: DataFrame) -> DataFrame:
-        sample, due = Sample.of(rows), rows.where(DUE)
+    def side_by_side(batch: DataFrame) -> DataFrame:
+        sample = sample_of_payments(batch)
+        rows = batch.where(F.col("txn_id").isNotNull()).select(*TRANSACTION_COLUMNS, DUE)
         return (
-            TRAVEL.tag(due.where(TRAVEL.flag))
-            .unionByName(FREQUENCY.tag(too_frequent(due, thresholds, sample)))
-            .unionByName(LIMIT.tag(on_fired_lists(rows, thresholds, sample).where(DUE)))
+            TRAVEL.tag(_too_fast(legs_of(batch, sample), thresholds))
+            .unionByName(FREQUENCY.tag(too_frequent(rows.where(DUE), thresholds, sample)))
+            .unionByName(LIMIT.tag(on_fired_lists(rows, thresholds, sample)))
+            .where(DUE)
             .select(*ALERT_COLUMNS)
         )
 
-    travel = live_legs(payments, saved, thresholds.window_s).select(
-        *TRANSACTION_COLUMNS, is_too_fast(thresholds).alias(TRAVEL.flag)
-    )
-    return _with_all_triggers(travel, thresholds).then(frequency_and_limit)
+    return windows_with_origins(payments, _with_triggers(thresholds), saved).then(side_by_side)

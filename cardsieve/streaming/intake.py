@@ -1,36 +1,76 @@
-"""The front of every live rule: decode, validate, and set aside what cannot be judged in time."""
+"""The front of every live rule: decode, validate, and set aside what cannot be judged in time.
+
+Spark drops a row behind a watermark without a trace. So the intake is a query of its own, which
+follows the watermark from batch to batch, quarantines such rows, and stages all others for the
+rules. Each message is decoded once, and each ends up either judged or in the quarantine.
+"""
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import epoch_s
 from cardsieve.operators.cleaning import MAX_DELAY_S, invalid_reason, untimely_reason
-from cardsieve.schema import ALERT_FIELDS, TRANSACTION_COLUMNS
+from cardsieve.schema import ALERT_FIELDS
+from cardsieve.sources.folders import Folder
 from cardsieve.sources.topics import END_OF_TIME
 from cardsieve.sources.wire import decode_alerts, decode_transactions
 
-# The name under which a query's progress reports what its intake saw in each batch.
-INTAKE_METRICS = "intake"
+UNTIMELY = ("early", "late")
+BEHIND_WATERMARK = "behind_watermark"
 
 
-class Intake(NamedTuple):
-    """A screened stream.
+class BatchFigures(NamedTuple):
+    """What the intake saw in one micro-batch. Times are in microseconds since 1970.
 
     Attributes:
-        payments: Valid, timely transactions and heartbeats, with a watermark on ``ts``.
-        set_aside: All other rows as they came, with a ``reason``.
+        feed_clock_us: The latest arrival so far.
+        watermark_s: Payments of later batches that are older than this second are set aside.
     """
 
-    payments: DataFrame
-    set_aside: DataFrame
+    batch_id: int = -1
+    started_us: int = 0
+    duration_us: int = 0
+    messages: int = 0
+    bad_messages: int = 0
+    untimely_messages: int = 0
+    dropped_by_watermark: int = 0
+    feed_clock_us: int | None = None
+    watermark_s: int | None = None
+
+
+class Ledger:
+    """The figures of every batch of an intake, stored as each batch ends."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"{batch_id:010d}.json"
+
+    def record(self, figures: BatchFigures) -> None:
+        """Store a batch's figures, unless an earlier attempt at the batch has."""
+        name = self._name(figures.batch_id)
+        if not (self.folder / name).exists():
+            with self.folder.publishing(name) as draft:
+                draft.write_text(json.dumps(figures._asdict()))
 
+    def before(self, batch_id: int) -> BatchFigures:
+        """The figures of the preceding batch."""
+        if batch_id == 0:
+            return BatchFigures()
+        return BatchFigures(**json.loads((self.folder / self._name(batch_id - 1)).read_text()))
 
-def with_event_time(stream: DataFrame, delay_s: int = MAX_DELAY_S, clock: str = "ts") -> DataFrame:
-    """Declare ``clock`` as event time, with ``delay_s`` of disorder allowed."""
-    return stream.withWatermark(clock, f"{delay_s} seconds")
+    def read(self) -> DataFrame:
+        """One row per batch."""
+        self.folder.create()
+        columns = ", ".join(f"{name} BIGINT" for name in BatchFigures._fields)
+        return self.folder.spark.read.schema(columns).json(self.folder.path)
 
 
 def _heartbeat_time() -> Column:
@@ -39,38 +79,58 @@ def _heartbeat_time() -> Column:
     return F.when(clock < END_OF_TIME, clock).otherwise(clock + F.expr("INTERVAL 10 YEARS"))
 
 
-def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S, slack_s: int = 0) -> Intake:
-    """Screen a stream of transaction messages, or of typed transactions.
+def is_bad() -> Column:
+    """Whether a row was set aside for its content rather than for its time."""
+    return ~F.col("reason").isin(*UNTIMELY, BEHIND_WATERMARK)
+
+
+def screen(stream: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
+    """Add to transaction messages, or typed transactions, the ``reason`` not to judge them, if any.
 
     A row is timely if it arrives less than ``max_delay_s`` after its time, and not before. On a
-    feed read in arrival order, give or take ``slack_s``, no timely row can be behind the watermark,
-    so which rows count never depends on batch boundaries. Nor can a sender's fast clock push the
-    watermark past good rows.
+    feed read in arrival order, no timely row can be behind the watermark, so which rows count never
+    depends on batch boundaries. Nor can a sender's fast clock push the watermark past good rows.
     """
     if "payload" in stream.columns:
         rows = decode_transactions(stream).withColumn("txn_id", F.col("msg_id"))
     else:
         rows = stream.withColumn("reason", invalid_reason())
-    is_heartbeat, is_bad = F.col("txn_id").isNull(), F.col("reason").isNotNull()
-    untimely = untimely_reason(max_delay_s)
-    screened = rows.observe(
-        INTAKE_METRICS,
-        F.count("txn_id").alias("messages"),
-        F.count_if(is_bad & ~is_heartbeat).alias("bad"),
-        F.count_if(~is_bad & untimely.isNotNull()).alias("untimely"),
-        F.max(F.when(~is_heartbeat, F.unix_micros("arrived_at"))).alias("feed_clock_us"),
-    ).withColumn("reason", F.coalesce("reason", untimely))
-    payments = (
-        screened.where(~is_bad | is_heartbeat)
-        .withColumn("ts", F.when(is_heartbeat, _heartbeat_time()).otherwise(F.col("ts")))
-        .select(*TRANSACTION_COLUMNS)
+    is_heartbeat = F.col("txn_id").isNull()
+    return rows.withColumns(
+        {
+            "reason": F.when(~is_heartbeat, F.coalesce("reason", untimely_reason(max_delay_s))),
+            "ts": F.when(is_heartbeat, _heartbeat_time()).otherwise(F.col("ts")),
+        }
     )
-    set_aside = screened.where(is_bad & ~is_heartbeat).select(*stream.columns, "reason")
-    return Intake(with_event_time(payments, max_delay_s + slack_s), set_aside)
+
+
+def with_watermark_applied(screened: DataFrame, watermark_s: int | None) -> DataFrame:
+    """Give a reason also to timely payments that are read after the watermark has passed them."""
+    if watermark_s is None:
+        return screened
+    is_behind = F.col("txn_id").isNotNull() & (epoch_s("ts") < watermark_s)
+    return screened.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
+
+
+def figures_of(screened: DataFrame, before: BatchFigures, disorder_s: int) -> BatchFigures:
+    """Count a batch's messages, and move the clocks of the batch ``before`` on."""
+    reason = F.col("reason")
+    arrival_us = F.when(F.col("txn_id").isNotNull(), F.unix_micros("arrived_at"))
+    watermark_s = F.when(reason.isNull(), epoch_s("ts") - disorder_s)
+    figures = {
+        "messages": F.count("txn_id"),
+        "bad_messages": F.count_if(is_bad()),
+        "untimely_messages": F.count_if(reason.isin(*UNTIMELY)),
+        "dropped_by_watermark": F.count_if(reason == BEHIND_WATERMARK),
+        "feed_clock_us": F.greatest(F.max(arrival_us), F.lit(before.feed_clock_us)),
+        "watermark_s": F.greatest(F.max(watermark_s), F.lit(before.watermark_s)),
+    }
+    (values,) = screened.agg(*figures.values()).collect()
+    return BatchFigures(batch_id=before.batch_id + 1, **dict(zip(figures, values)))
 
 
 def alerts_by_arrival(messages: DataFrame, delay_s: int = MAX_DELAY_S) -> DataFrame:
     """The usable alerts and the heartbeats of a stream, with a watermark on ``arrived_at``."""
     usable = decode_alerts(messages).where(F.col("reason").isNull() | F.col("msg_id").isNull())
     alerts = usable.select("msg_id", *ALERT_FIELDS, "arrived_at")
-    return with_event_time(alerts, delay_s, clock="arrived_at")
+    return alerts.withWatermark("arrived_at", f"{delay_s} seconds")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import MINUTE_S, period_start, seconds_between
 from cardsieve.functions.columns import over_own_limit, spending
 from cardsieve.schema import PAYMENT_FIELDS
-from cardsieve.streaming.windows import Flow, LiveRows, complete_windows
+from cardsieve.streaming.windows import EVENT_TIME, Flow, Span, complete_windows
 
 
 def _minute_totals(txns: DataFrame) -> DataFrame:
@@ -20,18 +20,18 @@ def _minute_totals(txns: DataFrame) -> DataFrame:
     )
 
 
-def minute_traffic(payments: LiveRows) -> Flow:
+def minute_traffic(payments: DataFrame) -> Flow:
     """Payments, users, over-limit attempts and spending of each minute, once it has closed."""
-    return complete_windows(payments, MINUTE_S).then(_minute_totals)
+    return complete_windows(payments, Span(MINUTE_S)).then(_minute_totals)
 
 
-def without_resends(payments: LiveRows) -> Flow:
+def without_resends(payments: DataFrame) -> Flow:
     """Each payment once, at once. It is forgotten when a resend would no longer be timely."""
     # State compares keys by their bytes; adding zero makes -0.0 the same as 0.0.
-    by_value = {name: F.col(name) + 0.0 for name, kind in payments.rows.dtypes if kind == "double"}
-    first_seen = payments.rows.select(*PAYMENT_FIELDS).withColumns(by_value).dropDuplicates()
+    by_value = {name: F.col(name) + 0.0 for name, kind in payments.dtypes if kind == "double"}
+    first_seen = payments.select(*PAYMENT_FIELDS, EVENT_TIME).withColumns(by_value).dropDuplicates()
     # On the stream itself, this filter would remove heartbeats before they move the watermark.
-    return Flow(first_seen, lambda batch: batch.where(F.col("card_id").isNotNull()))
+    return Flow(first_seen, lambda batch: batch.dropna(subset="card_id").drop(EVENT_TIME))
 
 
 def hourly_alert_volume(alerts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from cardsieve.functions.clock import SECOND_US
 from cardsieve.streaming.user_state import UserStateProcessor, user_block
@@ -19,10 +19,30 @@ _DETAILS = ("arrived_us", "msg_id", "card_id", "anomaly")
 _NOTICE = "user_id BIGINT, arrived_us BIGINT, msg_id BIGINT, card_id BIGINT, anomaly STRING"
 
 
+def _spaced_out(alerts: pd.DataFrame, quiet_us: int) -> pd.DataFrame:
+    """Each user's first alert, the first that comes ``quiet_us`` or more after that, and so on."""
+    alerts = alerts.sort_values("arrived_us", ignore_index=True)
+    times = alerts[["user_id", "arrived_us"]]
+    successors = pd.merge_asof(
+        times.assign(arrived_us=times["arrived_us"] + quiet_us),
+        times.reset_index(),
+        on="arrived_us",
+        by="user_id",
+        direction="forward",
+    )
+    jumps = np.append(successors["index"].fillna(len(alerts)), len(alerts)).astype(int)
+    is_notice = np.append(~alerts["user_id"].duplicated(), True)
+    # All users' chains are followed at once, in jumps that double in length.
+    while not is_notice[jumps[is_notice]].all():
+        is_notice[jumps[is_notice]] = True
+        jumps = jumps[jumps]
+    return alerts[is_notice[:-1]]
+
+
 class Throttle(UserStateProcessor):
-    """Picks from each of a user's sorted bundles of alerts the first after the quiet period."""
+    """Picks the notices, and remembers a user only for as long as their quiet period lasts."""
 
-    FIELDS = "quiet_until_us BIGINT"
+    COLUMNS = {"user_id": "BIGINT", "quiet_until_us": "BIGINT"}
 
     def __init__(self, quiet_s: int) -> None:
         self.quiet_us = quiet_s * SECOND_US
@@ -30,25 +50,41 @@ class Throttle(UserStateProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        quiet, notices = self.recall(), []
-        for bundle in pd.concat(rows).sort_values("start_s").itertuples():
-            (until_us,) = quiet.get(bundle.user_id, bundle.arrived_us[:1])
-            first = np.searchsorted(bundle.arrived_us, until_us)
-            if first < len(bundle.arrived_us):
-                details = [getattr(bundle, name)[first] for name in _DETAILS]
-                notices.append((bundle.user_id, *details))
-                quiet[bundle.user_id] = (int(bundle.arrived_us[first]) + self.quiet_us,)
-        self.remember(quiet)
-        if notices:
-            yield pd.DataFrame(notices, columns=["user_id", *_DETAILS])
+        bundles, quiet = pd.concat(rows), self.recall()
+        users = bundles["user_id"].to_numpy().repeat(bundles["alerts"])
+        details = {name: np.concatenate(bundles[name].to_numpy()) for name in _DETAILS}
+        alerts = pd.DataFrame({"user_id": users, **details})
+        waiting = alerts.reset_index().merge(quiet, on="user_id")
+        suppressed = waiting["index"][waiting["arrived_us"] < waiting["quiet_until_us"]]
+        if len(suppressed) == len(alerts):
+            return
+        notices = _spaced_out(alerts.drop(suppressed), self.quiet_us)
+        renewed = notices.assign(quiet_until_us=notices["arrived_us"] + self.quiet_us)
+        quiet = pd.concat([quiet, renewed[quiet.columns]]).drop_duplicates("user_id", keep="last")
+        self._remember_while_quiet(quiet, timerValues)
+        yield notices
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        self._remember_while_quiet(self.recall(), timerValues)
+        return iter([])
+
+    def _remember_while_quiet(self, quiet: pd.DataFrame, timers: TimerValues) -> None:
+        # Alerts are released by the second, so all before the watermark's second have been seen.
+        ends_s = -(-quiet["quiet_until_us"] // SECOND_US)
+        lasts = ends_s > timers.getCurrentWatermarkInMs() // 1_000
+        self.remember(quiet[lasts])
+        if lasts.any():
+            self.handle.registerTimer(int(ends_s[lasts].min()) * 1_000)
 
 
 def alert_notices(alerts: DataFrame, quiet_s: int = QUIET_S) -> DataFrame:
     """The alerts that arrive at least ``quiet_s`` after their user's previous notice.
 
     Suppressed alerts do not extend the wait. Only a user's first alert of each instant can be a
-    notice. Those are sorted into one bundle per second, in parallel, so the clock's resolution
-    bounds a bundle, and the user's state searches it by bisection.
+    notice. Those are gathered into one bundle per second, in parallel, so the clock's resolution
+    bounds a bundle.
 
     Args:
         alerts: A stream from ``intake.alerts_by_arrival``.
@@ -60,17 +96,12 @@ def alert_notices(alerts: DataFrame, quiet_s: int = QUIET_S) -> DataFrame:
         .agg(first.alias("alert"))
         .where(F.col("alert").isNotNull())
         .groupBy("window", "user_id")
-        .agg(F.sort_array(F.collect_list("alert")).alias("alerts"))
-        .select(
-            user_block().alias("block"),
-            "user_id",
-            F.unix_seconds("window.start").alias("start_s"),
-            *(f"alerts.{name}" for name in _DETAILS),
-        )
+        .agg(F.collect_list("alert").alias("bundle"), F.count("*").alias("alerts"))
+        .select(user_block(), "user_id", "alerts", *(f"bundle.{name}" for name in _DETAILS))
     )
     return (
         bundles.groupBy("block")
-        .transformWithStateInPandas(Throttle(quiet_s), _NOTICE, "Append", timeMode="None")
+        .transformWithStateInPandas(Throttle(quiet_s), _NOTICE, "Append", timeMode="EventTime")
         .withColumn("arrived_at", F.timestamp_micros("arrived_us"))
         .select("msg_id", "user_id", "card_id", "anomaly", "arrived_at")
     )

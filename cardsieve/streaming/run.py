@@ -7,18 +7,20 @@ import math
 import time
 from collections import Counter
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.functions.columns import holds
 from cardsieve.operators.cleaning import MAX_DELAY_S
+from cardsieve.schema import PAYMENT_FIELDS, TRANSACTION_COLUMNS
 from cardsieve.session import cached, is_single_machine, using_settings
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable
-from cardsieve.sources.topics import Topic
-from cardsieve.streaming.intake import alerts_by_arrival, screen
-from cardsieve.streaming.windows import Flow, LiveRows
+from cardsieve.sources.topics import FolderTopic, Topic
+from cardsieve.streaming import intake
+from cardsieve.streaming.windows import Flow, with_event_time
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +55,13 @@ class StreamRun:
         interval_s: Seconds between micro-batches. Without it the run works off what its sources
             hold now, and ends.
         slack_s: By how much a topic may be read out of its arrival order, as when one Kafka
-            partition trails the others. Windows stay open that much longer.
+            partition trails the others. Windows stay open that much longer. Rows that come later
+            still are quarantined.
         partitions: Over how many tasks state is spread. The first run of a checkpoint decides.
 
     Attributes:
         queries: The started queries by name.
+        ledger: What the intake has read, batch by batch, in this run and all before.
         set_aside: How many rows this run has quarantined, by reason.
     """
 
@@ -75,6 +79,7 @@ class StreamRun:
         self.slack_s = slack_s
         self.partitions = partitions or _state_partitions(spark)
         self.queries: dict[str, StreamingQuery] = {}
+        self.ledger = intake.Ledger(self.checkpoint / "ledger")
         self.set_aside: Counter[str] = Counter()
 
     def __enter__(self) -> StreamRun:
@@ -97,6 +102,12 @@ class StreamRun:
                     raise ValueError(f"this checkpoint needs {recorded}; use a new one for {value}")
             (records / wanted).create()
 
+    def _as_in_first_run(self, setting: str, number: int) -> int:
+        recorded = (self.checkpoint / "settings").names(f"{setting}=")
+        number = int(recorded[0].partition("=")[2]) if recorded else number
+        self.require_unchanged(**{setting: number})
+        return number
+
     def wait(self, timeout_s: float = math.inf) -> bool:
         """Say whether all queries end within ``timeout_s``; raise as soon as one has failed."""
         running, deadline = list(self.queries.values()), time.monotonic() + timeout_s
@@ -116,7 +127,22 @@ class StreamRun:
         for query in self.queries.values():
             query.stop()
 
-    def _launch(self, name: str, writer: DataStreamWriter) -> None:
+    def _launch(
+        self,
+        name: str,
+        stream: DataFrame,
+        process: Callable[[DataFrame, int, str], None],
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """Give ``process`` each micro-batch, its number, and a name for it that a retry repeats."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Spark plans a stream without adaptive execution. The joins on its batches need it.
+            with using_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                process(batch, batch_id, f"{query_id}-{batch_id:010d}")
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         if self.interval_s is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -125,28 +151,21 @@ class StreamRun:
         # A query keeps the settings that it starts with, so the session can have its own back.
         with using_settings(self.spark, settings):
             self.queries[name] = writer.start(checkpointLocation=(self.checkpoint / name).path)
+        return self.queries[name]
 
     def start(self, name: str, flow: Flow, write: BatchWriter, mode: str = "append") -> None:
         """Hand the results of every micro-batch of ``flow`` to ``write``."""
 
-        def store(batch: DataFrame, load: str) -> None:
-            if flow.rereads and batch.count() == 0:
-                return
-            if not write(flow.finish(batch), load):
+        def store(batch: DataFrame, _batch_id: int, load: str) -> None:
+            if flow.prepare is not None:
+                with cached(batch):
+                    if (rows := flow.prepare(batch)) is not None:
+                        write(flow.finish(rows), load)
+            elif not write(flow.finish(batch), load):
                 # State is saved only when the batch is computed, even if nobody needs it.
                 batch.write.format("noop").mode("append").save()
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Spark plans a stream without adaptive execution. The joins on its batches need it.
-            with (
-                using_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}),
-                cached(batch) if flow.rereads else nullcontext(),
-            ):
-                store(batch, f"{query_id}-{batch_id:010d}")
-
-        writer = flow.stream.writeStream.outputMode(mode)
-        self._launch(name, writer.foreachBatch(handle))
+        self._launch(name, flow.stream, store, mode)
 
     def appender(self, path: str, pass_on: LoadHandler | None = None) -> BatchWriter:
         """A writer that appends each batch, exactly once, to the table at ``path``.
@@ -164,13 +183,15 @@ class StreamRun:
 
         return write
 
-    def quarantiner(self, path: str) -> BatchWriter:
+    def quarantiner(self, path: str, pass_on: LoadHandler | None = None) -> BatchWriter:
         """An ``appender`` for rows with a ``reason``, which also reports their numbers."""
 
         def report(rows: DataFrame, load: str) -> None:
             if counts := dict(rows.groupBy("reason").count().collect()):
                 log.info("set aside in %s, load %s: %s", path, load, counts)
                 self.set_aside.update(counts)
+                if pass_on is not None:
+                    pass_on(rows, load)
 
         return self.appender(path, pass_on=report)
 
@@ -182,18 +203,45 @@ class StreamRun:
         return AppendTable(self.spark, path, flow.result_schema())
 
     def timely_payments(
-        self, source: Topic, quarantine: str, max_delay_s: int = MAX_DELAY_S
-    ) -> LiveRows:
-        """The screened stream of a transaction topic. What it sets aside goes to ``quarantine``."""
-        intake = screen(source.read_stream(), max_delay_s, self.slack_s)
-        self.start("set-aside", Flow(intake.set_aside), self.quarantiner(quarantine))
-        return LiveRows(intake.payments)
+        self,
+        source: Topic,
+        quarantine: str,
+        max_delay_s: int = MAX_DELAY_S,
+        tap: LoadHandler | None = None,
+        on_set_aside: LoadHandler | None = None,
+    ) -> DataFrame:
+        """Start the intake of a transaction topic, and return the stream of what it lets through.
+
+        Args:
+            tap: Gets the seven fields of every good message, timely or not.
+            on_set_aside: Gets each load that has gone to the ``quarantine``.
+        """
+        messages, disorder_s = source.read_stream(), max_delay_s + self.slack_s
+        screened = intake.screen(messages, max_delay_s)
+        # The rules read at least as many files at a time as a load has. So a load is spread over
+        # two of their batches at most, and Spark takes two batches to act on a new watermark.
+        files = self._as_in_first_run("staged_files", self.spark.sparkContext.defaultParallelism)
+        columns = screened.select(*TRANSACTION_COLUMNS).schema.toNullable()
+        staged = FolderTopic(self.spark, (self.checkpoint / "staged").path, columns, files)
+        reject, is_usable = self.quarantiner(quarantine, on_set_aside), F.col("reason").isNull()
+
+        def admit(batch: DataFrame, batch_id: int, load: str) -> None:
+            started_us, before = time.time_ns() // 1_000, self.ledger.before(batch_id)
+            with cached(intake.with_watermark_applied(batch, before.watermark_s)) as rows:
+                figures = intake.figures_of(rows, before, disorder_s)
+                reject(rows.where(~is_usable).select(*messages.columns, "reason"), load)
+                staged.publish(rows.where(is_usable).coalesce(files), load)
+                if tap is not None:
+                    good = rows.where(F.col("txn_id").isNotNull() & ~holds(intake.is_bad()))
+                    tap(good.select(*PAYMENT_FIELDS), load)
+            duration_us = time.time_ns() // 1_000 - started_us
+            self.ledger.record(figures._replace(started_us=started_us, duration_us=duration_us))
+
+        query = self._launch("intake", screened, admit)
+        if self.interval_s is None:
+            query.awaitTermination()
+        return with_event_time(staged.read_stream(), disorder_s)
 
     def arriving_alerts(self, source: Topic) -> DataFrame:
         """The usable messages of an alert topic, with their arrival as event time."""
-        return alerts_by_arrival(source.read_stream(), MAX_DELAY_S + self.slack_s)
-
-    def tap(self, stream: DataFrame, rows: int = 20) -> None:
-        """Print the first ``rows`` of each micro-batch of ``stream``, beside the main flow."""
-        console = stream.writeStream.format("console").options(numRows=rows, truncate=False)
-        self._launch("tap", console)
+        return intake.alerts_by_arrival(source.read_stream(), MAX_DELAY_S + self.slack_s)

@@ -1,168 +1,155 @@
 """Legs between consecutive payments on a stream, and the live travel rule.
 
-Once a window has closed, a user's payments of the same second and block of ids, a *run*, are paired
-in the JVM. Only the first and last payment of a run meet that user's state, so even the busiest
-user adds little to the task that holds it.
+The payments of closed windows are paired like those of a table, in the JVM and with busy users cut
+into slices. All that needs remembering is where each user was before. For that, a second branch of
+the stream boils each window down to one row per user, and only those rows meet the state.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from cardsieve.functions.clock import SECOND_US, epoch_s
+from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import holds
-from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs
+from cardsieve.operators.sample import Sample
+from cardsieve.operators.timeline import OWN, Timeline
+from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs, origins
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 from cardsieve.streaming.user_state import UserStateProcessor, read_user_state, user_block
-from cardsieve.streaming.windows import LiveRows, id_block
-
-# The event time of a leg: the last instant of its window. Later stateful steps must use it,
-# because ``ts`` is already behind the watermark when the window closes.
-SETTLED_AT = "settled_at"
-
-_PLACE = ("latitude", "longitude", "second")
-_ORIGIN = "known_latitude DOUBLE, known_longitude DOUBLE, known_second DOUBLE, from_store BOOLEAN"
-_ORIGIN_COLUMNS = [*(f"known_{name}" for name in _PLACE), "from_store"]
-_NOWHERE = (math.nan, math.nan, math.nan, False)
+from cardsieve.streaming.windows import DUE, EVENT_TIME, Flow, Span, complete_windows
 
 
 class LastLocation(UserStateProcessor):
-    """Tells each row where its user was last seen, and then remembers the row's own place."""
-
-    FIELDS = "latitude DOUBLE, longitude DOUBLE, second BIGINT, from_store BOOLEAN"
+    """Tells where the users of a micro-batch were before it, and remembers where they are now."""
 
-    def __init__(self, window_s: int) -> None:
-        self.window_s = window_s
+    COLUMNS = {
+        "user_id": "BIGINT",
+        "latitude": "DOUBLE",
+        "longitude": "DOUBLE",
+        "second": "BIGINT",
+        "from_store": "BOOLEAN",
+    }
 
     def handleInitialState(
         self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
     ) -> None:
-        saved = {user: (*place, True) for user, *place in _sightings(initialState)}
-        self.remember(self.recall() | saved)
+        self._move(self.recall(), initialState.assign(from_store=True))
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        needs_state, _ = key
-        if not needs_state:
-            yield from (self._output(chunk, [_NOWHERE] * len(chunk)) for chunk in rows)
-            return
-        edges = pd.concat(rows).sort_values(["second", "txn_id"], ignore_index=True)
-        last_seen, origins = self.recall(), []
-        for user, *place in _sightings(edges):
-            origins.append(last_seen.get(user, _NOWHERE))
-            last_seen[user] = (*place, False)
-        self.remember(last_seen)
-        yield self._output(edges, origins)
-
-    def _output(self, rows: pd.DataFrame, origins: list[tuple]) -> pd.DataFrame:
-        window_end_s = (rows["second"].to_numpy() // self.window_s + 1) * self.window_s
-        last_instant = (window_end_s * SECOND_US - 1).astype("datetime64[us]")
-        added = pd.DataFrame(origins, columns=_ORIGIN_COLUMNS, index=rows.index)
-        added[SETTLED_AT] = pd.DatetimeIndex(last_instant, tz="UTC")
-        return pd.concat([rows, added], axis=1)
-
-
-def _sightings(rows: pd.DataFrame) -> Iterator[tuple]:
-    return zip(*(rows[name].tolist() for name in ("user_id", *_PLACE)))
-
-
-def _paired_within_runs(payments: LiveRows, window_s: int) -> DataFrame:
-    """The payments of closed windows, once each, with their predecessor in the run if any."""
-    order = ("user_id", "ts", "txn_id")
-    row = F.struct(*order, *(name for name in TRANSACTION_COLUMNS if name not in order))
-    held = F.sort_array(F.collect_set(F.when(F.col("txn_id").isNotNull(), row)))
-
-    def with_neighbours(this: Column, index: Column) -> Column:
-        def shares_run(other: Column) -> Column:
-            return holds((other["user_id"] == this["user_id"]) & (other["ts"] == this["ts"]))
-
-        before, after = F.get("rows", index - 1), F.get("rows", index + 1)
-        return F.struct(
-            this.alias("this"),
-            F.when(shares_run(before), before).alias("prev"),
-            (~shares_run(before) | ~shares_run(after)).alias("needs_state"),
-        )
+        visits, known = pd.concat(rows), self.recall()
+        self._move(known, visits[visits["is_left"]].sort_values("second").assign(from_store=False))
+        # Only a saved location can be later than its user's next payment. It is no origin then.
+        first_seconds = visits.groupby("user_id")["first_second"].min()
+        is_origin = known["second"] <= known["user_id"].map(first_seconds)
+        if is_origin.any():
+            yield known[is_origin]
+
+    def _move(self, known: pd.DataFrame, sightings: pd.DataFrame) -> None:
+        in_order = pd.concat([known, sightings[known.columns]])
+        self.remember(in_order.drop_duplicates("user_id", keep="last"))
+
 
-    origin = {f"prev_{name}": F.col("prev")[name] for name in ("latitude", "longitude", "ts")}
+def user_visits(payments: DataFrame, span: Span) -> DataFrame:
+    """One row per user and span, with their ``first_second`` in it.
+
+    No later span holds this one's first window. If the user paid in that window, ``is_left`` is
+    true, and the last such payment is their origin from now on.
+    """
+    sighting = F.struct(epoch_s("ts").alias("second"), "txn_id", "latitude", "longitude")
+    first_second = F.min(F.when(F.col("txn_id").isNotNull(), epoch_s("ts")))
+    left = F.max(F.when(span.is_in_window_at("ts", 0), sighting))
+    place = {name: F.col("left")[name] for name in ("latitude", "longitude", "second")}
     return (
-        payments.rows.groupBy(F.window("ts", f"{window_s} seconds"), id_block())
-        .agg(held.alias("rows"))
-        .select(F.inline(F.transform("rows", with_neighbours)))
-        .withColumns(origin)
-        .select("this.*", *origin, "needs_state")
-        .withColumn("block", F.when(F.col("needs_state"), user_block()).otherwise(id_block()))
+        payments.withColumn("window", span.grouping())
+        .drop(EVENT_TIME)
+        .groupBy("window", "user_id")
+        .agg(first_second.alias("first_second"), left.alias("left"))
+        # A filter on the user would be pushed down, and stop heartbeats from moving the watermark.
+        .where(F.col("first_second").isNotNull())
+        .select(
+            user_block(),
+            "user_id",
+            "first_second",
+            F.col("left").isNotNull().alias("is_left"),
+            *(F.coalesce(value, F.lit(0)).alias(name) for name, value in place.items()),
+        )
     )
 
 
-def _completed_legs(paired: DataFrame, saved: DataFrame | None, window_s: int) -> DataFrame:
-    """Add the origins that lie in an earlier run or in the ``saved`` locations, and measure."""
-    key = ("needs_state", "block")
-    # Pandas handles numbers much faster than timestamps, and a missing number is a NaN.
-    rows = paired.withColumns(
-        {"second": epoch_s("ts"), "prev_second": epoch_s("prev_ts").cast("double")}
-    ).drop("ts", "prev_ts")
-    if saved is not None:
-        start = {"needs_state": F.lit(True), "block": user_block(), "second": epoch_s("ts")}
-        saved = saved.withColumns(start).select(*key, "user_id", *_PLACE).groupBy(*key)
-    remembered = rows.groupBy(*key).transformWithStateInPandas(
-        LastLocation(window_s),
-        outputStructType=f"{rows.schema.toNullable().toDDL()}, {_ORIGIN}, {SETTLED_AT} TIMESTAMP",
-        outputMode="Append",
-        timeMode="EventTime",
-        initialState=saved,
-        eventTimeColumnName=SETTLED_AT,
-    )
-    latitude, longitude, second = (F.coalesce(f"prev_{name}", f"known_{name}") for name in _PLACE)
-    return remembered.withColumns(
-        {
-            "ts": F.timestamp_seconds("second"),
-            "prev_latitude": latitude,
-            "prev_longitude": longitude,
-            "prev_ts": F.timestamp_seconds(second.cast("bigint")),
-        }
-    ).transform(measure_legs)
-
-
-def live_legs(
-    payments: LiveRows, saved: DataFrame | None = None, window_s: int = STANDARD.window_s
-) -> LiveRows:
-    """Every payment once, with ``distance_km``, ``gap_s`` and ``speed_kmh`` from the one before.
+def windows_with_origins(payments: DataFrame, span: Span, saved: DataFrame | None = None) -> Flow:
+    """``complete_windows``, and a row without a ``txn_id`` for where each user was before them.
 
     Args:
         saved: Each user's ``latitude``, ``longitude`` and ``ts`` before the stream. It is read on
             the first start only; after that the checkpoint keeps the last locations.
     """
-    legs = _completed_legs(_paired_within_runs(payments, window_s), saved, window_s)
-    measures = (F.when(F.col("gap_s") >= 0, F.col(name)).alias(name) for name in LEG_COLUMNS)
-    return LiveRows(legs, SETTLED_AT).select(*TRANSACTION_COLUMNS, *measures)
+    if saved is not None:
+        second = epoch_s("ts").alias("second")
+        saved = saved.select(user_block(), "user_id", "latitude", "longitude", second)
+    remembered = (
+        user_visits(payments, span)
+        .groupBy("block")
+        .transformWithStateInPandas(
+            LastLocation(),
+            ", ".join(map(" ".join, LastLocation.COLUMNS.items())),
+            outputMode="Append",
+            timeMode="None",
+            initialState=None if saved is None else saved.groupBy("block"),
+        )
+    )
+    windows = complete_windows(payments, span)
+    both = windows.stream.unionByName(_with_time(remembered), allowMissingColumns=True)
+    return windows._replace(stream=both)
+
+
+def _with_time(places: DataFrame) -> DataFrame:
+    return places.withColumn("ts", F.timestamp_seconds("second")).drop("second")
+
+
+def sample_of_payments(batch: DataFrame) -> Sample:
+    """A sample of a micro-batch of ``windows_with_origins``."""
+    return Sample.of(batch.where(F.col("txn_id").isNotNull()))
+
+
+def legs_of(batch: DataFrame, sample: Sample | None = None) -> DataFrame:
+    """Each payment of a micro-batch of ``windows_with_origins`` once, with its leg.
+
+    ``from_store`` tells whether the leg starts at a saved location.
+    """
+    users = Timeline.of(batch, "user_id", sample or sample_of_payments(batch))
+    before = {**origins(users), "from_store": holds(F.lag("from_store").over(users.in_order))}
+    paired = users.once(users.spread(batch).withColumns(before), F.col("txn_id").isNotNull())
+    legs = measure_legs(paired.where(OWN))
+    return legs.select(*TRANSACTION_COLUMNS, DUE, *LEG_COLUMNS, "from_store")
 
 
 def live_impossible_travel(
-    payments: LiveRows, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
-) -> LiveRows:
+    payments: DataFrame, thresholds: Thresholds = STANDARD, saved: DataFrame | None = None
+) -> Flow:
     """Travel alerts with ``speed_kmh``, and ``from_store`` if the origin was a saved location.
 
     A saved location that is later than its user's first payment raises no alert.
     """
-    paired = _paired_within_runs(payments, thresholds.window_s)
-    of_interest = measure_legs(paired).where(F.col("needs_state") | is_too_fast(thresholds))
-    legs = _completed_legs(of_interest.select(*paired.columns), saved, thresholds.window_s)
-    alerts = LiveRows(TRAVEL.tag(legs.where(is_too_fast(thresholds))), SETTLED_AT)
-    return alerts.select(*ALERT_COLUMNS, "speed_kmh", "from_store")
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        too_fast = legs_of(batch).where(is_too_fast(thresholds))
+        return TRAVEL.tag(too_fast).select(*ALERT_COLUMNS, "speed_kmh", "from_store")
+
+    return windows_with_origins(payments, Span(thresholds.window_s), saved).then(alerts)
 
 
 def remembered_locations(spark: SparkSession, query_checkpoint: str) -> DataFrame:
     """The last locations in the checkpoint of a query that runs the travel rule.
 
-    They are those of closed windows, and can be the ``saved`` locations of another job.
+    They are those of the windows that it is done with, and can be the ``saved`` locations of
+    another job.
     """
-    places = read_user_state(spark, query_checkpoint)
-    return places.withColumn("ts", F.timestamp_seconds("second")).drop("second", "from_store")
+    return _with_time(read_user_state(spark, query_checkpoint)).drop("from_store")

@@ -2,40 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-_BLOCK_BITS = 7
+_BLOCK_BITS = 9
 _STATE_NAME = "users"
+_DTYPES = {"BIGINT": "int64", "DOUBLE": "float64", "BOOLEAN": "bool"}
 
 
 def user_block() -> Column:
-    """The state key: a block of 128 consecutive user ids.
+    """The state key: a block of 512 consecutive user ids.
 
     A call into Python costs far more than a user's row does, so neighbours share one. The size of
     a state value stays fixed however many users there are.
     """
-    return F.shiftright("user_id", _BLOCK_BITS)
+    return F.shiftright("user_id", _BLOCK_BITS).alias("block")
 
 
 class UserStateProcessor(StatefulProcessor):
-    """A processor keyed by ``user_block`` that remembers one tuple of ``FIELDS`` per user."""
+    """A processor keyed by ``user_block`` that remembers a table with one row per user."""
 
-    FIELDS: str
+    COLUMNS: Mapping[str, str]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = f"users ARRAY<STRUCT<user_id BIGINT, {self.FIELDS}>>"
+        schema = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in self.COLUMNS.items())
+        self.handle = handle
         self._block = handle.getValueState(_STATE_NAME, schema)
 
-    def recall(self) -> dict[int, tuple]:
+    def recall(self) -> pd.DataFrame:
         """What is remembered about the current block's users."""
-        stored = self._block.get()
-        return {} if stored is None else {user: tuple(rest) for user, *rest in stored[0]}
+        stored = self._block.get() or [[]] * len(self.COLUMNS)
+        columns = map(np.array, stored, map(_DTYPES.get, self.COLUMNS.values()))
+        return pd.DataFrame(dict(zip(self.COLUMNS, columns)))
 
-    def remember(self, users: dict[int, tuple]) -> None:
+    def remember(self, users: pd.DataFrame) -> None:
         """Replace what is remembered about the current block's users."""
-        self._block.update(([(user, *rest) for user, rest in users.items()],))
+        if users.empty:
+            self._block.clear()
+        else:
+            self._block.update(tuple(users[name].tolist() for name in self.COLUMNS))
 
     def close(self) -> None:
         """Nothing is held outside the state store."""
@@ -52,4 +62,5 @@ def read_user_state(spark: SparkSession, query_checkpoint: str) -> DataFrame:
     blocks = spark.read.format("statestore").load(
         query_checkpoint, operatorId=processor["operatorId"], stateVarName=_STATE_NAME
     )
-    return blocks.select(F.inline("value.users"))
+    columns = blocks.select("value.*")
+    return columns.select(F.inline(F.arrays_zip(*columns.columns)))

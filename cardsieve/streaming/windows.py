@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.functions.clock import epoch_s
-from cardsieve.functions.columns import ColumnOrName
+from cardsieve.functions.clock import DAY_S, epoch_s
 from cardsieve.sources.tables import empty_frame
 
 DUE = "_due"
+EVENT_TIME = "_event_time"
 
+# Spark's watermark starts in 1970. Event time runs this far ahead, so that the year 1 is later.
+_EVENT_TIME_LEAD_S = 2_000 * 365 * DAY_S
 _ID_BLOCK_BITS = 12
 
 
@@ -27,12 +29,13 @@ class Flow(NamedTuple):
     """A stream, and the table operator that turns each of its micro-batches into results.
 
     Attributes:
-        rereads: Whether a micro-batch is read more than once, so that it must be cached.
+        prepare: For a flow that reads a micro-batch more than once. It gets the cached batch, runs
+            one action over all of it, and returns the rows to finish, or None if there are none.
     """
 
     stream: DataFrame
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
-    rereads: bool = False
+    prepare: Callable[[DataFrame], DataFrame | None] | None = None
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Flow:
         """The same flow with one more step on each micro-batch."""
@@ -43,61 +46,69 @@ class Flow(NamedTuple):
         return self.finish(empty_frame(self.stream.sparkSession, self.stream.schema)).schema
 
 
-class LiveRows(NamedTuple):
-    """A watermarked stream of payments.
+def unless_empty(batch: DataFrame) -> DataFrame | None:
+    """The simplest ``prepare`` of a flow."""
+    return batch if batch.count() else None
 
-    Attributes:
-        rows: The stream. Its heartbeats, rows without a ``txn_id``, only move the watermark.
-        clock: The event-time column. It falls in the same window as ``ts``.
+
+def with_event_time(payments: DataFrame, disorder_s: int) -> DataFrame:
+    """Add ``EVENT_TIME``, which follows ``ts``, with a watermark that allows ``disorder_s``.
+
+    Heartbeats, the rows without a ``txn_id``, only serve to move it.
     """
+    ahead = F.timestamp_seconds(epoch_s("ts") + _EVENT_TIME_LEAD_S)
+    return payments.withColumn(EVENT_TIME, ahead).withWatermark(EVENT_TIME, f"{disorder_s} seconds")
 
-    rows: DataFrame
-    clock: str = "ts"
 
-    def select(self, *columns: ColumnOrName) -> LiveRows:
-        """The same stream with only ``columns`` beside an event time other than ``ts``."""
-        clock = [] if self.clock == "ts" else [self.clock]
-        return self._replace(rows=self.rows.select(*columns, *clock))
+class Span(NamedTuple):
+    """A calendar window with margins, each of a whole number of windows."""
 
+    window_s: int
+    before_s: int = 0
+    after_s: int = 0
 
-def id_block() -> Column:
-    """The state key of a waiting payment: a block of 4,096 consecutive ids.
+    @classmethod
+    def covering(cls, window_s: int, before_s: int = 0, after_s: int = 0) -> Span:
+        """The shortest span with at least these margins."""
+        return cls(window_s, *(math.ceil(s / window_s) * window_s for s in (before_s, after_s)))
 
-    That bounds the size of a state row for any traffic and any skew. A feed numbers its records as
-    they come, so a block fills in a batch or two and is not written again.
-    """
-    return F.shiftright("txn_id", _ID_BLOCK_BITS)
+    def grouping(self) -> Column:
+        """The key ``window``, under which a row is grouped with each span that holds it."""
+        seconds = (sum(self), self.window_s, _EVENT_TIME_LEAD_S % self.window_s)
+        return F.window(EVENT_TIME, *(f"{each} seconds" for each in seconds))
+
+    def is_in_window_at(self, time: str, offset_s: int) -> Column:
+        """Whether ``time`` is in the window that begins ``offset_s`` into its group's span."""
+        start_s = epoch_s("window.start") - _EVENT_TIME_LEAD_S + offset_s
+        return (epoch_s(time) - start_s).between(0, self.window_s - 1)
 
 
-def complete_windows(
-    payments: LiveRows, window_s: int, before_s: int = 0, after_s: int = 0
-) -> Flow:
+def complete_windows(payments: DataFrame, span: Span) -> Flow:
     """Release each payment as ``DUE`` exactly once, together with everything around it.
 
-    The micro-batch in which a row is due holds its whole calendar window, and whole windows that
-    cover ``before_s`` before and ``after_s`` after that. Only rows that are not due can have
-    copies. A row leaves the state with the last window that needs it.
+    The micro-batch in which a row is due holds its whole calendar window and the margins. Only
+    rows that are not due can have copies. A row leaves the state with the last window that needs
+    it.
+
+    Rows wait in blocks of 4,096 consecutive ids, which bounds the size of a state row for any
+    traffic and any skew. A feed numbers its records as they come, so a block fills in a batch or
+    two and is not written again.
     """
-    rows, clock = payments
-    before_s, after_s = (math.ceil(margin / window_s) * window_s for margin in (before_s, after_s))
-    span = F.window(clock, f"{before_s + window_s + after_s} seconds", f"{window_s} seconds")
-    fields = [name for name in rows.columns if name == "ts" or name != clock]
+    fields = payments.drop(EVENT_TIME).columns
     held = F.collect_set(F.when(F.col("txn_id").isNotNull(), F.struct(*fields)))
-    age_s = epoch_s("ts") - epoch_s("window.start") - before_s
     released = (
-        rows.groupBy(span, id_block())
+        payments.groupBy(span.grouping(), F.shiftright("txn_id", _ID_BLOCK_BITS))
         .agg(held.alias("rows"))
         .select("window", F.inline("rows"))
-        .select(*fields, age_s.between(0, window_s - 1).alias(DUE))
+        .select(*fields, span.is_in_window_at("ts", span.before_s).alias(DUE))
     )
-    flow = Flow(released, rereads=True)
-    return flow.then(_without_inner_margins) if before_s or after_s else flow
+    return Flow(released, prepare=_without_inner_margins)
 
 
-def _without_inner_margins(batch: DataFrame) -> DataFrame:
+def _without_inner_margins(batch: DataFrame) -> DataFrame | None:
     """Windows that close in the same batch are consecutive, and need no margins between them."""
     second = epoch_s("ts")
-    first, last = batch.where(DUE).agg(F.min(second), F.max(second)).first()
+    ((first, last),) = batch.where(DUE).agg(F.min(second), F.max(second)).collect()
     if first is None:
-        return batch.limit(0)
-    return batch.where(F.col(DUE) | ~second.between(first, last))
+        return None
+    return batch.where(F.col(DUE) | F.col("txn_id").isNull() | ~second.between(first, last))

@@ -68,6 +68,7 @@ ROWS_STORED = {
     f"watch-frequency {RULE}": 5,
     f"watch-limits {RULE} --once": 5,
     f"watch-traffic {RULE}": 1,
+    f"log-decisions {RULE} --tap-log @tap": 6,
     f"ingest {RULE}": 5,
     f"drop-resends {RULE} --slack-s 30": 5,
     f"track-locations --source IN/feed {LIVE}": 1,
@@ -110,13 +111,19 @@ def test_train_and_score(spark, tmp_path, command, inputs):
     assert ids(spark.read.parquet(f"{tmp_path}/out"), "score") == [1.0] * 5
 
 
-def test_synthesize_and_query(spark, tmp_path, command):
-    command("synthesize --data-dir @data --card-count 20 --user-count 5 --per-card 4")
+def test_a_ready_made_query(spark, tmp_path, command):
+    rows = [txn(n, n, user=n % 20) for n in range(80)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/data/card_txns.parquet")
     command("query --name cards.card_limit_history --data-dir @data --target @periods")
     periods = tuples(spark.read.parquet(f"{tmp_path}/periods"), "card_id", "txns")
     assert sorted(periods) == [(card, 4) for card in range(20)]
 
 
+def test_alerts_are_printed(command, inputs, capsys):
+    command(f"print-alerts --source {inputs}/alerts --checkpoint @printer")
+    assert capsys.readouterr().out.count(f"anomaly={TRAVEL.label} ts=2024-03-01 00:00:") == 5
+
+
 def test_json_lines_go_into_a_topic_and_come_out_again(spark, tmp_path, command):
     lines = [payload(txn(1, 9)), payload(txn(2, 0)), payload(txn(2, 0)), "{"]
     (tmp_path / "dump.jsonl").write_text("\n".join(lines))

@@ -58,6 +58,7 @@ PAIRS = [
     (upkeep.collapse_repeated_alerts, upkeep.DISTINCT_ALERTS_SQL),
     (live.stream_cascade_job, live.STREAM_CASCADE_SQL),
     (live.stream_all_rules_job, live.STREAM_ALL_RULES_SQL),
+    (live.stream_decision_log_job, live.DECISION_LOG_SQL),
     (live.hand_over_locations_job, live.HANDED_OVER_LOCATIONS_SQL),
     (live.stream_impossible_travel, live.STREAM_IMPOSSIBLE_TRAVEL_SQL),
     (live.resume_travel_from_store_job, live.RESUMED_TRAVEL_SQL),

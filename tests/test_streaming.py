@@ -1,14 +1,16 @@
 """Streams give the answers of tables, across batch boundaries, restarts and failures."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from cardsieve import schema
-from cardsieve.jobs import ingestion, live_rules, monitoring
-from cardsieve.jobs.detector import DETECTOR, start_detector
-from cardsieve.jobs.health import detector_health
+from cardsieve.jobs import ingestion, live_rules, monitoring, publishing
+from cardsieve.jobs.decisions import log_decisions
+from cardsieve.jobs.detector import start_detector
+from cardsieve.jobs.health import detector_health, record_health
+from cardsieve.jobs.rehearsal import rehearse
 from cardsieve.operators.sample import MIN_SLICE_SETTING
 from cardsieve.rules import LIMIT, Thresholds
 from cardsieve.session import using_settings
@@ -16,6 +18,10 @@ from cardsieve.sources.replay import Pace, replay
 from cardsieve.sources.topics import END_OF_TIME, FolderTopic, heartbeat
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.run import StreamRun
+from cardsieve.streaming.taps import console_tap, text_tap
+from cardsieve.streaming.travel import user_visits
+from cardsieve.streaming.user_state import read_user_state
+from cardsieve.streaming.windows import Span, with_event_time
 from tests import brute_force
 from tests.awkward_feed import bursts
 from tests.support import assert_same_rows, at, frame, ids, message, records, tuples, txn
@@ -114,6 +120,8 @@ def test_slack_saves_rows_that_are_read_after_later_ones(spark, feed, slack_s, e
     with StreamRun(spark, feed.checkpoint, slack_s=slack_s) as run:
         alerts = live_rules.watch_frequency(run, feed.source, feed.target, feed.quarantine)
     assert ids(alerts.read()) == expected
+    set_aside = tuples(spark.read.parquet(feed.quarantine), "msg_id", "reason")
+    assert sorted(set_aside) == [(n, "behind_watermark") for n in range(4) if n not in expected]
 
 
 def test_cascade_loses_nothing_while_the_watermark_creeps_through_a_window(feed):
@@ -121,9 +129,97 @@ def test_cascade_loses_nothing_while_the_watermark_creeps_through_a_window(feed)
     feed.send(rows)
     for second in (90, 125):
         feed.send([], clock=at(second))
-    journal = feed.run(start_detector, feed.sink, feed.quarantine, journal=feed.target, tap=True)
+        journal = feed.run(start_detector, feed.sink, feed.quarantine, journal=feed.target)
     assert ids(journal.read()) == [1, 1, 2, 2, 3, 3, 4]
-    assert sum(report.numInputRows for report in feed.last_run.queries["tap"].recentProgress) > 0
+
+
+def test_the_tap_prints_the_seven_fields_of_good_messages(feed, capsys):
+    late = txn(1, 5, user=4, card=17, lat=52.25, lon=-21, value=1.5, lag=900)
+    feed.send([late, txn(2, 5, lat=91)], clock=at(0))
+    feed.run(StreamRun.timely_payments, feed.quarantine, tap=console_tap)
+    assert capsys.readouterr().out == (
+        "card_id=17 user_id=4 latitude=52.25 longitude=-21.0 value=1.5 card_limit=100.0"
+        " ts=2024-03-01 00:00:05\n"
+    )
+
+
+def test_decisions_across_restarts(spark, tmp_path, feed):
+    tap = text_tap(f"{tmp_path}/tap")
+    log = feed.run_with_restarts(log_decisions, feed.target, feed.quarantine, tap=tap)
+    too_fast = brute_force.too_fast(TIMELY)
+    flags = Counter(row.txn_id for row in [*too_fast, *brute_force.too_frequent(too_fast)])
+    flags.update({member for _, member in brute_force.cascade(TIMELY)})
+    judged = {row.txn_id: ("judged", flags[row.txn_id]) for row in TIMELY}
+    assert_same_rows(log, [(n, *judged.get(n, ("untimely", None))) for n, *_ in ROWS])
+    assert spark.read.text(f"{tmp_path}/tap").count() == len(ROWS)
+
+
+def test_the_state_sees_one_row_per_user_and_window_even_with_scattered_ids(spark, feed):
+    rows = [row._replace(txn_id=row.txn_id * 10**9) for row in TIMELY[:400]]
+    feed.send(rows, END_OF_TIME)
+    alerts = feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
+    assert ids(alerts.read()) == sorted(row.txn_id for row in brute_force.too_fast(rows))
+    visits = user_visits(with_event_time(frame(spark, rows), 60), Span(60))
+    assert visits.count() == len({(row.user_id, row.ts.replace(second=0)) for row in rows}) < 40
+
+
+def test_a_load_that_the_rules_read_in_two_batches_loses_nothing(spark, feed):
+    feed.source = FolderTopic(spark, feed.source.folder.path)
+    feed.send([txn(-1, -900)])
+    with StreamRun(spark, feed.checkpoint) as run:
+        run.require_unchanged(staged_files=2)
+        run.timely_payments(feed.source, feed.quarantine)
+    messages = frame(spark, map(message, TIMELY), schema.MESSAGES)
+    feed.source.publish(messages.union(heartbeat(spark, END_OF_TIME)).repartition(8), "shuffled")
+    alerts = feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
+    batches = feed.last_run.queries["travel"].recentProgress
+    assert sum(report.numInputRows > 0 for report in batches) == 2
+    assert ids(alerts.read()) == sorted(row.txn_id for row in brute_force.too_fast(TIMELY))
+
+
+@pytest.mark.parametrize("publisher", ["archive", "charges"])
+def test_published_topics_can_be_read_in_small_batches(spark, feed, publisher):
+    rows = frame(spark, ROWS)
+    eight_files = {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}
+    with using_settings(spark, eight_files):
+        if publisher == "archive":
+            publishing.republish_transactions(rows, feed.source, "all")
+        else:
+            charges = rows.selectExpr("txn_id AS charge_id", "user_id AS card_id", "value", "ts")
+            owners = rows.select("user_id").distinct()
+            cards = owners.selectExpr("user_id AS card_id", "user_id", "1D AS card_limit")
+            users = owners.selectExpr("user_id", "0D AS home_latitude", "0D AS home_longitude")
+            rejects = f"{feed.quarantine}-of-charges"
+            publishing.publish_charges(charges, cards, users, feed.source, rejects, "all")
+    feed.send([], END_OF_TIME)
+    feed.source.files_per_batch = 2
+    alerts = feed.run(live_rules.watch_frequency, feed.target, feed.quarantine)
+    assert feed.last_run.ledger.read().count() >= 4
+    assert ids(alerts.read()) == sorted(row.txn_id for row in brute_force.too_frequent(ROWS))
+
+
+@pytest.mark.parametrize("thresholds", [Thresholds(), Thresholds(window_s=77)])
+def test_bursts_before_1970_survive_a_rehearsal(spark, tmp_path, thresholds):
+    starts = [datetime(year, 6, 1, tzinfo=timezone.utc) - at(0) for year in (1, 1969, 1970)]
+    rows = [
+        txn(100 * burst + n, start.total_seconds() + 9 * n, lon=10 * (n % 2))
+        for burst, start in enumerate(starts)
+        for n in range(12)
+    ]
+    archive = frame(spark, rows).coalesce(1)
+    received = rehearse(archive, str(tmp_path), Pace(3, 1), thresholds=thresholds).read()
+    times = {row.txn_id: row.ts for row in rows}
+    expected = [(times[member],) for _, member in brute_force.cascade(rows, thresholds)]
+    assert {time.year for (time,) in expected} == {1, 1969, 1970}
+    assert_same_rows(received.select("ts"), expected)
+
+
+def test_an_alert_that_is_published_again_is_received_once(feed):
+    label = {"anomaly": LIMIT.label}
+    feed.send([txn(1, 0), txn(1, 0), txn(2, 0)], **label)
+    feed.send([txn(1, 0, lag=300), txn(3, 0)], **label)
+    alerts = feed.run(ingestion.receive_alerts, feed.target, feed.quarantine)
+    assert ids(alerts.read(), "msg_id") == [1, 2, 3]
 
 
 class FailsAfterPublishing:
@@ -228,6 +324,16 @@ def test_notices_across_restarts(feed, quiet_s):
     assert_same_rows(notices, expected)
 
 
+def test_a_user_is_forgotten_when_the_quiet_period_is_over(spark, feed):
+    def remembered(rows, clock):
+        feed.send(rows, at(clock), anomaly=LIMIT.label)
+        feed.run(monitoring.send_notices, feed.target)
+        return ids(read_user_state(spark, f"{feed.checkpoint}/notices"), "user_id")
+
+    assert remembered([txn(1, 0), txn(2, 0, user=9_000), txn(3, 500, user=2)], 650) == [1, 2, 9_000]
+    assert remembered([], 700) == [2]
+
+
 def test_alert_volume_across_restarts_and_heartbeats(feed):
     feed.send([], clock=at(-4_000))
     label = {"anomaly": ""}
@@ -240,7 +346,7 @@ def test_health_accounts_for_every_message_and_alert(spark, tmp_path, feed):
     messages = frame(spark, [*map(message, ROWS), (9_999, at(0), "{")], schema.MESSAGES)
     feed.source = replay(messages, str(tmp_path / "replay"), Pace(batches=2, tasks=8))
     feed.run(start_detector, feed.sink, feed.quarantine)
-    health = detector_health(feed.last_run.queries[DETECTOR], feed.source, feed.sink)
+    health = detector_health(feed.last_run, feed.source, feed.sink)
     batches = records(health.orderBy("batch_id"))
 
     def summed(name):
@@ -254,6 +360,19 @@ def test_health_accounts_for_every_message_and_alert(spark, tmp_path, feed):
     assert all(b["max_latency_s"] >= b["mean_latency_s"] > 0 for b in batches if b["alerts"])
 
 
+def test_health_counts_dropped_payments_and_forgets_no_batch(spark, feed):
+    for n in range(5):
+        feed.send([txn(1_000 + n, 900 + n)])
+    feed.send([txn(n, n % 50) for n in range(500)])
+    with using_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        with StreamRun(spark, feed.checkpoint) as run:
+            start_detector(run, feed.source, feed.sink, feed.quarantine)
+            health = record_health(run, feed.source, feed.sink, feed.target, every_s=1)
+    found = tuples(health.read(), "batch_id", "messages", "dropped_by_watermark")
+    assert sorted(found) == [*((n, 1, 0) for n in range(5)), (5, 500, 500)]
+    assert run.set_aside == {"behind_watermark": 500}
+
+
 def test_a_run_leaves_the_sessions_settings_alone(spark, feed):
     before = spark.conf.getAll
     feed.run(ingestion.ingest_messages, feed.target, feed.quarantine)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import schema
 from cardsieve.sources import topics
+from cardsieve.sources.folders import Folder
 from cardsieve.sources.replay import Pace, replay
 from tests.awkward_feed import bursts
 from tests.support import at, frame, tuples, txn
@@ -34,6 +35,24 @@ def test_a_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
     assert max(len(read_arrivals(path)) for path in tmp_path.rglob("part-*.parquet")) < 400
 
 
+def test_part_numbers_of_six_digits_come_last(spark, tmp_path):
+    names = [f"part-{number:05d}-job.parquet" for number in (2, 10_001, 99_999, 100_000)]
+    for name in reversed(names):
+        (tmp_path / name).touch()
+    Folder(spark, str(tmp_path)).date_in_part_order(after_ms=10**12)
+    by_time = sorted(tmp_path.iterdir(), key=lambda path: path.stat().st_mtime_ns)
+    assert [path.name for path in by_time] == names
+
+
+def test_an_ordered_load_is_in_order_in_each_kafka_partition(spark):
+    messages = frame(spark, [(n, at(-n), f"{99 - n:02d}") for n in range(99)], schema.MESSAGES)
+    topic = topics.open_topic(spark, "kafka://one:9092/Transaction?partitions=3")
+    sent = tuples(topic.ordered_records(messages), "partition", "value")
+    lanes = [[value for partition, value in sent if partition == lane] for lane in range(3)]
+    assert sum(map(len, lanes)) == 99
+    assert all(lane and lane == sorted(lane) for lane in lanes)
+
+
 def test_addresses(spark):
     kafka = topics.open_topic(spark, "kafka://one:9092,two:9092/Anomaly?startingOffsets=latest")
     assert kafka.reader_options() == {
