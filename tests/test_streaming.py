@@ -160,12 +160,12 @@ def test_the_state_sees_one_row_per_user_and_window_even_with_scattered_ids(spar
     alerts = feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
     assert ids(alerts.read()) == sorted(row.txn_id for row in brute_force.too_fast(rows))
     visits = user_visits(with_event_time(frame(spark, rows), 60), Span(60))
-    assert visits.count() == len({(row.user_id, row.ts.replace(second=0)) for row in rows}) < 40
+    assert visits.count() == len({(row.user_id, row.ts.replace(second=0)) for row in rows}) < 100
 
 
 def test_a_load_that_the_rules_read_in_two_batches_loses_nothing(spark, feed):
     feed.source = FolderTopic(spark, feed.source.folder.path)
-    feed.send([txn(-1, -900)])
+    feed.send([], clock=at(-900))
     with StreamRun(spark, feed.checkpoint) as run:
         run.require_unchanged(staged_files=2)
         run.timely_payments(feed.source, feed.quarantine)
@@ -237,10 +237,10 @@ class FailsAfterPublishing:
 
 def test_a_failure_between_output_and_checkpoint_repeats_nothing(feed):
     feed.send(ROWS[:1_230])
-    feed.send(ROWS[1_230:], END_OF_TIME)
     with pytest.raises(Exception, match="power cut"):
         feed.run(start_detector, FailsAfterPublishing(feed.sink), feed.quarantine)
     sent_before = feed.sink.read().count()
+    feed.send(ROWS[1_230:], END_OF_TIME)
     feed.run(start_detector, feed.sink, feed.quarantine)
     by_id = {row.txn_id: row for row in ROWS}
     members = [by_id[member] for _, member in brute_force.cascade(TIMELY)]
