@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import is_finite
-from cardsieve.functions.draws import DEFAULT_SEED
+from cardsieve.functions.draws import DEFAULT_SEED, uniform
 from cardsieve.llm.arrays import bounds_of, in_pieces, packed, unpacked
 from cardsieve.llm.dimension_scan import (
     BLOCK_DIMENSIONS,
@@ -78,8 +78,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.dropna().where(F.forall("embedding", is_finite) & has_direction)
 
 
-def _sample(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(rows).toArrow()
+def _sample(vectors: DataFrame, n_rows: int, wanted: int, seed: int) -> pa.Table:
+    """The rows with the lowest draws. Only about twice as many leave their tasks to be ranked."""
+    draw = uniform(seed, "vector sample", "vec_id")
+    likely = vectors.where(draw * n_rows < 2 * wanted + 100)
+    return likely.orderBy(draw, "vec_id").limit(wanted).toArrow()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -129,7 +132,7 @@ def build_index(
     lengths = usable.groupBy(F.size("embedding").alias("size")).count()
     dimensions, n_rows = lengths.orderBy(F.desc("count"), "size").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimensions)
-    sample = _matrix(_sample(usable, sample_rows, seed)) if n_rows else np.ones((1, 1))
+    sample = _matrix(_sample(usable, n_rows, sample_rows, seed)) if n_rows else np.ones((1, 1))
     usual = min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST)
     quantizer = spark.sparkContext.broadcast(_fit(sample, n_lists or max(usual, 1), seed))
 
@@ -163,7 +166,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _recall_curve(index: VectorIndex, queries: DataFrame, k: int, test_queries: int) -> np.ndarray:
-    tested = _sample(queries, test_queries, DEFAULT_SEED + 1)
+    tested = _sample(queries, queries.count(), test_queries, DEFAULT_SEED + 1)
     if len(tested) == 0:
         return np.ones(len(index.list_rows))
     ids, matrix = tested["vec_id"].to_numpy(), _matrix(tested)
