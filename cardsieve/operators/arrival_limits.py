@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s, period_number
 from cardsieve.operators.brackets import IS_TRIGGER, with_bracket
+from cardsieve.operators.sample import Sample
 from cardsieve.operators.timeline import SLICE, Timeline, before_here, up_to_here
 from cardsieve.rules import STANDARD, Thresholds
 from cardsieve.session import materialized
@@ -70,9 +71,10 @@ def limit_alerts_as_arrived(txns: DataFrame, thresholds: Thresholds = STANDARD)
     own_window = period_number("arrived_at", window_s)
     last_window = F.floor((epoch_s("arrived_at") + lookback_s) / window_s)
     windows = F.sequence(own_window, F.when(is_trigger, own_window).otherwise(last_window))
+    # An id that recurs belongs to another feed, and is no copy.
+    cards = Timeline("card_id", "arrived_at", Sample.of(txns).cuts("card_id", "arrived_at"), [])
     rows = materialized(
-        Timeline.of(txns, "card_id", clock="arrived_at")
-        .with_slice(txns)
+        cards.with_slice(txns)
         .withColumn(IS_TRIGGER, F.explode(F.lit([False, True])))
         .withColumn("_window", F.explode(windows))
         .transform(_in_brackets, "_by_amount", F.col("card_limit"), F.col("value"))
