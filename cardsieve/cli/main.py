@@ -22,7 +22,6 @@ from cardsieve.streaming.run import StreamRun
 # ``spark``, ``thresholds`` and ``run``. An option is required unless its parameter has a default.
 _OPTIONS: dict[str, dict] = {
     "archive": {"help": "table of transactions"},
-    "card_count": {"type": int, "help": "number of cards"},
     "cards": {"help": "table of cards"},
     "charges": {"help": "table of bare charges"},
     "checkpoint": {"help": "where a live job keeps its progress"},
@@ -43,7 +42,6 @@ _OPTIONS: dict[str, dict] = {
     "model": {"help": "folder of the fraud model"},
     "name": {"help": "module and function in cardsieve.plans, such as rules.cascade_alerts"},
     "once": {"action": "store_true", "help": "report a payment once, not for every trigger"},
-    "per_card": {"type": int, "help": "payments per card"},
     "quarantine": {"help": "table for the rows that cannot be used"},
     "radius_m": {"type": float, "help": "greatest distance from home"},
     "seed": {"type": int, "help": "seed of all random draws"},
@@ -52,8 +50,8 @@ _OPTIONS: dict[str, dict] = {
     "source": {"metavar": "TOPIC", "help": "topic to read"},
     "start_from": {"help": "table with which to fill the target if it is new"},
     "tap": {"action": "store_true", "help": "print decoded payments"},
+    "tap_log": {"help": "folder in which to log the decoded payments as text"},
     "target": {"help": "where to store the result"},
-    "user_count": {"type": int, "help": "number of users"},
     "users": {"help": "table of users and their homes"},
     "verdicts": {"help": "table of analysts' verdicts"},
 }
