@@ -75,5 +75,5 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Control pieces spell nothing. Null and unknown ids, and bytes that are not UTF-8, become U+FFFD.
     """
     spellings = encoded.sparkSession.sparkContext.broadcast(vocabulary.spellings)
-    inputs = [F.col("piece_ids").cast("array<bigint>")]
-    return with_computed(encoded, inputs, "text STRING", lambda ids: [_decode(spellings.value, ids)])
+    lists = [F.col("piece_ids").cast("array<bigint>")]
+    return with_computed(encoded, lists, "text STRING", lambda ids: [_decode(spellings.value, ids)])

@@ -13,7 +13,7 @@ from cardsieve.llm.arrays import bounds_of, owners_of
 
 @dataclass
 class _Node:
-    """All sets in ``below`` continue with the tokens ``edge``, and those in ``ending`` end there."""
+    """All sets in ``below`` continue with the tokens ``edge``; those in ``ending`` end there."""
 
     edge: np.ndarray
     below: np.ndarray

@@ -19,17 +19,19 @@ from tests.support import frame, ids, records, tuples
 
 SOURCES, LANGUAGES, TOPICS = ("web", "books", None), ("en", "de"), ("0", "1")
 SHARES = ([0.4, 0.4, 0.2], [0.5, 0.5], [0.3, 0.7])
-TARGETS = [
-    Target(column, dict(zip(levels, shares)))
-    for column, levels, shares in zip(("source", "lang", "topic"), (SOURCES, LANGUAGES, TOPICS), SHARES)
-]
+LEVELS = {"source": SOURCES, "lang": LANGUAGES, "topic": TOPICS}
+TARGETS = [Target(name, dict(zip(LEVELS[name], shares))) for name, shares in zip(LEVELS, SHARES)]
 # Documents per source, language and topic. One cell holds over a third of them.
 SIZES = 200 * np.array([[[30, 9], [6, 5]], [[4, 6], [3, 7]], [[2, 3], [4, 2]]])
 
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    cells = [(SOURCES[s], LANGUAGES[l], t) for (s, l, t), n in np.ndenumerate(SIZES) for _ in range(n)]
+    cells = [
+        (SOURCES[source], LANGUAGES[lang], topic)
+        for (source, lang, topic), size in np.ndenumerate(SIZES)
+        for _ in range(size)
+    ]
     rows = [(n, "one two three", *cell) for n, cell in enumerate(cells)]
     return frame(spark, rows, f"{TEXTS}, source STRING, lang STRING, topic INT")
 
@@ -45,7 +47,8 @@ def test_rates_equal_textbook_raking_and_the_sample_follows_them(corpus):
     drawn = Counter(tuples(sample_mix(corpus, TARGETS, rates), "source", "lang", "topic"))
     assert max(found.values()) > 2
     for (source, lang, topic), size in np.ndenumerate(SIZES):
-        cell, expected = (SOURCES[source], LANGUAGES[lang]), fitted[source, lang, topic] * SIZES.sum()
+        cell = SOURCES[source], LANGUAGES[lang]
+        expected = fitted[source, lang, topic] * SIZES.sum()
         assert found[(*cell, TOPICS[topic])] == pytest.approx(expected / size, rel=1e-3)
         assert drawn[(*cell, topic)] == pytest.approx(expected, abs=2 * size**0.5)
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from cardsieve.llm.arrays import bounds_of, scrambled
@@ -40,7 +40,8 @@ def all_segmentations(vocabulary, text: bytes) -> dict[tuple, float]:
 @pytest.mark.parametrize("alpha", [0.0, 0.2, 0.6])
 def test_draws_follow_the_exact_distribution(vocabulary, alpha):
     text, draws = " in café".encode(), 60_000
-    weights = {ids: math.exp(alpha * log) for ids, log in all_segmentations(vocabulary, text).items()}
+    logs = all_segmentations(vocabulary, text)
+    weights = {ids: math.exp(alpha * log) for ids, log in logs.items()}
     seen = Counter(sampled(vocabulary, [text] * draws, alpha))
     assert seen.keys() <= weights.keys()
     for ids, weight in weights.items():
@@ -54,6 +55,7 @@ def test_a_large_alpha_picks_the_most_probable_segmentation(vocabulary):
 
 
 @settings(deadline=None)
+@example(texts=["\U00010000 0\U00010001"])
 @given(texts=st.lists(st.text(max_size=20), min_size=1, max_size=5))
 def test_any_text_is_spelled_exactly(vocabulary, texts):
     spelled = sampled(vocabulary, [text.encode() for text in texts], 0.2)

@@ -72,7 +72,7 @@ def test_ties_floods_and_odd_rows(spark):
 
     texts = {1: None, 2: None, 3: "", 4: "", 5: anchored(1, 40_000), 6: anchored(1, 39_000)}
     for size in range(1, 12):
-        texts |= {100 + size: anchored(100 + size, 4 * size), 200 + size: anchored(100 + size, 3 * size)}
+        texts[100 + size], texts[200 + size] = (anchored(100 + size, n * size) for n in (4, 3))
     texts |= {n: variant(anchored(2, 20), n, n % 6) for n in range(300, 420)}
     docs = frame(spark, [*texts.items(), (101, texts[101]), (None, texts[101])], TEXTS)
     found = tuples(matching_documents(with_clashing_columns(docs)))

@@ -89,7 +89,8 @@ def test_leftovers_of_a_failed_task_are_not_read(spark, archive):
 
 
 def test_the_query_describes_every_page(spark, sample_dir, tmp_path):
-    given = [(n + 1_000, *rest) for n, *rest in tuples(pq.read_table(f"{sample_dir}/pages.parquet"))]
+    pages = tuples(pq.read_table(f"{sample_dir}/pages.parquet"))
+    given = [(page_id + 1_000, url, html) for page_id, url, html in pages]
     columns = dict(zip(("page_id", "url", "html"), zip(*ROWS, *given)))
     pq.write_table(pa.table(columns), tmp_path / "pages.parquet")
     assert_same_rows(archived_pages(spark, str(tmp_path)), described([*ROWS, *given]))
