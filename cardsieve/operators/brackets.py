@@ -31,13 +31,15 @@ def with_bracket(rows: DataFrame, name: str, rank: str, top_rank: str) -> DataFr
     )
 
 
-def in_brackets(slices: DataFrame, as_trigger: Column | bool = True) -> DataFrame:
-    """Put the rows of cards' slices into a ``BRACKET`` as payments, and some as triggers too."""
+def in_brackets(
+    slices: DataFrame, as_payment: Column | bool = True, as_trigger: Column | bool = True
+) -> DataFrame:
+    """Put the rows of each card's slices into their ``BRACKET``, in the roles asked for."""
     is_trigger, whole = F.col(IS_TRIGGER), Window.partitionBy("card_id", SLICE)
     rising = whole.orderBy("_amount", is_trigger)
     return (
         slices.withColumn(IS_TRIGGER, F.explode(F.lit([False, True])))
-        .where(~is_trigger | as_trigger)
+        .where(F.when(is_trigger, as_trigger).otherwise(as_payment))
         .withColumn("_amount", F.when(is_trigger, F.col("card_limit")).otherwise(F.col("value")))
         .withColumn("_passes_a_limit", ~is_trigger & F.lag(is_trigger).over(rising))
         .withColumns(

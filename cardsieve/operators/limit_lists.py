@@ -36,14 +36,17 @@ def _members(
     slices = cards.spread(
         txns, lookback_s - 1, condense=lambda rows: possible_members(cards, rows, txns, lookback_s)
     )
-    slices = cards.once(slices, may_fire(cards, lookback_s, min_count))
 
     def sharing(*columns: str) -> WindowSpec:
         return Window.partitionBy("card_id", SLICE, *columns)
 
+    # Most payments exceed no limit at all, and need not be ranked.
+    whole = cards.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slices = slices.withColumn("_may_be_listed", F.col("value") > F.min("card_limit").over(whole))
+    slices = cards.once(slices, may_fire(cards, lookback_s, min_count))
     in_order = sharing(BRACKET).orderBy(SECOND, "txn_id", is_trigger)
     payment = (~is_trigger).cast("int")
-    stretches = in_brackets(slices, as_trigger=F.col(OWN) & triggers).select(
+    stretches = in_brackets(slices, F.col("_may_be_listed"), F.col(OWN) & triggers).select(
         *("card_id", SLICE, BRACKET, IS_TRIGGER, "txn_id", "ts"),
         F.when(~is_trigger, F.struct(*fields)).alias("member"),
         F.sum(payment).over(up_to_here(in_order)).alias("_last"),

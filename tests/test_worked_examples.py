@@ -210,7 +210,7 @@ def test_the_limit_rule_without_reordering(spark):
         txn(6, 120),  # Lists 3 to 6; 1 is no longer held.
     ]
     alerts = limit_alerts_as_arrived(frame(spark, rows).selectExpr("*", f"0 AS {FEED}"))
-    assert_same_rows(alerts.select("txn_id", "alerts"), {1: 2, 2: 1, 3: 3, 4: 2, 5: 1, 6: 1}.items())
+    assert_same_rows(alerts.select("txn_id", "alerts"), enumerate([2, 1, 3, 2, 1, 1], start=1))
 
 
 def test_a_correction_evaluates_only_the_users_and_cards_of_late_rows(spark, tmp_path, monkeypatch):
