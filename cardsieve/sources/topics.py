@@ -75,7 +75,8 @@ class FolderTopic(AppendTable):
         """The topic as a stream, from its earliest file."""
         self.folder.create()
         if self.files_per_batch:
-            pace = {"maxFilesPerTrigger": self.files_per_batch}
+            # Where Spark's cached listing runs out, a batch would be short though more files wait.
+            pace = {"maxFilesPerTrigger": self.files_per_batch, "maxCachedFiles": 0}
         else:
             pace = {"maxBytesPerTrigger": _cores(self.spark) * BYTES_PER_TASK}
         reader = self.spark.readStream.schema(self.schema)
