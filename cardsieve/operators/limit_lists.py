@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import over_own_limit
 from cardsieve.operators.brackets import BRACKET, IS_TRIGGER, in_brackets
 from cardsieve.operators.limits import may_fire, possible_members
 from cardsieve.operators.sample import Sample
@@ -20,22 +21,26 @@ from cardsieve.rules import LIMIT, STANDARD, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
 
 
+def _slices(cards: Timeline, txns: DataFrame, lookback_s: int) -> DataFrame:
+    def condense(rows: DataFrame) -> DataFrame:
+        return possible_members(cards, rows, txns, lookback_s)
+
+    return cards.spread(txns, lookback_s - 1, condense=condense)
+
+
 def _members(
-    txns: DataFrame,
+    cards: Timeline,
+    slices: DataFrame,
     lookback_s: int,
     min_count: int,
     fields: Sequence[str],
-    sample: Sample | None = None,
     triggers: Column | bool = True,
 ) -> DataFrame:
     """A row per trigger and ``member``, a struct of ``fields``, for lists of ``min_count`` or more.
 
     A trigger may have further rows in which the member is null.
     """
-    cards, is_trigger = Timeline.of(txns, "card_id", sample), F.col(IS_TRIGGER)
-    slices = cards.spread(
-        txns, lookback_s - 1, condense=lambda rows: possible_members(cards, rows, txns, lookback_s)
-    )
+    is_trigger = F.col(IS_TRIGGER)
 
     def sharing(*columns: str) -> WindowSpec:
         return Window.partitionBy("card_id", SLICE, *columns)
@@ -43,7 +48,6 @@ def _members(
     # Most payments exceed no limit at all, and need not be ranked.
     whole = cards.in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slices = slices.withColumn("_may_be_listed", F.col("value") > F.min("card_limit").over(whole))
-    slices = cards.once(slices, may_fire(cards, lookback_s, min_count))
     in_order = sharing(BRACKET).orderBy(SECOND, "txn_id", is_trigger)
     payment = (~is_trigger).cast("int")
     stretches = in_brackets(slices, F.col("_may_be_listed"), F.col(OWN) & triggers).select(
@@ -66,14 +70,17 @@ def _members(
 
 def trailing_over_limit(txns: DataFrame, lookback_s: int = STANDARD.lookback_s) -> DataFrame:
     """For each payment, the length of its list and the members' ids in order."""
+    cards, trigger = Timeline.of(txns, "card_id"), ("txn_id", "card_id", "ts")
+    slices, has_company = _slices(cards, txns, lookback_s), cards.has_neighbour(lookback_s - 1)
+    # Most payments are alone in their minute, and can list only themselves.
+    itself = F.array_compact(F.array(F.when(over_own_limit(), F.col("txn_id"))))
     return (
-        _members(txns, lookback_s, min_count=0, fields=("ts", "txn_id"))
-        .groupBy("txn_id", "card_id", "ts", SLICE)
-        .agg(
-            F.count("member").alias("over_limit_count"),
-            F.sort_array(F.collect_list("member"))["txn_id"].alias("over_limit_txn_ids"),
-        )
+        _members(cards, cards.once(slices, has_company), lookback_s, 0, ("ts", "txn_id"))
+        .groupBy(*trigger, SLICE)
+        .agg(F.sort_array(F.collect_list("member"))["txn_id"].alias("ids"))
         .drop(SLICE)
+        .union(cards.once(slices, ~has_company).where(OWN).select(*trigger, itself))
+        .selectExpr(*trigger, "bigint(size(ids)) AS over_limit_count", "ids AS over_limit_txn_ids")
     )
 
 
@@ -89,8 +96,10 @@ def limit_breaches_per_trigger(
         triggers: Which rows' lists to report; all by default. Any row can be a member.
     """
     lookback_s, min_count = thresholds.lookback_s, thresholds.min_count
+    cards = Timeline.of(txns, "card_id", sample)
+    slices = cards.once(_slices(cards, txns, lookback_s), may_fire(cards, lookback_s, min_count))
     members = (
-        _members(txns, lookback_s, min_count, TRANSACTION_COLUMNS, sample, triggers)
+        _members(cards, slices, lookback_s, min_count, TRANSACTION_COLUMNS, triggers)
         .where(F.col("member").isNotNull())
         .select(F.col("txn_id").alias("trigger_txn_id"), "member.*")
     )
