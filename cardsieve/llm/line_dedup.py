@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import evaluated_once
 from cardsieve.functions.draws import DEFAULT_SEED
-from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrapped, wrapped
+from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrapped, with_findings
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, similar_groups
 from cardsieve.llm.union_find import with_root
@@ -136,8 +136,7 @@ def redundant_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 def _cut_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Wrapped rows with ``rest``, the text that stays, and the number of lines ``removed``."""
     docs = one_row_per_id(docs)
-    rows = wrapped(docs, doc_id=F.col("doc_id"))
-    rows = rows.join(redundant_lines(docs, matching), "doc_id", "left")
+    rows = with_findings(docs, redundant_lines(docs, matching))
 
     def rejoined(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
