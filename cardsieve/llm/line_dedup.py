@@ -6,21 +6,19 @@ similarity decides, and union-find joins the links into groups. Only DataFrame f
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import evaluated_once
-from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrapped, with_findings
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, similar_groups
 from cardsieve.llm.union_find import with_root
 
-# Shingles are hashed this many to a row, which spreads the cost of the aggregation over them.
-_STRIDE = 32
+# Shingles are hashed and sorted this many to a row, which spreads the cost of the aggregation.
+_STRIDE = 31
 
 
 @dataclass(frozen=True)
@@ -35,17 +33,17 @@ class LineMatching:
     threshold: float = 0.8
     bands: int = 8
     rows: int = 4
-    seed: int = DEFAULT_SEED
 
-    def masks(self) -> list[list[int]]:
-        """For each band, the numbers by which XOR turns one hash into independent orders.
+    def origins(self) -> list[list[int]]:
+        """For each band, where its orders start. An order runs once around the circle of hashes.
 
-        They are spread evenly, and those of a band lie far apart, so that even in a short line
+        So one hash per shingle serves them all (Shrivastava and Li, "Densifying One Permutation
+        Hashing via Rotation", 2014). A band's origins lie far apart, so that even in a short line
         they seldom pick the same shingle.
         """
-        draws, step = random.Random(self.seed), 2**32 // (self.bands * self.rows)
-        masks = [n * step + draws.randrange(step) - 2**31 for n in range(self.bands * self.rows)]
-        return [masks[band :: self.bands] for band in range(self.bands)]
+        count = self.bands * self.rows
+        origins = [n * 2**32 // count - 2**31 for n in range(count)]
+        return [origins[band :: self.bands] for band in range(self.bands)]
 
     def shingles(self, line: Column) -> Column:
         """The hashes of all shingles of a line. A shorter line is one shingle."""
@@ -76,8 +74,17 @@ def _has_content(text: Column) -> Column:
     return (text >= "!") | text.rlike(r"\S")
 
 
+def _place_of(value: int, first: int = 0, last: int = _STRIDE) -> str:
+    """SQL that finds by bisection how many of the sorted ``hashes`` are below ``value``."""
+    if first == last:
+        return str(first)
+    middle = (first + last) // 2
+    above, below = _place_of(value, middle + 1, last), _place_of(value, first, middle)
+    return f"if(get(hashes, {middle}) < {value}, {above}, {below})"
+
+
 def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's ``copies``, its first ``doc_id`` and ``line_no``, and its ``bands``."""
+    """Each distinct line's ``copies``, its first ``doc_id`` and ``line_no``, and its bands."""
     width = 2 * matching.shingle_chars
     facts = ["item", "copies", "doc_id", "line_no"]
     distinct = (
@@ -91,19 +98,17 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
     )
     strides = distinct.withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _STRIDE})")))
-    hashes = (
-        f"hash(substring(units, least(at + {2 * n}, last), {width})) AS h{n}"
-        for n in range(_STRIDE)
-    )
+    shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_STRIDE))
+    hashes = f"sort_array(array({', '.join(f'hash({each})' for each in shingles)})) AS hashes"
 
-    def min_hash(mask: int) -> str:
-        return f"min(least({', '.join(f'h{n} ^ {mask}' for n in range(_STRIDE))}))"
+    def min_hash(origin: int) -> str:
+        return f"coalesce(min(get(hashes, {_place_of(origin)})), min(get(hashes, 0)))"
 
     bands = (
-        F.expr(f"xxhash64({band}, {', '.join(map(min_hash, masks))})")
-        for band, masks in enumerate(matching.masks())
+        F.expr(f"xxhash64({band}, {', '.join(map(min_hash, origins))}) AS band_{band}")
+        for band, origins in enumerate(matching.origins())
     )
-    return strides.selectExpr(*facts, *hashes).groupBy(*facts).agg(F.array(*bands).alias("bands"))
+    return strides.selectExpr(*facts, hashes).groupBy(*facts).agg(*bands)
 
 
 def redundant_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -115,7 +120,8 @@ def redundant_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     lines = _lines(docs)
     with Scratch(docs.sparkSession, "lines") as scratch:
         distinct = scratch.store(_banded(lines, matching))
-        banded = distinct.select(F.explode("bands").alias("bucket"), "item", "copies")
+        bands = F.array(*(f"band_{band}" for band in range(matching.bands)))
+        banded = distinct.select(F.explode(bands).alias("bucket"), "item", "copies")
         members = in_shared_buckets(banded, scratch)
         candidates = scratch.store_lookup(members.select("item").distinct())
         texts = lines.join(candidates, "item", "left_semi").groupBy("item")
