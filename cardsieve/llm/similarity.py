@@ -47,9 +47,21 @@ def _verified(
     for end in ("one", "other"):
         pairs = pairs.join(contents.toDF(end, f"{end}_content"), end)
     sets = [as_set(F.col(f"{end}_content")).alias(f"{end}_set") for end in ("one", "other")]
-    similarity = evaluated_once(jaccard(F.col("one_set"), F.col("other_set")))
-    judged = pairs.select("one", "other", *sets).select("one", "other", similarity.alias("jaccard"))
-    return judged.where(F.col("jaccard") >= float(threshold)).select("one", "other")
+    one, other, either = F.col("one_set"), F.col("other_set"), F.col("either")
+
+    def is_enough(common: Column) -> Column:
+        return common * threshold.denominator >= either * threshold.numerator
+
+    # The lengths bound the overlap from above, which spares counting it for most failures.
+    is_link = is_enough(F.size(one) + F.size(other) - either) & is_enough(
+        F.size(F.array_distinct(one)) + F.size(F.array_distinct(other)) - either
+    )
+    return (
+        pairs.select("one", "other", *sets)
+        .withColumn("either", evaluated_once(F.size(F.array_union(one, other)).cast("long")))
+        .where(is_link)
+        .select("one", "other")
+    )
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
