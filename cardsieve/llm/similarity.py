@@ -70,7 +70,7 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _bitmaps(contents: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
-    """Each item's ``size`` and a ``bitmap`` in which each of its elements flips one bit.
+    """Each item's ``size``, and the words of a bitmap in which each element flips one bit.
 
     Two sets differ in at least as many elements as their bitmaps differ in bits (Sandes et al.,
     "Bitmap Filter", 2020).
@@ -81,9 +81,11 @@ def _bitmaps(contents: DataFrame, as_set: Callable[[Column], Column]) -> DataFra
         f"shiftright(element, 6) & {_BITMAP_WORDS - 1} AS word",
         "shiftleft(1L, int(element & 63)) AS bit",
     )
-    words = ", ".join(f"bit_xor(if(word = {word}, bit, 0L))" for word in range(_BITMAP_WORDS))
-    bitmap = F.expr(f"array({words})").alias("bitmap")
-    return bits.groupBy("item").agg(F.count("*").alias("size"), bitmap)
+    flipped = bits.groupBy("item", "word").agg(
+        F.count("*").alias("n"), F.bit_xor("bit").alias("bits")
+    )
+    words = (F.expr(f"bit_or(if(word = {n}, bits, 0L)) AS word_{n}") for n in range(_BITMAP_WORDS))
+    return flipped.groupBy("item").agg(F.sum("n").alias("size"), *words)
 
 
 def _undecided(followers: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,7 +112,7 @@ def _hopeful_pairs(undecided: DataFrame, threshold: Fraction) -> DataFrame:
     outsiders = undecided.where("group != largest").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    bits = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    bits = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     differing = F.greatest(F.expr(bits), F.abs(F.col("a.size") - F.col("b.size")))
     allowed = (1 - threshold) / (1 + threshold)
     met = (
