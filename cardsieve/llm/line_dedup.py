@@ -111,8 +111,8 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return strides.selectExpr(*facts, hashes).groupBy(*facts).agg(*bands)
 
 
-def redundant_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """``doc_id`` and ``line_nos``, from 0, of the lines that are not the first of their group.
+def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """``doc_id`` and ``line_nos``, from 0, of the lines that are the first of their group.
 
     Documents without such lines have no row. Ids must be unique.
     """
@@ -128,30 +128,30 @@ def redundant_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         contents = scratch.store(texts.agg(F.first("line").alias("content")))
         roots = similar_groups(members, contents, matching.shingles, threshold, scratch)
 
-        place = F.struct("doc_id", "line_no")
-        linked = roots.select("node").union(roots.select("root"))
-        repeated = distinct.where("copies > 1").select("item").union(linked)
-        firsts = distinct.select("item", place.alias("first")).join(repeated, "item", "left_semi")
-        grouped = scratch.store(with_root(firsts, "item", roots, "group"))
-        keepers = scratch.store(grouped.groupBy("group").agg(F.min("first").alias("keeper")))
-        verdicts = scratch.store(grouped.join(keepers, "group").select("item", "keeper"))
-        redundant = lines.join(verdicts, "item").where(place != F.col("keeper"))
-        return kept(redundant.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos")))
+        firsts = distinct.select("item", "doc_id", "line_no")
+        linked = scratch.store_lookup(roots.select("node").union(roots.select("root")).toDF("item"))
+        grouped = with_root(firsts.join(linked, "item", "left_semi"), "item", roots, "group")
+        keepers = grouped.groupBy("group").agg(F.min_by("item", F.struct("doc_id", "line_no")))
+        later = scratch.store_lookup(linked.subtract(keepers.drop("group")))
+        staying = firsts.join(later, "item", "left_anti").repartition("doc_id").groupBy("doc_id")
+        return kept(staying.agg(F.collect_list("line_no").alias("line_nos")))
 
 
 def _cut_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Wrapped rows with ``rest``, the text that stays, and the number of lines ``removed``."""
     docs = one_row_per_id(docs)
-    rows = with_findings(docs, redundant_lines(docs, matching))
-
-    def rejoined(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
-        return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
-
-    text, is_touched = F.col("row.text"), F.col("line_nos").isNotNull()
-    rest = F.when(is_touched, bound(F.split(text, "\n"), rejoined)).otherwise(text)
-    removed = F.when(is_touched, F.size("line_nos")).otherwise(0)
-    return rows.select("row", rest.alias("rest"), removed.alias("removed"))
+    rows = with_findings(docs, original_lines(docs, matching))
+    lines, text = F.col("lines"), F.col("row.text")
+    blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~_has_content(line), at)))
+    staying = F.sort_array(F.concat(blank, F.coalesce("line_nos", F.array())))
+    is_judged = F.col("doc_id").isNotNull() & text.isNotNull()
+    rejoined = F.array_join(F.transform("staying", lambda line_no: lines[line_no]), "\n")
+    return (
+        rows.withColumn("lines", F.split(text, "\n"))
+        .withColumn("staying", evaluated_once(staying))
+        .withColumn("removed", F.when(is_judged, F.size(lines) - F.size("staying")).otherwise(0))
+        .withColumn("rest", F.when(F.col("removed") > 0, rejoined).otherwise(text))
+    )
 
 
 def remove_similar_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
