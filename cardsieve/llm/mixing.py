@@ -112,18 +112,23 @@ def _rake(
 ) -> DataFrame:
     """Scale ``weight`` to the goals of each axis in turn, until a sweep leaves the rates alone."""
     rate = F.least("weight", F.lit(max_rate))
+    drawn = rate * F.col("tokens")
+    uncapped = F.sum(F.when(F.col("weight") < max_rate, drawn))
     for _ in range(sweeps):
         cells = cells.withColumns({"before": rate, "miss": F.lit(0.0)})
         for axis in range(axes):
             key = f"level_{axis}"
-            reached = cells.groupBy(key).agg(F.sum(rate * F.col("tokens")).alias("reached"))
-            factor = F.coalesce(F.try_divide(f"goal_{axis}", "reached"), F.lit(1.0))
+            levels = cells.groupBy(key).agg(F.sum(drawn).alias("reached"), uncapped.alias("free"))
+            # A shortfall has to be made up by the cells that can still grow.
+            gap = F.col(f"goal_{axis}") - F.col("reached")
+            movable = F.when(gap > 0, F.col("free")).otherwise(F.col("reached"))
+            factor = 1 + F.zeroifnull(F.try_divide(gap, movable))
             scaled = {
                 "weight": F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)),
-                "miss": F.greatest("miss", F.abs(F.try_divide("reached", f"goal_{axis}") - 1)),
+                "miss": F.greatest("miss", F.abs(F.try_divide(gap, f"goal_{axis}"))),
             }
-            cells = cells.join(scratch.store_state(reached), key).withColumns(scaled)
-            cells = cells.drop("reached")
+            cells = cells.join(scratch.store_state(levels), key).withColumns(scaled)
+            cells = cells.drop("reached", "free")
         cells = scratch.store_state(cells)
         moved = F.try_divide(F.abs(rate - F.col("before")), F.greatest(rate, "before"))
         change, miss = cells.agg(F.max(moved), F.max("miss")).first()
