@@ -25,6 +25,17 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit hashes, several times faster than NumPy's.
+
+    A plain sort with each position in its hash's lowest bits leaves next to nothing out of order.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = np.sort((hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (tagged & low_bits).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

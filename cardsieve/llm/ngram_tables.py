@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cardsieve.functions.columns import total
-from cardsieve.llm.arrays import in_pieces, packed, runs_of, scrambled, unpacked
+from cardsieve.llm.arrays import in_pieces, packed, runs_of, scrambled, stable_order, unpacked
 from cardsieve.llm.rows import identified_texts, shuffle_partitions
 from cardsieve.llm.scratch import Scratch
 
@@ -138,7 +138,7 @@ def _sum_up(
     """Distinct n-grams in order, with summed ``counts`` (1 each if none) and smallest ``docs``."""
     if counts is None and docs is None:
         return *np.unique(grams, return_counts=True), None
-    order = np.argsort(grams)
+    order = stable_order(grams)
     runs = runs_of(grams[order])
     return (
         grams[order[runs[:-1]]],
@@ -227,7 +227,7 @@ def _join_shard(columns: list[str], asked: pa.Table, table: pa.Table) -> pa.Tabl
 
 def _counted(ngrams: Ngrams, found: pa.Table) -> Counted:
     """Spread what was found for the distinct n-grams of a batch over their occurrences."""
-    order = np.argsort(ngrams.hashes, kind="stable")
+    order = stable_order(ngrams.hashes)
     hashes = ngrams.hashes[order]
     by_gram, by_document = runs_of(hashes), runs_of(hashes, ngrams.owners[order])
     found = found.sort_by("shard")
