@@ -94,14 +94,17 @@ def in_pieces(
             yield batch.slice(first, end - first)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
-    """One table per group of a partition that is sorted by the integer columns ``key``."""
+def stretches(
+    batches: Iterable[pa.RecordBatch], *key: str
+) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """Batches cut wherever the integer columns ``key`` change, each behind its values of them."""
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in key]
+        for first, end in pairwise(runs_of(*columns)):
+            yield [column[first] for column in columns], batch.slice(first, end - first)
 
-    def stretches() -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in batches:
-            columns = [batch[name].to_numpy() for name in key]
-            for first, end in pairwise(runs_of(*columns)):
-                yield [column[first] for column in columns], batch.slice(first, end - first)
 
-    for _, group in groupby(stretches(), itemgetter(0)):
+def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
+    """One table per group of a partition that is sorted by ``key``."""
+    for _, group in groupby(stretches(batches, *key), itemgetter(0)):
         yield pa.Table.from_batches(map(itemgetter(1), group))

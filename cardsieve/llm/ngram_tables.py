@@ -2,8 +2,9 @@
 
 A corpus has far more n-grams than Spark should move as rows. So documents are gathered into
 *batches*, the hashes are cut into *shards*, and one row carries all distinct n-grams that one batch
-has in one shard. Counting is a grouping by shard, and the join is a cogroup by shard. Even the
-commonest n-gram costs its shard only one entry per batch.
+has in one shard. Counting is a grouping by shard. For the join, both sides are partitioned by shard,
+and the batches' n-grams stream past their shard of the table. Even the commonest n-gram costs its
+shard only one entry per batch, and no task holds more than the distinct n-grams of a shard.
 
 On large inputs the shards take turns, in *waves*, to keep the shuffle files small.
 """
@@ -13,6 +14,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +27,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cardsieve.functions.columns import total
-from cardsieve.llm.arrays import in_pieces, packed, runs_of, scrambled, stable_order, unpacked
+from cardsieve.llm.arrays import (
+    in_pieces,
+    packed,
+    runs_of,
+    scrambled,
+    stable_order,
+    stretches,
+    unpacked,
+)
 from cardsieve.llm.rows import identified_texts, shuffle_partitions
 from cardsieve.llm.scratch import Scratch
 
@@ -187,16 +199,18 @@ def count_ngrams(
     shards = max(needed, 2 * shuffle_partitions(corpus.batches))
     columns = ["grams", "counts", "first_docs"] if first_docs else ["grams", "counts"]
 
-    def count_shard(rows: pa.Table) -> pa.Table:
-        grams, counts, docs = _sum_up(
-            unpacked(rows["grams"], np.uint64)[0],
-            unpacked(rows["counts"], np.int64)[0],
-            unpacked(rows["first_docs"], np.int64)[0] if first_docs else None,
-        )
+    def count_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts, docs = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        for rows in batches:
+            grams, counts, docs = _sum_up(
+                np.append(grams, unpacked(rows["grams"], np.uint64)[0]),
+                np.append(counts, unpacked(rows["counts"], np.int64)[0]),
+                np.append(docs, unpacked(rows["first_docs"], np.int64)[0]) if first_docs else None,
+            )
         stays = counts >= min_count
-        return pa.table(
+        yield pa.record_batch(
             {
-                "shard": rows["shard"][:1],
+                "shard": pa.array(key),
                 "grams": packed(grams[stays]),
                 "counts": packed(counts[stays]),
                 "first_docs": packed(docs[stays]) if first_docs else [b""],
@@ -212,17 +226,23 @@ def count_ngrams(
     return CountTable(scratch.store_in_turn(parts), shards, first_docs)
 
 
-def _join_shard(columns: list[str], asked: pa.Table, table: pa.Table) -> pa.Table:
-    """Replace each n-gram by its values in the table, or by 0 if it has none."""
-    grams, bounds = unpacked(asked["grams"], np.uint64)
-    known = unpacked(table["grams"], np.uint64)[0]
-    places = np.searchsorted(known, grams)
-    places[np.append(known, np.uint64(0))[places] != grams] = len(known)
-    found = {
-        name: packed(np.append(unpacked(table[name], np.int64)[0], 0)[places], bounds)
-        for name in columns
-    }
-    return pa.table({"batch": asked["batch"], "shard": asked["shard"], **found})
+def _join_shards(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each n-gram by its values in the table, or by 0 if it has none.
+
+    The table's row, which belongs to no batch, comes first in its shard.
+    """
+    for _, pieces in groupby(stretches(batches, "shard"), itemgetter(0)):
+        known, values = np.zeros(1, np.uint64), [np.zeros(1, np.int64)] * len(columns)
+        for _, rows in pieces:
+            if not rows["batch"][0].is_valid:
+                known = np.append(unpacked(rows["grams"][:1], np.uint64)[0], np.uint64(0))
+                values = [np.append(unpacked(rows[name][:1], np.int64)[0], 0) for name in columns]
+                rows = rows[1:]
+            grams, bounds = unpacked(rows["grams"], np.uint64)
+            places = np.searchsorted(known[:-1], grams)
+            places[known[places] != grams] = -1
+            keys, found = ["batch", "shard"], [packed(each[places], bounds) for each in values]
+            yield pa.record_batch([*rows.select(keys).columns, *found], [*keys, *columns])
 
 
 def _counted(ngrams: Ngrams, found: pa.Table) -> Counted:
@@ -263,15 +283,13 @@ def join_counts(
     waves = _waves(corpus, ngrams_per_word)
     columns = ["counts", "first_docs"] if table.has_first_docs else ["counts"]
 
-    def join_shard(asked: pa.Table, known: pa.Table) -> pa.Table:
-        return _join_shard(columns, asked, known)
-
     def joined(wave: range) -> DataFrame:
         asked = _exploded(corpus, explode, table.shards, wave, ["grams"])
         known = table.rows.where(F.col("shard").between(wave[0], wave[-1]))
-        pairs = asked.groupBy("shard").cogroup(known.groupBy("shard"))
+        both = asked.unionByName(known, allowMissingColumns=True).repartition("shard")
         fields = ["batch BIGINT, shard BIGINT", *(f"{name} BINARY" for name in columns)]
-        return pairs.applyInArrow(join_shard, ", ".join(fields))
+        in_order = both.sortWithinPartitions("shard", F.asc_nulls_first("batch"))
+        return in_order.mapInArrow(partial(_join_shards, columns), ", ".join(fields))
 
     def finish(row: pa.Table, found: pa.Table) -> pa.Table:
         words = _words_of(row)
