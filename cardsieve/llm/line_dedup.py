@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import evaluated_once
-from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrapped, with_findings
+from cardsieve.llm.rows import identified_texts, one_row_per_id, unwrapped, with_findings
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, similar_groups
 from cardsieve.llm.union_find import with_root
 
-# Shingles are hashed and sorted this many to a row, which spreads the cost of the aggregation.
-_STRIDE = 31
+# Shingles are hashed this many to a row. A row each costs too much, and a lambda is interpreted.
+_CHUNK = 31
 
 
 @dataclass(frozen=True)
@@ -45,21 +45,22 @@ class LineMatching:
         origins = [n * 2**32 // count - 2**31 for n in range(count)]
         return [origins[band :: self.bands] for band in range(self.bands)]
 
-    def shingles(self, line: Column) -> Column:
-        """The hashes of all shingles of a line. A shorter line is one shingle."""
-        width = 2 * self.shingle_chars
-
-        def hashes(units: Column) -> Column:
-            last = F.greatest(F.length(units) - width + 1, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(2))
-            return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, width)))
-
-        return bound(_code_units(line), hashes)
-
+    def in_chunks(self, lines: DataFrame, hash_function: str = "xxhash64") -> DataFrame:
+        """Replace the line ``content`` by rows that each hold a ``chunk`` of its shingles' hashes.
 
-def _code_units(line: Column) -> Column:
-    """Two bytes per character, so that a shingle is cut out without scanning up to it."""
-    return F.encode(line, "UTF-16LE")
+        The last chunk is filled up with repeats. A line shorter than a shingle is one shingle.
+        """
+        width = 2 * self.shingle_chars
+        shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_CHUNK))
+        hashes = ", ".join(f"{hash_function}({shingle})" for shingle in shingles)
+        # With two bytes per character, a shingle is cut out without scanning up to it.
+        units = F.coalesce(F.encode("content", "UTF-16LE"), F.lit(b""))
+        return (
+            lines.withColumn("units", units)
+            .withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
+            .withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _CHUNK})")))
+            .select(*lines.drop("content").columns, F.expr(f"array({hashes}) AS chunk"))
+        )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _has_content(text: Column) -> Column:
     return (text >= "!") | text.rlike(r"\S")
 
 
-def _place_of(value: int, first: int = 0, last: int = _STRIDE) -> str:
+def _place_of(value: int, first: int = 0, last: int = _CHUNK) -> str:
     """SQL that finds by bisection how many of the sorted ``hashes`` are below ``value``."""
     if first == last:
         return str(first)
@@ -85,21 +86,18 @@ def _place_of(value: int, first: int = 0, last: int = _STRIDE) -> str:
 
 def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's ``copies``, its first ``doc_id`` and ``line_no``, and its bands."""
-    width = 2 * matching.shingle_chars
     facts = ["item", "copies", "doc_id", "line_no"]
-    distinct = (
+    chunks = (
         lines.groupBy("item")
         .agg(
             F.count("*").alias("copies"),
             F.min(F.struct("doc_id", "line_no")).alias("first"),
-            _code_units(F.first("line")).alias("units"),
+            F.first("line").alias("content"),
         )
-        .select("item", "copies", "first.*", "units")
-        .withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
+        .select("item", "copies", "first.*", "content")
+        .transform(matching.in_chunks, "hash")
+        .withColumn("hashes", F.sort_array("chunk"))
     )
-    strides = distinct.withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _STRIDE})")))
-    shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_STRIDE))
-    hashes = f"sort_array(array({', '.join(f'hash({each})' for each in shingles)})) AS hashes"
 
     def min_hash(origin: int) -> str:
         return f"coalesce(min(get(hashes, {_place_of(origin)})), min(get(hashes, 0)))"
@@ -108,7 +106,7 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.expr(f"xxhash64({band}, {', '.join(map(min_hash, origins))}) AS band_{band}")
         for band, origins in enumerate(matching.origins())
     )
-    return strides.selectExpr(*facts, hashes).groupBy(*facts).agg(*bands)
+    return chunks.groupBy(*facts).agg(*bands)
 
 
 def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -126,7 +124,7 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         candidates = scratch.store_lookup(members.select("item").distinct())
         texts = lines.join(candidates, "item", "left_semi").groupBy("item")
         contents = scratch.store(texts.agg(F.first("line").alias("content")))
-        roots = similar_groups(members, contents, matching.shingles, threshold, scratch)
+        roots = similar_groups(members, contents, matching.in_chunks, threshold, scratch)
 
         firsts = distinct.select("item", "doc_id", "line_no")
         linked = scratch.store_lookup(roots.select("node").union(roots.select("root")).toDF("item"))

@@ -21,6 +21,9 @@ BLOCK_ITEMS = 256
 
 _BITMAP_WORDS = 32
 
+# Replaces the column ``content`` by one or more rows with a ``chunk`` of the hashes in its set.
+InChunks = Callable[[DataFrame], DataFrame]
+
 
 def exact_threshold(similarity: float) -> Fraction:
     """A threshold as the fraction that it was written as, so that ties are decided in integers."""
@@ -42,11 +45,16 @@ def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _verified(
-    pairs: DataFrame, contents: DataFrame, as_set: Callable[[Column], Column], threshold: Fraction
+    pairs: DataFrame, contents: DataFrame, in_chunks: InChunks, threshold: Fraction
 ) -> DataFrame:
-    for end in ("one", "other"):
+    ends = ["one", "other"]
+    for end in ends:
         pairs = pairs.join(contents.toDF(end, f"{end}_content"), end)
-    sets = [as_set(F.col(f"{end}_content")).alias(f"{end}_set") for end in ("one", "other")]
+    sides = F.posexplode(F.array("one_content", "other_content")).alias("side", "content")
+    sets = (
+        F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("chunk")))).alias(f"{end}_set")
+        for side, end in enumerate(ends)
+    )
     one, other, either = F.col("one_set"), F.col("other_set"), F.col("either")
 
     def is_enough(common: Column) -> Column:
@@ -57,10 +65,12 @@ def _verified(
         F.size(F.array_distinct(one)) + F.size(F.array_distinct(other)) - either
     )
     return (
-        pairs.select("one", "other", *sets)
+        in_chunks(pairs.repartition(*ends).select(*ends, sides))
+        .groupBy(*ends)
+        .agg(*sets)
         .withColumn("either", evaluated_once(F.size(F.array_union(one, other)).cast("long")))
         .where(is_link)
-        .select("one", "other")
+        .select(*ends)
     )
 
 
@@ -69,14 +79,15 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(*ends).distinct()
 
 
-def _bitmaps(contents: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
+def _bitmaps(contents: DataFrame, in_chunks: InChunks) -> DataFrame:
     """Each item's ``size``, and the words of a bitmap in which each element flips one bit.
 
     Two sets differ in at least as many elements as their bitmaps differ in bits (Sandes et al.,
     "Bitmap Filter", 2020).
     """
-    element = F.explode(F.array_distinct(as_set(F.col("content")))).alias("element")
-    bits = contents.select("item", element).selectExpr(
+    elements = F.array_distinct(F.flatten(F.collect_list("chunk"))).alias("elements")
+    sets = in_chunks(contents.repartition("item")).groupBy("item").agg(elements)
+    bits = sets.select("item", F.explode("elements").alias("element")).selectExpr(
         "item",
         f"shiftright(element, 6) & {_BITMAP_WORDS - 1} AS word",
         "shiftleft(1L, int(element & 63)) AS bit",
@@ -127,27 +138,27 @@ def _hopeful_pairs(undecided: DataFrame, threshold: Fraction) -> DataFrame:
 def similar_groups(
     members: DataFrame,
     contents: DataFrame,
-    as_set: Callable[[Column], Column],
+    in_chunks: InChunks,
     threshold: Fraction,
     scratch: Scratch,
 ) -> DataFrame:
     """Connect all items that share a bucket and are at least ``threshold`` alike.
 
     ``members`` has the BIGINT columns ``bucket``, ``item`` and ``copies``; the item with the most
-    copies is the pivot. ``contents`` has ``item`` and ``content``, which ``as_set`` turns into an
-    array of hashes. The result is that of ``find_roots``.
+    copies is the pivot. ``contents`` has each ``item`` with the ``content`` that stands for its
+    set. The result is that of ``find_roots``.
     """
     pivot = F.max_by("item", F.struct("copies", "item")).alias("pivot")
     pivots = scratch.store(members.groupBy("bucket").agg(pivot, F.count("*").alias("items")))
     followers = members.join(pivots, "bucket").where("item != pivot")
     tried = scratch.store(_distinct_pairs(followers, "item", "pivot"))
-    roots = find_roots(_verified(tried, contents, as_set, threshold), scratch)
+    roots = find_roots(_verified(tried, contents, in_chunks, threshold), scratch)
 
     undecided = _undecided(followers.where("items > 2").select("bucket", "item"), roots, scratch)
     if undecided.isEmpty():
         return roots
     contents = scratch.store(contents.join(undecided, "item", "left_semi"))
-    sketched = undecided.join(scratch.store(_bitmaps(contents, as_set)), "item")
+    sketched = undecided.join(scratch.store(_bitmaps(contents, in_chunks)), "item")
     untried = _hopeful_pairs(sketched, threshold).join(tried, ["one", "other"], "left_anti")
-    missed = _verified(scratch.store(untried), contents, as_set, threshold)
+    missed = _verified(scratch.store(untried), contents, in_chunks, threshold)
     return find_roots(roots.union(missed), scratch)

@@ -139,6 +139,10 @@ def _buckets(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFram
     )
 
 
+def _whole_sets(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("content", "chunk")
+
+
 def matching_documents(
     docs: DataFrame, threshold: float = 0.75, spots: Spots = Spots()
 ) -> DataFrame:
@@ -167,7 +171,7 @@ def matching_documents(
         members = in_shared_buckets(_buckets(sets, exact, scratch), scratch)
         candidates = signed.join(members, "item", "left_semi")
         contents = scratch.store(candidates.select("item", "content"))
-        roots = similar_groups(members, contents, lambda content: content, exact, scratch)
+        roots = similar_groups(members, contents, _whole_sets, exact, scratch)
 
         copies = signed.select("item", "digest", "size").join(firsts, ["digest", "size"])
         matched = with_root(copies, "first", roots, "match_id").where("item != match_id")

@@ -57,9 +57,9 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     columns = "bucket BIGINT, item BIGINT, copies BIGINT"
     members = frame(spark, [(7, n, 1) for n in lines], columns)
     contents = frame(spark, lines.items(), "item BIGINT, content STRING")
-    as_set = LineMatching().shingles
+    chunks = LineMatching().in_chunks
     with Scratch(spark, "test") as scratch:
-        roots = similarity.similar_groups(members, contents, as_set, Fraction(4, 5), scratch)
+        roots = similarity.similar_groups(members, contents, chunks, Fraction(4, 5), scratch)
         expected = groups_of({n: shingles(line) for n, line in lines.items()}, 0.8)
         assert dict(tuples(roots)) == {n: root for n, root in expected.items() if n != root}
 
