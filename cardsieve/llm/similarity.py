@@ -158,7 +158,8 @@ def similar_groups(
     if undecided.isEmpty():
         return roots
     contents = scratch.store(contents.join(undecided, "item", "left_semi"))
-    sketched = undecided.join(scratch.store(_bitmaps(contents, in_chunks)), "item")
+    # Checks for nulls would make the comparison of two bitmaps too long for the JVM to compile.
+    sketched = undecided.join(scratch.store(_bitmaps(contents, in_chunks)).fillna(0), "item")
     untried = _hopeful_pairs(sketched, threshold).join(tried, ["one", "other"], "left_anti")
     missed = _verified(scratch.store(untried), contents, in_chunks, threshold)
     return find_roots(roots.union(missed), scratch)
