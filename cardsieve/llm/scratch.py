@@ -21,8 +21,13 @@ _JOB_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": 512,
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
-# Rows can be megabytes long, so the writer has to watch its buffers from the first one on.
-_FILE_OPTIONS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+_FILE_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    # Rows can be megabytes long, so the writer has to watch its buffers from the first one on.
+    "parquet.page.size.row.check.min": 1,
+    # Most columns hold hashes, for which a dictionary would be built only to be thrown away.
+    "parquet.enable.dictionary": False,
+}
 
 
 class Scratch:
