@@ -120,7 +120,7 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         distinct = scratch.store(_banded(lines, matching))
         bands = F.array(*(f"band_{band}" for band in range(matching.bands)))
         banded = distinct.select(F.explode(bands).alias("bucket"), "item", "copies")
-        members = in_shared_buckets(banded, scratch)
+        members = in_shared_buckets(banded, distinct.count() * matching.bands, scratch)
         candidates = scratch.store_lookup(members.select("item").distinct())
         texts = lines.join(candidates, "item", "left_semi").groupBy("item")
         contents = scratch.store(texts.agg(F.first("line").alias("content")))

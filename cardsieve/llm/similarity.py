@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import evaluated_once
+from cardsieve.llm.rows import shuffle_partitions
 from cardsieve.llm.scratch import Scratch
 from cardsieve.llm.union_find import find_roots, with_root
 
 BLOCK_ITEMS = 256
 
 _BITMAP_WORDS = 32
+_SHARD_BUCKETS = 500_000
 
 # Replaces the column ``content`` by one or more rows with a ``chunk`` of the hashes in its set.
 InChunks = Callable[[DataFrame], DataFrame]
@@ -38,9 +40,32 @@ def jaccard(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))
 
 
-def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows whose ``bucket`` holds another row too."""
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+def _equals_earlier(bucket: Column, at: Column, places: int) -> Column:
+    return bucket.eqNullSafe(F.get("buckets", at - places))
+
+
+def _sorted(buckets: Column) -> Column:
+    return evaluated_once(F.sort_array(buckets)).alias("buckets")
+
+
+def in_shared_buckets(members: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
+    """Those of the ``n_rows`` rows whose ``bucket`` holds another row too.
+
+    Nearly all buckets hold one row, so counting them would shuffle a row for each. They travel in
+    arrays instead, in which no task sends a bucket more than twice.
+    """
+    shards = max(n_rows // _SHARD_BUCKETS, shuffle_partitions(members))
+    task, shard = F.spark_partition_id(), F.pmod("bucket", F.lit(shards))
+    at_most_twice = F.filter("buckets", lambda bucket, at: ~_equals_earlier(bucket, at, 2))
+    repeated = F.filter("buckets", lambda bucket, at: _equals_earlier(bucket, at, 1))
+    shared = (
+        members.withColumns({"task": task, "shard": shard})
+        .groupBy("task", "shard")
+        .agg(_sorted(F.collect_list("bucket")))
+        .groupBy("shard")
+        .agg(_sorted(F.flatten(F.collect_list(at_most_twice))))
+        .select(F.explode(F.array_distinct(repeated)).alias("bucket"))
+    )
     return scratch.store(members.join(scratch.store_lookup(shared), "bucket", "left_semi"))
 
 

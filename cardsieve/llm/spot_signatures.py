@@ -168,7 +168,8 @@ def matching_documents(
         )
         chosen = scratch.store_lookup(firsts.select(F.col("first").alias("item"), "copies"))
         sets = signed.join(chosen, "item")
-        members = in_shared_buckets(_buckets(sets, exact, scratch), scratch)
+        bucketed = _buckets(sets, exact, scratch)
+        members = in_shared_buckets(bucketed, bucketed.count(), scratch)
         candidates = signed.join(members, "item", "left_semi")
         contents = scratch.store(candidates.select("item", "content"))
         roots = similar_groups(members, contents, _whole_sets, exact, scratch)
