@@ -21,6 +21,7 @@ from cardsieve.llm.union_find import find_roots, with_root
 BLOCK_ITEMS = 256
 
 _BITMAP_WORDS = 32
+_MARK = -(2**63)
 _SHARD_BUCKETS = 500_000
 
 # Replaces the column ``content`` by one or more rows with a ``chunk`` of the hashes in its set.
@@ -80,20 +81,22 @@ def _verified(
         F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("chunk")))).alias(f"{end}_set")
         for side, end in enumerate(ends)
     )
-    one, other, either = F.col("one_set"), F.col("other_set"), F.col("either")
+    # With a mark between the sets, one pass gives both their union and the first one's size.
+    marked = F.array_distinct(F.concat("one_set", F.array(F.lit(_MARK)), "other_set"))
+    either = F.size("marked").cast("long") - 1
+    only_other = either - (F.array_position("marked", _MARK) - 1)
 
-    def is_enough(common: Column) -> Column:
+    def is_enough(other: Column) -> Column:
+        common = F.size(other) - only_other
         return common * threshold.denominator >= either * threshold.numerator
 
-    # The lengths bound the overlap from above, which spares counting it for most failures.
-    is_link = is_enough(F.size(one) + F.size(other) - either) & is_enough(
-        F.size(F.array_distinct(one)) + F.size(F.array_distinct(other)) - either
-    )
+    # The other's length bounds its size from above, which spares counting it for most failures.
+    is_link = is_enough(F.col("other_set")) & is_enough(F.array_distinct("other_set"))
     return (
         in_chunks(pairs.repartition(*ends).select(*ends, sides))
         .groupBy(*ends)
         .agg(*sets)
-        .withColumn("either", evaluated_once(F.size(F.array_union(one, other)).cast("long")))
+        .withColumn("marked", evaluated_once(marked))
         .where(is_link)
         .select(*ends)
     )
