@@ -2,9 +2,9 @@
 
 A corpus has far more n-grams than Spark should move as rows. So documents are gathered into
 *batches*, the hashes are cut into *shards*, and one row carries all distinct n-grams that one batch
-has in one shard. Counting is a grouping by shard. For the join, both sides are partitioned by shard,
-and the batches' n-grams stream past their shard of the table. Even the commonest n-gram costs its
-shard only one entry per batch, and no task holds more than the distinct n-grams of a shard.
+has in one shard. Counting is a grouping by shard. For the join, both sides are partitioned by
+shard, and the batches' n-grams stream past their shard of the table. Even the commonest n-gram
+costs its shard only one entry per batch, and no task holds more than a shard's distinct n-grams.
 
 On large inputs the shards take turns, in *waves*, to keep the shuffle files small.
 """
@@ -40,7 +40,7 @@ from cardsieve.llm.rows import identified_texts, shuffle_partitions
 from cardsieve.llm.scratch import Scratch
 
 BATCH_BYTES = 3 * 2**20
-SHARD_NGRAMS = 2_000_000
+SHARD_NGRAMS = 1_000_000
 MAX_WAVES = 4
 # A wave must keep every core busy for a while to be worth its own job.
 WAVE_NGRAMS_PER_CORE = 8_000_000
