@@ -29,7 +29,7 @@ from cardsieve.llm.dimension_scan import (
     directions,
     scan_block,
 )
-from cardsieve.llm.rows import one_row_per_id, shuffle_partitions
+from cardsieve.llm.rows import broadcast_model, one_row_per_id, shuffle_partitions
 from cardsieve.llm.scratch import Scratch, kept
 
 _BLOCKS = "list_id INT, part BIGINT, n_rows BIGINT, " + ", ".join(
@@ -134,7 +134,7 @@ def build_index(
     usable = usable.where(F.size("embedding") == dimensions)
     sample = _matrix(_sample(usable, n_rows, sample_rows, seed)) if n_rows else np.ones((1, 1))
     usual = min(math.isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST)
-    quantizer = spark.sparkContext.broadcast(_fit(sample, n_lists or max(usual, 1), seed))
+    quantizer = broadcast_model(vectors, _fit(sample, n_lists or max(usual, 1), seed))
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches, "embedding", _PIECE_VALUES):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.draws import DEFAULT_SEED
 from cardsieve.llm.arrays import unpacked
 from cardsieve.llm.piece_lattice import Vocabulary, sample_pieces
-from cardsieve.llm.rows import with_computed
+from cardsieve.llm.rows import broadcast_model, with_computed
 
 
 def load_vocabulary(model_path: str) -> Vocabulary:
@@ -57,7 +57,7 @@ def encode_pieces(
     ``lossless`` says that the pieces were decoded again and gave the text. An empty text has no
     pieces; a null text has a null list and counts 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs, vocabulary)
 
     def encode(texts: pa.Array, seeds: pa.Array) -> list[pa.Array]:
         lists = _encode(shared.value, texts, seeds.to_numpy(), alpha)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,6 +79,21 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _Shipped:
+    """Unpickles as ``value``, together with the classes that it is made of."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(df: DataFrame, model: object) -> Broadcast:
+    """Broadcast an object of this package, also to executors that do not have the package."""
+    return df.sparkSession.sparkContext.broadcast(_Shipped(model))
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]
