@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import ColumnOrName, as_column
 from cardsieve.llm.rows import bound, identified_texts, one_row_per_id
-from cardsieve.llm.scratch import Scratch
+from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, jaccard, similar_groups
 from cardsieve.llm.union_find import with_root
 
@@ -176,5 +176,4 @@ def matching_documents(
 
         copies = signed.select("item", "digest", "size").join(firsts, ["digest", "size"])
         matched = with_root(copies, "first", roots, "match_id").where("item != match_id")
-        results = Scratch(docs.sparkSession, "matches")
-        return results.store_lookup(matched.select(F.col("item").alias("doc_id"), "match_id"))
+        return kept(matched.select(F.col("item").alias("doc_id"), "match_id"))
