@@ -114,24 +114,22 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
     Documents without such lines have no row. Ids must be unique.
     """
-    threshold = exact_threshold(matching.threshold)
-    lines = _lines(docs)
+    threshold, place = exact_threshold(matching.threshold), ["doc_id", "line_no"]
     with Scratch(docs.sparkSession, "lines") as scratch:
-        distinct = scratch.store(_banded(lines, matching))
+        distinct = scratch.store(_banded(_lines(docs), matching))
         bands = F.array(*(f"band_{band}" for band in range(matching.bands)))
-        banded = distinct.select(F.explode(bands).alias("bucket"), "item", "copies")
+        banded = distinct.select(F.explode(bands).alias("bucket"), "item", "copies", *place)
         members = in_shared_buckets(banded, distinct.count() * matching.bands, scratch)
-        candidates = scratch.store_lookup(members.select("item").distinct())
-        texts = lines.join(candidates, "item", "left_semi").groupBy("item")
-        contents = scratch.store(texts.agg(F.first("line").alias("content")))
+        candidates = scratch.store_lookup(members.select("item", *place).distinct())
+        their_docs = identified_texts(docs).join(candidates, "doc_id", "left_semi")
+        texts = _lines(their_docs).join(candidates, place, "left_semi")
+        contents = scratch.store(texts.select("item", F.col("line").alias("content")))
         roots = similar_groups(members, contents, matching.in_chunks, threshold, scratch)
 
-        firsts = distinct.select("item", "doc_id", "line_no")
-        linked = scratch.store_lookup(roots.select("node").union(roots.select("root")).toDF("item"))
-        grouped = with_root(firsts.join(linked, "item", "left_semi"), "item", roots, "group")
-        keepers = grouped.groupBy("group").agg(F.min_by("item", F.struct("doc_id", "line_no")))
-        later = scratch.store_lookup(linked.subtract(keepers.drop("group")))
-        staying = firsts.join(later, "item", "left_anti").repartition("doc_id").groupBy("doc_id")
+        groups = with_root(candidates, "item", roots, "group").groupBy("group")
+        keepers = groups.agg(F.min_by("item", F.struct(*place))).drop("group")
+        later = scratch.store_lookup(candidates.select("item").subtract(keepers))
+        staying = distinct.join(later, "item", "left_anti").repartition("doc_id").groupBy("doc_id")
         return kept(staying.agg(F.collect_list("line_no").alias("line_nos")))
 
 
