@@ -176,7 +176,8 @@ def similar_groups(
     copies is the pivot. ``contents`` has each ``item`` with the ``content`` that stands for its
     set. The result is that of ``find_roots``.
     """
-    pivot = F.max_by("item", F.struct("copies", "item")).alias("pivot")
+    # Ranking by one number keeps the aggregation in a hash table. The item only breaks ties.
+    pivot = F.max_by("item", F.col("copies") + F.xxhash64("item") / 2.0**65).alias("pivot")
     pivots = scratch.store(members.groupBy("bucket").agg(pivot, F.count("*").alias("items")))
     followers = members.join(pivots, "bucket").where("item != pivot")
     tried = scratch.store(_distinct_pairs(followers, "item", "pivot"))
