@@ -85,8 +85,8 @@ def _place_of(value: int, first: int = 0, last: int = _CHUNK) -> str:
 
 
 def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's ``copies``, its first ``doc_id`` and ``line_no``, and its bands."""
-    facts = ["item", "copies", "doc_id", "line_no"]
+    """Each distinct line's ``copies``, first ``doc_id`` and ``line_no``, ``bytes`` and bands."""
+    facts = ["item", "copies", "doc_id", "line_no", "bytes"]
     chunks = (
         lines.groupBy("item")
         .agg(
@@ -94,7 +94,7 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
             F.min(F.struct("doc_id", "line_no")).alias("first"),
             F.first("line").alias("content"),
         )
-        .select("item", "copies", "first.*", "content")
+        .select("item", "copies", "first.*", "content", F.octet_length("content").alias("bytes"))
         .transform(matching.in_chunks, "hash")
         .withColumn("hashes", F.sort_array("chunk"))
     )
@@ -112,7 +112,8 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``doc_id`` and ``line_nos``, from 0, of the lines that are the first of their group.
 
-    Documents without such lines have no row. Ids must be unique.
+    ``bytes`` is their length when joined. Documents without such lines have no row. Ids must be
+    unique.
     """
     threshold, place = exact_threshold(matching.threshold), ["doc_id", "line_no"]
     with Scratch(docs.sparkSession, "lines") as scratch:
@@ -130,7 +131,8 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         keepers = groups.agg(F.min_by("item", F.struct(*place))).drop("group")
         later = scratch.store_lookup(candidates.select("item").subtract(keepers))
         staying = distinct.join(later, "item", "left_anti").repartition("doc_id").groupBy("doc_id")
-        return kept(staying.agg(F.collect_list("line_no").alias("line_nos")))
+        joined_bytes = (F.sum(F.col("bytes") + 1) - 1).alias("bytes")
+        return kept(staying.agg(F.collect_list("line_no").alias("line_nos"), joined_bytes))
 
 
 def _cut_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -140,12 +142,13 @@ def _cut_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines, text = F.col("lines"), F.col("row.text")
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~_has_content(line), at)))
     staying = F.sort_array(F.concat(blank, F.coalesce("line_nos", F.array())))
-    is_judged = F.col("doc_id").isNotNull() & text.isNotNull()
+    # A text that consists of original lines alone need not be taken apart.
+    is_in_doubt = F.col("doc_id").isNotNull() & (F.octet_length(text) > F.zeroifnull("bytes"))
     rejoined = F.array_join(F.transform("staying", lambda line_no: lines[line_no]), "\n")
     return (
-        rows.withColumn("lines", F.split(text, "\n"))
+        rows.withColumn("lines", F.when(is_in_doubt, F.split(text, "\n")))
         .withColumn("staying", evaluated_once(staying))
-        .withColumn("removed", F.when(is_judged, F.size(lines) - F.size("staying")).otherwise(0))
+        .withColumn("removed", F.when(is_in_doubt, F.size(lines) - F.size("staying")).otherwise(0))
         .withColumn("rest", F.when(F.col("removed") > 0, rejoined).otherwise(text))
     )
 
