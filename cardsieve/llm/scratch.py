@@ -18,6 +18,8 @@ ONE_TASK_BYTES = 4 * 2**20
 _JOB_SETTINGS = {
     # Once a table is written, nothing will read the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tables are many small files, which would otherwise get nearly a task each.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.columnarReaderBatchSize": 512,
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
