@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.columns import evaluated_once
-from cardsieve.llm.rows import identified_texts, one_row_per_id, unwrapped, with_findings
+from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrapped, with_findings
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, similar_groups
 from cardsieve.llm.union_find import with_root
@@ -45,22 +45,39 @@ class LineMatching:
         origins = [n * 2**32 // count - 2**31 for n in range(count)]
         return [origins[band :: self.bands] for band in range(self.bands)]
 
-    def in_chunks(self, lines: DataFrame, hash_function: str = "xxhash64") -> DataFrame:
-        """Replace the line ``content`` by rows that each hold a ``chunk`` of its shingles' hashes.
-
-        The last chunk is filled up with repeats. A line shorter than a shingle is one shingle.
-        """
+    def shingles(self, line: Column) -> Column:
+        """The hashes of all shingles of a line. A shorter line is one shingle."""
         width = 2 * self.shingle_chars
-        shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_CHUNK))
-        hashes = ", ".join(f"{hash_function}({shingle})" for shingle in shingles)
-        # With two bytes per character, a shingle is cut out without scanning up to it.
-        units = F.coalesce(F.encode("content", "UTF-16LE"), F.lit(b""))
-        return (
-            lines.withColumn("units", units)
-            .withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
-            .withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _CHUNK})")))
-            .select(*lines.drop("content").columns, F.expr(f"array({hashes}) AS chunk"))
-        )
+
+        def hashes(units: Column) -> Column:
+            starts = F.sequence(F.lit(1), _last_start(units, width), F.lit(2))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, width)))
+
+        return bound(_code_units(line), hashes)
+
+
+def _code_units(line: Column) -> Column:
+    """Two bytes per character, so that a shingle is cut out without scanning up to it."""
+    return F.coalesce(F.encode(line, "UTF-16LE"), F.lit(b""))
+
+
+def _last_start(units: Column, width: int) -> Column:
+    return F.greatest(F.length(units) - width + 1, F.lit(1))
+
+
+def _in_chunks(lines: DataFrame, width: int) -> DataFrame:
+    """Replace the line ``content`` by rows that each hold some of its shingles' sorted ``hashes``.
+
+    The last row is filled up with repeats.
+    """
+    shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_CHUNK))
+    hashes = ", ".join(f"hash({shingle})" for shingle in shingles)
+    return (
+        lines.withColumn("units", _code_units(F.col("content")))
+        .withColumn("last", _last_start(F.col("units"), width))
+        .withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _CHUNK})")))
+        .select(*lines.drop("content").columns, F.expr(f"sort_array(array({hashes})) AS hashes"))
+    )
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -95,8 +112,7 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
             F.first("line").alias("content"),
         )
         .select("item", "copies", "first.*", "content", F.octet_length("content").alias("bytes"))
-        .transform(matching.in_chunks, "hash")
-        .withColumn("hashes", F.sort_array("chunk"))
+        .transform(_in_chunks, 2 * matching.shingle_chars)
     )
 
     def min_hash(origin: int) -> str:
@@ -125,7 +141,7 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         their_docs = identified_texts(docs).join(candidates, "doc_id", "left_semi")
         texts = _lines(their_docs).join(candidates, place, "left_semi")
         contents = scratch.store(texts.select("item", F.col("line").alias("content")))
-        roots = similar_groups(members, contents, matching.in_chunks, threshold, scratch)
+        roots = similar_groups(members, contents, matching.shingles, threshold, scratch)
 
         groups = with_root(candidates, "item", roots, "group").groupBy("group")
         keepers = groups.agg(F.min_by("item", F.struct(*place))).drop("group")

@@ -24,9 +24,6 @@ _BITMAP_WORDS = 32
 _MARK = -(2**63)
 _SHARD_BUCKETS = 500_000
 
-# Replaces the column ``content`` by one or more rows with a ``chunk`` of the hashes in its set.
-InChunks = Callable[[DataFrame], DataFrame]
-
 
 def exact_threshold(similarity: float) -> Fraction:
     """A threshold as the fraction that it was written as, so that ties are decided in integers."""
@@ -71,16 +68,12 @@ def in_shared_buckets(members: DataFrame, n_rows: int, scratch: Scratch) -> Data
 
 
 def _verified(
-    pairs: DataFrame, contents: DataFrame, in_chunks: InChunks, threshold: Fraction
+    pairs: DataFrame, contents: DataFrame, as_set: Callable[[Column], Column], threshold: Fraction
 ) -> DataFrame:
     ends = ["one", "other"]
     for end in ends:
         pairs = pairs.join(contents.toDF(end, f"{end}_content"), end)
-    sides = F.posexplode(F.array("one_content", "other_content")).alias("side", "content")
-    sets = (
-        F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("chunk")))).alias(f"{end}_set")
-        for side, end in enumerate(ends)
-    )
+    sets = (as_set(F.col(f"{end}_content")).alias(f"{end}_set") for end in ends)
     # With a mark between the sets, one pass gives both their union and the first one's size.
     marked = F.array_distinct(F.concat("one_set", F.array(F.lit(_MARK)), "other_set"))
     either = F.size("marked").cast("long") - 1
@@ -93,9 +86,7 @@ def _verified(
     # The other's length bounds its size from above, which spares counting it for most failures.
     is_link = is_enough(F.col("other_set")) & is_enough(F.array_distinct("other_set"))
     return (
-        in_chunks(pairs.repartition(*ends).select(*ends, sides))
-        .groupBy(*ends)
-        .agg(*sets)
+        pairs.select(*ends, *sets)
         .withColumn("marked", evaluated_once(marked))
         .where(is_link)
         .select(*ends)
@@ -107,15 +98,14 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(*ends).distinct()
 
 
-def _bitmaps(contents: DataFrame, in_chunks: InChunks) -> DataFrame:
+def _bitmaps(contents: DataFrame, as_set: Callable[[Column], Column]) -> DataFrame:
     """Each item's ``size``, and the words of a bitmap in which each element flips one bit.
 
     Two sets differ in at least as many elements as their bitmaps differ in bits (Sandes et al.,
     "Bitmap Filter", 2020).
     """
-    elements = F.array_distinct(F.flatten(F.collect_list("chunk"))).alias("elements")
-    sets = in_chunks(contents.repartition("item")).groupBy("item").agg(elements)
-    bits = sets.select("item", F.explode("elements").alias("element")).selectExpr(
+    sets = contents.repartition("item").select("item", as_set(F.col("content")).alias("elements"))
+    bits = sets.select("item", F.explode(F.array_distinct("elements")).alias("element")).selectExpr(
         "item",
         f"shiftright(element, 6) & {_BITMAP_WORDS - 1} AS word",
         "shiftleft(1L, int(element & 63)) AS bit",
@@ -166,29 +156,29 @@ def _hopeful_pairs(undecided: DataFrame, threshold: Fraction) -> DataFrame:
 def similar_groups(
     members: DataFrame,
     contents: DataFrame,
-    in_chunks: InChunks,
+    as_set: Callable[[Column], Column],
     threshold: Fraction,
     scratch: Scratch,
 ) -> DataFrame:
     """Connect all items that share a bucket and are at least ``threshold`` alike.
 
     ``members`` has the BIGINT columns ``bucket``, ``item`` and ``copies``; the item with the most
-    copies is the pivot. ``contents`` has each ``item`` with the ``content`` that stands for its
-    set. The result is that of ``find_roots``.
+    copies is the pivot. ``contents`` has ``item`` and ``content``, which ``as_set`` turns into an
+    array of hashes. The result is that of ``find_roots``.
     """
     # Ranking by one number keeps the aggregation in a hash table. The item only breaks ties.
     pivot = F.max_by("item", F.col("copies") + F.xxhash64("item") / 2.0**65).alias("pivot")
     pivots = scratch.store(members.groupBy("bucket").agg(pivot, F.count("*").alias("items")))
     followers = members.join(pivots, "bucket").where("item != pivot")
     tried = scratch.store(_distinct_pairs(followers, "item", "pivot"))
-    roots = find_roots(_verified(tried, contents, in_chunks, threshold), scratch)
+    roots = find_roots(_verified(tried, contents, as_set, threshold), scratch)
 
     undecided = _undecided(followers.where("items > 2").select("bucket", "item"), roots, scratch)
     if undecided.isEmpty():
         return roots
     contents = scratch.store(contents.join(undecided, "item", "left_semi"))
     # Checks for nulls would make the comparison of two bitmaps too long for the JVM to compile.
-    sketched = undecided.join(scratch.store(_bitmaps(contents, in_chunks)).fillna(0), "item")
+    sketched = undecided.join(scratch.store(_bitmaps(contents, as_set)).fillna(0), "item")
     untried = _hopeful_pairs(sketched, threshold).join(tried, ["one", "other"], "left_anti")
-    missed = _verified(scratch.store(untried), contents, in_chunks, threshold)
+    missed = _verified(scratch.store(untried), contents, as_set, threshold)
     return find_roots(roots.union(missed), scratch)
