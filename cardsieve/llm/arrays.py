@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
-PIECE_LENGTH = 2 * 2**20
+PIECE_LENGTH = 2**20
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

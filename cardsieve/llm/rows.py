@@ -41,7 +41,7 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns in the DDL string ``results``, without a shuffle.
 
-    ``compute`` gets one Arrow array per input, for a few megabytes of the first input at a time.
+    ``compute`` gets one Arrow array per input, for about a megabyte of the first input at a time.
     """
     rows = wrapped(df, **{f"input_{place}": column for place, column in enumerate(inputs)})
     schema = StructType([rows.schema["row"], *StructType.fromDDL(results)])
