@@ -19,6 +19,7 @@ from cardsieve.schema import ALERT_FIELDS
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.topics import END_OF_TIME
 from cardsieve.sources.wire import decode_alerts, decode_transactions
+from cardsieve.streaming.windows import with_event_time
 
 UNTIMELY = ("early", "late")
 BEHIND_WATERMARK = "behind_watermark"
@@ -130,7 +131,7 @@ def figures_of(screened: DataFrame, before: BatchFigures, disorder_s: int) -> Ba
 
 
 def alerts_by_arrival(messages: DataFrame, delay_s: int = MAX_DELAY_S) -> DataFrame:
-    """The usable alerts and the heartbeats of a stream, with a watermark on ``arrived_at``."""
+    """The usable alerts and the heartbeats of a stream, with their arrival as event time."""
     usable = decode_alerts(messages).where(F.col("reason").isNull() | F.col("msg_id").isNull())
-    alerts = usable.select("msg_id", *ALERT_FIELDS, "arrived_at")
-    return alerts.withWatermark("arrived_at", f"{delay_s} seconds")
+    clock = F.when(F.col("msg_id").isNull(), _heartbeat_time()).otherwise(F.col("arrived_at"))
+    return with_event_time(usable.select("msg_id", *ALERT_FIELDS, "arrived_at"), delay_s, clock)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import MINUTE_S, period_start, seconds_between
+from cardsieve.functions.clock import HOUR_S, MINUTE_S, period_start, seconds_between
 from cardsieve.functions.columns import over_own_limit, spending
 from cardsieve.schema import PAYMENT_FIELDS
-from cardsieve.streaming.windows import EVENT_TIME, Flow, Span, complete_windows
+from cardsieve.streaming.windows import EVENT_TIME, Flow, Span, complete_windows, window_start_s
 
 
 def _minute_totals(txns: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def hourly_alert_volume(alerts: DataFrame) -> DataFrame:
     Streams cannot count distinct values, so users are aggregated first and then counted.
     """
     delay_s = seconds_between("ts", "arrived_at")
-    per_user = alerts.groupBy(F.window("arrived_at", "1 hour"), "anomaly", "user_id").agg(
+    per_user = alerts.groupBy(Span(HOUR_S).grouping(), "anomaly", "user_id").agg(
         F.count("msg_id").alias("messages"),
         F.sum(delay_s).alias("delay_s"),
         F.max(delay_s).alias("max_delay_s"),
@@ -54,6 +54,6 @@ def hourly_alert_volume(alerts: DataFrame) -> DataFrame:
             (F.sum("delay_s") / F.sum("messages")).alias("mean_delay_s"),
             F.max("max_delay_s").alias("max_delay_s"),
         )
-        .select(F.col("window.start").alias("hour_start"), "*")
+        .select(F.timestamp_seconds(window_start_s()).alias("hour_start"), "*")
         .drop("window")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 
 from cardsieve.functions.clock import SECOND_US
 from cardsieve.streaming.user_state import UserStateProcessor, user_block
+from cardsieve.streaming.windows import EVENT_TIME_LEAD_S, Span
 
 QUIET_S = 600
 
@@ -72,7 +73,7 @@ class Throttle(UserStateProcessor):
 
     def _remember_while_quiet(self, quiet: pd.DataFrame, timers: TimerValues) -> None:
         # Alerts are released by the second, so all before the watermark's second have been seen.
-        ends_s = -(-quiet["quiet_until_us"] // SECOND_US)
+        ends_s = -(-quiet["quiet_until_us"] // SECOND_US) + EVENT_TIME_LEAD_S
         lasts = ends_s > timers.getCurrentWatermarkInMs() // 1_000
         self.remember(quiet[lasts])
         if lasts.any():
@@ -92,7 +93,7 @@ def alert_notices(alerts: DataFrame, quiet_s: int = QUIET_S) -> DataFrame:
     first = F.min(F.when(F.col("msg_id").isNotNull(), F.struct(*_DETAILS)))
     bundles = (
         alerts.withColumn("arrived_us", F.unix_micros("arrived_at"))
-        .groupBy(F.window("arrived_at", "1 second"), "user_id", "arrived_us")
+        .groupBy(Span(window_s=1).grouping(), "user_id", "arrived_us")
         .agg(first.alias("alert"))
         .where(F.col("alert").isNotNull())
         .groupBy("window", "user_id")

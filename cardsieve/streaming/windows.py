@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.clock import DAY_S, epoch_s
+from cardsieve.functions.columns import ColumnOrName
 from cardsieve.sources.tables import empty_frame
 
 DUE = "_due"
 EVENT_TIME = "_event_time"
 
 # Spark's watermark starts in 1970. Event time runs this far ahead, so that the year 1 is later.
-_EVENT_TIME_LEAD_S = 2_000 * 365 * DAY_S
+EVENT_TIME_LEAD_S = 2_000 * 365 * DAY_S
 _ID_BLOCK_BITS = 12
 
 
@@ -51,13 +52,18 @@ def unless_empty(batch: DataFrame) -> DataFrame | None:
     return batch if batch.count() else None
 
 
-def with_event_time(payments: DataFrame, disorder_s: int) -> DataFrame:
-    """Add ``EVENT_TIME``, which follows ``ts``, with a watermark that allows ``disorder_s``.
+def with_event_time(rows: DataFrame, disorder_s: int, time: ColumnOrName = "ts") -> DataFrame:
+    """Add ``EVENT_TIME``, which follows ``time``, with a watermark that allows ``disorder_s``.
 
-    Heartbeats, the rows without a ``txn_id``, only serve to move it.
+    Heartbeats, the rows without an id, only serve to move it.
     """
-    ahead = F.timestamp_seconds(epoch_s("ts") + _EVENT_TIME_LEAD_S)
-    return payments.withColumn(EVENT_TIME, ahead).withWatermark(EVENT_TIME, f"{disorder_s} seconds")
+    ahead = F.timestamp_seconds(epoch_s(time) + EVENT_TIME_LEAD_S)
+    return rows.withColumn(EVENT_TIME, ahead).withWatermark(EVENT_TIME, f"{disorder_s} seconds")
+
+
+def window_start_s() -> Column:
+    """When a ``window`` of event time begins, in real seconds since 1970."""
+    return epoch_s("window.start") - EVENT_TIME_LEAD_S
 
 
 class Span(NamedTuple):
@@ -74,12 +80,12 @@ class Span(NamedTuple):
 
     def grouping(self) -> Column:
         """The key ``window``, under which a row is grouped with each span that holds it."""
-        seconds = (sum(self), self.window_s, _EVENT_TIME_LEAD_S % self.window_s)
+        seconds = (sum(self), self.window_s, EVENT_TIME_LEAD_S % self.window_s)
         return F.window(EVENT_TIME, *(f"{each} seconds" for each in seconds))
 
     def is_in_window_at(self, time: str, offset_s: int) -> Column:
         """Whether ``time`` is in the window that begins ``offset_s`` into its group's span."""
-        start_s = epoch_s("window.start") - _EVENT_TIME_LEAD_S + offset_s
+        start_s = window_start_s() + offset_s
         return (epoch_s(time) - start_s).between(0, self.window_s - 1)
 
 

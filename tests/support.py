@@ -43,7 +43,7 @@ def txn(txn_id, second, *, user=1, card=None, lat=0, lon=0, value=150, limit=100
 
 def payload(row: Txn, **extra) -> str:
     fields = {name: getattr(row, name) for name in schema.PAYMENT_FIELDS[:5]}
-    time = row.ts and f"{row.ts:%Y-%m-%d %H:%M:%S}"
+    time = row.ts and f"{row.ts.year:04d}-{row.ts:%m-%d %H:%M:%S}"
     return json.dumps({**fields, "limit": row.card_limit, **extra, "timestamp": time})
 
 

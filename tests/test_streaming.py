@@ -342,6 +342,27 @@ def test_alert_volume_across_restarts_and_heartbeats(feed):
     assert_same_rows(hours.select("hour_start", "messages"), expected.items())
 
 
+FAR_HOURS = [datetime(year, 12, 31, 23, tzinfo=timezone.utc) for year in (1, 1969, 9999)]
+
+
+def send_two_alerts_late_in_each(feed, hours):
+    for n, hour in enumerate(hours):
+        start_s = (hour - at(0)).total_seconds()
+        rows = [txn(10 * n, start_s + 3_550, lag=0), txn(10 * n + 1, start_s + 3_590, lag=0)]
+        feed.send(rows, END_OF_TIME if hour is hours[-1] else None, anomaly=LIMIT.label)
+
+
+def test_notices_are_sent_in_any_year(feed):
+    send_two_alerts_late_in_each(feed, FAR_HOURS)
+    assert ids(feed.run(monitoring.send_notices, feed.target).read(), "msg_id") == [0, 10, 20]
+
+
+def test_alert_volume_is_counted_in_any_year(feed):
+    send_two_alerts_late_in_each(feed, FAR_HOURS)
+    hours = feed.run(monitoring.watch_alert_volume, feed.target).read()
+    assert_same_rows(hours.select("hour_start", "messages"), [(hour, 2) for hour in FAR_HOURS])
+
+
 def test_health_accounts_for_every_message_and_alert(spark, tmp_path, feed):
     messages = frame(spark, [*map(message, ROWS), (9_999, at(0), "{")], schema.MESSAGES)
     feed.source = replay(messages, str(tmp_path / "replay"), Pace(batches=2, tasks=8))
