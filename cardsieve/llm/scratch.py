@@ -20,6 +20,8 @@ _JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tables are many small files, which would otherwise get nearly a task each.
     "spark.sql.files.openCostInBytes": "1m",
+    # Without generated code, a long array would be copied into every row that it explodes to.
+    "spark.sql.codegen.wholeStage": "true",
     "spark.sql.parquet.columnarReaderBatchSize": 512,
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }

@@ -50,19 +50,26 @@ def in_shared_buckets(members: DataFrame, n_rows: int, scratch: Scratch) -> Data
     """Those of the ``n_rows`` rows whose ``bucket`` holds another row too.
 
     Nearly all buckets hold one row, so counting them would shuffle a row for each. They travel in
-    arrays instead, in which no task sends a bucket more than twice.
+    arrays instead, each at most twice as long as the number of different buckets in it.
     """
     shards = max(n_rows // _SHARD_BUCKETS, shuffle_partitions(members))
     task, shard = F.spark_partition_id(), F.pmod("bucket", F.lit(shards))
     at_most_twice = F.filter("buckets", lambda bucket, at: ~_equals_earlier(bucket, at, 2))
-    repeated = F.filter("buckets", lambda bucket, at: _equals_earlier(bucket, at, 1))
+    # A lambda is interpreted, so only arrays that are swollen by repeats go through it.
+    is_swollen = F.size("buckets") > 2 * F.size(F.array_distinct("buckets"))
+    thinned = F.when(is_swollen, at_most_twice).otherwise(F.col("buckets"))
+    bucket, at = F.col("bucket"), F.col("at")
+    is_second = _equals_earlier(bucket, at, 1) & ~_equals_earlier(bucket, at, 2)
     shared = (
         members.withColumns({"task": task, "shard": shard})
         .groupBy("task", "shard")
         .agg(_sorted(F.collect_list("bucket")))
+        .select("shard", evaluated_once(thinned).alias("buckets"))
         .groupBy("shard")
-        .agg(_sorted(F.flatten(F.collect_list(at_most_twice))))
-        .select(F.explode(F.array_distinct(repeated)).alias("bucket"))
+        .agg(_sorted(F.flatten(F.collect_list("buckets"))))
+        .select("buckets", F.posexplode("buckets").alias("at", "bucket"))
+        .where(is_second)
+        .select("bucket")
     )
     return scratch.store(members.join(scratch.store_lookup(shared), "bucket", "left_semi"))
 

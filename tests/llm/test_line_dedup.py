@@ -64,6 +64,15 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
         assert dict(tuples(roots)) == {n: root for n, root in expected.items() if n != root}
 
 
+def test_shared_buckets_are_found_within_tasks_across_them_and_in_floods(spark):
+    buckets = [*range(-200, 200), -200, 0, 199, 199, *[7] * 3_000]
+    members = frame(spark, list(enumerate(buckets)), "item BIGINT, bucket BIGINT").repartition(4)
+    with Scratch(spark, "test") as scratch:
+        found = similarity.in_shared_buckets(members, len(buckets), scratch)
+        expected = [row for row in enumerate(buckets) if row[1] in (-200, 0, 7, 199)]
+        assert_same_rows(found.select("item", "bucket"), expected)
+
+
 def test_odd_rows(spark):
     line, long = prose(1, 20), prose(2, 40_000)
     unchanged = [(1, None), (2, ""), (3, " \n \n"), (None, line), (4, f"{line}\nab\n😀"), (8, long)]
