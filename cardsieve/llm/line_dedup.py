@@ -16,6 +16,7 @@ from cardsieve.llm.rows import bound, identified_texts, one_row_per_id, unwrappe
 from cardsieve.llm.scratch import Scratch, kept
 from cardsieve.llm.similarity import exact_threshold, in_shared_buckets, similar_groups
 from cardsieve.llm.union_find import with_root
+from cardsieve.session import using_settings
 
 # Shingles are hashed this many to a row. A row each costs too much, and a lambda is interpreted.
 _CHUNK = 31
@@ -125,6 +126,15 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return chunks.groupBy(*facts).agg(*bands)
 
 
+def _by_document(lines: DataFrame) -> DataFrame:
+    """Each document's ``line_nos``, and the ``bytes`` that these lines have when joined."""
+    documents = lines.repartition("doc_id").sortWithinPartitions("doc_id").groupBy("doc_id")
+    joined_bytes = (F.sum(F.col("bytes") + 1) - 1).alias("bytes")
+    # Sorted rows are then gathered in one pass, instead of in two that each sort them again.
+    with using_settings(lines.sparkSession, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
+        return kept(documents.agg(F.collect_list("line_no").alias("line_nos"), joined_bytes))
+
+
 def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """``doc_id`` and ``line_nos``, from 0, of the lines that are the first of their group.
 
@@ -146,9 +156,7 @@ def original_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
         groups = with_root(candidates, "item", roots, "group").groupBy("group")
         keepers = groups.agg(F.min_by("item", F.struct(*place))).drop("group")
         later = scratch.store_lookup(candidates.select("item").subtract(keepers))
-        staying = distinct.join(later, "item", "left_anti").repartition("doc_id").groupBy("doc_id")
-        joined_bytes = (F.sum(F.col("bytes") + 1) - 1).alias("bytes")
-        return kept(staying.agg(F.collect_list("line_no").alias("line_nos"), joined_bytes))
+        return _by_document(distinct.join(later, "item", "left_anti"))
 
 
 def _cut_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
