@@ -7,6 +7,7 @@ similarity decides, and union-find joins the links into groups. Only DataFrame f
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ class LineMatching:
     """Lines match if their sets of ``shingle_chars`` characters are at least ``threshold`` alike.
 
     A pair of similarity s is examined with probability ``1 - (1 - s ** rows) ** bands``. By default
-    that is 98.5% at the threshold and 99.98% at 0.9. Characters are UTF-16 code units.
+    that is 98.5% at the threshold and 99.98% at 0.9, for lines of any length. Characters are UTF-16
+    code units.
     """
 
     shingle_chars: int = 8
@@ -35,16 +37,15 @@ class LineMatching:
     bands: int = 8
     rows: int = 4
 
-    def origins(self) -> list[list[int]]:
-        """For each band, where its orders start. An order runs once around the circle of hashes.
+    def multipliers(self, band: int) -> list[int]:
+        """A random odd INT for each min-hash of a band, the same in every run.
 
-        So one hash per shingle serves them all (Shrivastava and Li, "Densifying One Permutation
-        Hashing via Rotation", 2014). A band's origins lie far apart, so that even in a short line
-        they seldom pick the same shingle.
+        Multiplying the shingles' hashes by it modulo 2 ** 32 puts them in an order of its own. If
+        min-hashes shared an order, the bands of a short line would pick the same few shingles and
+        fail together.
         """
-        count = self.bands * self.rows
-        origins = [n * 2**32 // count - 2**31 for n in range(count)]
-        return [origins[band :: self.bands] for band in range(self.bands)]
+        seeds = (sha256(f"{band},{row}".encode()).digest() for row in range(self.rows))
+        return [int.from_bytes(seed[:4], "big") >> 1 | 1 for seed in seeds]
 
     def shingles(self, line: Column) -> Column:
         """The hashes of all shingles of a line. A shorter line is one shingle."""
@@ -67,17 +68,17 @@ def _last_start(units: Column, width: int) -> Column:
 
 
 def _in_chunks(lines: DataFrame, width: int) -> DataFrame:
-    """Replace the line ``content`` by rows that each hold some of its shingles' sorted ``hashes``.
+    """Replace the line ``content`` by rows that each hold some of its shingles as ``hash_<n>``.
 
     The last row is filled up with repeats.
     """
     shingles = (f"substring(units, least(at + {2 * n}, last), {width})" for n in range(_CHUNK))
-    hashes = ", ".join(f"hash({shingle})" for shingle in shingles)
+    hashes = (F.expr(f"hash({shingle}) AS hash_{n}") for n, shingle in enumerate(shingles))
     return (
         lines.withColumn("units", _code_units(F.col("content")))
         .withColumn("last", _last_start(F.col("units"), width))
         .withColumn("at", F.explode(F.expr(f"sequence(1, last, {2 * _CHUNK})")))
-        .select(*lines.drop("content").columns, F.expr(f"sort_array(array({hashes})) AS hashes"))
+        .select(*lines.drop("content").columns, *hashes)
     )
 
 
@@ -93,15 +94,6 @@ def _has_content(text: Column) -> Column:
     return (text >= "!") | text.rlike(r"\S")
 
 
-def _place_of(value: int, first: int = 0, last: int = _CHUNK) -> str:
-    """SQL that finds by bisection how many of the sorted ``hashes`` are below ``value``."""
-    if first == last:
-        return str(first)
-    middle = (first + last) // 2
-    above, below = _place_of(value, middle + 1, last), _place_of(value, first, middle)
-    return f"if(get(hashes, {middle}) < {value}, {above}, {below})"
-
-
 def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's ``copies``, first ``doc_id`` and ``line_no``, ``bytes`` and bands."""
     facts = ["item", "copies", "doc_id", "line_no", "bytes"]
@@ -116,14 +108,17 @@ def _banded(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .transform(_in_chunks, 2 * matching.shingle_chars)
     )
 
-    def min_hash(origin: int) -> str:
-        return f"coalesce(min(get(hashes, {_place_of(origin)})), min(get(hashes, 0)))"
+    def min_hash(multiplier: int) -> str:
+        products = ", ".join(f"hash_{n} * {multiplier}" for n in range(_CHUNK))
+        return f"min(least({products}))"
 
-    bands = (
-        F.expr(f"xxhash64({band}, {', '.join(map(min_hash, origins))}) AS band_{band}")
-        for band, origins in enumerate(matching.origins())
-    )
-    return chunks.groupBy(*facts).agg(*bands)
+    def bucket(band: int) -> Column:
+        min_hashes = ", ".join(map(min_hash, matching.multipliers(band)))
+        return F.expr(f"xxhash64({band}, {min_hashes}) AS band_{band}")
+
+    # The products are meant to wrap around. An expression keeps the mode that it was built in.
+    with using_settings(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return chunks.groupBy(*facts).agg(*map(bucket, range(matching.bands)))
 
 
 def _by_document(lines: DataFrame) -> DataFrame:

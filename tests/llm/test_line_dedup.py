@@ -1,5 +1,6 @@
 """Of each group of similar lines, only the first stays."""
 
+from collections import Counter
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -51,6 +52,19 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold_and_none_below(spark):
     assert max(removed) < 300
 
 
+def test_banding_finds_pairs_of_short_lines_as_often_as_stated(spark):
+    # The lengths of a line and of its beginning, which are at least 0.8 alike.
+    lengths = [(12, 11), (17, 15), (22, 19), (27, 23), (37, 31), (40, 34), (17, 16), (37, 34)]
+    pairs, texts = 1_000, {}
+    for n in range(pairs * len(lengths)):
+        texts[n] = "\n".join(prose(n, 12)[:chars] for chars in lengths[n // pairs])
+    result = tuples(remove_similar_lines(texts_frame(spark, texts)), "doc_id", "removed_lines")
+    missed = Counter(lengths[doc_id // pairs] for doc_id, lines in result if not lines)
+    for longer, shorter in lengths:
+        stated = pairs * (1 - ((shorter - 7) / (longer - 7)) ** 4) ** 8
+        assert missed[longer, shorter] <= stated + 4 * stated**0.5 + 1, missed
+
+
 def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_ITEMS", 16)
     lines = {n: variant(prose(n % 3, 40), n, n % 5) for n in range(150)}
