@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-from cardsieve.llm.arrays import bounds_of, in_pieces, owners_of, runs_of
+from cardsieve.llm.arrays import bounds_of, in_pieces, owners_of, places_of, runs_of
 from cardsieve.llm.rows import (
     identified_texts,
     one_row_per_id,
@@ -38,6 +38,10 @@ class SpanShape:
     It takes in more while it has fewer than ``min_words`` words, since short phrases recur by
     chance. It makes do with fewer once it has ``enough_words``, so that a passage of one or two
     long sentences is found as well.
+
+    A run with too few words also counts together with the words around it: any ``min_words`` words
+    in a row that hold ``sentences`` whole sentences are a span, which covers only whole sentences.
+    A text that is too short for a usual span is one itself, so that its copies are found.
     """
 
     sentences: int = 3
@@ -66,8 +70,50 @@ def split_sentences(text: str) -> list[str]:
     return sentences
 
 
+def _words_of(sentence: bytes, count: int, from_end: bool = False) -> bytes:
+    """The first or last ``count`` words of a sentence, at least one."""
+    if len(sentence) // _BYTES_PER_WORD > sentence.count(b" ") + 1:
+        size = count * _BYTES_PER_WORD
+        return sentence[-size:] if from_end else sentence[:size]
+    words = sentence.rsplit(b" ", count)[-count:] if from_end else sentence.split(b" ", count)
+    return b" ".join(words[:count])
+
+
+def _runs_in_context(
+    shape: SpanShape, plain: list[bytes], words: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Where short runs start and end, and a hash of the words that fill each up to ``min_words``.
+
+    A run is listed once for each way to take these words from the sentences before and behind it.
+    ``counts`` has the number of sentences in each document.
+    """
+    passed, owners, owner_bounds = bounds_of(words), owners_of(counts), bounds_of(counts)
+    runs = np.flatnonzero(np.arange(len(words)) + shape.sentences <= owner_bounds[owners + 1])
+    text_starts, text_ends = (passed[owner_bounds[owners[runs] + side]] for side in (0, 1))
+    earliest = np.maximum(passed[runs + shape.sentences] - shape.min_words, text_starts)
+    latest = np.minimum(passed[runs], text_ends - shape.min_words)
+    ways = np.maximum(latest - earliest + 1, 0)
+    starts = np.unique(np.repeat(earliest, ways) + places_of(ways))
+
+    firsts = np.searchsorted(passed, starts)
+    ends = np.searchsorted(passed, starts + shape.min_words, "right") - 1
+    before, behind = passed[firsts] - starts, starts + shape.min_words - passed[ends]
+    # A run that needs no words from around it is a usual span already.
+    filled = np.stack((firsts, ends, before, behind))[:, before + behind > 0]
+
+    def context(first: int, end: int, before: int, behind: int) -> int:
+        head = _words_of(plain[first - 1], before, from_end=True) if before else b""
+        tail = _words_of(plain[end], behind) if behind else b""
+        return xxh3_64_intdigest(head + b"\n" + tail)
+
+    return filled[0], filled[1], list(map(context, *filled.tolist()))
+
+
 def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans that start or end at any sentence. An echo repeats one of the same document."""
+    """The spans that start or end at any sentence, short texts, and short runs in their context.
+
+    An echo repeats a span of the same document.
+    """
     for piece in in_pieces(batches, "text"):
         documents = [split_sentences(text) for text in piece["text"].to_pylist()]
         plain = [" ".join(each.lower().split()).encode() for doc in documents for each in doc]
@@ -81,9 +127,15 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
         fits = (firsts >= owner_bounds[anchors]) & (ends <= owner_bounds[anchors + 1])
         firsts, ends = np.divmod(np.unique((firsts[fits] << 32) + ends[fits]), 2**32)
 
+        short = np.setdiff1d(np.flatnonzero(counts), owners[firsts])
+        run_firsts, run_ends, contexts = _runs_in_context(shape, plain, words, counts)
+        seeds = [0] * (len(firsts) + len(short)) + contexts
+        firsts = np.concatenate((firsts, owner_bounds[short], run_firsts))
+        ends = np.concatenate((ends, owner_bounds[short + 1], run_ends))
+
         digests = b"".join(map(xxh3_64_digest, plain))
         stretches = (digests[8 * a : 8 * b] for a, b in zip(firsts.tolist(), ends.tolist()))
-        spans = np.fromiter(map(xxh3_64_intdigest, stretches), np.uint64).view(np.int64)
+        spans = np.fromiter(map(xxh3_64_intdigest, stretches, seeds), np.uint64).view(np.int64)
         order = np.argsort(spans, kind="stable")
         is_echo = np.ones(len(spans), bool)
         is_echo[order[runs_of(spans[order], owners[firsts[order]])[:-1]]] = False
@@ -133,8 +185,8 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """Cut every sentence from ``text`` that a span covers which has occurred before.
 
     Adds ``removed_sentences`` and ``removed_chars``. What stays is left exactly as it was, so the
-    first occurrence of a passage survives and a whole copy becomes empty. Null texts, texts shorter
-    than a span and rows without an id pass unchanged. Rows that share an id become one.
+    first occurrence of a passage survives and a whole copy becomes empty, however short. Null and
+    blank texts and rows without an id pass unchanged. Rows that share an id become one.
     """
     docs = one_row_per_id(docs)
     rows = with_findings(docs, repeated_spans(docs, shape))
