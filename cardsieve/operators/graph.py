@@ -2,12 +2,14 @@
 
 A graph is a DataFrame of two BIGINT columns, the ends of its edges. Every pass is checkpointed.
 Hubs are handled by aggregations and by joins that Spark can split, never by gathering a node's
-neighbours. One task finishes the work only once a count shows that few edges are left.
+neighbours. Each task first contracts the edges that it holds; they are never gathered in one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +22,8 @@ from cardsieve.session import checkpointed
 MAX_TASK_EDGES = 500_000
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's edges by edges from each node to the smallest node it is connected to."""
+def _stars(edges: Iterable[tuple]) -> list[tuple]:
+    """An edge from each node to the smallest node that ``edges`` connect it to."""
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -30,11 +32,18 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = above
         return node
 
-    for one, other in rows_of(batches):
+    for one, other in edges:
         low, high = sorted((root(one), root(other)))
         if low != high:
             parent[high] = low
-    return batches_of(((node, root(node)) for node in parent), ["node", "root"])
+    return [(node, root(node)) for node in parent]
+
+
+def _union_find(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Contract a task's edges, among which is no loop, to stars, ``max_edges`` at a time."""
+    edges = rows_of(batches)
+    while stars := _stars(islice(edges, max_edges)):
+        yield from batches_of(stars, ["node", "smaller"])
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -70,16 +79,19 @@ def component_roots(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> D
 
     Large-star and small-star passes (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) never add edges and flatten chains of any length in polylogarithmic time.
+    ``max_task_edges`` bounds how many edges a task contracts at a time beforehand; 0 skips that.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("smaller"))
-    links = checkpointed(links.where(F.col("node") != F.col("smaller")).distinct())
-    while links.count() > max_task_edges:
-        if _is_forest_of_stars(links):
-            return links.toDF("node", "root")
+    links = links.where(F.col("node") != F.col("smaller"))
+    if max_task_edges > 0:
+        contract = partial(_union_find, max_edges=max_task_edges)
+        links = links.mapInArrow(contract, "node BIGINT, smaller BIGINT")
+    links = checkpointed(links.distinct())
+    while not _is_forest_of_stars(links):
         links = checkpointed(_large_star(links).distinct())
         links = checkpointed(_small_star(links).distinct())
-    return measured(links.repartition(1).mapInArrow(_union_find, "node BIGINT, root BIGINT"))
+    return measured(links.toDF("node", "root"))
 
 
 def with_component(

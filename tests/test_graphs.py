@@ -1,4 +1,4 @@
-"""Components and hops, by the distributed passes and by the single-task finish."""
+"""Components and hops, by the distributed passes, with and without work inside tasks."""
 
 import random
 from collections import defaultdict
@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cardsieve import schema
+from cardsieve.operators import graph
 from cardsieve.operators.card_sharing import fraud_exposure_hops, shared_card_groups
 from cardsieve.operators.graph import component_roots
 from cardsieve.operators.maps import hotspots
@@ -66,6 +67,20 @@ def test_a_long_shuffled_chain_is_one_component(spark, max_task_edges):
         assert_same_rows(component_roots(edges, max_task_edges), expected)
 
 
+def test_no_task_gathers_a_small_graph(spark, monkeypatch):
+    union_find, crowded_tasks = graph._union_find, spark.sparkContext.accumulator(0)
+
+    def watched(batches, **bounds):
+        batches = list(batches)
+        crowded_tasks.add(int(sum(map(len, batches)) > 25))
+        return union_find(batches, **bounds)
+
+    monkeypatch.setattr(graph, "_union_find", watched)
+    chain = spark.range(0, 100, numPartitions=4).selectExpr("id", "id + 1 AS next")
+    assert_same_rows(component_roots(chain), [(node, 0) for node in range(1, 101)])
+    assert crowded_tasks.value == 0
+
+
 @pytest.mark.parametrize("max_task_edges", [0, 10**6])
 def test_rings(spark, max_task_edges):
     uses, expected = card_uses(), []
