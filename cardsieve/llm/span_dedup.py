@@ -10,7 +10,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -22,7 +22,7 @@ from cardsieve.llm.rows import (
     with_computed,
     with_findings,
 )
-from cardsieve.llm.scratch import Scratch, kept
+from cardsieve.llm.scratch import kept
 
 # A sentence ends at a stop before white space, at a full-width stop, or at a line break.
 _SENTENCE_END = re.compile(r"""([.!?…]["'”’»)\]]*\s+|[。！？\n]\s*)""")
@@ -112,7 +112,8 @@ def _runs_in_context(
 def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans that start or end at any sentence, short texts, and short runs in their context.
 
-    An echo repeats a span of the same document.
+    An echo repeats an earlier span of the same piece of input. So however frequent a span is, each
+    piece has only one row of it that is no echo.
     """
     for piece in in_pieces(batches, "text"):
         documents = [split_sentences(text) for text in piece["text"].to_pylist()]
@@ -136,14 +137,15 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
         digests = b"".join(map(xxh3_64_digest, plain))
         stretches = (digests[8 * a : 8 * b] for a, b in zip(firsts.tolist(), ends.tolist()))
         spans = np.fromiter(map(xxh3_64_intdigest, stretches, seeds), np.uint64).view(np.int64)
-        order = np.argsort(spans, kind="stable")
+        doc_ids = piece["doc_id"].take(owners[firsts])
+        order = np.lexsort((doc_ids.to_numpy(), spans))
         is_echo = np.ones(len(spans), bool)
-        is_echo[order[runs_of(spans[order], owners[firsts[order]])[:-1]]] = False
+        is_echo[order[runs_of(spans[order])[:-1]]] = False
 
         offsets = owner_bounds[owners[firsts]]
         places = [pa.array(place - offsets, pa.int32()) for place in (firsts, ends)]
         yield pa.record_batch(
-            [spans, piece["doc_id"].take(owners[firsts]), *places, is_echo],
+            [spans, doc_ids, *places, is_echo],
             ["span", "doc_id", "first", "end", "is_echo"],
         )
 
@@ -154,19 +156,13 @@ def repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame
     Earlier means in a document with a smaller id, or further up in the same one. Case and white
     space do not matter. Documents without repeats have no row. Ids must be unique.
     """
-    with Scratch(docs.sparkSession, "spans") as scratch:
-        hashed = identified_texts(docs).mapInArrow(partial(_hash_spans, shape), _SPANS)
-        spans = scratch.store(hashed)
-        distinct = spans.where(~F.col("is_echo"))
-        shared = scratch.store_lookup(
-            distinct.groupBy("span")
-            .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("docs"))
-            .where("docs > 1")
-            .drop("docs")
-        )
-        copied = distinct.join(shared, "span").where("doc_id != first_doc").drop("first_doc")
-        repeats = copied.unionByName(spans.where("is_echo")).groupBy("doc_id")
-        return kept(repeats.agg(F.collect_list(F.array("first", "end")).alias("repeats")))
+    spans = identified_texts(docs).mapInArrow(partial(_hash_spans, shape), _SPANS)
+    is_echo = F.col("is_echo")
+    # Echoes are settled already. Keeping them apart spreads a frequent span over all tasks.
+    rivals = Window.partitionBy("span", F.when(is_echo, F.col("doc_id"))).orderBy("doc_id")
+    marked = spans.withColumn("is_repeat", is_echo | (F.row_number().over(rivals) > 1))
+    repeats = marked.where("is_repeat").groupBy("doc_id")
+    return kept(repeats.agg(F.collect_list(F.array("first", "end")).alias("repeats")))
 
 
 def _cut(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:
