@@ -113,6 +113,23 @@ def with_watermark_applied(screened: DataFrame, watermark_s: int | None) -> Data
     return screened.withColumn("reason", F.coalesce("reason", F.when(is_behind, BEHIND_WATERMARK)))
 
 
+def without_usable_payloads(screened: DataFrame) -> DataFrame:
+    """Keep a message's text, most of a row's bytes, only where the quarantine needs it."""
+    if "payload" not in screened.columns:
+        return screened
+    return screened.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
+def in_few_files(rows: DataFrame, files: int) -> DataFrame:
+    """Cached ``rows``, partitioned such that writing them makes at most ``files`` files.
+
+    A scan often has some empty partitions, and ``coalesce`` would merge full ones in their place.
+    """
+    filled = {number for (number,) in rows.select(F.spark_partition_id()).distinct().collect()}
+    # The first partition writes a file even if it is empty.
+    return rows if len(filled | {0}) <= files else rows.repartition(files)
+
+
 def figures_of(screened: DataFrame, before: BatchFigures, disorder_s: int) -> BatchFigures:
     """Count a batch's messages, and move the clocks of the batch ``before`` on."""
     reason = F.col("reason")

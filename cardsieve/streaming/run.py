@@ -227,10 +227,11 @@ class StreamRun:
 
         def admit(batch: DataFrame, batch_id: int, load: str) -> None:
             started_us, before = time.time_ns() // 1_000, self.ledger.before(batch_id)
-            with cached(intake.with_watermark_applied(batch, before.watermark_s)) as rows:
+            judged = intake.with_watermark_applied(batch, before.watermark_s)
+            with cached(intake.without_usable_payloads(judged)) as rows:
                 figures = intake.figures_of(rows, before, disorder_s)
                 reject(rows.where(~is_usable).select(*messages.columns, "reason"), load)
-                staged.publish(rows.where(is_usable).coalesce(files), load)
+                staged.publish(intake.in_few_files(rows.where(is_usable), files), load)
                 if tap is not None:
                     good = rows.where(F.col("txn_id").isNotNull() & ~holds(intake.is_bad()))
                     tap(good.select(*PAYMENT_FIELDS), load)
