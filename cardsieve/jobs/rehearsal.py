@@ -31,7 +31,7 @@ def rehearse(
     spark = archive.sparkSession
     transactions = FolderTopic(spark, f"{folder}/transactions", files_per_batch=pace.tasks)
     alerts = FolderTopic(spark, f"{folder}/alerts")
-    partitions = pace.state_partitions(spark)
+    partitions = pace.state_partitions()
     with StreamRun(spark, f"{folder}/checkpoint", interval_s=0.2, partitions=partitions) as run:
         start_detector(
             run, transactions, alerts, f"{folder}/set-aside", mode=mode, thresholds=thresholds

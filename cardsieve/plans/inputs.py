@@ -45,6 +45,6 @@ def streaming(
         source = replay(read_table(spark, data_dir, table), f"{work}/topic", pace, trails_s)
     else:
         source = FolderTopic(spark, path, TABLES[table])
-    settings = {"slack_s": max(trails_s), "partitions": pace.state_partitions(spark)}
+    settings = {"slack_s": max(trails_s), "partitions": pace.state_partitions()}
     with StreamRun(spark, f"{work}/checkpoint", **settings) as run:
         yield run, source, work

@@ -15,6 +15,8 @@ from cardsieve.sources.topics import BYTES_PER_TASK, FolderTopic
 
 # With less to read than this, a task spends its time on opening and committing its state.
 _MIN_BYTES_PER_TASK = 2**20
+# Windows with margins hold each row several times, so a task's share of the state is smaller.
+_BYTES_PER_STATE_PARTITION = BYTES_PER_TASK // 4
 
 
 class Pace(NamedTuple):
@@ -22,17 +24,24 @@ class Pace(NamedTuple):
 
     batches: int
     tasks: int
+    state_partitions_per_task: int = 1
 
     @classmethod
     def for_table(cls, spark: SparkSession, path: str) -> Pace:
         """The pace at which each micro-batch of the table at ``path`` fits the cluster."""
         size, cores = Folder(spark, path).size_bytes(), spark.sparkContext.defaultParallelism
         batches = max(2, math.ceil(size / cores / BYTES_PER_TASK))
-        return cls(batches, min(cores, size // batches // _MIN_BYTES_PER_TASK + 1))
+        tasks = min(cores, size // batches // _MIN_BYTES_PER_TASK + 1)
+        per_task = math.ceil(size / batches / tasks / _BYTES_PER_STATE_PARTITION)
+        return cls(batches, tasks, max(1, per_task))
 
-    def state_partitions(self, spark: SparkSession) -> int | None:
-        """One per task if the recording cannot fill the cluster; otherwise the usual number."""
-        return self.tasks if self.tasks < spark.sparkContext.defaultParallelism else None
+    def state_partitions(self) -> int:
+        """As many as a micro-batch needs, whatever the session's shuffle partitions.
+
+        Every stateful task reports a metric for every partition, so what the driver receives grows
+        with the square of their number.
+        """
+        return self.tasks * self.state_partitions_per_task
 
 
 def replay(rows: DataFrame, path: str, pace: Pace, trails_s: Sequence[int] = (0,)) -> FolderTopic:
