@@ -5,6 +5,7 @@ The sample only decides how work is divided. No result depends on which rows it
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import groupby, islice
@@ -16,25 +17,52 @@ from cardsieve.operators.cuts import Cut
 
 MIN_SLICE_SETTING = "spark.cardsieve.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 8_000
+TASK_ROWS_SETTING = "spark.cardsieve.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 MAX_SAMPLE_ROWS = 400_000
 
 _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 8
 
 
+def _draw(txns: DataFrame, fraction: float, lots: int) -> list[Row]:
+    """Rows draw lots and each lot has one winner, which bounds the sample without a count."""
+    numbers = {
+        name: F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        for name, kind in txns.dtypes
+        if kind in ("int", "bigint", "timestamp")
+    }
+    winner = (F.max_by(number, "_luck").alias(name) for name, number in numbers.items())
+    return (
+        txns.sample(fraction, seed=1)
+        .withColumn("_luck", F.rand(seed=2**32))
+        .groupBy(F.floor(F.col("_luck") * min(lots, MAX_SAMPLE_ROWS)))
+        .agg(*winner, F.count("*").alias("_entrants"))
+        .collect()
+    )
+
+
 @dataclass(frozen=True)
 class Sample:
-    """The ids and times, in microseconds, of some rows; ``per_slice`` of them stand for a slice."""
+    """The ids and times, in microseconds, of some rows; ``per_slice`` of them stand for a slice.
+
+    Attributes:
+        tasks: How many tasks it takes to sort the table; None if it is small enough to leave that
+            to Spark, which goes by compressed bytes and stops at the shuffle partitions.
+    """
 
     rows: list[Row]
     per_slice: int
+    tasks: int | None = None
 
     @classmethod
     def of(cls, txns: DataFrame, min_slice_rows: int | None = None) -> Sample:
-        """Draw at most ``MAX_SAMPLE_ROWS`` in one scan, whatever the size of ``txns``.
+        """Draw at most ``MAX_SAMPLE_ROWS``, whatever the size of ``txns``.
 
         A slice comes to about an eighth of a shuffle partition, but to no less than
         ``min_slice_rows``, which by default is the setting ``spark.cardsieve.minSliceRows``.
+        That takes one scan. If such a slice exceeds ``spark.cardsieve.taskRows``, the rows that one
+        task is to sort, a second scan draws for slices of that size.
         """
         conf = txns.sparkSession.conf
         if min_slice_rows is None:
@@ -42,21 +70,19 @@ class Sample:
         if min_slice_rows < 1:
             raise ValueError(f"a slice needs at least one row, not {min_slice_rows}")
         per_slice = min(_SAMPLED_PER_SLICE, min_slice_rows)
-        slices = int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-        lots = min(slices * per_slice, MAX_SAMPLE_ROWS)
-        numbers = {
-            name: F.unix_micros(name) if kind == "timestamp" else F.col(name)
-            for name, kind in txns.dtypes
-            if kind in ("int", "bigint", "timestamp")
-        }
-        # Rows draw lots and each lot has one winner, which bounds the sample without a count.
-        winners = (
-            txns.sample(per_slice / min_slice_rows, seed=1)
-            .withColumn("_luck", F.rand(seed=2**32))
-            .groupBy(F.floor(F.col("_luck") * lots))
-            .agg(*(F.max_by(number, "_luck").alias(name) for name, number in numbers.items()))
-        )
-        return cls(winners.collect(), per_slice)
+        task_rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        if task_rows < 1:
+            raise ValueError(f"a task needs at least one row, not {task_rows}")
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        fraction, slices = per_slice / min_slice_rows, partitions * _SLICES_PER_PARTITION
+        rows = _draw(txns, fraction, slices * per_slice)
+        tasks = math.ceil(sum(row["_entrants"] for row in rows) / fraction / task_rows)
+        if tasks > slices:
+            rows = _draw(txns, fraction, tasks * per_slice)
+        cores = txns.sparkSession.sparkContext.defaultParallelism
+        if tasks <= min(cores, partitions):
+            return cls(rows, per_slice)
+        return cls(rows, per_slice, math.ceil(tasks / cores) * cores)
 
     @classmethod
     def empty(cls) -> Sample:

@@ -50,6 +50,7 @@ class Timeline:
     clock: str
     cuts: list[Cut]
     floods: list[int]
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -57,7 +58,7 @@ class Timeline:
     ) -> Timeline:
         """The timeline that suits ``txns``, going by ``sample`` or by a new one."""
         sample = sample or Sample.of(txns)
-        return cls(key, clock, sample.cuts(key, clock), sample.floods())
+        return cls(key, clock, sample.cuts(key, clock), sample.floods(), sample.tasks)
 
     def is_cut(self) -> Column:
         """Whether a row's key has more than one slice."""
@@ -127,7 +128,8 @@ class Timeline:
         return self._partitioned(everything)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.key, SLICE).withColumn(SECOND, epoch_s(self.clock))
+        slices = rows.repartition(*([self.tasks] if self.tasks else []), self.key, SLICE)
+        return slices.withColumn(SECOND, epoch_s(self.clock))
 
     def once(self, slices: DataFrame, keep: Column | bool = True) -> DataFrame:
         """Drop copies, which sort next to each other, and with them the rows without ``keep``."""

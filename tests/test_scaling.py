@@ -140,6 +140,16 @@ def test_a_hot_key_is_spread_over_tasks(skewed, operator):
     assert sizes.max() < SIZE / 8
 
 
+@pytest.mark.parametrize("skewed", ["one minute"], indirect=True)
+def test_a_task_sorts_no_more_rows_as_the_table_grows(spark, skewed):
+    one_partition = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": True}
+    with using_settings(spark, {**one_partition, "spark.cardsieve.taskRows": 1_000}):
+        for size in (SIZE // 3, SIZE):
+            sizes = rows_per_task(velocity.user_velocity(skewed.where(F.col("txn_id") < size)))
+            assert sizes.sum() == size
+            assert sizes.max() < SIZE / 8
+
+
 def test_context_stays_small_however_dense_the_crowd(skewed):
     sizes = rows_per_task(Timeline.of(skewed, "card_id").spread(skewed, 59, 59))
     assert sizes.sum() < SIZE * 1.25
