@@ -1,18 +1,14 @@
 """Legs between consecutive payments on a stream, and the live travel rule.
 
 The payments of closed windows are paired like those of a table, in the JVM and with busy users cut
-into slices. All that needs remembering is where each user was before. For that, a second branch of
-the stream boils each window down to one row per user, and only those rows meet the state.
+into slices. All that needs remembering is where each user was before. That is a table in the
+checkpoint, which a micro-batch joins once and updates with one row per user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from cardsieve.functions.clock import epoch_s
 from cardsieve.functions.columns import holds
@@ -21,66 +17,56 @@ from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs, origins
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
-from cardsieve.streaming.user_state import UserStateProcessor, read_user_state, user_block
-from cardsieve.streaming.windows import DUE, EVENT_TIME, Flow, Span, complete_windows
+from cardsieve.sources.folders import Folder
+from cardsieve.sources.tables import AppendTable, KeyedTable, empty_frame
+from cardsieve.streaming.user_state import read_user_state
+from cardsieve.streaming.windows import DUE, Flow, Span, complete_windows, with_event_time
+
+# Marks a payment in the first window of its span. No later span holds it.
+_LEAVING = "_leaving"
+_PLACES = "user_id BIGINT, latitude DOUBLE, longitude DOUBLE, second BIGINT, from_store BOOLEAN"
 
 
-class LastLocation(UserStateProcessor):
+class LastLocations:
     """Tells where the users of a micro-batch were before it, and remembers where they are now."""
 
-    COLUMNS = {
-        "user_id": "BIGINT",
-        "latitude": "DOUBLE",
-        "longitude": "DOUBLE",
-        "second": "BIGINT",
-        "from_store": "BOOLEAN",
-    }
-
-    def handleInitialState(
-        self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues
-    ) -> None:
-        self._move(self.recall(), initialState.assign(from_store=True))
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        visits, known = pd.concat(rows), self.recall()
-        self._move(known, visits[visits["is_left"]].sort_values("second").assign(from_store=False))
+    def __init__(self, query_checkpoint: Folder) -> None:
+        spark = query_checkpoint.spark
+        self.known = KeyedTable(spark, (query_checkpoint / "locations").path, _PLACES, "user_id")
+        self._origins = AppendTable(spark, (query_checkpoint / "origins").path, _PLACES)
+
+    def start_from(self, saved: DataFrame | None) -> None:
+        """Take over the ``saved`` locations, unless an earlier batch has made a start."""
+        if self.known.versions():
+            return
+        if saved is None:
+            places = empty_frame(self.known.spark, self.known.schema)
+        else:
+            places = saved.withColumns({"second": epoch_s("ts"), "from_store": F.lit(True)})
+        self.known.upsert(places.to(self.known.schema).dropDuplicates(["user_id"]))
+
+    def before(self, payments: DataFrame, load: str) -> DataFrame:
+        """The origins of these payments' users. They are stored, so a retry gets the same ones."""
+        firsts = payments.groupBy("user_id").agg(F.min(epoch_s("ts")).alias("first_second"))
+        known = self.known.read().join(firsts.hint("merge"), "user_id")
         # Only a saved location can be later than its user's next payment. It is no origin then.
-        first_seconds = visits.groupby("user_id")["first_second"].min()
-        is_origin = known["second"] <= known["user_id"].map(first_seconds)
-        if is_origin.any():
-            yield known[is_origin]
+        self._origins.append(known.where(F.col("second") <= F.col("first_second")), load)
+        return _with_time(self._origins.read(load))
 
-    def _move(self, known: pd.DataFrame, sightings: pd.DataFrame) -> None:
-        in_order = pd.concat([known, sightings[known.columns]])
-        self.remember(in_order.drop_duplicates("user_id", keep="last"))
+    def move(self, visits: DataFrame) -> None:
+        """Remember the last of each user's ``user_visits``."""
+        place = (F.max_by(axis, "second").alias(axis) for axis in ("latitude", "longitude"))
+        latest = visits.groupBy("user_id").agg(*place, F.max("second").alias("second"))
+        self.known.upsert(latest.withColumn("from_store", F.lit(False)))
 
 
 def user_visits(payments: DataFrame, span: Span) -> DataFrame:
-    """One row per user and span, with their ``first_second`` in it.
-
-    No later span holds this one's first window. If the user paid in that window, ``is_left`` is
-    true, and the last such payment is their origin from now on.
-    """
+    """One row per user and span, with the place and ``second`` of their last payment in it."""
     sighting = F.struct(epoch_s("ts").alias("second"), "txn_id", "latitude", "longitude")
-    first_second = F.min(F.when(F.col("txn_id").isNotNull(), epoch_s("ts")))
-    left = F.max(F.when(span.is_in_window_at("ts", 0), sighting))
-    place = {name: F.col("left")[name] for name in ("latitude", "longitude", "second")}
     return (
-        payments.withColumn("window", span.grouping())
-        .drop(EVENT_TIME)
-        .groupBy("window", "user_id")
-        .agg(first_second.alias("first_second"), left.alias("left"))
-        # A filter on the user would be pushed down, and stop heartbeats from moving the watermark.
-        .where(F.col("first_second").isNotNull())
-        .select(
-            user_block(),
-            "user_id",
-            "first_second",
-            F.col("left").isNotNull().alias("is_left"),
-            *(F.coalesce(value, F.lit(0)).alias(name) for name, value in place.items()),
-        )
+        payments.groupBy("user_id", span.grouping()["start"])
+        .agg(F.max(sighting).alias("last"))
+        .select("user_id", "last.latitude", "last.longitude", "last.second")
     )
 
 
@@ -91,23 +77,19 @@ def windows_with_origins(payments: DataFrame, span: Span, saved: DataFrame | Non
         saved: Each user's ``latitude``, ``longitude`` and ``ts`` before the stream. It is read on
             the first start only; after that the checkpoint keeps the last locations.
     """
-    if saved is not None:
-        second = epoch_s("ts").alias("second")
-        saved = saved.select(user_block(), "user_id", "latitude", "longitude", second)
-    remembered = (
-        user_visits(payments, span)
-        .groupBy("block")
-        .transformWithStateInPandas(
-            LastLocation(),
-            ", ".join(map(" ".join, LastLocation.COLUMNS.items())),
-            outputMode="Append",
-            timeMode="None",
-            initialState=None if saved is None else saved.groupBy("block"),
-        )
-    )
-    windows = complete_windows(payments, span)
-    both = windows.stream.unionByName(_with_time(remembered), allowMissingColumns=True)
-    return windows._replace(stream=both)
+
+    def with_origins(batch: DataFrame, query_checkpoint: Folder, load: str) -> DataFrame:
+        locations, rows = LastLocations(query_checkpoint), batch.drop(_LEAVING)
+        locations.start_from(saved)
+        if not batch.count():
+            return rows
+        before = locations.before(batch, load)
+        leaving = with_event_time(batch.where(_LEAVING), disorder_s=0)
+        locations.move(user_visits(leaving, Span(span.window_s)))
+        return rows.unionByName(before, allowMissingColumns=True)
+
+    marks = span.is_in_window_at("ts", 0).alias(_LEAVING), F.lit(False).alias("from_store")
+    return complete_windows(payments, span, *marks)._replace(recall=with_origins)
 
 
 def _with_time(places: DataFrame) -> DataFrame:
@@ -152,4 +134,7 @@ def remembered_locations(spark: SparkSession, query_checkpoint: str) -> DataFram
     They are those of the windows that it is done with, and can be the ``saved`` locations of
     another job.
     """
-    return _with_time(read_user_state(spark, query_checkpoint)).drop("from_store")
+    table = LastLocations(Folder(spark, query_checkpoint)).known
+    # Checkpoints of earlier releases have them in the state store.
+    places = table.read() if table.versions() else read_user_state(spark, query_checkpoint)
+    return _with_time(places).drop("from_store")

@@ -1,4 +1,4 @@
-"""A little state per user, for the two things that no window of time can hold."""
+"""A little state per user, for what no window of time can hold."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.clock import DAY_S, epoch_s
 from cardsieve.functions.columns import ColumnOrName
+from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import empty_frame
 
 DUE = "_due"
@@ -32,11 +33,14 @@ class Flow(NamedTuple):
     Attributes:
         prepare: For a flow that reads a micro-batch more than once. It gets the cached batch, runs
             one action over all of it, and returns the rows to finish, or None if there are none.
+        recall: Comes before ``prepare``, and adds what earlier batches have left for this one. It
+            also gets a folder in the checkpoint, and a name for the batch that a retry repeats.
     """
 
     stream: DataFrame
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
     prepare: Callable[[DataFrame], DataFrame | None] | None = None
+    recall: Callable[[DataFrame, Folder, str], DataFrame] = lambda batch, _folder, _load: batch
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Flow:
         """The same flow with one more step on each micro-batch."""
@@ -89,7 +93,7 @@ class Span(NamedTuple):
         return (epoch_s(time) - start_s).between(0, self.window_s - 1)
 
 
-def complete_windows(payments: DataFrame, span: Span) -> Flow:
+def complete_windows(payments: DataFrame, span: Span, *marks: Column) -> Flow:
     """Release each payment as ``DUE`` exactly once, together with everything around it.
 
     The micro-batch in which a row is due holds its whole calendar window and the margins. Only
@@ -99,6 +103,9 @@ def complete_windows(payments: DataFrame, span: Span) -> Flow:
     Rows wait in blocks of 4,096 consecutive ids, which bounds the size of a state row for any
     traffic and any skew. A feed numbers its records as they come, so a block fills in a batch or
     two and is not written again.
+
+    Args:
+        marks: Further columns, which may refer to the ``window`` that releases a row.
     """
     fields = payments.drop(EVENT_TIME).columns
     held = F.collect_set(F.when(F.col("txn_id").isNotNull(), F.struct(*fields)))
@@ -106,7 +113,7 @@ def complete_windows(payments: DataFrame, span: Span) -> Flow:
         payments.groupBy(span.grouping(), F.shiftright("txn_id", _ID_BLOCK_BITS))
         .agg(held.alias("rows"))
         .select("window", F.inline("rows"))
-        .select(*fields, span.is_in_window_at("ts", span.before_s).alias(DUE))
+        .select(*fields, span.is_in_window_at("ts", span.before_s).alias(DUE), *marks)
     )
     return Flow(released, prepare=_without_inner_margins)
 

@@ -19,7 +19,7 @@ from cardsieve.sources.topics import END_OF_TIME, FolderTopic, heartbeat
 from cardsieve.sources.wire import accepted_alerts, decode_alerts
 from cardsieve.streaming.run import StreamRun
 from cardsieve.streaming.taps import console_tap, text_tap
-from cardsieve.streaming.travel import user_visits
+from cardsieve.streaming.travel import remembered_locations, user_visits
 from cardsieve.streaming.user_state import read_user_state
 from cardsieve.streaming.windows import Span, with_event_time
 from tests import brute_force
@@ -163,6 +163,19 @@ def test_the_state_sees_one_row_per_user_and_window_even_with_scattered_ids(spar
     assert visits.count() == len({(row.user_id, row.ts.replace(second=0)) for row in rows}) < 100
 
 
+def test_the_travel_rule_writes_no_state_row_per_user_and_minute(spark, feed):
+    rows = [txn(n, 60 * (n // 100), user=n % 100, lon=n // 100) for n in range(300)]
+    feed.send(rows, END_OF_TIME)
+    alerts = feed.run(live_rules.watch_travel, feed.target, feed.quarantine)
+    assert ids(alerts.read()) == list(range(100, 300))
+    batches = feed.last_run.queries["travel"].recentProgress
+    written = sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+    three_minutes_and_the_heartbeat = 4
+    assert written == three_minutes_and_the_heartbeat
+    places = remembered_locations(spark, f"{feed.checkpoint}/travel")
+    assert_same_rows(places, [(user, 0.0, 2.0, at(120)) for user in range(100)])
+
+
 def test_a_load_that_the_rules_read_in_two_batches_loses_nothing(spark, feed):
     feed.source = FolderTopic(spark, feed.source.folder.path)
     feed.send([], clock=at(-900))
