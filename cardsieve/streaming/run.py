@@ -159,8 +159,11 @@ class StreamRun:
         def store(batch: DataFrame, _batch_id: int, load: str) -> None:
             if flow.prepare is not None:
                 with cached(batch):
-                    completed = flow.recall(batch, self.checkpoint / name, load)
-                    if (rows := flow.prepare(completed)) is not None:
+                    if flow.recall is None:
+                        rows = flow.prepare(batch)
+                    else:
+                        rows = flow.recall(batch, self.checkpoint / name, load)
+                    if rows is not None:
                         write(flow.finish(rows), load)
             elif not write(flow.finish(batch), load):
                 # State is saved only when the batch is computed, even if nobody needs it.

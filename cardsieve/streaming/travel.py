@@ -7,7 +7,7 @@ checkpoint, which a micro-batch joins once and updates with one row per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s
@@ -17,10 +17,11 @@ from cardsieve.operators.timeline import OWN, Timeline
 from cardsieve.operators.travel import LEG_COLUMNS, is_too_fast, measure_legs, origins
 from cardsieve.rules import STANDARD, TRAVEL, Thresholds
 from cardsieve.schema import ALERT_COLUMNS, TRANSACTION_COLUMNS
+from cardsieve.session import cached
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import AppendTable, KeyedTable, empty_frame
 from cardsieve.streaming.user_state import read_user_state
-from cardsieve.streaming.windows import DUE, Flow, Span, complete_windows, with_event_time
+from cardsieve.streaming.windows import DUE, Flow, Span, complete_windows, due_range
 
 # Marks a payment in the first window of its span. No later span holds it.
 _LEAVING = "_leaving"
@@ -45,28 +46,34 @@ class LastLocations:
             places = saved.withColumns({"second": epoch_s("ts"), "from_store": F.lit(True)})
         self.known.upsert(places.to(self.known.schema).dropDuplicates(["user_id"]))
 
-    def before(self, payments: DataFrame, load: str) -> DataFrame:
-        """The origins of these payments' users. They are stored, so a retry gets the same ones."""
-        firsts = payments.groupBy("user_id").agg(F.min(epoch_s("ts")).alias("first_second"))
+    def before(self, visits: DataFrame, load: str) -> DataFrame:
+        """The origins of these ``user_visits``. They are stored, so a retry gets the same ones."""
+        firsts = visits.select("user_id", "first_second")
         known = self.known.read().join(firsts.hint("merge"), "user_id")
         # Only a saved location can be later than its user's next payment. It is no origin then.
         self._origins.append(known.where(F.col("second") <= F.col("first_second")), load)
         return _with_time(self._origins.read(load))
 
     def move(self, visits: DataFrame) -> None:
-        """Remember the last of each user's ``user_visits``."""
-        place = (F.max_by(axis, "second").alias(axis) for axis in ("latitude", "longitude"))
-        latest = visits.groupBy("user_id").agg(*place, F.max("second").alias("second"))
-        self.known.upsert(latest.withColumn("from_store", F.lit(False)))
+        """Remember where these ``user_visits``, one per user, end."""
+        moved = visits.where(F.col("second").isNotNull())
+        self.known.upsert(moved.withColumn("from_store", F.lit(False)))
 
 
-def user_visits(payments: DataFrame, span: Span) -> DataFrame:
-    """One row per user and span, with the place and ``second`` of their last payment in it."""
-    sighting = F.struct(epoch_s("ts").alias("second"), "txn_id", "latitude", "longitude")
+def user_visits(
+    payments: DataFrame, span: Span | None = None, settled: Column | bool = True
+) -> DataFrame:
+    """One row per user, or per user and ``span``, with the ``first_second`` in which they paid.
+
+    The place and ``second`` are those of their last payment that is ``settled``; null if none is.
+    """
+    second = epoch_s("ts")
+    sighting = F.struct(second.alias("second"), "txn_id", "latitude", "longitude")
+    last = F.max(F.when(F.lit(settled), sighting))
     return (
-        payments.groupBy("user_id", span.grouping()["start"])
-        .agg(F.max(sighting).alias("last"))
-        .select("user_id", "last.latitude", "last.longitude", "last.second")
+        payments.groupBy("user_id", *([span.grouping()["start"]] if span else []))
+        .agg(F.min(second).alias("first_second"), last.alias("last"))
+        .select("user_id", "first_second", "last.latitude", "last.longitude", "last.second")
     )
 
 
@@ -77,19 +84,25 @@ def windows_with_origins(payments: DataFrame, span: Span, saved: DataFrame | Non
         saved: Each user's ``latitude``, ``longitude`` and ``ts`` before the stream. It is read on
             the first start only; after that the checkpoint keeps the last locations.
     """
+    marks = span.is_in_window_at("ts", 0).alias(_LEAVING), F.lit(False).alias("from_store")
+    windows = complete_windows(payments, span, *marks)
 
-    def with_origins(batch: DataFrame, query_checkpoint: Folder, load: str) -> DataFrame:
-        locations, rows = LastLocations(query_checkpoint), batch.drop(_LEAVING)
+    def with_origins(batch: DataFrame, query_checkpoint: Folder, load: str) -> DataFrame | None:
+        locations, second, leaving = LastLocations(query_checkpoint), epoch_s("ts"), F.col(_LEAVING)
         locations.start_from(saved)
-        if not batch.count():
-            return rows
-        before = locations.before(batch, load)
-        leaving = with_event_time(batch.where(_LEAVING), disorder_s=0)
-        locations.move(user_visits(leaving, Span(span.window_s)))
-        return rows.unionByName(before, allowMissingColumns=True)
-
-    marks = span.is_in_window_at("ts", 0).alias(_LEAVING), F.lit(False).alias("from_store")
-    return complete_windows(payments, span, *marks)._replace(recall=with_origins)
+        extent = batch.agg(F.count("*"), F.max(F.when(leaving, second)), *due_range())
+        ((size, last_leaving_s, *due),) = extent.collect()
+        if not size:
+            return None
+        # Up to that second, a row that is not leaving is a copy of one that is.
+        is_copy = ~leaving & holds(second <= F.lit(last_leaving_s))
+        with cached(user_visits(batch.where(~is_copy), settled=leaving)) as visits:
+            before = locations.before(visits, load)
+            locations.move(visits)
+        rows = batch.drop(_LEAVING).unionByName(before, allowMissingColumns=True)
+        return windows.prepare(rows, due)
+
+    return windows._replace(recall=with_origins)
 
 
 def _with_time(places: DataFrame) -> DataFrame:

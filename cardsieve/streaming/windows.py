@@ -7,7 +7,7 @@ hand it complete windows of time, with a margin around them.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +33,14 @@ class Flow(NamedTuple):
     Attributes:
         prepare: For a flow that reads a micro-batch more than once. It gets the cached batch, runs
             one action over all of it, and returns the rows to finish, or None if there are none.
-        recall: Comes before ``prepare``, and adds what earlier batches have left for this one. It
-            also gets a folder in the checkpoint, and a name for the batch that a retry repeats.
+        recall: Takes the place of ``prepare``, to add what earlier batches have left for this one.
+            It also gets a folder in the checkpoint, and a name for the batch that a retry repeats.
     """
 
     stream: DataFrame
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
-    prepare: Callable[[DataFrame], DataFrame | None] | None = None
-    recall: Callable[[DataFrame, Folder, str], DataFrame] = lambda batch, _folder, _load: batch
+    prepare: Callable[..., DataFrame | None] | None = None
+    recall: Callable[[DataFrame, Folder, str], DataFrame | None] | None = None
 
     def then(self, step: Callable[[DataFrame], DataFrame]) -> Flow:
         """The same flow with one more step on each micro-batch."""
@@ -104,6 +104,8 @@ def complete_windows(payments: DataFrame, span: Span, *marks: Column) -> Flow:
     traffic and any skew. A feed numbers its records as they come, so a block fills in a batch or
     two and is not written again.
 
+    The flow's ``prepare`` can be given a batch's ``due_range`` too, and then runs no action.
+
     Args:
         marks: Further columns, which may refer to the ``window`` that releases a row.
     """
@@ -118,10 +120,15 @@ def complete_windows(payments: DataFrame, span: Span, *marks: Column) -> Flow:
     return Flow(released, prepare=_without_inner_margins)
 
 
-def _without_inner_margins(batch: DataFrame) -> DataFrame | None:
+def due_range() -> tuple[Column, Column]:
+    """The aggregates of the first and the last second in which a row is ``DUE``."""
+    second = F.when(F.col(DUE), epoch_s("ts"))
+    return F.min(second), F.max(second)
+
+
+def _without_inner_margins(batch: DataFrame, due: Sequence[int | None] = ()) -> DataFrame | None:
     """Windows that close in the same batch are consecutive, and need no margins between them."""
-    second = epoch_s("ts")
-    ((first, last),) = batch.where(DUE).agg(F.min(second), F.max(second)).collect()
+    first, last = due or batch.agg(*due_range()).collect()[0]
     if first is None:
         return None
-    return batch.where(F.col(DUE) | F.col("txn_id").isNull() | ~second.between(first, last))
+    return batch.where(F.col(DUE) | F.col("txn_id").isNull() | ~epoch_s("ts").between(first, last))
