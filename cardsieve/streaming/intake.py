@@ -8,9 +8,11 @@ rules. Each message is decoded once, and each ends up either judged or in the qu
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import epoch_s
@@ -120,31 +122,62 @@ def without_usable_payloads(screened: DataFrame) -> DataFrame:
     return screened.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
-def in_few_files(rows: DataFrame, files: int) -> DataFrame:
+def in_few_files(rows: DataFrame, files: int, filled: set[int] | None = None) -> DataFrame:
     """Cached ``rows``, partitioned such that writing them makes at most ``files`` files.
 
     A scan often has some empty partitions, and ``coalesce`` would merge full ones in their place.
+
+    Args:
+        filled: The partitions that have rows, if they are known.
     """
-    filled = {number for (number,) in rows.select(F.spark_partition_id()).distinct().collect()}
+    if filled is None:
+        filled = {number for (number,) in rows.select(F.spark_partition_id()).distinct().collect()}
     # The first partition writes a file even if it is empty.
     return rows if len(filled | {0}) <= files else rows.repartition(files)
 
 
-def figures_of(screened: DataFrame, before: BatchFigures, disorder_s: int) -> BatchFigures:
-    """Count a batch's messages, and move the clocks of the batch ``before`` on."""
-    reason = F.col("reason")
+def tally(screened: DataFrame) -> list[Row]:
+    """Sum up a batch in one pass, with a row for each ``partition`` and ``reason``."""
     arrival_us = F.when(F.col("txn_id").isNotNull(), F.unix_micros("arrived_at"))
-    watermark_s = F.when(reason.isNull(), epoch_s("ts") - disorder_s)
-    figures = {
-        "messages": F.count("txn_id"),
-        "bad_messages": F.count_if(is_bad()),
-        "untimely_messages": F.count_if(reason.isin(*UNTIMELY)),
-        "dropped_by_watermark": F.count_if(reason == BEHIND_WATERMARK),
-        "feed_clock_us": F.greatest(F.max(arrival_us), F.lit(before.feed_clock_us)),
-        "watermark_s": F.greatest(F.max(watermark_s), F.lit(before.watermark_s)),
-    }
-    (values,) = screened.agg(*figures.values()).collect()
-    return BatchFigures(batch_id=before.batch_id + 1, **dict(zip(figures, values)))
+    return (
+        screened.groupBy(F.spark_partition_id().alias("partition"), "reason")
+        .agg(
+            F.count("txn_id").alias("messages"),
+            F.max(arrival_us).alias("last_arrival_us"),
+            F.max(epoch_s("ts")).alias("last_second"),
+        )
+        .withColumn("is_bad", is_bad())
+        .collect()
+    )
+
+
+def set_aside_by_reason(groups: Sequence[Row]) -> Counter[str]:
+    """How many messages of a ``tally`` have each reason."""
+    counts: Counter[str] = Counter()
+    for group in groups:
+        if group.reason is not None:
+            counts[group.reason] += group.messages
+    return counts
+
+
+def _latest(times: Iterable[int | None], so_far: int | None) -> int | None:
+    return max((time for time in (*times, so_far) if time is not None), default=None)
+
+
+def figures_of(groups: Sequence[Row], before: BatchFigures, disorder_s: int) -> BatchFigures:
+    """Count the messages of a batch's ``tally``, and move the clocks of the batch ``before`` on."""
+    set_aside = set_aside_by_reason(groups)
+    seconds = (group.last_second for group in groups if group.reason is None)
+    watermarks_s = (second - disorder_s for second in seconds if second is not None)
+    return BatchFigures(
+        batch_id=before.batch_id + 1,
+        messages=sum(group.messages for group in groups),
+        bad_messages=sum(group.messages for group in groups if group.is_bad),
+        untimely_messages=sum(set_aside[reason] for reason in UNTIMELY),
+        dropped_by_watermark=set_aside[BEHIND_WATERMARK],
+        feed_clock_us=_latest((group.last_arrival_us for group in groups), before.feed_clock_us),
+        watermark_s=_latest(watermarks_s, before.watermark_s),
+    )
 
 
 def alerts_by_arrival(messages: DataFrame, delay_s: int = MAX_DELAY_S) -> DataFrame:

@@ -6,7 +6,8 @@ import logging
 import math
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,17 +188,28 @@ class StreamRun:
 
         return write
 
-    def quarantiner(self, path: str, pass_on: LoadHandler | None = None) -> BatchWriter:
-        """An ``appender`` for rows with a ``reason``, which also reports their numbers."""
+    def quarantiner(self, path: str, pass_on: LoadHandler | None = None) -> Callable[..., bool]:
+        """An ``appender`` for rows with a ``reason``, which also reports their numbers.
 
-        def report(rows: DataFrame, load: str) -> None:
-            if counts := dict(rows.groupBy("reason").count().collect()):
-                log.info("set aside in %s, load %s: %s", path, load, counts)
+        Given the rows' ``counts`` by reason as well, it reads nothing to count them.
+        """
+
+        def report(counts: Mapping[str, int] | None, rows: DataFrame, load: str) -> None:
+            if counts is None:
+                counts = dict(rows.groupBy("reason").count().collect())
+            if counts:
+                log.info("set aside in %s, load %s: %s", path, load, dict(counts))
                 self.set_aside.update(counts)
                 if pass_on is not None:
                     pass_on(rows, load)
 
-        return self.appender(path, pass_on=report)
+        def write(rows: DataFrame, load: str, counts: Mapping[str, int] | None = None) -> bool:
+            if counts is not None and not counts:
+                # The load is stored all the same, but the batch is not searched for its rows.
+                rows = rows.limit(0)
+            return self.appender(path, pass_on=partial(report, counts))(rows, load)
+
+        return write
 
     def append(
         self, name: str, flow: Flow, path: str, pass_on: LoadHandler | None = None
@@ -233,9 +245,12 @@ class StreamRun:
             started_us, before = time.time_ns() // 1_000, self.ledger.before(batch_id)
             judged = intake.with_watermark_applied(batch, before.watermark_s)
             with cached(intake.without_usable_payloads(judged)) as rows:
-                figures = intake.figures_of(rows, before, disorder_s)
-                reject(rows.where(~is_usable).select(*messages.columns, "reason"), load)
-                staged.publish(intake.in_few_files(rows.where(is_usable), files), load)
+                groups = intake.tally(rows)
+                figures = intake.figures_of(groups, before, disorder_s)
+                unusable = rows.where(~is_usable).select(*messages.columns, "reason")
+                reject(unusable, load, intake.set_aside_by_reason(groups))
+                filled = {group.partition for group in groups if group.reason is None}
+                staged.publish(intake.in_few_files(rows.where(is_usable), files, filled), load)
                 if tap is not None:
                     good = rows.where(F.col("txn_id").isNotNull() & ~holds(intake.is_bad()))
                     tap(good.select(*PAYMENT_FIELDS), load)

@@ -7,6 +7,7 @@ from cardsieve.jobs import live_rules
 from cardsieve.jobs.detector import start_detector
 from cardsieve.session import using_settings
 from cardsieve.sources.topics import END_OF_TIME
+from cardsieve.streaming.run import StreamRun
 from cardsieve.streaming.travel import remembered_locations
 from tests.support import assert_same_rows, at, frame, ids, tuples, txn
 from tests.test_streaming import Feed
@@ -67,3 +68,34 @@ def test_a_user_moves_only_when_no_window_needs_the_payment(spark, feed):
     assert places_at(120, [txn(1, 0, lon=1), txn(2, 60, lon=2), txn(3, 60, user=2, lon=3)]) == {}
     assert places_at(180) == {1: 1}
     assert places_at(240) == {1: 2, 2: 3}
+
+
+def test_the_intake_sums_up_a_batch_in_one_pass(spark, feed, monkeypatch):
+    kind, collected = type(spark.range(0)), []
+    collect = kind.collect
+    feed.send([txn(1, 0), txn(2, 0, lat=91), txn(3, 0, lag=60)])
+    monkeypatch.setattr(kind, "collect", lambda rows: collected.append(rows) or collect(rows))
+    feed.run(StreamRun.timely_payments, feed.quarantine)
+    assert len(collected) == 1
+    assert feed.last_run.set_aside == {"bad_position": 1, "late": 1}
+
+
+def test_the_intakes_figures_with_nulls_copies_and_empty_batches(spark, feed):
+    no_card, no_time = txn(2, 100)._replace(card_id=None), txn(3, 100)._replace(ts=None)
+    no_arrival = txn(4, 200)._replace(arrived_at=None)
+    send_typed(feed, [clock(None)])
+    send_typed(feed, [txn(1, 100), txn(1, 100), no_card, no_card, no_time, txn(5, 900, lag=-790)])
+    send_typed(feed, [])
+    send_typed(feed, [no_arrival, txn(6, 39), txn(7, 40)])
+    feed.run(StreamRun.timely_payments, feed.quarantine)
+    start_s = int(at(0).timestamp())
+    clock_us = (start_s + 110) * 10**6
+    ledger = feed.last_run.ledger.read().drop("started_us", "duration_us")
+    assert sorted(tuples(ledger)) == [
+        (0, 0, 0, 0, 0, None, None),
+        (1, 6, 3, 1, 0, clock_us, start_s + 40),
+        (2, 0, 0, 0, 0, clock_us, start_s + 40),
+        (3, 3, 0, 0, 1, clock_us, start_s + 140),
+    ]
+    assert feed.last_run.set_aside == {"missing_field": 3, "early": 1, "behind_watermark": 1}
+    assert ids(spark.read.parquet(feed.quarantine)) == [2, 2, 3, 5, 6]
