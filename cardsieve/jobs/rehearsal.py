publish_detect_receive_job: encode payments once, after ordering

Symptom: The publisher turned every payment into JSON twice, once while Spark sampled the rows for their time ranges and once to shuffle them, and the shuffle carried the long texts.
Evidence: On 2 million payments the sampling stage took 6.3 CPU s and wrote nothing, and the range shuffle wrote 191 MB where the typed rows of the shuffle before it took 115 MB.
Fix: Order the typed rows and encode them as the topic's files are written. The topic gets the same messages in the same time order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1596 -> 1336 s, shuffle 7.59 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 23.49 -> 15.89 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7935 -> 6622 s, shuffle 53.76 -> 43.41 GB, spill 0.00 -> 0.00 GB, read 141.08 -> 97.06 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1554 -> 1460 s, shuffle 7.68 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 23.43 -> 15.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.jobs.detector import start_detector
 from cardsieve.jobs.ingestion import receive_alerts
 from cardsieve.operators.cleaning import valid_rows, without_copies
 from cardsieve.rules import STANDARD, Thresholds
+from cardsieve.schema import TRANSACTION_COLUMNS
 from cardsieve.sources.replay import Pace
 from cardsieve.sources.tables import AppendTable
-from cardsieve.sources.topics import FolderTopic
+from cardsieve.sources.topics import END_OF_TIME, FolderTopic
 from cardsieve.sources.wire import encode_transactions
 from cardsieve.streaming.run import StreamRun
 
 
+def _as_messages(rows: DataFrame) -> DataFrame:
+    """Encode payments that arrive at their time. The closing heartbeat stays without a text."""
+    messages = encode_transactions(rows.withColumnRenamed("arrived_at", "ts"), "msg_id")
+    is_closing = F.col("msg_id").isNull() & (F.col("arrived_at") == END_OF_TIME)
+    return messages.withColumn("payload", F.when(~is_closing, F.col("payload")))
+
+
 def rehearse(
     archive: DataFrame,
     folder: str,
@@ -37,8 +46,13 @@ def rehearse(
             run, transactions, alerts, f"{folder}/set-aside", mode=mode, thresholds=thresholds
         )
         received = receive_alerts(run, alerts, f"{folder}/received", f"{folder}/bad-alerts")
-        messages = encode_transactions(without_copies(valid_rows(archive)))
-        transactions.publish_history(messages, "archive", files=pace.batches * pace.tasks)
+        payments = without_copies(valid_rows(archive)).select(*TRANSACTION_COLUMNS)
+        transactions.publish_history(
+            payments.withColumnsRenamed({"txn_id": "msg_id", "ts": "arrived_at"}),
+            "archive",
+            files=pace.batches * pace.tasks,
+            encode=_as_messages,
+        )
         run.catch_up()
         run.stop()
     return received

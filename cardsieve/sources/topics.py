@@ -9,7 +9,7 @@ release the last ones.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Protocol
@@ -92,17 +92,22 @@ class FolderTopic(AppendTable):
         load: str,
         files: int | None = None,
         order: Sequence[ColumnOrName] = (),
+        encode: Callable[[DataFrame], DataFrame] | None = None,
     ) -> bool:
         """Publish rows so that streams get them in the order of their arrival.
 
         Args:
             files: Into how many consecutive stretches to cut the rows; by default Spark decides.
             order: Another order than by ``arrived_at`` and id.
+            encode: Turns the ordered rows into messages, one by one. What comes before the ordering
+                is computed twice, as Spark samples it to find the stretches.
         """
         if self.has_load(load):
             return False
         order = order or ["arrived_at", self.schema.names[0]]
         stretches = messages.repartitionByRange(*([files] if files else []), *order)
+        if encode is not None:
+            stretches = encode(stretches)
         started_ms = time.time_ns() // 1_000_000
         with self.loading(load) as draft:
             stretches.select(*self.schema.names).write.parquet(draft.path)
@@ -110,12 +115,17 @@ class FolderTopic(AppendTable):
         return True
 
     def publish_history(
-        self, rows: DataFrame, load: str, files: int, order: Sequence[ColumnOrName] = ()
+        self,
+        rows: DataFrame,
+        load: str,
+        files: int,
+        order: Sequence[ColumnOrName] = (),
+        encode: Callable[[DataFrame], DataFrame] | None = None,
     ) -> bool:
-        """Publish rows in order, and close the topic."""
+        """Publish rows in order, and close the topic. ``encode`` also gets the last heartbeat."""
         closing = heartbeat(self.spark, END_OF_TIME, self.schema)
         everything = rows.unionByName(closing, allowMissingColumns=True)
-        return self.publish_in_order(everything, load, files, order)
+        return self.publish_in_order(everything, load, files, order, encode)
 
 
 def _cores(spark: SparkSession) -> int:
